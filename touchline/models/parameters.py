@@ -1,0 +1,61 @@
+"""Moving per-channel totals and parameters between Spark and NumPy, behind a check of their size."""
+
+import json
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_CHANNELS = 100_000
+
+
+class ModelTooLargeError(ValueError):
+    """A model would need more parameters than it is built for."""
+
+
+def fetch(totals: DataFrame, limit: int = MAX_CHANNELS) -> pa.Table:
+    """All rows of an aggregate; raises rather than return more than ``limit`` or only some."""
+    table = totals.limit(limit + 1).toArrow()
+    if table.num_rows > limit:
+        raise ModelTooLargeError(f"More than {limit:,} rows of {', '.join(totals.columns)}; group the channels first.")
+    return table
+
+
+def array_literal(values: np.ndarray) -> Column:
+    """A vector or matrix as one constant, which costs one call to Spark however many entries it has."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)
+
+
+@dataclass(frozen=True)
+class ChannelIndex:
+    """Channels numbered from 0 by name, with some totals of each."""
+
+    spark: SparkSession
+    totals: pa.Table
+
+    @classmethod
+    def of(cls, per_channel: DataFrame) -> "ChannelIndex":
+        """The index of an aggregate with one row per ``channel_name``."""
+        return cls(per_channel.sparkSession, fetch(per_channel).sort_by("channel_name"))
+
+    def __len__(self) -> int:
+        return self.totals.num_rows
+
+    @property
+    def names(self) -> list[str]:
+        """The channel names, in the order of their numbers."""
+        return self.totals["channel_name"].to_pylist()
+
+    def with_values(self, **vectors: np.ndarray | pa.Array) -> DataFrame:
+        """The totals as a DataFrame again, with one more column for each vector."""
+        table = self.totals
+        for name, vector in vectors.items():
+            table = table.append_column(name, pa.array(vector))
+        return self.spark.createDataFrame(table)
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add to each row the number of its channel, as ``channel``."""
+        numbers = self.with_values(channel=np.arange(len(self), dtype=np.int32)).select("channel_name", "channel")
+        return rows.join(F.broadcast(numbers), "channel_name")
