@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.definitions import with_shared_relations
 from touchline.sources.schemas import INPUT_TABLES, TableSpec
 
 ARROW_TYPES = {
@@ -51,6 +52,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str, query: str) -> duckdb.DuckDBPyConnection:
+    """Run SQL over a data folder's tables and the relations that the SQL statements share."""
+    return duckdb_over(data_dir).execute(with_shared_relations(query))
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in a fixed order, in which floats are compared last and coarsely."""
     if isinstance(rows, DataFrame):

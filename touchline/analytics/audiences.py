@@ -8,21 +8,21 @@ from touchline.functions.metrics import sum_or_zero
 from touchline.operators.journeys import timed_orders, timed_sessions
 from touchline.operators.scoring import CLOSES, HOLDS
 from touchline.operators.slices import min_of
-from touchline.operators.timeline import Timeline, order_events, session_events
+from touchline.operators.timeline import Timeline
 from touchline.sources.inputs import Sources, read_inputs, read_sources
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
 
 def engagement_funnel(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Per entry channel, the users who went on to show interest, then buying intent, then ordered; equal times count."""
-    timeline = Timeline.of_events(session_events(sessions), order_events(conversions))
+    timeline = Timeline.of_users(sessions, conversions)
     users = (
         timeline.overall(interested_at=min_of("instant", where=HOLDS))
         .rows.groupBy("user_id")
         .agg(
-            min_of("struct(instant, event_id, channel_name)", where="NOT is_order").column().alias("entry"),
+            F.expr("min(if(is_order, NULL, struct(instant, event_id, channel_name))) AS entry"),
             F.min("interested_at").alias("interested_at"),
-            min_of("instant", where=f"{CLOSES} AND instant >= interested_at").column().alias("closing_at"),
+            F.expr(f"min(if({CLOSES} AND instant >= interested_at, instant, NULL)) AS closing_at"),
             F.expr("max(if(is_order, instant, NULL)) AS last_order"),
         )
     )
@@ -45,8 +45,7 @@ def channel_engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_payback(sources: Sources) -> DataFrame:
     """Weekly and cumulative cost and revenue of the users whose first session had the same channel and week."""
-    visits = session_events(sources.sessions)
-    timeline = Timeline.of_events(visits, order_events(sources.conversions)).with_costs(sources.costs)
+    timeline = Timeline.of_users(sources.sessions, sources.conversions).with_costs(sources.costs)
     entry = min_of("struct(instant, event_id, channel_name, event_date)", where="NOT is_order")
     weekly = (
         timeline.overall(entry=entry)

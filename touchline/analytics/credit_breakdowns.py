@@ -113,7 +113,7 @@ def credit_by_lag(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     order_days = (
         timeline.orders()
         .groupBy("user_id", F.col("day").alias("order_day"))
-        .agg(*(measure.column().alias(name) for name, measure in holding.items()))
+        .agg(*(F.expr(measure.sql).alias(name) for name, measure in holding.items()))
     )
     later_days = visit_days.join(order_days, "user_id").selectExpr("*", "order_day - day AS lag_days").where("lag_days > 0")
 

@@ -11,7 +11,7 @@ from touchline.functions.metrics import sum_or_zero
 from touchline.operators.checks import count_violations
 from touchline.operators.percentiles import exact_percentiles
 from touchline.operators.slices import max_of
-from touchline.operators.timeline import Timeline, order_events
+from touchline.operators.timeline import Timeline
 from touchline.sources.inputs import read_input, read_inputs
 from touchline.sources.schemas import (
     CONVERSION_FEED,
@@ -75,7 +75,7 @@ def cost_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_duplicate_orders(conversions: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Orders that closely follow one of the same user and revenue, each with the order that began its chain."""
     orders = (
-        Timeline.of_events(order_events(conversions))
+        Timeline.of_orders(conversions)
         .with_columns(amount="revenue + 0D")  # Puts -0.0 in one group with 0.0.
         .earlier(per=["amount"], previous=max_of("instant"))
         .with_columns(is_duplicate=f"coalesce(instant - previous <= {within_seconds}, false)")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.slices import count_of, max_of, xor_of
-from touchline.operators.timeline import PER_CHANNEL, Timeline, session_events
+from touchline.operators.timeline import PER_CHANNEL, Timeline
 from touchline.sources.folders import materialize
 from touchline.sources.inputs import read_input, read_inputs
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
@@ -16,7 +16,7 @@ from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
 def count_transitions(sessions: DataFrame) -> DataFrame:
     """How often, and after how long, a session of one channel is followed by the same user's session of another."""
-    timeline = Timeline.of_events(session_events(sessions))
+    timeline = Timeline.of_sessions(sessions)
     steps = timeline.earlier(previous=max_of("struct(instant, event_id, channel_name)")).rows
     return (
         steps.where("previous IS NOT NULL")

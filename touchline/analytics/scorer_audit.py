@@ -114,9 +114,9 @@ def reconcile_revenue(sessions: DataFrame, conversions: DataFrame, scores: DataF
         .otherwise("scored")
     )
     orders = conversions.withColumn("ordered_at", instant_of(*CONVERSIONS.clock))
-    slices = Slices.find(orders, "user_id", ["conv_id"])
+    slices = Slices.find("user_id", ["conv_id"], conversions)
     return (
-        slices.join(slices.label(orders), users, "left")
+        slices.join(orders, users, "left")
         .join(credit, "conv_id", "left")
         .groupBy("conv_date", status.alias("status"))
         .agg(

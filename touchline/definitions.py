@@ -1,17 +1,41 @@
-"""What the queries compute, stated in plain SQL for DuckDB.
+"""Finding the queries that run on a data folder, and the SQL that states what they compute.
 
-The statements lie in the ``sql`` folders beside the queries' code. They list every journey and ignore scale, which
-makes them easy to read and independent of how the Spark jobs work, and the tests hold the jobs to them.
+The statements lie in the ``sql`` folders beside the queries' code and are written for DuckDB. They list every journey
+and ignore scale, which keeps them independent of how the Spark jobs work; the tests hold the jobs to them.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
 _PACKAGE = Path(__file__).parent
+_QUERY_PACKAGES = ("plans", "analytics", "models", "streaming")
+
+
+def folder_queries() -> dict[str, Query]:
+    """Every public function that needs only ``spark`` and ``data_dir``, by name."""
+    found = {}
+    for package in _QUERY_PACKAGES:
+        for module in pkgutil.iter_modules([str(_PACKAGE / package)], f"touchline.{package}."):
+            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+                parameters = inspect.signature(function).parameters.values()
+                needed = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+                if function.__module__ == module.name and needed == ["spark", "data_dir"] and not name.startswith("_"):
+                    found[name] = function
+    return found
+
+
+def with_shared_relations(query: str) -> str:
+    """A complete statement from a query that may use the shared relations, such as ``journeys`` and ``scores``."""
+    return f"{(_PACKAGE / 'operators' / 'shared_relations.sql').read_text()}SELECT * FROM (\n{query}\n)"
 
 
 def sql_definitions() -> dict[str, str]:
-    """A complete statement for each query that has one, to run with the input tables as views of their names."""
-    shared = (_PACKAGE / "operators" / "shared_relations.sql").read_text()
-    return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text()})" for path in sorted(_PACKAGE.glob("*/sql/*.sql"))
-    }
+    """The statement of each query that has one, to run with the input tables as views of their names."""
+    return {path.stem: with_shared_relations(path.read_text()) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}

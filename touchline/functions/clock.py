@@ -11,35 +11,50 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+_NEVER = 2**62
 _DATE_PATTERN = r"\A\d{4}-\d\d-\d\d\z"
 _TIME_PATTERN = r"\A(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
-def is_valid_date(date: str) -> Column:
-    """Whether the text is a real day written exactly as ``yyyy-MM-dd``."""
-    return F.expr(f"{date} RLIKE r'{_DATE_PATTERN}' AND try_cast({date} AS DATE) IS NOT NULL")
+def is_valid_date(date: str) -> str:
+    """The SQL condition that the text is a real day written exactly as ``yyyy-MM-dd``."""
+    return f"{date} RLIKE r'{_DATE_PATTERN}' AND try_cast({date} AS DATE) IS NOT NULL"
 
 
-def is_valid_time(time: str) -> Column:
-    """Whether the text is exactly ``HH:mm:ss``, from 00:00:00 to 23:59:59."""
-    return F.expr(f"{time} RLIKE r'{_TIME_PATTERN}'")
+def is_valid_time(time: str) -> str:
+    """The SQL condition that the text is exactly ``HH:mm:ss``, from 00:00:00 to 23:59:59."""
+    return f"{time} RLIKE r'{_TIME_PATTERN}'"
 
 
-def _instant_of_valid_text(date: str, time: str) -> Column:
-    """The instant of text already known to be valid; it is declared non-null so that joins add no second parse."""
+def _unchecked_instant(date: str, time: str) -> str:
     hours, minutes, seconds = (f"try_cast(substr({time}, {start}, 2) AS INT)" for start in (1, 4, 7))
-    midnight = f"unix_date(try_cast({date} AS DATE)) * {SECONDS_PER_DAY}L"
-    return F.expr(f"coalesce({midnight} + {hours} * 3600 + {minutes} * 60 + {seconds}, 0)")
+    return f"unix_date(try_cast({date} AS DATE)) * {SECONDS_PER_DAY}L + {hours} * 3600 + {minutes} * 60 + {seconds}"
+
+
+def _instant(date: str, time: str) -> str:
+    return f"if({is_valid_date(date)} AND {is_valid_time(time)}, {_unchecked_instant(date, time)}, NULL)"
 
 
 def instant_of(date: str, time: str) -> Column:
     """The instant that a date and a time of day name; null unless both are valid."""
-    return F.when(is_valid_date(date) & is_valid_time(time), _instant_of_valid_text(date, time))
+    return F.expr(_instant(date, time))
 
 
 def with_instant(rows: DataFrame, date: str, time: str, name: str = "instant") -> DataFrame:
-    """Keep the rows whose date and time are valid, and add their instant."""
-    return rows.where(is_valid_date(date) & is_valid_time(time)).withColumn(name, _instant_of_valid_text(date, time))
+    """Keep the rows whose date and time are valid, and add their instant.
+
+    The column is declared non-null, since Spark would otherwise parse it a second time to check that before a join.
+    """
+    valid = rows.where(f"{is_valid_date(date)} AND {is_valid_time(time)}")
+    return valid.selectExpr("*", f"coalesce({_unchecked_instant(date, time)}, 0) AS {name}")
+
+
+def with_instant_or_never(rows: DataFrame, date: str, time: str) -> DataFrame:
+    """Add every row's ``instant``, which lies after any real one if its date or time is invalid.
+
+    For rows that go on to a join with an upper time limit, this lets Spark parse only those that find a partner.
+    """
+    return rows.selectExpr("*", f"coalesce({_instant(date, time)}, {_NEVER}) AS instant")
 
 
 def format_instant(instant: str) -> Column:

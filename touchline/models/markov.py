@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.models.parameters import ChannelIndex, ModelTooLargeError, fetch
 from touchline.operators.slices import max_of
-from touchline.operators.timeline import Timeline, order_events, session_events
+from touchline.operators.timeline import Timeline
 from touchline.sources.inputs import read_inputs
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
@@ -19,7 +19,7 @@ def count_steps(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
 
     A path ends as won at an order and the next begins after it. Visits with no step out are the lost paths.
     """
-    timeline = Timeline.of_events(session_events(sessions), order_events(conversions))
+    timeline = Timeline.of_users(sessions, conversions)
     steps = timeline.earlier(previous=max_of("struct(instant, is_order, event_id, channel_name)")).rows
     return (
         steps.selectExpr("previous.channel_name AS source", "channel_name AS target")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import SECONDS_PER_DAY, days_since_epoch
 from touchline.operators.scoring import CLOSES, HOLDS
-from touchline.operators.timeline import order_events, session_events
+from touchline.operators.timeline import all_events
 from touchline.sources.folders import materialize
 from touchline.sources.inputs import read_inputs
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
@@ -69,9 +69,9 @@ def predict_orders(sessions: DataFrame, conversions: DataFrame, cutoff: date, ho
     """
     now = days_since_epoch(cutoff) * SECONDS_PER_DAY
     moments = [now - period * horizon_days * SECONDS_PER_DAY for period in range(_TRAINING_PERIODS + 1)]
-    visits = session_events(sessions.where(F.col("event_date") < cutoff.isoformat()))
-    orders = order_events(conversions.where(F.col("conv_date") < cutoff.isoformat()))
-    snapshots = materialize(_snapshots(visits.unionByName(orders, allowMissingColumns=True), moments, horizon_days))
+    visits = sessions.where(F.col("event_date") < cutoff.isoformat())
+    orders = conversions.where(F.col("conv_date") < cutoff.isoformat())
+    snapshots = materialize(_snapshots(all_events(visits, orders), moments, horizon_days))
     probability = _fit(snapshots.where(F.col("moment") < now))
     return snapshots.where(F.col("moment") == now).select("user_id", "sessions", probability.alias("probability"))
 

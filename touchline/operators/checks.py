@@ -43,5 +43,5 @@ def require_constraints(tables: Mapping[TableSpec, DataFrame]) -> None:
 def rows_without_valid_time(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The ``table_name``, ``row_key``, ``date`` and ``time`` of the rows that can join no journey."""
     date, time = spec.clock
-    invalid = rows.where(~F.coalesce(is_valid_date(date) & is_valid_time(time), F.lit(False)))
+    invalid = rows.where(f"({is_valid_date(date)} AND {is_valid_time(time)}) IS NOT true")
     return invalid.selectExpr(f"'{spec.name}' AS table_name", f"{spec.key[0]} AS row_key", f"{date} AS date", f"{time} AS time")

@@ -13,7 +13,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.clock import format_instant, instant_of, with_instant
+from touchline.functions.clock import format_instant, instant_of, with_instant, with_instant_or_never
 from touchline.operators.slices import Measure, Slices, count_of
 from touchline.sources.schemas import CONVERSIONS, FLAGS, SESSIONS
 
@@ -37,8 +37,7 @@ def untimed_orders(conversions: DataFrame) -> DataFrame:
 
 def pair_by_user(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Every session with every conversion of its user, whichever came first."""
-    slices = Slices.find(sessions, "user_id", ["session_id"])
-    return slices.join(slices.label(sessions), conversions)
+    return Slices.find("user_id", ["session_id"], sessions).join(sessions, conversions)
 
 
 def recent_sessions(sessions: DataFrame, days: int, as_of: datetime) -> DataFrame:
@@ -81,9 +80,9 @@ class Journeys:
     @classmethod
     def build(cls, sessions: DataFrame, conversions: DataFrame) -> "Journeys":
         """The journeys of all conversions; one without an earlier session gives no row."""
-        visits = timed_sessions(sessions)
-        slices = Slices.find(visits, "user_id", JOURNEY_ORDER)
-        return cls(slices.join(slices.label(visits), timed_orders(conversions)).where("instant <= ordered_at"), slices)
+        slices = Slices.find("user_id", JOURNEY_ORDER, sessions, prepare=timed_sessions)
+        pairs = slices.join(with_instant_or_never(sessions, *SESSIONS.clock), timed_orders(conversions))
+        return cls(slices.label(pairs.where("instant <= ordered_at")), slices)
 
     def records(self, *extra: str) -> DataFrame:
         """The rows as scorer records, followed by any ``extra`` columns."""

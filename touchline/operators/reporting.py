@@ -40,7 +40,8 @@ def scored_ledger(sources: Sources, credit: DataFrame, *, all_sessions: bool = F
 
     With ``all_sessions``, a session with neither cost nor credit still gives one row.
     """
-    entries = credit_entries(credit, sources.conversions).unionByName(cost_entries(sources.costs), True)
+    credited = credit_entries(credit, sources.conversions)
+    entries = credited.unionByName(cost_entries(sources.costs), allowMissingColumns=True)
     return sources.sessions.join(entries, "session_id", "left" if all_sessions else "inner")
 
 

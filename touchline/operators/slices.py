@@ -13,34 +13,38 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from touchline.session import estimated_bytes
 from touchline.sources.folders import materialize
 
 SLICE = "slice"
-ROWS_PER_SLICE_SETTING = "spark.touchline.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 25_000
+ROWS_PER_SLICE = "spark.touchline.rowsPerSlice"
+MIN_BYTES_TO_SLICE = "spark.touchline.minBytesToSlice"
 MIN_CUTS_OF_HOT_KEY = 5
 MAX_CUTS = 50_000
 
+_DEFAULTS = {ROWS_PER_SLICE: 25_000, MIN_BYTES_TO_SLICE: 16 * 2**20}
+
 
 class Measure(NamedTuple):
-    """An aggregate of a SQL expression whose results for two slices can be combined."""
+    """A SQL aggregate ``function`` of a ``value``, with the SQL that combines its results for two slices."""
 
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
+    function: str
     value: str
+    combine: str
 
-    def column(self) -> Column:
-        """The aggregate, for use in ``agg`` or over a window."""
-        return self.aggregate(F.expr(self.value))
+    @property
+    def sql(self) -> str:
+        """The aggregate, for use in a grouping or over a window."""
+        return f"{self.function}({self.value})"
 
 
 def sum_of(value: str, where: str = "true") -> Measure:
     """The sum of a value over the rows that meet a condition, which is 0 if none of them does."""
-    return Measure(F.sum, lambda a, b: F.coalesce(a + b, a, b), f"if({where}, {value}, 0)")
+    return Measure("sum", f"if({where}, {value}, 0)", "coalesce({0} + {1}, {0}, {1})")
 
 
 def count_of(where: str = "true") -> Measure:
@@ -50,17 +54,17 @@ def count_of(where: str = "true") -> Measure:
 
 def min_of(value: str, where: str = "true") -> Measure:
     """The least value among the rows that meet a condition."""
-    return Measure(F.min, F.least, f"if({where}, {value}, NULL)")
+    return Measure("min", f"if({where}, {value}, NULL)", "least({0}, {1})")
 
 
 def max_of(value: str, where: str = "true") -> Measure:
     """The greatest value among the rows that meet a condition."""
-    return Measure(F.max, F.greatest, f"if({where}, {value}, NULL)")
+    return Measure("max", f"if({where}, {value}, NULL)", "greatest({0}, {1})")
 
 
 def xor_of(value: str, where: str = "true") -> Measure:
     """The bitwise exclusive or of a value over the rows that meet a condition."""
-    return Measure(F.bit_xor, lambda a, b: F.coalesce(a.bitwiseXOR(b), a, b), f"if({where}, {value}, 0)")
+    return Measure("bit_xor", f"if({where}, {value}, 0)", "coalesce({0} ^ {1}, {0}, {1})")
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,7 @@ class Slices:
 
     Attributes:
         key: The column that groups the rows.
-        order: The non-null columns that order the rows of one key.
+        order: The non-null columns that order the rows of one key; the last is an id.
         cuts: The ``(key, *order)`` values at which a new slice begins, ascending; at most ``MAX_CUTS``.
     """
 
@@ -78,17 +82,29 @@ class Slices:
     cuts: tuple[tuple, ...] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Slices":
-        """Choose cuts as a range partitioner does: draw rows at random, and cut there any key that is drawn often.
+    def find(
+        cls, key: str, order: Sequence[str], *inputs: DataFrame, prepare: Callable[..., DataFrame] = lambda rows: rows
+    ) -> "Slices":
+        """Choose cuts as a range partitioner does: draw rows at random, and cut the hot keys at their drawn rows.
+
+        A key is hot if it holds several slices' worth of rows and more than one task's fair share. Inputs that one
+        task can take whole are not even looked at. On very large ones the draw is thinned to ``MAX_CUTS`` rows.
 
-        On very large inputs the draw is thinned to ``MAX_CUTS`` rows. Slices then grow with the input, and a key is
-        hot from about a ten-thousandth of the rows.
+        Args:
+            key: The text column that groups the rows.
+            order: The columns that order the rows of one key.
+            inputs: The tables that the rows come from.
+            prepare: Turns the inputs, row by row, into the rows to be cut. It is applied to the drawn rows only.
         """
-        rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-        candidates = rows.select(key, *order).sample(1 / rows_per_slice, seed=0).repartition(8)
-        drawn = candidates.orderBy(F.xxhash64(key, *order)).limit(MAX_CUTS).collect()
+        spark = inputs[0].sparkSession
+        settings = {name: int(spark.conf.get(name, str(default))) for name, default in _DEFAULTS.items()}
+        if sum(map(estimated_bytes, inputs)) < settings[MIN_BYTES_TO_SLICE]:
+            return cls(key, tuple(order))
+        candidates = prepare(*(rows.sample(1 / settings[ROWS_PER_SLICE], seed=0) for rows in inputs)).select(key, *order)
+        drawn = candidates.dropna().repartition(8).orderBy(F.xxhash64(key, *order)).limit(MAX_CUTS).collect()
+        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         draws = Counter(row[key] for row in drawn)
-        cuts = {tuple(row) for row in drawn if draws[row[key]] >= MIN_CUTS_OF_HOT_KEY and None not in tuple(row)}
+        cuts = {tuple(row) for row in drawn if draws[row[key]] >= max(MIN_CUTS_OF_HOT_KEY, len(drawn) / tasks)}
         return cls(key, tuple(order), tuple(sorted(cuts)))
 
     @property
@@ -97,30 +113,30 @@ class Slices:
         return [SLICE] if self.cuts else []
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice, which the other methods expect."""
+        """Add the slice that ``running`` and ``totals`` expect: 0, or for a hot key the cuts at or before the row."""
         if not self.cuts:
             return rows
         columns = [self.key, *self.order]
         as_json = json.dumps([dict(zip(columns, cut, strict=True)) for cut in self.cuts])
-        cuts = F.from_json(F.lit(as_json), ArrayType(rows.select(*columns).schema))
-        strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-
-        def binary_search(place: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), advance)
-
-        cuts_passed = F.transform(F.array(F.struct(*columns)), binary_search)[0]
-        return rows.withColumn(SLICE, F.coalesce(F.when(self._is_hot(), cuts_passed), F.lit(0)))
+        cut_type = rows.select(*columns).schema.toNullable()
+        cuts = F.from_json(F.lit(as_json), ArrayType(cut_type))
+        rows = rows.withColumns({"place": F.when(self._is_hot(), F.struct(*columns).cast(cut_type)), SLICE: F.lit(0)})
+        # A binary search, with one projection per step so that it stays inside generated code.
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = F.expr(f"{SLICE} + {2**power}")
+            advances = F.col("place") >= F.try_element_at(cuts, further)
+            rows = rows.withColumn(SLICE, F.when(advances, further).otherwise(F.col(SLICE)))
+        return rows.drop("place")
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join labelled rows on the key, giving each slice its own copy of the rows in ``other``."""
+        """A salted inner or left join on the key: a hot key's rows are dealt out, and its ``other`` rows copied."""
         if not self.cuts:
             return rows.join(other, self.key, how)
-        span = F.from_json(F.lit(json.dumps(self._spans())), "map<string, array<int>>")[F.col(self.key)]
-        slices = F.when(self._is_hot(), F.sequence(span[0], span[1])).otherwise(F.lit([0]))
-        return rows.join(other.withColumn(SLICE, F.explode(slices)), [self.key, SLICE], how)
+        per_key = F.from_json(F.lit(json.dumps(self._cuts_per_key())), "map<string, int>")
+        salts = F.coalesce(F.when(self._is_hot(), per_key[F.col(self.key)]), F.lit(1))
+        dealt = rows.withColumn("salt", F.coalesce(F.pmod(F.hash(self.order[-1]), salts), F.lit(0)))
+        copied = other.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copied, [self.key, "salt"], how).drop("salt")
 
     def running(
         self,
@@ -140,52 +156,47 @@ class Slices:
             reverse: Run from the last row towards the first.
             inclusive: Whether a row counts towards its own measures. If not, those of a first row are null.
         """
-        group = list(per or [self.key])
-        direction = F.desc if reverse else F.asc
-        inside = self._inside(group).orderBy(*map(direction, self.order))
-        result = _measured(rows, measures, inside.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+        group = per or [self.key]
+        direction = " DESC" if reverse else ""
+        order = ", ".join(column + direction for column in self.order)
+        before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW" if inclusive else before
+        result = self._within_slices(rows, measures, group, f"ORDER BY {order} {frame}")
         if not self.cuts:
             return result
-        earlier = Window.partitionBy(*group).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-        combined = {name: measure.combine(F.col(name), F.col("across")[name]) for name, measure in measures.items()}
-        carried = self._across_slices(rows, measures, group, earlier)
+        carried = self._across_slices(rows, measures, group, f"ORDER BY {SLICE}{direction} {before}")
+        combined = {name: F.expr(measure.combine.format(name, f"across.{name}")) for name, measure in measures.items()}
         return result.join(carried, [*group, SLICE], "left").withColumns(combined).drop("across")
 
     def totals(self, rows: DataFrame, measures: Mapping[str, Measure], *, per: Sequence[str] = ()) -> DataFrame:
         """Add to each labelled row the measures over its whole group; the arguments are those of ``running``."""
-        group = list(per or [self.key])
-        result = _measured(rows, measures, self._inside(group))
+        group = per or [self.key]
+        result = self._within_slices(rows, measures, group)
         if not self.cuts:
             return result
-        whole = {name: F.coalesce(F.col("across")[name], name) for name in measures}
-        carried = self._across_slices(rows, measures, group, Window.partitionBy(*group))
+        carried = self._across_slices(rows, measures, group)
+        whole = {name: F.coalesce(f"across.{name}", name) for name in measures}
         return result.join(carried, [*group, SLICE], "left").withColumns(whole).drop("across")
 
-    def _spans(self) -> dict[str, list[int]]:
-        """The first and last slice of each hot key."""
-        spans = {}
-        for index, (key, *_) in enumerate(self.cuts):
-            spans.setdefault(key, [index, index])[1] = index + 1
-        return spans
+    def _cuts_per_key(self) -> Counter:
+        return Counter(key for key, *_ in self.cuts)
 
     def _is_hot(self) -> Column:
-        return F.col(self.key).isin(list(self._spans()))
+        return F.col(self.key).isin(list(self._cuts_per_key()))
 
-    def _inside(self, group: list[str]) -> WindowSpec:
-        return Window.partitionBy(*group, *self.label_columns)
+    def _within_slices(
+        self, rows: DataFrame, measures: Mapping[str, Measure], group: Sequence[str], frame: str = ""
+    ) -> DataFrame:
+        window = f"OVER (PARTITION BY {', '.join([*group, *self.label_columns])} {frame})"
+        return rows.withColumns({name: F.expr(f"{measure.sql} {window}") for name, measure in measures.items()})
 
     def _across_slices(
-        self, rows: DataFrame, measures: Mapping[str, Measure], group: list[str], window: WindowSpec
+        self, rows: DataFrame, measures: Mapping[str, Measure], group: Sequence[str], frame: str = ""
     ) -> DataFrame:
-        """One row per slice of a hot group, with the measures over the slices in its window.
+        """One row per slice of a hot group, with the measures over the slices in its frame.
 
         They are stored, as otherwise each further window on top of this one would double the plan.
         """
-        summaries = (measure.column().alias(name) for name, measure in measures.items())
-        across = (measure.aggregate(name).over(window).alias(name) for name, measure in measures.items())
-        per_slice = rows.where(self._is_hot()).groupBy(*group, SLICE).agg(*summaries)
-        return materialize(per_slice.select(*group, SLICE, F.struct(*across).alias("across")))
-
-
-def _measured(rows: DataFrame, measures: Mapping[str, Measure], window: WindowSpec) -> DataFrame:
-    return rows.withColumns({name: measure.column().over(window) for name, measure in measures.items()})
+        window = f"OVER (PARTITION BY {', '.join(group)} {frame})"
+        across = ", ".join(f"{measure.function}({measure.sql}) {window} AS {name}" for name, measure in measures.items())
+        return materialize(rows.where(self._is_hot()).groupBy(*group, SLICE).agg(F.expr(f"struct({across}) AS across")))

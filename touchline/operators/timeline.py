@@ -5,31 +5,38 @@ read off at the order's row, and any total over the orders that a session serves
 end. That takes work in proportion to sessions plus orders, where listing journeys takes sessions times orders.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.clock import with_instant_or_never
 from touchline.operators.journeys import timed_orders, timed_sessions
 from touchline.operators.slices import Measure, Slices
 from touchline.sources.folders import materialize
+from touchline.sources.schemas import SESSIONS
 
 # A session in the same second as an order comes first, and so belongs to its journey.
 TIMELINE_ORDER = ("instant", "is_order", "event_id")
 PER_CHANNEL = ("channel_name",)
 
 
-def session_events(sessions: DataFrame) -> DataFrame:
-    """The valid sessions as timeline rows, whose ``event_id`` is the session id."""
-    events = timed_sessions(sessions).withColumnRenamed("session_id", "event_id")
-    return events.selectExpr("*", "false AS is_order")
+def _as_session_events(timed: DataFrame) -> DataFrame:
+    return timed.selectExpr("*", "session_id AS event_id", "false AS is_order")
 
 
-def order_events(conversions: DataFrame) -> DataFrame:
-    """The valid conversions as timeline rows, whose ``event_id`` is the conversion id."""
-    events = timed_orders(conversions).withColumnsRenamed({"conv_id": "event_id", "ordered_at": "instant"})
-    return events.selectExpr("*", "true AS is_order")
+def _session_events(sessions: DataFrame) -> DataFrame:
+    return _as_session_events(timed_sessions(sessions))
+
+
+def _order_events(conversions: DataFrame) -> DataFrame:
+    return timed_orders(conversions).selectExpr("*", "ordered_at AS instant", "conv_id AS event_id", "true AS is_order")
+
+
+def all_events(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """The valid sessions and conversions as timeline rows."""
+    return _session_events(sessions).unionByName(_order_events(conversions), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -45,21 +52,34 @@ class Timeline:
     slices: Slices
 
     @classmethod
-    def of_events(cls, events: DataFrame, *more: DataFrame) -> "Timeline":
-        """The timeline of any session and order events."""
-        for other in more:
-            events = events.unionByName(other, allowMissingColumns=True)
-        slices = Slices.find(events, "user_id", TIMELINE_ORDER)
-        return cls(slices.label(events), slices)
+    def _of(cls, events: Callable[..., DataFrame], *inputs: DataFrame) -> "Timeline":
+        slices = Slices.find("user_id", TIMELINE_ORDER, *inputs, prepare=events)
+        return cls(slices.label(events(*inputs)), slices)
+
+    @classmethod
+    def of_sessions(cls, sessions: DataFrame) -> "Timeline":
+        """The valid sessions alone."""
+        return cls._of(_session_events, sessions)
+
+    @classmethod
+    def of_orders(cls, conversions: DataFrame) -> "Timeline":
+        """The valid orders alone."""
+        return cls._of(_order_events, conversions)
+
+    @classmethod
+    def of_users(cls, sessions: DataFrame, conversions: DataFrame) -> "Timeline":
+        """All valid sessions and orders, whether or not their user ever buys."""
+        return cls._of(all_events, sessions, conversions)
 
     @classmethod
     def of_journeys(cls, sessions: DataFrame, conversions: DataFrame) -> "Timeline":
         """All valid orders, and the sessions that are in a journey, which carry their user's ``last_order`` time."""
-        visits, orders = session_events(sessions), order_events(conversions)
-        slices = cls.of_events(visits, orders).slices
-        buyers = orders.groupBy("user_id").agg(F.max("instant").alias("last_order"))
-        visits = slices.join(slices.label(visits), buyers).where("instant <= last_order")
-        return cls(visits.unionByName(slices.label(orders), allowMissingColumns=True), slices)
+        slices = Slices.find("user_id", TIMELINE_ORDER, sessions, conversions, prepare=all_events)
+        visits = _as_session_events(with_instant_or_never(sessions, *SESSIONS.clock))
+        orders = _order_events(conversions)
+        buyers = orders.groupBy("user_id").agg(F.expr("max(instant) AS last_order"))
+        in_journeys = slices.join(visits, buyers).where("instant <= last_order")
+        return cls(slices.label(in_journeys.unionByName(orders, allowMissingColumns=True)), slices)
 
     def sessions(self) -> DataFrame:
         """The rows of the sessions."""

@@ -27,9 +27,10 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
 
     Files are read as text because Spark's JSON reader loses a whole array to one null element. A damaged file raises.
     """
-    files = spark.read.schema("value string, file_no bigint").text(path, wholetext=True)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    number = F.regexp_extract("_metadata.file_path", r"/file_no=(-?\d+)/[^/]*$", 1).try_cast("bigint")
     elements = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
-    return files.select("file_no", F.posexplode(elements).alias("position", "response"))
+    return files.select(number.alias("file_no"), F.posexplode(elements).alias("position", "response"))
 
 
 def response_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,19 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_SMALLEST_SPLIT = 4 * 2**20
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -22,6 +24,17 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("touchline").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a DataFrame's size, from file sizes alone; it is huge where it knows nothing."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are too few bytes for Spark to split their scan among all cores; leave larger ones alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT else rows
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions at once and return their results; if one fails, raise after all have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:

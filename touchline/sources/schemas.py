@@ -17,6 +17,7 @@ class TableSpec:
         optional: The columns that may be null; all others are required.
         clock: The date and time-of-day columns that give a row's time, if it has one.
         file_format: The format in which the table is stored.
+        takes_deliveries: Whether a feed is merged into it, so that its files also hold the ``stamped`` columns.
     """
 
     name: str
@@ -25,6 +26,7 @@ class TableSpec:
     optional: tuple[str, ...] = ()
     clock: tuple[str, str] | None = None
     file_format: str = "parquet"
+    takes_deliveries: bool = False
 
     @property
     def ddl(self) -> str:
@@ -36,6 +38,13 @@ class TableSpec:
         """The columns that must not be null, in table order."""
         return [name for name in self.columns if name not in self.optional]
 
+    @property
+    def stamped(self) -> "TableSpec":
+        """The same table with the delivery that last wrote each row, which is null for rows that were loaded."""
+        if not self.takes_deliveries:
+            return self
+        return replace(self, columns={**DELIVERY_COLUMNS, **self.columns}, optional=(*self.optional, *DELIVERY_COLUMNS))
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class FeedSpec(TableSpec):
@@ -49,11 +58,6 @@ class FeedSpec(TableSpec):
         columns = {**DELIVERY_COLUMNS, **target.columns}
         return cls(name, columns, ("delivery_id",), tuple(target.columns), target.clock, target=target)
 
-    @property
-    def stamped_target(self) -> TableSpec:
-        """The target with the delivery that last wrote each row, which is null for rows that were loaded."""
-        return replace(self.target, columns=self.columns, optional=(*self.target.optional, *DELIVERY_COLUMNS))
-
 
 FLAGS = ("holder_engagement", "closer_engagement", "impression_interaction")
 PHASES = ("initializer", "holder", "closer")
@@ -70,14 +74,22 @@ SESSIONS = TableSpec(
     },
     key=("session_id",),
     clock=("event_date", "event_time"),
+    takes_deliveries=True,
 )
 CONVERSIONS = TableSpec(
     "conversions",
     {"conv_id": "string", "user_id": "string", "conv_date": "string", "conv_time": "string", "revenue": "double"},
     key=("conv_id",),
     clock=("conv_date", "conv_time"),
+    takes_deliveries=True,
+)
+COSTS = TableSpec(
+    "session_costs",
+    {"session_id": "string", "cost": "double"},
+    key=("session_id",),
+    optional=("cost",),
+    takes_deliveries=True,
 )
-COSTS = TableSpec("session_costs", {"session_id": "string", "cost": "double"}, key=("session_id",), optional=("cost",))
 RESPONSES = TableSpec(
     "scorer_responses",
     {"batch_id": "bigint", "received_at": "timestamp", "response": "string"},

@@ -9,6 +9,8 @@ writer at a time.
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,19 +39,6 @@ _FORMAT_OPTIONS = {
 }
 
 
-class Change(NamedTuple):
-    """How a table changed: the rows that went, the rows that came in their place, and all its rows now."""
-
-    before: DataFrame
-    after: DataFrame
-    current: DataFrame
-
-    @property
-    def touched(self) -> DataFrame:
-        """The changed rows in both their old and their new form."""
-        return self.before.unionByName(self.after)
-
-
 class _Write(NamedTuple):
     version: int
     kind: str
@@ -97,29 +86,30 @@ class Table:
         """Replace all rows, and return the folder that now holds them."""
         return self._save(rows.select(*self.spec.columns), self._next_write("full", note))
 
-    def patch(self, rows: DataFrame, *, clear: DataFrame | None = None, note: str = "") -> None:
-        """Replace the stored rows that share a key with ``rows``, and remove those whose key is only in ``clear``."""
+    def patch(self, rows: DataFrame, *, keys: DataFrame | None = None, note: str = "") -> None:
+        """Replace or add one row for each key in ``rows``, without rewriting the others.
+
+        To remove keys or to give one several rows, pass ``keys``: all the keys to replace, each once.
+        """
         if len(self._live()) > MAX_PATCHES:
             self.compact()
-        entries = rows.selectExpr(*self.spec.columns, "true AS _present")
-        if clear is not None:
-            entries = entries.unionByName(clear.select(*self.spec.key), allowMissingColumns=True)
         write = self._next_write("patch", note)
-        self._save(entries.withColumn("_version", F.lit(write.version)), write)
-
-    def changes_since(self, version: int) -> Change:
-        """What was written after a version; if the table was replaced since, every row counts as changed."""
+        version = f"{write.version} AS _version"
+        entries = rows.selectExpr(*self.spec.columns, version, "true AS _is_row", f"{keys is None} AS _is_key")
+        if keys is not None:
+            markers = keys.selectExpr(*self.spec.key, version, "false AS _is_row", "true AS _is_key")
+            entries = entries.unionByName(markers, allowMissingColumns=True)
+        self._save(entries, write)
+
+    def changes_since(self, version: int) -> "Change":
+        """What was written after a version."""
         later = [write for write in self._writes() if write.version > version and self._finished(write)]
-        earlier, current = self._rows(self._live(until=version)), self.read()
-        if any(write.kind == "full" for write in later):
-            return Change(earlier, current, current)
-        patches = [write for write in later if write.kind == "patch"]
-        keys = (self._entries(patches) if patches else self.no_rows()).select(*self.spec.key).distinct()
-        return Change(earlier.join(keys, list(self.spec.key), "left_semi"), self._rows(patches), current)
+        return Change(self, self._live(until=version), later, self._live())
 
     def compact(self) -> str:
         """Fold the patches into one plain folder, which any reader of the file format can open, and return it."""
-        return self._save(self.read(), self._next_write("compacted", self.note))
+        rows = Table(self.spark, self.path, self.spec.stamped).read()
+        return self._save(rows, self._next_write("compacted", self.note))
 
     def obsolete_folders(self) -> list[str]:
         """The superseded and abandoned writes, which may go once the tables derived from this one are current."""
@@ -156,19 +146,66 @@ class Table:
         return self.spark.read.load(paths, self.spec.file_format, schema, **_FORMAT_OPTIONS[self.spec.file_format])
 
     def _entries(self, patches: Sequence[_Write]) -> DataFrame:
-        return self._load(patches, f"{self.spec.ddl}, _present boolean, _version int")
+        return self._load(patches, f"{self.spec.ddl}, _version int, _is_row boolean, _is_key boolean")
 
     def _rows(self, writes: Sequence[_Write]) -> DataFrame:
-        patches = [write for write in writes if write.kind == "patch"]
-        base = self._load(writes[:1], self.spec.ddl) if len(patches) < len(writes) else self.no_rows()
-        if not patches:
-            return base
-        key = list(self.spec.key)
-        entries = self._entries(patches)
-        newest = entries.groupBy(*key).agg(F.max("_version").alias("_version"))
-        if len(patches) > 1:
-            entries = entries.join(newest, [*key, "_version"], "left_semi")
-        return entries.where("_present").select(*self.spec.columns).unionByName(base.join(newest, key, "left_anti"))
+        """The rows of some consecutive writes, without those whose key a later one of them replaced."""
+        if not any(write.kind == "patch" for write in writes):
+            return self._load(writes, self.spec.ddl) if writes else self.no_rows()
+        rows = self._entries(writes).where("_is_row IS NOT false")
+        if len(writes) > 1:
+            newer = self._entries(writes[1:]).where("_is_key").alias("newer")
+            same_key = " AND ".join(f"stored.{name} = newer.{name}" for name in self.spec.key)
+            replaced = F.expr(f"{same_key} AND coalesce(stored._version, 0) < newer._version")
+            rows = rows.alias("stored").join(newer, replaced, "left_anti")
+        return rows.selectExpr(*self.spec.columns)
+
+
+@dataclass(frozen=True)
+class Change:
+    """How a table changed between two versions. If it was replaced in between, every row counts as changed."""
+
+    _table: Table
+    _earlier: Sequence[_Write]
+    _between: Sequence[_Write]
+    _now: Sequence[_Write]
+
+    @property
+    def _replaced(self) -> bool:
+        return any(write.kind == "full" for write in self._between)
+
+    @property
+    def _patches(self) -> list[_Write]:
+        return [write for write in self._between if write.kind == "patch"]
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        """The keys that were written or removed, possibly with repeats."""
+        if self._replaced:
+            return self.touched.select(*self._table.spec.key)
+        markers = self._table._entries(self._patches).where("_is_key") if self._patches else self._table.no_rows()
+        return markers.select(*self._table.spec.key)
+
+    @cached_property
+    def before(self) -> DataFrame:
+        """The rows that those keys had."""
+        rows = self._table._rows(self._earlier)
+        return rows if self._replaced else rows.join(self.keys, list(self._table.spec.key), "left_semi")
+
+    @cached_property
+    def after(self) -> DataFrame:
+        """The rows that those keys have now."""
+        return self.current if self._replaced else self._table._rows(self._patches)
+
+    @cached_property
+    def touched(self) -> DataFrame:
+        """The rows of those keys in both their old and their new form."""
+        return self.before.unionByName(self.after)
+
+    @cached_property
+    def current(self) -> DataFrame:
+        """All the table's rows now."""
+        return self._table._rows(self._now)
 
 
 class Warehouse:

@@ -45,7 +45,7 @@ class OrderCredit(DerivedTable):
 
     def stale_keys(self, conversions: Change) -> DataFrame:
         """The new and the corrected orders."""
-        return conversions.touched
+        return conversions.keys
 
     def compute(self, wanted: KeyFilter, conversions: DataFrame) -> DataFrame:
         """The credit and credited revenue of the wanted orders."""

@@ -65,7 +65,7 @@ class ChannelSpend(DerivedTable):
 
     def stale_keys(self, sessions: Change, costs: Change) -> DataFrame:
         """The days of changed sessions, and of sessions whose cost changed."""
-        repriced = sessions.current.join(costs.touched, "session_id", "left_semi")
+        repriced = sessions.current.join(costs.keys, "session_id", "left_semi")
         return sessions.touched.unionByName(repriced).withColumnRenamed("event_date", "date")
 
     def compute(self, wanted: KeyFilter, sessions: DataFrame, costs: DataFrame) -> DataFrame:
@@ -100,10 +100,10 @@ class OpenJourneys(DerivedTable):
         """The open journeys of the wanted users."""
         visits = timed_sessions(sessions)
         buyers = timed_orders(wanted(conversions)).groupBy("user_id").agg(F.max("ordered_at").alias("last_order"))
-        slices = Slices.find(visits, "user_id", JOURNEY_ORDER)
+        slices = Slices.find("user_id", JOURNEY_ORDER, sessions, prepare=timed_sessions)
         visit = F.struct(*JOURNEY_ORDER, "channel_name")
         return (
-            slices.join(slices.label(wanted(visits)), buyers, "left")
+            slices.join(wanted(visits), buyers, "left")
             .where("last_order IS NULL OR instant > last_order")
             .groupBy("user_id")
             .agg(F.count("*").alias("open_sessions"), F.min(visit).alias("first"), F.max(visit).alias("last"))
