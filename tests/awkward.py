@@ -17,7 +17,8 @@ from touchline.sources.schemas import (
 
 HOT_USER = "000"
 USERS = [HOT_USER] * 16 + ["", " ", "u1", "U1", "null", "it's", "\U0001f6d2", "Ａ", *(f"user{n}" for n in range(22))]
-CHANNELS = ["Search"] * 4 + ["Mail"] * 3 + ["search", " Search ", "", "null", 'a,"b"\\', "two\r\nlines", "\U0001f6d2", "Ａ"]
+ODD_CHANNELS = ["search", " Search ", "", "null", 'a,"b"\\', "two\r\nlines", "\U0001f6d2", "Ａ"]
+CHANNELS = ["Search"] * 4 + ["Mail"] * 3 + ODD_CHANNELS
 # 02:30 on 9 March 2025 does not exist in New York.
 DATES = [f"2025-03-{day:02d}" for day in range(1, 32)] + ["2025-03-09"] * 8 + ["2025-04-10", "2025-04-20", "2025-04-29"]
 FAR_DATES = ["1969-12-31", "1990-06-01", "2023-08-20", "2023-09-10", "2024-02-29", "2024-12-31"]
@@ -40,7 +41,8 @@ def awkward_tables(seed: int = 7) -> dict[TableSpec, list[tuple]]:
         return f"{number:04d}", rng.choice(USERS), *clock(), rng.choice(CHANNELS), *flags
 
     def conversion(number: int) -> tuple:
-        return f"{number:04d}", rng.choice([*USERS[:-6], "stranger"]), *clock(), rng.choice([0.0, -0.0, -7.5, 20.0, 99.99])
+        buyer = rng.choice([*USERS[:-6], "stranger"])
+        return f"{number:04d}", buyer, *clock(), rng.choice([0.0, -0.0, -7.5, 20.0, 99.99])
 
     def cost(number: int) -> tuple:
         return f"{number:04d}", rng.choice([None, 0.0, -0.25, 0.5, 1.0, 1.75, 3.0, 64.0])
@@ -77,19 +79,22 @@ def _responses(rng: random.Random, sessions: list[tuple], conversions: list[tupl
     def scored(order: str | None, journey: list[str | None]) -> list[dict]:
         weights = [rng.randrange(1, 5) for _ in journey]
         return [
-            {"conversion_id": order, "session_id": visit, "initializer": 0.25, "holder": 0, "ihc": weight / sum(weights)}
+            {"conversion_id": order, "session_id": visit, "ihc": weight / sum(weights)}
+            | {"initializer": 0.25, "holder": 0}
             | ({"closer": rng.random()} if rng.random() < 0.9 else {})
             for visit, weight in zip(journey, weights, strict=True)
         ]
 
     # Deliberately broken answers.
     stray = scored("0001", ["0002", None, "nowhere"]) + scored(None, ["0003"]) + scored("unknown", ["0004"])
-    texts = [None, "", "null", "[]", "{}", "<html></html>", body(stray)[:-1], body(stray) + " tail", "{'statusCode': 200}"]
+    texts = [None, "", "null", "[]", "{}", "<html></html>"]
+    texts += [body(stray)[:-1], body(stray) + " tail", "{'statusCode': 200}"]
     texts += [body(stray, status) for status in (200, "200", 400, 500, None)]
-    texts += ['{"statusCode": 206}', body([], 206, [None]), body([], 200, "none"), body([None, 7, {"session_id": "0005"}])]
+    texts += ['{"statusCode": 206}', body([], 206, [None]), body([], 200, "none")]
+    texts += [body([None, 7, {"session_id": "0005"}])]
+    timed = [row for row in sessions if row[2] not in BAD_DATES and row[3] in TIMES]
     for order, user, day, time, _ in conversions:
-        journey = [row[0] for row in sessions if row[1] == user and row[2:4] <= (day, time)]
-        journey = [visit for visit in journey if sessions[int(visit)][2] not in BAD_DATES and sessions[int(visit)][3] in TIMES]
+        journey = [row[0] for row in timed if row[1] == user and row[2:4] <= (day, time)]
         whole = scored(order, journey)
         texts += rng.choice(
             [
@@ -105,5 +110,6 @@ def _responses(rng: random.Random, sessions: list[tuple], conversions: list[tupl
         )
     batches = rng.sample(range(-150, 400), len(texts))
     return [
-        (batch, START + timedelta(minutes=5 * rng.randrange(40)), text) for batch, text in zip(batches, texts, strict=True)
+        (batch, START + timedelta(minutes=5 * rng.randrange(40)), text)
+        for batch, text in zip(batches, texts, strict=True)
     ]

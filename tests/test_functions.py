@@ -22,7 +22,12 @@ def clock_rows(spark, moments):
 
 
 def test_valid_times_are_read_as_utc_and_written_back(spark):
-    moments = [("2025-03-09", "02:30:00"), ("2024-02-29", "23:59:59"), ("0001-01-01", "00:00:00"), ("9999-12-31", "12:00:01")]
+    moments = [
+        ("2025-03-09", "02:30:00"),
+        ("2024-02-29", "23:59:59"),
+        ("0001-01-01", "00:00:00"),
+        ("9999-12-31", "12:00:01"),
+    ]
     for date, time, instant, text in clock_rows(spark, moments).select("*", format_instant("instant")).collect():
         assert instant == datetime.fromisoformat(f"{date} {time}").replace(tzinfo=UTC).timestamp()
         assert text == f"{date} {time}"

@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 import numpy as np
 import pandas as pd
@@ -15,13 +15,23 @@ from tests.shop import shop
 from tests.support import assert_same_rows, data_folder, frame, select, tuples
 from touchline.analytics.audiences import exposure_groups
 from touchline.functions.clock import days_since_epoch
-from touchline.models import channel_effects, channel_mixes, markov, media_mix, propensity, returns, scorer_imitation, spend
+from touchline.models import (
+    channel_effects,
+    channel_mixes,
+    markov,
+    media_mix,
+    phase_model,
+    propensity,
+    returns,
+    scorer_imitation,
+    spend,
+)
 from touchline.models.parameters import ModelTooLargeError, fetch
 from touchline.operators.journeys import Journeys
 from touchline.operators.reporting import daily_spend
 from touchline.operators.responses import accepted_scores
 from touchline.sources.inputs import read_sources
-from touchline.sources.schemas import CONVERSIONS, RESPONSES, SCORES
+from touchline.sources.schemas import CONVERSIONS, JOURNEY_RECORDS, PHASES, RESPONSES, SCORES
 
 CUTOFF = date(2025, 4, 14)
 
@@ -34,8 +44,9 @@ def example_dir() -> str:
 @pytest.fixture(scope="module")
 def timelines(awkward_dir) -> list[list[str | None]]:
     """Each user's channels in order, with None for an order."""
-    events = "SELECT user_id, seen_at, session_id, channel_name FROM visits UNION ALL SELECT user_id, ordered_at, NULL, NULL"
-    lists = f"SELECT list(channel_name ORDER BY seen_at, session_id NULLS LAST) FROM ({events} FROM purchases) GROUP BY user_id"
+    lists = """
+        SELECT list(channel_name ORDER BY coalesce(seen_at, ordered_at), session_id NULLS LAST)
+        FROM (FROM visits UNION ALL BY NAME FROM purchases) GROUP BY user_id"""
     return [timeline for (timeline,) in select(awkward_dir, lists).fetchall()]
 
 
@@ -82,7 +93,8 @@ def test_channel_rates_equal_sharing_session_by_session(slicing_spark, awkward_d
 
 
 def test_channel_effects_equal_newtons_method_on_single_users(spark, awkward_dir, timelines):
-    users = [(set(events[: [*events, None].index(None)]), None in events) for events in timelines if events[0] is not None]
+    exposed = [events for events in timelines if events[0] is not None]
+    users = [(set(takewhile(lambda event: event is not None, events)), None in events) for events in exposed]
     channels = sorted(set().union(*(seen for seen, _ in users)))
     features = np.array([[1, *(channel in seen for channel in channels)] for seen, _ in users])
     labels = np.array([bought for _, bought in users])
@@ -94,7 +106,8 @@ def test_channel_effects_equal_newtons_method_on_single_users(spark, awkward_dir
     actual = channel_effects.logistic_channel_effects(spark, awkward_dir).toArrow().sort_by("channel_name")
     assert actual["channel_name"].to_pylist() == channels
     assert np.array_equal([actual["users"], actual["buyers"]], [features.sum(axis=0)[1:], (labels @ features)[1:]])
-    assert np.allclose([actual["base_odds"][0].as_py(), *actual["odds_ratio"].to_pylist()], np.exp(weights), rtol=1e-8, atol=0)
+    odds = [actual["base_odds"][0].as_py(), *actual["odds_ratio"].to_pylist()]
+    assert np.allclose(odds, np.exp(weights), rtol=1e-8, atol=0)
 
 
 def test_channel_effects_are_the_same_by_the_method_for_many_channels(spark, monkeypatch):
@@ -108,7 +121,8 @@ def test_channel_effects_are_the_same_by_the_method_for_many_channels(spark, mon
 def test_attribution_models_without_any_order(spark):
     sessions, nothing = shop(spark).sessions, frame(spark, CONVERSIONS, [])
     assert {row[1:] for row in tuples(markov.removal_effects(markov.count_steps(sessions, nothing)))} == {(0, 0)}
-    assert {row[3:] for row in tuples(channel_effects.fit_channel_effects(exposure_groups(sessions, nothing)))} == {(None, None)}
+    effects = channel_effects.fit_channel_effects(exposure_groups(sessions, nothing))
+    assert {row[3:] for row in tuples(effects)} == {(None, None)}
     mixes = channel_mixes.journey_mixes(sessions, nothing)
     assert {row[2:] for row in tuples(channel_mixes.fit_channel_rates(mixes, iterations=2))} == {(0, 0, 0)}
     assert channel_mixes.segment_journeys(mixes).isEmpty()
@@ -164,11 +178,12 @@ def test_surrogate_beats_equal_shares_on_later_journeys(spark, example_dir):
     assert np.allclose(rows.groupby("conv_id").ihc.sum(), 1)
     labelled = rows.groupby("conv_id").filter(lambda journey: abs(journey.archived_ihc.sum(skipna=False) - 1) <= 0.001)
     assert labelled.conv_id.nunique() >= 100
-    assert (labelled.ihc - labelled.archived_ihc).abs().sum() <= 0.6 * (1 / labelled.length - labelled.archived_ihc).abs().sum()
+    error_of_equal_shares = (1 / labelled.length - labelled.archived_ihc).abs().sum()
+    assert (labelled.ihc - labelled.archived_ihc).abs().sum() <= 0.6 * error_of_equal_shares
 
 
 def test_surrogate_is_the_same_with_sliced_journeys(spark, slicing_spark, awkward_dir):
-    runs = (scorer_imitation.surrogate_scorer(session, awkward_dir, date(2025, 3, 20)) for session in (spark, slicing_spark))
+    runs = (scorer_imitation.surrogate_scorer(each, awkward_dir, date(2025, 3, 20)) for each in (spark, slicing_spark))
     assert_same_rows(*runs)
 
 
@@ -180,11 +195,39 @@ def test_surrogate_needs_training_and_shares_equally_without_examples(spark, war
     assert {row.ihc for row in scorer_imitation.load_surrogate(warehouse)(journeys).collect()} == {1 / 3, 1 / 4, 1}
 
 
+def test_phase_model_recovers_planted_strengths(spark, warehouse):
+    rng, planted = np.random.default_rng(2), {"weak": 1, "fair": 2, "strong": 4}
+    records = []
+    for order in range(4000):
+        channels = rng.choice(list(planted), 4)
+        odds = np.array([planted[channel] for channel in channels])
+        holder = rng.choice(4, p=odds / odds.sum())
+        for place, channel in enumerate(channels):
+            time = f"2025-01-0{place + 1} 10:00:00"
+            records.append((str(place), channel, int(place == holder), 0, 0, str(order), 0, time))
+    phase_model.train_phase_model(warehouse, Journeys.from_records(frame(spark, JOURNEY_RECORDS, records)))
+    model = {row.channel_name: row for row in warehouse[phase_model.PHASE_MODEL].read().collect()}
+    for channel, strength in planted.items():
+        assert model[channel].holder_strength / model["weak"].holder_strength == pytest.approx(strength, rel=0.1)
+        assert model[channel].closer_strength == pytest.approx(1, rel=0.1)
+    assert [model["weak"][f"{phase}_weight"] for phase in PHASES] == pytest.approx([5 / 9, 2 / 9, 2 / 9], abs=0.01)
+
+
+def test_phase_model_shares_each_phase_whole_also_among_unseen_channels(spark, warehouse, awkward_dir):
+    with pytest.raises(ValueError, match="train one first"):
+        phase_model.load_phase_model(warehouse)
+    phase_model.train_phase_model(warehouse, Journeys.build(*shop(spark)[:2]))
+    scores = phase_model.load_phase_model(warehouse)(Journeys.build(*read_sources(spark, awkward_dir)[:2])).toPandas()
+    shares = scores.set_index(["conversion_id", "session_id"])
+    assert (shares >= 0).all(axis=None) and np.allclose(shares.groupby("conversion_id").sum(), 1)
+
+
 def test_propensity_ranks_later_buyers_first_without_seeing_them(spark, example_dir):
     predicted = propensity.conversion_propensity(spark, example_dir)
     known = f"""
         SELECT user_id, count(*) AS sessions,
-            user_id IN (SELECT user_id FROM purchases WHERE ordered_at::DATE - DATE '{CUTOFF}' BETWEEN 0 AND 13) AS bought
+            user_id IN (SELECT user_id FROM purchases WHERE ordered_at::DATE - DATE '{CUTOFF}' BETWEEN 0 AND 13)
+                AS bought
         FROM visits WHERE day < '{CUTOFF}' GROUP BY user_id"""
     users = select(example_dir, known).df().merge(predicted.toPandas(), how="outer", validate="1:1")
     assert users.notna().all(axis=None) and users.probability.between(0, 1).all()
@@ -209,7 +252,8 @@ def test_imputed_costs_beat_channel_means_without_seeing_later_costs(spark, exam
     assert tested.estimated_cost.sum() == pytest.approx(tested.cost.sum(), rel=0.15)
 
     sessions, _, costs = read_sources(spark, example_dir)
-    hidden = costs.join(sessions, "session_id").selectExpr("session_id", f"if(event_date < '{CUTOFF}', cost, 999) AS cost")
+    masked = f"if(event_date < '{CUTOFF}', cost, 999) AS cost"
+    hidden = costs.join(sessions, "session_id").selectExpr("session_id", masked)
     assert tuples(spend.impute_costs(sessions, hidden, CUTOFF).drop("cost")) == tuples(estimates.drop("cost"))
 
 
@@ -218,7 +262,7 @@ def test_forecast_beats_repeating_last_week_without_seeing_later_days(spark, exa
     costs = select(example_dir, "SELECT (channel_name, day), sum(cost) FROM billed WHERE day IS NOT NULL GROUP BY ALL")
     actual = defaultdict(float, costs.fetchall())
     paid = {channel for (channel, day), cost in actual.items() if day < CUTOFF and cost > 0}
-    assert {row[:2] for row in forecast} == {(channel, str(CUTOFF + timedelta(n))) for channel in paid for n in range(14)}
+    assert {row[:2] for row in forecast} == {(name, str(CUTOFF + timedelta(n))) for name in paid for n in range(14)}
     error = naive_error = 0.0
     for channel, text, cost in forecast:
         day = date.fromisoformat(text)
@@ -227,11 +271,14 @@ def test_forecast_beats_repeating_last_week_without_seeing_later_days(spark, exa
     assert error <= 0.95 * naive_error
 
     sessions, _, costs = read_sources(spark, example_dir)
-    assert tuples(spend.forecast_spend(daily_spend(sessions.where(f"event_date < '{CUTOFF}'"), costs), CUTOFF)) == forecast
+    past = daily_spend(sessions.where(f"event_date < '{CUTOFF}'"), costs)
+    assert tuples(spend.forecast_spend(past, CUTOFF)) == forecast
 
 
 @pytest.mark.parametrize("cutoff", [date(1980, 1, 1), date(2025, 3, 25), date(2030, 1, 1)])
-@pytest.mark.parametrize("query", [spend.missing_cost_imputation, spend.channel_spend_forecast, propensity.conversion_propensity])
+@pytest.mark.parametrize(
+    "query", [spend.missing_cost_imputation, spend.channel_spend_forecast, propensity.conversion_propensity]
+)
 def test_estimates_stay_finite_on_awkward_rows(spark, awkward_dir, query, cutoff):
     assert all(0 <= row[-1] < math.inf for row in query(spark, awkward_dir, cutoff).collect())
 
@@ -246,7 +293,7 @@ def test_media_mix_finds_the_channel_that_drives_sales(spark):
     orders = [(str(day), "user", str(day), "12:00:00", revenue) for day, revenue in zip(days, sales, strict=True)]
     daily = [(name, days_since_epoch(day), cost) for name in costs for day, cost in zip(days, costs[name], strict=True)]
     paid = spark.createDataFrame(pa.table(list(zip(*daily, strict=True)), ["channel_name", "day", "cost"]))
-    effective, useless = media_mix.fit_media_mix(paid, frame(spark, CONVERSIONS, orders)).orderBy("channel_name").collect()
+    effective, useless = sorted(media_mix.fit_media_mix(paid, frame(spark, CONVERSIONS, orders)).collect())
     assert effective.incremental_revenue == pytest.approx(caused.sum(), rel=0.2)
     assert 0 <= useless.incremental_revenue < 0.05 * caused.sum()
     assert effective.carry_over == 0.5 and effective.holdout_error < 0.25 * effective.baseline_error

@@ -13,11 +13,12 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.shop import shop
-from tests.support import assert_same_rows, duckdb_over, tuples
+from tests.support import assert_same_rows, duckdb_over, frame, tuples
 from touchline.definitions import sql_definitions
 from touchline.operators.batching import RequestLimits, assign_batches
 from touchline.operators.journeys import Journeys
 from touchline.operators.responses import accepted_scores
+from touchline.operators.scoring import score_journeys
 from touchline.operators.transport import ScorerClient, http_transport, offline_transport
 from touchline.plans import scoring_run
 from touchline.plans.daily import run_daily
@@ -59,7 +60,8 @@ def test_batches_keep_pieces_whole_and_within_limits(spark, slicing_spark, awkwa
     assert all(len(orders) <= TIGHT.sessions and len(set(orders)) <= TIGHT.conversions for orders in batches.values())
     assert len(batches) <= len(pieces) / TIGHT.conversions + 2 * len(rows) / TIGHT.sessions + TIGHT.conversions
 
-    shuffled = (table.orderBy(F.rand(1)).repartition(5) for table in read_inputs(spark, awkward_dir, SESSIONS, CONVERSIONS))
+    tables = read_inputs(spark, awkward_dir, SESSIONS, CONVERSIONS)
+    shuffled = (table.orderBy(F.rand(1)).repartition(5) for table in tables)
     again = assign_batches(Journeys.build(*shuffled), TIGHT).select("conversion_id", "session_id", "piece", "batch_id")
     assert tuples(again) == rows
 
@@ -76,6 +78,13 @@ def test_payloads_hold_every_record_once(spark, awkward_dir, records):
     assert sorted(sorted(record.items()) for record in sent) == sorted(sorted(record.items()) for record in records)
 
 
+def test_saved_records_can_be_scored_and_sent_again(slicing_spark, awkward_dir, records):
+    saved = frame(slicing_spark, JOURNEY_RECORDS, [record.values() for record in records])
+    journeys = Journeys.from_records(saved)
+    assert_same_rows(journeys.records(), saved)
+    assert_same_rows(score_journeys(journeys), scoring_run.journey_scores(slicing_spark, awkward_dir))
+
+
 def test_offline_run_scores_each_piece(spark, awkward_dir, pieces):
     expected = []
     for (order, _), sessions in pieces.items():
@@ -95,11 +104,12 @@ def test_limits_must_be_positive_whole_numbers(limits):
     ("replies", "expected"),
     [
         ([OSError("down"), None, "<html>", '{"statusCode": 429}', '{"statusCode": 503}', ACCEPTED], (ACCEPTED, None)),
-        (['{"statusCode": 500}'] * 6, (None, "status 500")),
-        (['{"statusCode": 400}'], ('{"statusCode": 400}', None)),
+        (['{"statusCode": 403}'] * 6, (None, '{"statusCode": 403}')),
+        ([OSError("down")] * 6, (None, "OSError: down")),
+        (['{"statusCode": 206}'], ('{"statusCode": 206}', None)),
     ],
 )
-def test_passing_failures_are_retried_five_times(replies, expected):
+def test_failures_are_retried_five_times(replies, expected):
     waiting = list(replies)
 
     def transport(body, conversion_type):
@@ -136,7 +146,7 @@ def test_restart_sends_only_unanswered_requests(spark, warehouse, tmp_path):
     answers = scoring_run.request_scores(warehouse, journeys, flaky, ONE_EACH, requests_per_wave=2)
     assert calls_in(tmp_path / "first") == ["order c1", *["order c2"] * 6, "order c3"]
     assert {row.conversion_id for row in accepted_scores(answers).collect()} == {"c1", "c3"}
-    assert [row.reason for row in warehouse[scoring_run.FAILED_REQUESTS].read().collect()] == ["no_response"]
+    assert tuples(warehouse[scoring_run.FAILED_REQUESTS].read().select("error")) == [("TimeoutError: no answer",)]
 
     answers = scoring_run.request_scores(warehouse, journeys, recording_client(tmp_path / "second"), ONE_EACH)
     assert calls_in(tmp_path / "second") == ["order c2"]
@@ -144,7 +154,8 @@ def test_restart_sends_only_unanswered_requests(spark, warehouse, tmp_path):
     assert warehouse[scoring_run.ANSWER_ARCHIVE].read().count() == 3
     assert warehouse[scoring_run.FAILED_REQUESTS].read().isEmpty()
 
-    scoring_run.request_scores(warehouse, journeys, recording_client(tmp_path / "third", conversion_type="lead"), ONE_EACH)
+    other_type = recording_client(tmp_path / "third", conversion_type="lead")
+    scoring_run.request_scores(warehouse, journeys, other_type, ONE_EACH)
     assert calls_in(tmp_path / "third") == ["lead c1", "lead c2", "lead c3"]
 
 
@@ -154,7 +165,8 @@ def test_daily_run_with_outside_scorer(spark, warehouse, tmp_path):
     with pytest.raises(scoring_run.ScoringError):
         run_daily(warehouse, shop(spark), flaky)
     run_daily(warehouse, shop(spark), scoring_run.outside_scorer(warehouse, ScorerClient(offline_transport), limits))
-    assert_same_rows(warehouse[ATTRIBUTION].read().groupBy("conv_id").sum("ihc"), [("c1", 1.0), ("c2", 1.0), ("c3", 1.0)])
+    totals = warehouse[ATTRIBUTION].read().groupBy("conv_id").sum("ihc")
+    assert_same_rows(totals, [("c1", 1.0), ("c2", 1.0), ("c3", 1.0)])
 
 
 def test_http_transport_posts_json_and_returns_refusals(monkeypatch):

@@ -42,7 +42,9 @@ def test_responses_are_parsed_once(spark, awkward_dir, capsys):
 def shared_id(spark) -> Sources:
     """One user who orders at every session, which makes 1.8 billion journey rows."""
     events = spark.range(EVENTS).selectExpr(
-        "string(id) AS id", "'guest' AS user_id", "string(TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 1 MINUTE) AS moment"
+        "string(id) AS id",
+        "'guest' AS user_id",
+        "string(TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 1 MINUTE) AS moment",
     )
     sessions = events.selectExpr(
         "id AS session_id",
@@ -72,7 +74,8 @@ def test_journey_rows_are_counted_without_being_listed(shared_id):
         pytest.param(lambda sources: credit_breakdowns.credit_by_lag(*sources[:2]), id="by lag"),
         pytest.param(lambda sources: attribution_rules.credit_by_window(*sources[:2], [7]), id="by window"),
         pytest.param(
-            lambda sources: attribution_rules.attribute_by_recency(*sources[:2]).selectExpr("orders AS ihc"), id="by recency"
+            lambda sources: attribution_rules.attribute_by_recency(*sources[:2]).selectExpr("orders AS ihc"),
+            id="by recency",
         ),
     ],
 )

@@ -28,7 +28,8 @@ class Arrivals:
             rows = pq.read_table(f"{self.data_dir}/{spec.name}.parquet").sort_by([("received_at", "descending")])
             middle, repeated = rows.num_rows // 2, 0 if spec is RESPONSES else 10
             (self.root / spec.name).mkdir(exist_ok=True)
-            pq.write_table(rows[middle - repeated :] if half else rows[:middle], self.root / spec.name / f"{half}.parquet")
+            arrived = rows[middle - repeated :] if half else rows[:middle]
+            pq.write_table(arrived, self.root / spec.name / f"{half}.parquet")
 
     def stream(self, spec):
         return read_stream(self.spark, str(self.root / spec.name), spec)
@@ -108,7 +109,8 @@ def test_responses(spark, awkward_dir, warehouse, arrivals, expected):
 
 def test_replay_delivers_every_row_in_several_increments(spark, awkward_dir, tmp_path):
     increments = []
-    writer = replay(spark, awkward_dir, SESSION_FEED).writeStream.foreachBatch(lambda rows, _: increments.append(tuples(rows)))
+    stream = replay(spark, awkward_dir, SESSION_FEED)
+    writer = stream.writeStream.foreachBatch(lambda rows, _: increments.append(tuples(rows)))
     await_all([writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path))])
     assert len(increments) == 3
     assert_same_rows([row for rows in increments for row in rows], read_input(spark, awkward_dir, SESSION_FEED))

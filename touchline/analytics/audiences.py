@@ -14,7 +14,7 @@ from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
 
 def engagement_funnel(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Per entry channel, the users who went on to show interest, then buying intent, then ordered; equal times count."""
+    """Per entry channel, the users who showed interest, then buying intent, then ordered; equal times count."""
     timeline = Timeline.of_users(sessions, conversions)
     users = (
         timeline.overall(interested_at=min_of("instant", where=HOLDS))
@@ -105,7 +105,7 @@ def exposure_groups(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
 
 
 def pair_lift(groups: DataFrame) -> DataFrame:
-    """For each two channels that share users in ``exposure_groups``, their conversion rate against that of all users."""
+    """For each two channels that share users in ``exposure_groups``, their conversion rate against everyone's."""
     overall_rate = groups.agg(F.try_divide(F.sum("buyers"), F.sum("users"))).scalar()
     return (
         groups.select("*", F.posexplode("channels").alias("index", "channel_a"))

@@ -34,7 +34,8 @@ def roll_up(ledger: DataFrame) -> DataFrame:
 
 def channel_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over the archived credit, rolled up to weeks, months and the whole period."""
-    return roll_up(scored_ledger(read_sources(spark, data_dir), accepted_scores(read_input(spark, data_dir, RESPONSES))))
+    credit = accepted_scores(read_input(spark, data_dir, RESPONSES))
+    return roll_up(scored_ledger(read_sources(spark, data_dir), credit))
 
 
 def trailing_week(ledger: DataFrame) -> DataFrame:

@@ -13,12 +13,44 @@ from touchline.operators.credit import (
     holding_share,
     rule_measures,
 )
+from touchline.operators.reporting import AMOUNTS, CHANNEL_DAY, rule_ledger
 from touchline.operators.slices import count_of, sum_of
 from touchline.operators.timeline import PER_CHANNEL, Timeline
 from touchline.sources.inputs import Sources, read_inputs, read_sources
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
 
+def credit_by_session(sources: Sources) -> DataFrame:
+    """Each session's cost, null without a cost row, and its credit from all its journeys, null if it is in none."""
+    columns = ["session_id", *CHANNEL_DAY]
+    return rule_ledger(sources, columns).groupBy(*columns).agg(*(F.sum(amount).alias(amount) for amount in AMOUNTS))
+
+
+def session_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each billed or credited session cost and earned, as ad platforms take it for bidding by value."""
+    return credit_by_session(read_sources(spark, data_dir))
+
+
+def spend_by_outcome(returns: DataFrame) -> DataFrame:
+    """Each channel's cost in ``credit_by_session``, split by whether the session earned credit or led to no order."""
+    return (
+        returns.where("cost IS NOT NULL")
+        .groupBy("channel_name")
+        .agg(
+            F.sum("cost").alias("cost"),
+            F.expr("sum(if(ihc > 0, cost, 0)) AS credited_cost"),
+            F.expr("sum(if(ihc = 0, cost, 0)) AS uncredited_cost"),
+            F.expr("sum(if(ihc IS NULL, cost, 0)) AS unconverted_cost"),
+        )
+        .withColumn("unconverted_share", ratio_or_zero("unconverted_cost", "cost"))
+    )
+
+
+def unconverted_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each channel's spend went to sessions that no order followed."""
+    return spend_by_outcome(credit_by_session(read_sources(spark, data_dir)))
+
+
 def credit_by_order_date(sources: Sources) -> DataFrame:
     """Credit, revenue and cost per channel and order date; a session's cost is split among the journeys it is in."""
     parts = (
@@ -105,7 +137,10 @@ def credit_by_lag(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
         timeline.orders()
         .selectExpr("day", "revenue", f"{both_ends} AS (channel_name, seen_at)")
         .selectExpr(
-            "channel_name", f"day - floor(seen_at / {SECONDS_PER_DAY}) AS lag_days", "1D AS ihc", "revenue AS ihc_revenue"
+            "channel_name",
+            f"day - floor(seen_at / {SECONDS_PER_DAY}) AS lag_days",
+            "1D AS ihc",
+            "revenue AS ihc_revenue",
         )
     )
     same_day = timeline.backward(["day"], **holding).sessions().selectExpr("*", "0L AS lag_days", "1L AS count")
@@ -115,7 +150,9 @@ def credit_by_lag(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
         .groupBy("user_id", F.col("day").alias("order_day"))
         .agg(*(F.expr(measure.sql).alias(name) for name, measure in holding.items()))
     )
-    later_days = visit_days.join(order_days, "user_id").selectExpr("*", "order_day - day AS lag_days").where("lag_days > 0")
+    later_days = (
+        visit_days.join(order_days, "user_id").where("order_day > day").selectExpr("*", "order_day - day AS lag_days")
+    )
 
     held = ["channel_name", "lag_days", *(f"count * {holding_share(name)} AS {name}" for name in ORDERS_AND_REVENUE)]
     thirds = ends.union(same_day.selectExpr(*held)).union(later_days.selectExpr(*held)).where("ihc > 0")

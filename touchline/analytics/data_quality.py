@@ -61,7 +61,8 @@ def classify_costs(sessions: DataFrame, costs: DataFrame) -> DataFrame:
         .when(F.col("cost") < 0, "negative")
         .otherwise("positive")
     )
-    matched = sessions.selectExpr("*", "true AS known").join(costs.selectExpr("*", "true AS billed"), "session_id", "full")
+    known, billed = sessions.selectExpr("*", "true AS known"), costs.selectExpr("*", "true AS billed")
+    matched = known.join(billed, "session_id", "full")
     return matched.groupBy("channel_name", status.alias("status")).agg(
         F.count("*").alias("row_count"), sum_or_zero("cost").alias("cost")
     )

@@ -59,6 +59,12 @@ def journey_session_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_sessions(Journeys.build(*read_inputs(spark, data_dir, SESSIONS, CONVERSIONS)))
 
 
+def journey_session_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of sessions in each conversion's journey."""
+    lengths = journey_lengths(*read_inputs(spark, data_dir, SESSIONS, CONVERSIONS))
+    return lengths.selectExpr("conv_id AS conversion_id", "length AS num_unique_sessions")
+
+
 def length_histogram(lengths: DataFrame, bins: int = 10) -> DataFrame:
     """Journeys in equal bins from the least to the greatest ``length``; the last bin includes its upper edge.
 
@@ -135,7 +141,10 @@ def assess_readiness(sessions: DataFrame, conversions: DataFrame, journeys_neede
         Timeline.of_journeys(sessions, conversions)
         .by_channel()
         .forward(
-            PER_CHANNEL, journey_rows=count_of("NOT is_order"), holder_rows=count_of(HOLDS), closer_rows=count_of(CLOSES)
+            PER_CHANNEL,
+            journey_rows=count_of("NOT is_order"),
+            holder_rows=count_of(HOLDS),
+            closer_rows=count_of(CLOSES),
         )
         .forward([*PER_CHANNEL, "instant"], flagged_rows=count_of("NOT is_order"))
         .orders()
@@ -208,7 +217,9 @@ def durations_by_opening_channel(sessions: DataFrame, conversions: DataFrame) ->
         .orders()
         .where("sessions > 0")
     )
-    journeys = materialize(orders.selectExpr("opening.channel_name", "instant - opening.instant AS seconds", "sessions"))
+    journeys = materialize(
+        orders.selectExpr("opening.channel_name", "instant - opening.instant AS seconds", "sessions")
+    )
     values = journeys.unpivot("channel_name", ["seconds", "sessions"], "unit", "value")
     percentiles = (
         exact_percentiles(values, ["channel_name", "unit"], "value", [50, 90])
@@ -216,7 +227,9 @@ def durations_by_opening_channel(sessions: DataFrame, conversions: DataFrame) ->
         .pivot("unit", ["seconds", "sessions"])
         .agg(F.max("p50").alias("p50"), F.max("p90").alias("p90"))
     )
-    totals = journeys.groupBy("channel_name").agg(F.count("*").alias("journeys"), F.avg("seconds").alias("mean_seconds"))
+    totals = journeys.groupBy("channel_name").agg(
+        F.count("*").alias("journeys"), F.avg("seconds").alias("mean_seconds")
+    )
     return totals.join(percentiles, "channel_name").selectExpr(
         "channel_name",
         "journeys",

@@ -20,13 +20,11 @@ def count_transitions(sessions: DataFrame) -> DataFrame:
     steps = timeline.earlier(previous=max_of("struct(instant, event_id, channel_name)")).rows
     return (
         steps.where("previous IS NOT NULL")
-        .selectExpr("previous.channel_name AS from_channel", "channel_name AS to_channel", "instant - previous.instant AS gap")
-        .groupBy("from_channel", "to_channel")
-        .agg(
-            F.count("*").alias("transitions"),
-            (F.count("*") / F.sum(F.count("*")).over(Window.partitionBy("from_channel"))).alias("share"),
-            F.avg("gap").alias("mean_gap_seconds"),
-        )
+        .withColumn("gap", F.expr("instant - previous.instant"))
+        .groupBy(F.expr("previous.channel_name AS from_channel"), F.expr("channel_name AS to_channel"))
+        .agg(F.count("*").alias("transitions"), F.avg("gap").alias("mean_gap_seconds"))
+        .withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_channel")))
+        .select("from_channel", "to_channel", "transitions", "share", "mean_gap_seconds")
     )
 
 
@@ -56,10 +54,15 @@ def commonest_paths(sessions: DataFrame, conversions: DataFrame, top: int = 100)
         timeline.orders()
         .where("step > 0")
         .groupBy(F.col("step").alias("steps"), *fingerprint)
-        .agg(F.count("*").alias("journeys"), F.sum("revenue").alias("revenue"), F.expr("min((event_id, user_id)) AS example"))
+        .agg(
+            F.count("*").alias("journeys"),
+            F.sum("revenue").alias("revenue"),
+            F.min(F.struct("event_id", "user_id")).alias("example"),
+        )
         .orderBy(*order)
         .limit(top)
-        .select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "example.user_id", "steps", "journeys", "revenue")
+        .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+        .select("rank", "example.user_id", "steps", "journeys", "revenue")
     )
     steps = timeline.sessions().select("user_id", "step", "channel_name").join(F.broadcast(winners), "user_id")
     path = F.sort_array(F.collect_list(F.struct("step", "channel_name")))["channel_name"]
@@ -101,7 +104,9 @@ def mine_sequences(
 
     channels = frequent(touches.rows.where("previous = 0"), "channel_name")
     steps = _match_ends(touches.with_rows(touches.rows.join(channels, "channel_name", "left_semi")), max_length)
-    prefixes = steps.where("previous = 0").selectExpr("user_id", "array(channel_name) AS pattern", "position AS matched")
+    prefixes = steps.where("previous = 0").selectExpr(
+        "user_id", "array(channel_name) AS pattern", "position AS matched"
+    )
     found = []
     for _ in range(max_length - 1):
         extended = (
@@ -124,7 +129,8 @@ def _match_ends(touches: Timeline, max_length: int) -> DataFrame:
     for _ in range(max_length - 1):
         marked = marked.earlier(last_end=max_of("position", where="ends_match"))
         marked = marked.with_columns(ends_match="previous <= coalesce(last_end, 0)")
-    return materialize(marked.rows.where("ends_match").select("user_id", "channel_name", "position", "previous", "journeys"))
+    ends = marked.rows.where("ends_match")
+    return materialize(ends.select("user_id", "channel_name", "position", "previous", "journeys"))
 
 
 def frequent_channel_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

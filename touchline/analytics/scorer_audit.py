@@ -100,7 +100,8 @@ def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_revenue(sessions: DataFrame, conversions: DataFrame, scores: DataFrame) -> DataFrame:
     """Booked and credited revenue per order date, split by how far each order got on its way into the report."""
-    users = sessions.groupBy("user_id").agg(F.lit(True).alias("known"), F.min(instant_of(*SESSIONS.clock)).alias("since"))
+    first_visit = F.min(instant_of(*SESSIONS.clock))
+    users = sessions.groupBy("user_id").agg(F.lit(True).alias("known"), first_visit.alias("since"))
     credit = (
         scores.join(sessions, "session_id", "left_semi")
         .groupBy(F.col("conversion_id").alias("conv_id"))

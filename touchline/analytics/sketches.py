@@ -36,7 +36,7 @@ def summarise_daily_reach(sessions: DataFrame) -> DataFrame:
 
 
 def combine_reach(daily: DataFrame) -> DataFrame:
-    """Each channel's sessions and estimated distinct users per day, per week and overall, from daily summaries alone."""
+    """Each channel's sessions and estimated distinct users per day, per week and overall, from daily summaries."""
     periods = F.create_map(F.lit("day"), "date", F.lit("week"), week_start("date"), F.lit("all"), F.lit("all"))
     users = F.least(F.hll_sketch_estimate(F.hll_union_agg("users")), F.sum("sessions"))
     return (
@@ -75,7 +75,9 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_overlap(read_input(spark, data_dir, SESSIONS))
 
 
-def estimate_price_percentiles(sessions: DataFrame, costs: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def estimate_price_percentiles(
+    sessions: DataFrame, costs: DataFrame, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Percentiles of each channel's costs above 0; each is a price actually paid, off by at most 0.01% in rank."""
     prices = F.percentile_approx("cost", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (

@@ -2,7 +2,8 @@ WITH entrants AS (
     SELECT user_id, first(channel_name ORDER BY seen_at, session_id) AS channel_name, min(seen_at) AS entered_at
     FROM visits GROUP BY user_id
 ), cohorts AS (
-    SELECT *, date_trunc('week', entered_at) AS monday, count(*) OVER (PARTITION BY channel_name, monday) AS cohort_users
+    SELECT *, date_trunc('week', entered_at) AS monday,
+        count(*) OVER (PARTITION BY channel_name, monday) AS cohort_users
     FROM entrants
 ), activity AS (
     SELECT user_id, seen_at, cost, NULL AS revenue FROM visits LEFT JOIN session_costs USING (session_id)

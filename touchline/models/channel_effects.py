@@ -38,7 +38,7 @@ def fit_channel_effects(groups: DataFrame, penalty: float = 0.0005) -> DataFrame
         odds = np.exp(_fit_by_newton(groups, channels.names, penalty * users, np.log(buyers / (users - buyers))))
     else:
         odds = np.exp(_fit_by_lbfgs(groups, channels.names, penalty))
-    return channels.with_values(odds_ratio=odds[1:], base_odds=np.full(len(channels), odds[0]))
+    return channels.with_values(odds_ratio=odds[1:], base_odds=odds[0])
 
 
 def _fit_by_lbfgs(groups: DataFrame, names: list[str], penalty: float) -> np.ndarray:

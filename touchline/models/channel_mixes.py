@@ -29,11 +29,12 @@ class JourneyMixes(NamedTuple):
 def journey_mixes(sessions: DataFrame, conversions: DataFrame) -> JourneyMixes:
     """Each journey's ``conv_id``, ``revenue``, number of ``sessions`` and the share of them that each channel has."""
     channels = ChannelIndex.of(timed_sessions(sessions).groupBy("channel_name").agg(F.count("*").alias("sessions")))
-    parts = Timeline.of_journeys(sessions, conversions).by_channel().forward(PER_CHANNEL, touches=count_of("NOT is_order"))
+    timeline = Timeline.of_journeys(sessions, conversions).by_channel()
+    parts = timeline.forward(PER_CHANNEL, touches=count_of("NOT is_order"))
     journeys = (
         channels.number(parts.orders())
         .groupBy(F.col("event_id").alias("conv_id"), "revenue")
-        .agg(F.sum("touches").alias("sessions"), F.sort_array(F.collect_list(F.struct("channel", "touches"))).alias("mix"))
+        .agg(F.sum("touches").alias("sessions"), F.expr("sort_array(collect_list(struct(channel, touches))) AS mix"))
         .withColumn("mix", F.expr("transform(mix, part -> struct(part.channel, part.touches / sessions AS share))"))
     )
     return JourneyMixes(channels, journeys)
@@ -46,7 +47,8 @@ def fit_channel_rates(mixes: JourneyMixes, iterations: int = 20) -> DataFrame:
     to the channel's credit divided by all its sessions.
     """
     channels = mixes.channels
-    distinct = materialize(mixes.journeys.groupBy("mix").agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue")))
+    totals = (F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
+    distinct = materialize(mixes.journeys.groupBy("mix").agg(*totals))
     rates, orders, revenue = np.ones(len(channels)), np.zeros(len(channels)), np.zeros(len(channels))
     for _ in range(iterations):
         credit = fetch(
@@ -85,7 +87,7 @@ def segment_journeys(mixes: JourneyMixes, segments: int = 8, max_iterations: int
 
 
 def _seed_centres(distinct: DataFrame, segments: int, channels: int) -> np.ndarray:
-    """Pick starting centres among the commonest mixes, each time the one that brings those mixes closest to a centre."""
+    """Pick starting centres among the commonest mixes, each time the one that brings them closest to a centre."""
     commonest = distinct.orderBy(F.desc("count"), "mix").limit(max(_SEED_CANDIDATES, segments)).collect()
     points = np.zeros((len(commonest), channels))
     for point, row in zip(points, commonest, strict=True):

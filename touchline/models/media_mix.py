@@ -1,9 +1,10 @@
 """A media mix model: daily sales explained by daily spend, with no use of journeys.
 
-Revenue is a baseline with trend and weekday effects, plus for each channel a non-negative multiple of its spend after
-geometric carry-over and a saturating response (Jin et al., "Bayesian Methods for Media Mix Modeling with Carryover and
-Shape Effects", 2017, here fitted by ridge regression). Spend that only follows traffic says little about cause, so
-read the result as a cross-check and mind the two holdout errors.
+Revenue is a baseline with trend and weekday effects, plus each channel's return times its spend after geometric
+carry-over and saturation (Jin et al., "Bayesian Methods for Media Mix Modeling with Carryover and Shape Effects",
+2017). The returns are fitted by non-negative ridge regression, so a channel too small to show in daily sales gets
+almost nothing rather than a wild guess. Spend that only follows traffic says little about cause: read the result as a
+cross-check, and trust it only where ``holdout_error`` is clearly below ``baseline_error``.
 """
 
 from itertools import product
@@ -27,46 +28,70 @@ HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
 PENALTIES = (0.1, 1.0, 10.0)
 MAX_CHANNEL_DAYS = 2_000_000
 
+_FINDINGS = ("incremental_revenue", "roas", "carry_over", "half_saturation", "holdout_error", "baseline_error")
 _HOLDOUT_SHARE = 0.2
-_SWEEPS = 200
+_MAX_SWEEPS = 200
 
 
-class _Shape(NamedTuple):
+class _Series(NamedTuple):
+    """The day numbers, the revenue of each day, and the spend of each day and channel."""
+
+    days: np.ndarray
+    revenue: np.ndarray
+    spend: np.ndarray
+
+
+class _Settings(NamedTuple):
     carry_over: float
     half_saturation: float
     penalty: float
 
 
-def _responses(days: np.ndarray, spend: np.ndarray, shape: _Shape) -> np.ndarray:
-    """Each channel's effect on each day, from 0 to 1, after carry-over and saturation."""
-    stock = (1 - shape.carry_over) * spend
+def _daily_series(paid: DataFrame, conversions: DataFrame, channels: ChannelIndex) -> _Series:
+    dated = conversions.where(is_valid_date("conv_date")).groupBy(day_number("conv_date").alias("day"))
+    sales = fetch(dated.agg(sum_or_zero(finite_or_null(F.col("revenue"))).alias("revenue")), MAX_CHANNEL_DAYS)
+    cells = fetch(channels.number(paid).select("day", "channel", "cost"), MAX_CHANNEL_DAYS)
+    days = np.union1d(sales["day"], cells["day"])
+    if len(channels) * max(len(days), len(channels)) > MAX_CHANNEL_DAYS:
+        raise ModelTooLargeError(f"{len(channels):,} channels over {len(days):,} days; group the channels first.")
+    series = _Series(days, np.zeros(len(days)), np.zeros((len(days), len(channels))))
+    series.revenue[days.searchsorted(sales["day"])] = sales["revenue"]
+    series.spend[days.searchsorted(cells["day"]), cells["channel"].to_numpy()] = cells["cost"]
+    return series
+
+
+def _effective_spend(series: _Series, settings: _Settings) -> np.ndarray:
+    """Each channel's spend after carry-over and saturation, scaled back to the channel's actual total."""
+    days, _, spend = series
+    stock = (1 - settings.carry_over) * spend
     stock[0] = spend[0]
     for row in range(1, len(days)):
-        stock[row] += stock[row - 1] * shape.carry_over ** (days[row] - days[row - 1])
-    return stock / (stock + shape.half_saturation * spend.mean(axis=0))
+        stock[row] += stock[row - 1] * settings.carry_over ** (days[row] - days[row - 1])
+    response = stock / (stock + settings.half_saturation * spend.mean(axis=0))
+    return response * spend.sum(axis=0) / response.sum(axis=0)
 
 
-def _fit(baseline: np.ndarray, responses: np.ndarray, revenue: np.ndarray, penalty: float) -> np.ndarray:
-    """The baseline's coefficients followed by the channels', which are ridge-penalised and never negative."""
+def _fit(baseline: np.ndarray, spend: np.ndarray, revenue: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """The baseline's free coefficients and the channels' returns, the latter by coordinate descent."""
     solve_baseline = np.linalg.pinv(baseline)
-    varying, unexplained = (values - baseline @ (solve_baseline @ values) for values in (responses, revenue))
-    gram, pull = varying.T @ varying, varying.T @ unexplained
-    gram += np.diag(penalty * np.diag(gram) + 1e-9)
-    effects = np.zeros(len(pull))
-    for _ in range(_SWEEPS):
-        before = effects.copy()
+    varying = spend - baseline @ (solve_baseline @ spend)
+    gram, pull = varying.T @ varying, varying.T @ revenue
+    gram += np.eye(len(gram)) * (penalty * np.trace(gram) / len(gram) + 1e-9)
+    returns = np.zeros(len(pull))
+    for _ in range(_MAX_SWEEPS):
+        before = returns.copy()
         for channel, row in enumerate(gram):
-            effects[channel] = max(0.0, effects[channel] + (pull[channel] - row @ effects) / row[channel])
-        if np.allclose(before, effects):
+            returns[channel] = max(0.0, returns[channel] + (pull[channel] - row @ returns) / row[channel])
+        if np.allclose(before, returns):
             break
-    return np.concatenate([solve_baseline @ (revenue - responses @ effects), effects])
+    return solve_baseline @ (revenue - spend @ returns), returns
 
 
-def _holdout_error(baseline: np.ndarray, responses: np.ndarray, revenue: np.ndarray, penalty: float) -> float:
+def _holdout_error(baseline: np.ndarray, spend: np.ndarray, revenue: np.ndarray, penalty: float) -> float:
     """The mean absolute error on the last days of a fit to the days before them."""
     known = int(len(revenue) * (1 - _HOLDOUT_SHARE))
-    coefficients = _fit(baseline[:known], responses[:known], revenue[:known], penalty)
-    return float(np.abs(np.hstack([baseline, responses]) @ coefficients - revenue)[known:].mean())
+    coefficients, returns = _fit(baseline[:known], spend[:known], revenue[:known], penalty)
+    return float(np.abs(baseline @ coefficients + spend @ returns - revenue)[known:].mean())
 
 
 def fit_media_mix(spend: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -77,30 +102,24 @@ def fit_media_mix(spend: DataFrame, conversions: DataFrame) -> DataFrame:
     """
     paid = materialize(spend.where(finite_or_null(F.col("cost")) > 0))
     channels = ChannelIndex.of(paid.groupBy("channel_name").agg(F.sum("cost").alias("cost")))
-    outputs = ("incremental_revenue", "roas", "carry_over", "half_saturation", "holdout_error", "baseline_error")
-    if not len(channels):
-        return channels.with_values(**dict.fromkeys(outputs, pa.nulls(0, pa.float64())))
-    dated = conversions.where(is_valid_date("conv_date")).groupBy(day_number("conv_date").alias("day"))
-    sales = fetch(dated.agg(sum_or_zero(finite_or_null(F.col("revenue"))).alias("revenue")), MAX_CHANNEL_DAYS)
-    cells = fetch(channels.number(paid).select("day", "channel", "cost"), MAX_CHANNEL_DAYS)
-    days = np.union1d(sales["day"], cells["day"])
-    if len(channels) * max(len(days), len(channels)) > MAX_CHANNEL_DAYS:
-        raise ModelTooLargeError(f"{len(channels):,} channels over {len(days):,} days; group the channels first.")
-
-    revenue, costs = np.zeros(len(days)), np.zeros((len(days), len(channels)))
-    revenue[days.searchsorted(sales["day"])] = sales["revenue"]
-    costs[days.searchsorted(cells["day"]), cells["channel"].to_numpy()] = cells["cost"]
+    if not channels:
+        return channels.with_values(**dict.fromkeys(_FINDINGS, pa.nulls(0, pa.float64())))
+    days, revenue, costs = series = _daily_series(paid, conversions, channels)
     baseline = np.column_stack([np.eye(7)[days % 7], (days - days.mean()) / (np.ptp(days) + 1)])
     errors = {
-        shape: _holdout_error(baseline, _responses(days, costs, shape), revenue, shape.penalty)
-        for shape in map(_Shape._make, product(CARRY_OVERS, HALF_SATURATIONS, PENALTIES))
+        settings: _holdout_error(baseline, _effective_spend(series, settings), revenue, settings.penalty)
+        for settings in map(_Settings._make, product(CARRY_OVERS, HALF_SATURATIONS, PENALTIES))
     }
-    shape = min(errors, key=errors.get)
-    responses = _responses(days, costs, shape)
-    incremental = responses.sum(axis=0) * _fit(baseline, responses, revenue, shape.penalty)[baseline.shape[1] :]
-    shared = (shape.carry_over, shape.half_saturation, errors[shape], _holdout_error(baseline, costs[:, :0], revenue, 0))
-    values = (incremental, incremental / costs.sum(axis=0), *(np.full(len(channels), value) for value in shared))
-    return channels.with_values(**dict(zip(outputs, values, strict=True)))
+    best = min(errors, key=errors.get)
+    _, returns = _fit(baseline, _effective_spend(series, best), revenue, best.penalty)
+    return channels.with_values(
+        incremental_revenue=returns * costs.sum(axis=0),
+        roas=returns,
+        carry_over=best.carry_over,
+        half_saturation=best.half_saturation,
+        holdout_error=errors[best],
+        baseline_error=_holdout_error(baseline, np.zeros_like(costs), revenue, best.penalty),
+    )
 
 
 def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:

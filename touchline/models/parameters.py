@@ -48,11 +48,11 @@ class ChannelIndex:
         """The channel names, in the order of their numbers."""
         return self.totals["channel_name"].to_pylist()
 
-    def with_values(self, **vectors: np.ndarray | pa.Array) -> DataFrame:
-        """The totals as a DataFrame again, with one more column for each vector."""
+    def with_values(self, **columns: np.ndarray | pa.Array | float) -> DataFrame:
+        """The totals as a DataFrame again, with more columns of a value per channel or of one value for all."""
         table = self.totals
-        for name, vector in vectors.items():
-            table = table.append_column(name, pa.array(vector))
+        for name, values in columns.items():
+            table = table.append_column(name, pa.array(np.full(len(self), values) if np.isscalar(values) else values))
         return self.spark.createDataFrame(table)
 
     def number(self, rows: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ def roas_intervals(ledger: DataFrame, confidence: float = 0.95) -> DataFrame:
     The error is the delta-method estimate for a ratio of sums. Resampling users converges to it, but this takes one
     pass and no random numbers.
     """
-    users = ledger.groupBy("channel_name", "user_id").agg(sum_or_zero("cost").alias("c"), sum_or_zero("ihc_revenue").alias("r"))
+    users = ledger.groupBy("channel_name", "user_id").agg(
+        sum_or_zero("cost").alias("c"), sum_or_zero("ihc_revenue").alias("r")
+    )
     moments = ("sum(c) AS c", "sum(r) AS r", "sum(c * c) AS cc", "sum(c * r) AS cr", "sum(r * r) AS rr")
     margin = F.col("std_error") * NormalDist().inv_cdf((1 + confidence) / 2)
     return (

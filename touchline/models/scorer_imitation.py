@@ -104,7 +104,8 @@ def train_surrogate(warehouse: Warehouse, journeys: Journeys, scores: DataFrame)
     matched = journeys.with_rows(journeys.rows.join(archived, ["conv_id", "session_id"], "left"))
     checked = matched.with_totals(unscored=count_of("archived IS NULL"), archived_total=sum_of("archived"))
     labelled = checked.with_rows(checked.rows.where(f"unscored = 0 AND abs(archived_total - 1) <= {TOTAL_TOLERANCE}"))
-    matrix, examples = _products(_with_rule_shares(labelled).rows, [*(f"by_{rule}" for rule in SURROGATE_RULES), "archived"])
+    shares = [f"by_{rule}" for rule in SURROGATE_RULES]
+    matrix, examples = _products(_with_rule_shares(labelled).rows, [*shares, "archived"])
     ridge = _RIDGE * max(examples, 1) * np.eye(len(SURROGATE_RULES))
     weights = np.linalg.solve(matrix[:-1, :-1] + ridge, matrix[:-1, -1])
     model = pa.table({"rule": list(SURROGATE_RULES), "weight": weights.round(_WEIGHT_PLACES)})

@@ -43,7 +43,8 @@ def impute_costs(sessions: DataFrame, costs: DataFrame, cutoff: date) -> DataFra
     )
 
     def typical_price(*group: str) -> Column:
-        examples, paid, log_total = (F.sum(name).over(Window.partitionBy(*group)) for name in ("examples", "paid", "log_total"))
+        peers = Window.partitionBy(*group)
+        examples, paid, log_total = (F.sum(name).over(peers) for name in ("examples", "paid", "log_total"))
         return F.try_divide(paid, examples) * F.exp(ratio_or_zero(log_total, paid))
 
     typical = F.coalesce(typical_price("channel_name", "is_view"), typical_price("is_view"), F.lit(0.0))
@@ -52,11 +53,12 @@ def impute_costs(sessions: DataFrame, costs: DataFrame, cutoff: date) -> DataFra
     factor = F.try_divide(F.sum(F.least("total", _SPIKE_LIMIT * expected)).over(hour), F.sum(expected).over(hour))
     estimate = rounded(F.col("typical") * F.coalesce(factor, F.lit(1.0)), _PLACES)
     estimates = materialize(cells.withColumn("typical", typical).select(*cell, estimate.alias("estimated_cost")))
-    return billed.where("NOT is_example").join(estimates, cell).select("session_id", "channel_name", "cost", "estimated_cost")
+    unknown = billed.where("NOT is_example")
+    return unknown.join(estimates, cell).select("session_id", "channel_name", "cost", "estimated_cost")
 
 
 def missing_cost_imputation(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 4, 14)) -> DataFrame:
-    """Estimates for the null costs that the report counts as free, and for recent known costs to judge them by."""
+    """Estimates for the null costs that the report counts as free, and for recent known costs to test them on."""
     return impute_costs(*read_inputs(spark, data_dir, SESSIONS, COSTS), cutoff)
 
 
@@ -87,7 +89,8 @@ def forecast_spend(spend: DataFrame, start: date, days: int = 14, history_weeks:
             F.expr(f"sum(if(pmod(target - day, 7) = 0, trimmed, 0)) / {history_weeks} AS same_weekday"),
         )
     )
-    weekday_factor = ratio_or_zero(*(F.sum(name).over(Window.partitionBy("target")) for name in ("same_weekday", "any_day")))
+    all_channels = Window.partitionBy("target")
+    weekday_factor = ratio_or_zero(F.sum("same_weekday").over(all_channels), F.sum("any_day").over(all_channels))
     return means.select(
         "channel_name",
         F.expr("string(date_from_unix_date(target)) AS date"),

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.functions.clock import is_valid_date, is_valid_time
 from touchline.sources.schemas import TableSpec
@@ -18,19 +17,23 @@ def count_violations(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """One row per source table, rule and column, with its number of ``violations``, zero counts included.
 
     ``not_null`` counts the nulls of a required column, ``duplicate_keys`` the key values that occur more than once and
-    ``surplus_rows`` their rows beyond the first. Each table is read once.
+    ``surplus_rows`` their rows beyond the first. Only the key column is shuffled, and Parquet's statistics let
+    the search for nulls skip every block that has none.
     """
     return reduce(DataFrame.union, (_violations(rows, spec) for spec, rows in tables.items()))
 
 
 def _violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    def tally(offenders: DataFrame, counts: list[tuple[str, str, str]]) -> DataFrame:
+        cells = ", ".join(f"'{spec.name}', '{rule}', '{column}', {count}" for rule, column, count in counts)
+        return offenders.selectExpr(f"stack({len(counts)}, {cells}) AS (table_name, rule, column_name, violations)")
+
     (key,) = spec.key
-    nulls = (F.expr(f"count_if({name} IS NULL) AS null_{name}") for name in spec.required)
-    per_key = rows.groupBy(key).agg(F.count(key).alias("copies"), *nulls)
-    counts = [("not_null", name, f"sum(null_{name})") for name in spec.required]
-    counts += [("duplicate_keys", key, "count_if(copies > 1)"), ("surplus_rows", key, "sum(greatest(copies - 1, 0))")]
-    cells = ", ".join(f"'{spec.name}', '{rule}', '{column}', coalesce({count}, 0)" for rule, column, count in counts)
-    return per_key.selectExpr(f"stack({len(counts)}, {cells}) AS (table_name, rule, column_name, violations)")
+    incomplete = rows.where(" OR ".join(f"{name} IS NULL" for name in spec.required))
+    repeated = rows.where(f"{key} IS NOT NULL").groupBy(key).count().where("count > 1")
+    nulls = [("not_null", name, f"count_if({name} IS NULL)") for name in spec.required]
+    repeats = [("duplicate_keys", key, "count(*)"), ("surplus_rows", key, "coalesce(sum(count - 1), 0)")]
+    return tally(incomplete, nulls).union(tally(repeated, repeats))
 
 
 def require_constraints(tables: Mapping[TableSpec, DataFrame]) -> None:
@@ -44,4 +47,6 @@ def rows_without_valid_time(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The ``table_name``, ``row_key``, ``date`` and ``time`` of the rows that can join no journey."""
     date, time = spec.clock
     invalid = rows.where(f"({is_valid_date(date)} AND {is_valid_time(time)}) IS NOT true")
-    return invalid.selectExpr(f"'{spec.name}' AS table_name", f"{spec.key[0]} AS row_key", f"{date} AS date", f"{time} AS time")
+    return invalid.selectExpr(
+        f"'{spec.name}' AS table_name", f"{spec.key[0]} AS row_key", f"{date} AS date", f"{time} AS time"
+    )

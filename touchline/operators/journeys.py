@@ -49,7 +49,7 @@ def recent_sessions(sessions: DataFrame, days: int, as_of: datetime) -> DataFram
     start = (as_of.astimezone(UTC) if as_of.tzinfo else as_of) - timedelta(days=days)
     date, time = start.date().isoformat(), start.time().isoformat()
     # Valid dates and times sort as text, and a comparison of text reaches the file scan.
-    return sessions.where((F.col("event_date") >= date) & ((F.col("event_date") > date) | (F.col("event_time") >= time)))
+    return sessions.where(f"event_date >= '{date}' AND (event_date > '{date}' OR event_time >= '{time}')")
 
 
 def journey_records(rows: DataFrame, *extra: str) -> DataFrame:
@@ -59,12 +59,23 @@ def journey_records(rows: DataFrame, *extra: str) -> DataFrame:
         F.expr("channel_name AS channel_label"),
         *FLAGS,
         F.expr("conv_id AS conversion_id"),
-        F.expr("CAST(instant = ordered_at AS INT) AS conversion"),
+        F.expr("int(instant <=> ordered_at) AS conversion"),
         format_instant("instant").alias("timestamp"),
         *extra,
     )
 
 
+def _rows_of_records(records: DataFrame) -> DataFrame:
+    return with_instant(records, "left(timestamp, 10)", "substr(timestamp, 12)").selectExpr(
+        "conversion_id AS conv_id",
+        "session_id",
+        "channel_label AS channel_name",
+        *FLAGS,
+        "instant",
+        "if(conversion = 1, instant, NULL) AS ordered_at",
+    )
+
+
 @dataclass(frozen=True)
 class Journeys:
     """One row per order and session of its journey.
@@ -84,6 +95,12 @@ class Journeys:
         pairs = slices.join(with_instant_or_never(sessions, *SESSIONS.clock), timed_orders(conversions))
         return cls(slices.label(pairs.where("instant <= ordered_at")), slices)
 
+    @classmethod
+    def from_records(cls, records: DataFrame) -> "Journeys":
+        """The journeys in saved scorer records, which tell ``ordered_at`` only where it is the session's own time."""
+        slices = Slices.find("conv_id", JOURNEY_ORDER, records, prepare=_rows_of_records)
+        return cls(slices.label(_rows_of_records(records)), slices)
+
     def records(self, *extra: str) -> DataFrame:
         """The rows as scorer records, followed by any ``extra`` columns."""
         return journey_records(self.rows, *extra)

@@ -14,6 +14,7 @@ from touchline.functions.clock import day_number, is_valid_date
 from touchline.functions.metrics import finite_or_null, rounded, rounded_sum
 from touchline.operators.credit import credit_ledger
 from touchline.operators.scoring import as_attribution
+from touchline.operators.slices import Slices
 from touchline.operators.timeline import Timeline
 from touchline.sources.inputs import Sources
 
@@ -29,18 +30,28 @@ def cost_entries(costs: DataFrame) -> DataFrame:
     return costs.selectExpr("session_id", "coalesce(cost, 0) AS cost")
 
 
-def credit_entries(credit: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Each credit with the revenue it stands for; null credit counts 0, and an unknown order has null revenue."""
-    priced = as_attribution(credit).join(conversions.select("conv_id", "revenue"), "conv_id", "left")
+def credit_entries(credit: DataFrame, conversions: DataFrame, *, salted: bool = False) -> DataFrame:
+    """Each credit with the revenue it stands for; null credit counts 0, and an unknown order has null revenue.
+
+    Adaptive execution splits a very long journey's side of the join. ``salted`` does so up front instead, which takes
+    another look at the credit and therefore suits a stored table.
+    """
+    credit, revenues = as_attribution(credit), conversions.select("conv_id", "revenue")
+    if salted:
+        priced = Slices.find("conv_id", ["session_id"], credit).join(credit, revenues, "left")
+    else:
+        priced = credit.join(revenues, "conv_id", "left")
     return priced.selectExpr("session_id", "coalesce(ihc, 0) AS ihc", "coalesce(ihc, 0) * revenue AS ihc_revenue")
 
 
-def scored_ledger(sources: Sources, credit: DataFrame, *, all_sessions: bool = False) -> DataFrame:
+def scored_ledger(
+    sources: Sources, credit: DataFrame, *, salted: bool = False, all_sessions: bool = False
+) -> DataFrame:
     """The ledger of any table of credit; costs and credit of unknown sessions drop out.
 
     With ``all_sessions``, a session with neither cost nor credit still gives one row.
     """
-    credited = credit_entries(credit, sources.conversions)
+    credited = credit_entries(credit, sources.conversions, salted=salted)
     entries = credited.unionByName(cost_entries(sources.costs), allowMissingColumns=True)
     return sources.sessions.join(entries, "session_id", "left" if all_sessions else "inner")
 
@@ -53,7 +64,7 @@ def rule_ledger(sources: Sources, columns: Sequence[str] = CHANNEL_DAY) -> DataF
 
 
 def daily_spend(sessions: DataFrame, costs: DataFrame) -> DataFrame:
-    """The unrounded ``cost`` of each channel on each valid ``date`` with a cost row, with that date's ``day`` number."""
+    """The unrounded ``cost`` of each channel on each valid ``date`` with a cost row, and that ``day``'s number."""
     billed = sessions.where(is_valid_date("event_date")).join(cost_entries(costs), "session_id")
     daily = billed.groupBy("channel_name", F.col("event_date").alias("date")).agg(F.sum("cost").alias("cost"))
     return daily.withColumn("day", day_number("date"))
@@ -76,5 +87,5 @@ def with_kpis(report: DataFrame) -> DataFrame:
     The ratios come from the rounded amounts, so that a reader can recompute them, and are 0 where undefined.
     """
     ratios = {"cpo": F.try_divide("cost", "ihc"), "roas": F.try_divide("ihc_revenue", "cost")}
-    kpis = {name: F.coalesce(rounded(finite_or_null(ratio), PLACES[name]), F.lit(0.0)) for name, ratio in ratios.items()}
+    kpis = {name: F.coalesce(rounded(finite_or_null(ratios[name]), PLACES[name]), F.lit(0.0)) for name in ratios}
     return report.withColumns(kpis).withColumns({amount: finite_or_null(F.col(amount)) for amount in AMOUNTS})

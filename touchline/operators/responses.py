@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from touchline.sources.schemas import PHASES, SCORES
 
-COMPLETE_STATUS = 200
 PARTIAL_STATUS = 206
+ACCEPTED_STATUSES = (200, PARTIAL_STATUS)
 CREDIT_FIELDS = ("conversion_id", "session_id", "ihc")
 ALL_FIELDS = tuple(SCORES.columns)
 
@@ -44,7 +44,7 @@ def parse_responses(responses: DataFrame, fields: Sequence[str] = ("ihc",)) -> D
     outcome = (
         F.when(F.isnull("response"), "no_response")
         .when(F.isnull("status_code"), "unreadable")
-        .when(F.col("status_code").isin(COMPLETE_STATUS, PARTIAL_STATUS), "accepted")
+        .when(F.col("status_code").isin(*ACCEPTED_STATUSES), "accepted")
         .otherwise("rejected")
     )
     return decoded.withColumn("outcome", outcome)

@@ -43,7 +43,7 @@ EQUAL_THIRDS = PhaseWeights()
 
 
 def with_scores(journeys: Journeys, weights: PhaseWeights = EQUAL_THIRDS, **more_totals: Measure) -> Journeys:
-    """Add the three phase scores and ``ihc``, which each total 1 per journey, and any totals wanted in the same pass."""
+    """Add the three phase scores and ``ihc``, which each total 1 per journey, and in the same pass any other totals."""
     totals = {
         "length": count_of(),
         "holders": count_of(HOLDS),

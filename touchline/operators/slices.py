@@ -100,7 +100,8 @@ class Slices:
         settings = {name: int(spark.conf.get(name, str(default))) for name, default in _DEFAULTS.items()}
         if sum(map(estimated_bytes, inputs)) < settings[MIN_BYTES_TO_SLICE]:
             return cls(key, tuple(order))
-        candidates = prepare(*(rows.sample(1 / settings[ROWS_PER_SLICE], seed=0) for rows in inputs)).select(key, *order)
+        draw = (rows.sample(1 / settings[ROWS_PER_SLICE], seed=0) for rows in inputs)
+        candidates = prepare(*draw).select(key, *order)
         drawn = candidates.dropna().repartition(8).orderBy(F.xxhash64(key, *order)).limit(MAX_CUTS).collect()
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         draws = Counter(row[key] for row in drawn)
@@ -198,5 +199,5 @@ class Slices:
         They are stored, as otherwise each further window on top of this one would double the plan.
         """
         window = f"OVER (PARTITION BY {', '.join(group)} {frame})"
-        across = ", ".join(f"{measure.function}({measure.sql}) {window} AS {name}" for name, measure in measures.items())
+        across = ", ".join(f"{each.function}({each.sql}) {window} AS {name}" for name, each in measures.items())
         return materialize(rows.where(self._is_hot()).groupBy(*group, SLICE).agg(F.expr(f"struct({across}) AS across")))

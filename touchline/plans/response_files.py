@@ -18,7 +18,8 @@ def write_response_files(responses: DataFrame, path: str, batches_per_file: int
         "struct(batch_id, if(is_object, response, 'null') AS json) AS element",
     )
     in_order = F.sort_array(F.collect_list("element"))["json"]
-    files = elements.groupBy("file_no").agg(F.concat(F.lit("["), F.array_join(in_order, ",\n"), F.lit("]")).alias("value"))
+    text = F.concat(F.lit("["), F.array_join(in_order, ",\n"), F.lit("]"))
+    files = elements.groupBy("file_no").agg(text.alias("value"))
     files.write.partitionBy("file_no").text(path)
 
 

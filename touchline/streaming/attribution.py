@@ -35,7 +35,13 @@ class OrderCredit(DerivedTable):
 
     spec = TableSpec(
         "order_credit",
-        {"conv_id": "string", "session_id": "string", "channel_name": "string", "ihc": "double", "ihc_revenue": "double"},
+        {
+            "conv_id": "string",
+            "session_id": "string",
+            "channel_name": "string",
+            "ihc": "double",
+            "ihc_revenue": "double",
+        },
         key=("conv_id",),
     )
     inputs = (CONVERSIONS,)

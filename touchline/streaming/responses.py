@@ -65,7 +65,9 @@ def failure_rates(responses: DataFrame, length: str = "60 minutes", slide: str =
     )
 
 
-def watch_scorer(warehouse: Warehouse, responses: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+def watch_scorer(
+    warehouse: Warehouse, responses: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> list[StreamingQuery]:
     """Keep the scorer's failure rate over a sliding hour current."""
     return [upsert_updates(failure_rates(responses), warehouse, SCORER_HEALTH, trigger)]
 

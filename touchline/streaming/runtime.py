@@ -39,7 +39,8 @@ def replay(spark: SparkSession, data_dir: str, spec: TableSpec, increments: int
 
 def replay_feeds(spark: SparkSession, data_dir: str, *feeds: FeedSpec) -> Deliveries:
     """Several stored feeds as streams."""
-    return dict(zip(feeds, run_together(spark, *(partial(replay, spark, data_dir, feed) for feed in feeds)), strict=True))
+    streams = run_together(spark, *(partial(replay, spark, data_dir, feed) for feed in feeds))
+    return dict(zip(feeds, streams, strict=True))
 
 
 def writer(rows: DataFrame, warehouse: Warehouse, name: str, trigger: Trigger) -> DataStreamWriter:

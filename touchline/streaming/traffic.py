@@ -57,7 +57,13 @@ class ChannelSpend(DerivedTable):
 
     spec = TableSpec(
         "channel_spend",
-        {"channel_name": "string", "date": "string", "sessions": "bigint", "billed_sessions": "bigint", "cost": "double"},
+        {
+            "channel_name": "string",
+            "date": "string",
+            "sessions": "bigint",
+            "billed_sessions": "bigint",
+            "cost": "double",
+        },
         key=("channel_name", "date"),
         optional=("cost",),
     )
