@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.shop import KPIS, TABLES, minute
 from tests.support import arrow_table, assert_same_rows, tuples, write_folder
@@ -34,6 +35,16 @@ def test_setup_daily_refresh_follow_and_backfill(warehouse, tmp_path, capsys):
     assert_same_rows(read_kpis(warehouse), KPIS)
 
 
+def test_daily_run_on_a_data_folder_with_a_lookback(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="set the warehouse up"):
+        main(["daily", "--warehouse", warehouse.path])
+    data = write_folder(tmp_path / "data", TABLES)
+    main(["daily", "--warehouse", warehouse.path, "--data", data, "--lookback-days", "2", "--as-of", "2023-09-05"])
+    warehouse.create_views()
+    assert tuples(spark.sql("SELECT * FROM attribution_customer_journey")) == [("c2", "s4", 1.0)]
+    assert tuples(spark.sql("SELECT sum(cost) FROM channel_reporting")) == [(15.5,)]
+
+
 def test_query_saves_its_result(spark, tmp_path):
     output = tmp_path / "counts"
     main(["query", "journey_funnel_counts", "--data", write_folder(tmp_path / "data", TABLES), "--output", str(output)])

@@ -9,8 +9,8 @@ from touchline.functions.clock import SECONDS_PER_DAY
 from touchline.operators.credit import credit_of_parts, rule_measures
 from touchline.operators.journeys import Journeys, untimed_orders
 from touchline.operators.scoring import with_scores
-from touchline.operators.slices import count_of, max_of, min_of, sum_of
-from touchline.operators.timeline import PER_CHANNEL, Timeline
+from touchline.operators.slices import max_of, min_of, sum_of
+from touchline.operators.timeline import ORDER_COUNT, PER_CHANNEL, SESSION_COUNT, Timeline, last_session
 from touchline.sources.inputs import Sources, read_inputs, read_sources
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
@@ -41,7 +41,7 @@ def compare_rules(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
             cells.append(f"sum(if(is_order, {worth} * ({last}), if(n = 1, {name}_first, {name}_later)))")
     entries = (
         Timeline.of_journeys(sessions, conversions)
-        .forward(n=count_of("NOT is_order"), latest=max_of("struct(instant, event_id, channel_name)", "NOT is_order"))
+        .forward(n=SESSION_COUNT, latest=last_session("channel_name"))
         .where("n > 0")
         .backward(**later_orders)
     )
@@ -87,13 +87,13 @@ def time_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_last_paid(sources: Sources) -> DataFrame:
     """Every order with the last session of its journey that cost money, or else with its last session."""
-    choice = max_of("struct(cost > 0 AS paid, instant, event_id, channel_name)", where="NOT is_order")
+    choice = last_session("channel_name", preferring="cost > 0")
     timeline = Timeline.of_journeys(sources.sessions, sources.conversions).with_costs(sources.costs.where("cost > 0"))
     orders = timeline.forward(choice=choice).orders().selectExpr("event_id AS conv_id", "revenue", "instant", "choice")
     return orders.unionByName(untimed_orders(sources.conversions), allowMissingColumns=True).selectExpr(
         "conv_id",
         "revenue",
-        "CASE choice.paid WHEN true THEN 'paid' WHEN false THEN 'unpaid' ELSE 'none' END AS basis",
+        "CASE choice.preferred WHEN true THEN 'paid' WHEN false THEN 'unpaid' ELSE 'none' END AS basis",
         "choice.event_id AS session_id",
         "choice.channel_name",
         "instant - choice.instant AS seconds_before",
@@ -119,8 +119,7 @@ def credit_by_window(sessions: DataFrame, conversions: DataFrame, windows: Seque
     )
     measures = rule_measures()
     opening = measures.pop("opening")
-    latest = max_of("struct(false AS engaged, instant, event_id)", where="NOT is_order")
-    readings = timeline.with_orders(markers).forward(PER_CHANNEL, latest=latest, **measures)
+    readings = timeline.with_orders(markers).forward(PER_CHANNEL, latest=last_session(), **measures)
     readings = readings.backward(PER_CHANNEL, opening=opening).orders()
 
     at_order = F.expr("max(if(window_days IS NULL, struct(sessions, holders, closing, latest), NULL))")
@@ -155,7 +154,7 @@ def restarting_journeys(sessions: DataFrame, conversions: DataFrame) -> Journeys
     """Journeys in which a session belongs only to its user's next order, whose ``order_number`` they carry."""
     timeline = (
         Timeline.of_journeys(sessions, conversions)
-        .forward(earlier_orders=count_of("is_order"))
+        .forward(earlier_orders=ORDER_COUNT)
         .backward(next_order=min_of("struct(instant, event_id, revenue)", where="is_order"))
     )
     rows = timeline.with_columns(
@@ -197,7 +196,7 @@ def count_assists(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     parts = (
         Timeline.of_journeys(sessions, conversions)
         .by_channel()
-        .forward(PER_CHANNEL, touches=count_of("NOT is_order"), latest=max_of("(instant, event_id)", "NOT is_order"))
+        .forward(PER_CHANNEL, touches=SESSION_COUNT, latest=last_session())
         .orders()
     )
     return (

@@ -8,7 +8,7 @@ from touchline.functions.metrics import sum_or_zero
 from touchline.operators.journeys import timed_orders, timed_sessions
 from touchline.operators.scoring import CLOSES, HOLDS
 from touchline.operators.slices import min_of
-from touchline.operators.timeline import Timeline
+from touchline.operators.timeline import Timeline, first_session
 from touchline.sources.inputs import Sources, read_inputs, read_sources
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
@@ -20,7 +20,7 @@ def engagement_funnel(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
         timeline.overall(interested_at=min_of("instant", where=HOLDS))
         .rows.groupBy("user_id")
         .agg(
-            F.expr("min(if(is_order, NULL, struct(instant, event_id, channel_name))) AS entry"),
+            F.expr(first_session("channel_name").sql).alias("entry"),
             F.min("interested_at").alias("interested_at"),
             F.expr(f"min(if({CLOSES} AND instant >= interested_at, instant, NULL)) AS closing_at"),
             F.expr("max(if(is_order, instant, NULL)) AS last_order"),
@@ -46,9 +46,8 @@ def channel_engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_payback(sources: Sources) -> DataFrame:
     """Weekly and cumulative cost and revenue of the users whose first session had the same channel and week."""
     timeline = Timeline.of_users(sources.sessions, sources.conversions).with_costs(sources.costs)
-    entry = min_of("struct(instant, event_id, channel_name, event_date)", where="NOT is_order")
     weekly = (
-        timeline.overall(entry=entry)
+        timeline.overall(entry=first_session("channel_name", "event_date"))
         .rows.where("instant >= entry.instant")
         .groupBy(
             "entry.channel_name",

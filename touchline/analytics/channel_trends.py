@@ -104,9 +104,9 @@ def flag_spend(spend: DataFrame, history_days: int = 28, min_history: int = 7, d
     history = Window.partitionBy("channel_name").orderBy("day").rangeBetween(-history_days, -1)
     return (
         spend.withColumn("cents", F.rint(F.col("cost") * 100))
-        .withColumn("history", F.sort_array(F.collect_list("cents").over(history)))
+        .withColumn("history", F.collect_list("cents").over(history))
+        .withColumn("median", F.percentile("cents", 0.5).over(history))
         .where(F.array_size("history") >= min_history)
-        .withColumn("median", _median("history"))
         .withColumn("distances", F.expr("sort_array(transform(history, past -> abs(past - median)))"))
         .withColumn("mad", _median("distances"))
         .where((F.col("mad") > 0) & (F.expr("abs(cents - median)") > F.col("mad") * deviations))

@@ -15,7 +15,7 @@ from touchline.operators.credit import (
 )
 from touchline.operators.reporting import AMOUNTS, CHANNEL_DAY, rule_ledger
 from touchline.operators.slices import count_of, sum_of
-from touchline.operators.timeline import PER_CHANNEL, Timeline
+from touchline.operators.timeline import ORDER_COUNT, PER_CHANNEL, Timeline
 from touchline.sources.inputs import Sources, read_inputs, read_sources
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
@@ -57,7 +57,7 @@ def credit_by_order_date(sources: Sources) -> DataFrame:
         Timeline.of_journeys(sources.sessions, sources.conversions)
         .by_channel()
         .with_costs(sources.costs)
-        .backward(PER_CHANNEL, journeys=count_of("is_order"))
+        .backward(PER_CHANNEL, journeys=ORDER_COUNT)
         .forward(PER_CHANNEL, journey_cost=sum_of("cost / journeys"), **rule_measures())
         .orders()
     )
@@ -104,7 +104,7 @@ def credit_by_customer_kind(sources: Sources) -> DataFrame:
         "new_revenue": "if(order_number = 1, revenue, 0)",
         "repeat_revenue": "if(order_number > 1, revenue, 0)",
     }
-    timeline = Timeline.of_journeys(sources.sessions, sources.conversions).forward(order_number=count_of("is_order"))
+    timeline = Timeline.of_journeys(sources.sessions, sources.conversions).forward(order_number=ORDER_COUNT)
     spend = sources.sessions.join(sources.costs, "session_id", "left").select("channel_name", "cost")
     return (
         spend.unionByName(credit_ledger(timeline, ["channel_name"], worth), allowMissingColumns=True)

@@ -7,8 +7,8 @@ from touchline.operators.batching import DEFAULT_LIMITS, cut_into_pieces
 from touchline.operators.journeys import Journeys, pair_by_user, untimed_orders
 from touchline.operators.percentiles import exact_percentiles
 from touchline.operators.scoring import CLOSES, HOLDS
-from touchline.operators.slices import count_of, min_of, sum_of
-from touchline.operators.timeline import PER_CHANNEL, Timeline
+from touchline.operators.slices import count_of, sum_of
+from touchline.operators.timeline import PER_CHANNEL, SESSION_COUNT, Timeline, first_session
 from touchline.sources.folders import materialize
 from touchline.sources.inputs import Sources, read_inputs, read_sources
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
@@ -16,7 +16,7 @@ from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
 def journey_lengths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """The ``conv_id``, ``user_id`` and number of sessions (``length``) of every journey."""
-    orders = Timeline.of_journeys(sessions, conversions).forward(length=count_of("NOT is_order")).orders()
+    orders = Timeline.of_journeys(sessions, conversions).forward(length=SESSION_COUNT).orders()
     return orders.where("length > 0").selectExpr("event_id AS conv_id", "user_id", "length")
 
 
@@ -142,11 +142,11 @@ def assess_readiness(sessions: DataFrame, conversions: DataFrame, journeys_neede
         .by_channel()
         .forward(
             PER_CHANNEL,
-            journey_rows=count_of("NOT is_order"),
+            journey_rows=SESSION_COUNT,
             holder_rows=count_of(HOLDS),
             closer_rows=count_of(CLOSES),
         )
-        .forward([*PER_CHANNEL, "instant"], flagged_rows=count_of("NOT is_order"))
+        .forward([*PER_CHANNEL, "instant"], flagged_rows=SESSION_COUNT)
         .orders()
     )
     journey = Window.partitionBy("event_id")
@@ -186,7 +186,7 @@ def orders_by_length(sources: Sources) -> DataFrame:
     The cumulative share runs over distinct lengths, of which n journey rows allow only about the root of 2n.
     """
     timeline = Timeline.of_journeys(sources.sessions, sources.conversions).with_costs(sources.costs)
-    timed = timeline.forward(sessions=count_of("NOT is_order"), journey_cost=sum_of("cost")).orders()
+    timed = timeline.forward(sessions=SESSION_COUNT, journey_cost=sum_of("cost")).orders()
     untimed = untimed_orders(sources.conversions).selectExpr("0L AS sessions", "revenue", "0D AS journey_cost")
     share = F.sum("conversions").over(Window.orderBy("sessions")) / F.sum("conversions").over(Window.partitionBy())
     return (
@@ -211,8 +211,8 @@ def durations_by_opening_channel(sessions: DataFrame, conversions: DataFrame) ->
     orders = (
         Timeline.of_journeys(sessions, conversions)
         .forward(
-            sessions=count_of("NOT is_order"),
-            opening=min_of("struct(instant, event_id, channel_name)", where="NOT is_order"),
+            sessions=SESSION_COUNT,
+            opening=first_session("channel_name"),
         )
         .orders()
         .where("sessions > 0")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.slices import count_of, max_of, xor_of
-from touchline.operators.timeline import PER_CHANNEL, Timeline
+from touchline.operators.timeline import ORDER_COUNT, PER_CHANNEL, Timeline, last_session
 from touchline.sources.folders import materialize
 from touchline.sources.inputs import read_input, read_inputs
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
@@ -17,7 +17,7 @@ from touchline.sources.schemas import CONVERSIONS, SESSIONS
 def count_transitions(sessions: DataFrame) -> DataFrame:
     """How often, and after how long, a session of one channel is followed by the same user's session of another."""
     timeline = Timeline.of_sessions(sessions)
-    steps = timeline.earlier(previous=max_of("struct(instant, event_id, channel_name)")).rows
+    steps = timeline.earlier(previous=last_session("channel_name")).rows
     return (
         steps.where("previous IS NOT NULL")
         .withColumn("gap", F.expr("instant - previous.instant"))
@@ -42,7 +42,7 @@ def commonest_paths(sessions: DataFrame, conversions: DataFrame, top: int = 100)
     fingerprint = {f"hash_{seed}": xor_of(f"xxhash64({seed}, step, channel_name)", "is_step") for seed in (1, 2)}
     timeline = (
         Timeline.of_journeys(sessions, conversions)
-        .earlier(previous=max_of("struct(instant, event_id, channel_name)", where="NOT is_order"))
+        .earlier(previous=last_session("channel_name"))
         .with_columns(is_step="NOT is_order AND NOT channel_name <=> previous.channel_name")
         .where("is_step OR is_order")
         .forward(step=count_of("is_step"))
@@ -89,7 +89,7 @@ def mine_sequences(
     """
     touches = (
         Timeline.of_journeys(sessions, conversions)
-        .backward(journeys=count_of("is_order"))
+        .backward(journeys=ORDER_COUNT)
         .where("NOT is_order")
         .forward(position=count_of())
         .earlier(PER_CHANNEL, previous=max_of("position"))

@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from touchline.functions.clock import instant_of
 from touchline.functions.metrics import ratio_or_zero, sum_or_zero
 from touchline.operators.journeys import Journeys
-from touchline.operators.responses import accepted_scores, latest_scores, parse_responses
+from touchline.operators.responses import TOTAL_TOLERANCE, accepted_scores, parse_responses, with_archived_scores
 from touchline.operators.scoring import with_scores
 from touchline.operators.slices import Slices
 from touchline.sources.inputs import read_input, read_inputs
 from touchline.sources.schemas import CONVERSIONS, PHASES, RESPONSES, SESSIONS
 
-# How far a journey's archived shares may be from totalling 1.
-TOTAL_TOLERANCE = 0.001
-
 
 def summarise_statuses(responses: DataFrame) -> DataFrame:
     """Requests per outcome and status, with those that report partial failures and the scores they carry."""
@@ -76,11 +73,10 @@ def archived_credit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_scorers(journeys: Journeys, scores: DataFrame) -> DataFrame:
     """Per channel, the built-in credit against the latest archived score, over the journey rows that have one."""
-    archived = latest_scores(scores).selectExpr("conv_id", "session_id", "ihc AS archived")
     difference = F.abs(F.col("archived") - F.col("ihc"))
     return (
-        with_scores(journeys)
-        .rows.join(archived, ["conv_id", "session_id"])
+        with_archived_scores(with_scores(journeys), scores)
+        .rows.where("archived IS NOT NULL")
         .groupBy("channel_name")
         .agg(
             F.count("*").alias("pairs"),

@@ -5,14 +5,14 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from touchline.definitions import folder_queries
 from touchline.operators.batching import DEFAULT_LIMITS, RequestLimits
-from touchline.operators.scoring import PhaseWeights, Scorer, score_journeys
+from touchline.operators.scoring import PhaseWeights, Scorer, score_journeys, with_lookback
 from touchline.operators.transport import ScorerClient, http_transport
 from touchline.plans.daily import run_daily
 from touchline.plans.refresh import Attribution, ChannelReport
@@ -21,7 +21,7 @@ from touchline.plans.scoring_run import outside_scorer
 from touchline.plans.setup import set_up
 from touchline.plans.upserts import merge_feeds
 from touchline.session import start_session
-from touchline.sources.inputs import read_input
+from touchline.sources.inputs import read_input, read_sources
 from touchline.sources.schemas import FEEDS
 from touchline.sources.tables import Warehouse
 from touchline.streaming.attribution import keep_report_current
@@ -46,7 +46,9 @@ def _setup(spark: SparkSession, options: argparse.Namespace) -> None:
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score all journeys, replace credit and report, and export the CSV."""
     warehouse = Warehouse(spark, options.warehouse)
-    print(run_daily(warehouse, warehouse.sources(), _scorer(warehouse, options)))
+    sources = read_sources(spark, options.data) if options.data else warehouse.sources()
+    scorer = with_lookback(_scorer(warehouse, options), options.lookback_days, options.as_of or datetime.now(UTC))
+    print(run_daily(warehouse, sources, scorer))
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,7 +103,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_setup, "warehouse", "data")
-    command(_daily, "warehouse", scores=True)
+    daily = command(_daily, "warehouse", scores=True)
+    daily.add_argument("--data", metavar="FOLDER", help="read the sources here instead of from the warehouse")
+    daily.add_argument("--lookback-days", type=int, default=0, help="credit only sessions this recent")
+    daily.add_argument("--as-of", type=datetime.fromisoformat, help="where the lookback ends; by default now")
     backfill = command(_backfill, "warehouse")
     backfill.add_argument("start", type=date.fromisoformat)
     backfill.add_argument("end", type=date.fromisoformat)

@@ -75,15 +75,12 @@ def _fit_by_newton(groups: DataFrame, names: list[str], total_penalty: float, in
 
 def _loss_and_derivatives(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The summed log loss with its gradient and Hessian, from one pass. Feature 0 is the intercept, which all have."""
-    terms = (
-        examples.withColumn("weights", array_literal(weights))
-        .selectExpr("*", "aggregate(features, 0D, (total, feature) -> total + weights[feature]) AS z")
-        .selectExpr(
-            "features",
-            "users * (greatest(z, 0) + log1p(exp(-abs(z)))) - buyers * z AS loss",
-            "users / (1 + exp(-z)) - buyers AS slope",
-            "users / (2 + exp(z) + exp(-z)) AS bend",
-        )
+    log_odds = f"aggregate(features, 0D, (total, feature) -> total + {array_literal(weights)}[feature])"
+    terms = examples.selectExpr("*", f"{log_odds} AS z").selectExpr(
+        "features",
+        "users * (greatest(z, 0) + log1p(exp(-abs(z)))) - buyers * z AS loss",
+        "users / (1 + exp(-z)) - buyers AS slope",
+        "users / (2 + exp(z) + exp(-z)) AS bend",
     )
     cells = terms.selectExpr("*", "explode(features) AS i").selectExpr("*", "explode(features) AS j").groupBy("i", "j")
     sums = fetch(cells.agg(*(F.sum(name).alias(name) for name in ("loss", "slope", "bend"))), len(weights) ** 2)

@@ -6,10 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.models.parameters import ChannelIndex, array_literal, fetch
+from touchline.models.parameters import ChannelIndex, array_literal
 from touchline.operators.journeys import timed_sessions
-from touchline.operators.slices import count_of
-from touchline.operators.timeline import PER_CHANNEL, Timeline
+from touchline.operators.timeline import PER_CHANNEL, SESSION_COUNT, Timeline
 from touchline.sources.folders import materialize
 from touchline.sources.inputs import read_inputs
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
@@ -30,7 +29,7 @@ def journey_mixes(sessions: DataFrame, conversions: DataFrame) -> JourneyMixes:
     """Each journey's ``conv_id``, ``revenue``, number of ``sessions`` and the share of them that each channel has."""
     channels = ChannelIndex.of(timed_sessions(sessions).groupBy("channel_name").agg(F.count("*").alias("sessions")))
     timeline = Timeline.of_journeys(sessions, conversions).by_channel()
-    parts = timeline.forward(PER_CHANNEL, touches=count_of("NOT is_order"))
+    parts = timeline.forward(PER_CHANNEL, touches=SESSION_COUNT)
     journeys = (
         channels.number(parts.orders())
         .groupBy(F.col("event_id").alias("conv_id"), "revenue")
@@ -51,16 +50,9 @@ def fit_channel_rates(mixes: JourneyMixes, iterations: int = 20) -> DataFrame:
     distinct = materialize(mixes.journeys.groupBy("mix").agg(*totals))
     rates, orders, revenue = np.ones(len(channels)), np.zeros(len(channels)), np.zeros(len(channels))
     for _ in range(iterations):
-        credit = fetch(
-            distinct.withColumn("rates", array_literal(rates))
-            .selectExpr("*", "aggregate(mix, 0D, (total, part) -> total + part.share * rates[part.channel]) AS total")
-            .selectExpr("orders / total AS orders", "revenue / total AS revenue", "inline(mix)")
-            .groupBy("channel")
-            .agg(F.expr("sum(share * orders) AS orders"), F.expr("sum(share * revenue) AS revenue"))
-        )
-        credited = credit["channel"].to_numpy()
-        orders[credited] = rates[credited] * credit["orders"].to_numpy()
-        revenue[credited] = rates[credited] * credit["revenue"].to_numpy()
+        total = f"aggregate(mix, 0D, (total, part) -> total + part.share * {array_literal(rates)}[part.channel])"
+        parts = distinct.selectExpr("*", f"{total} AS total").selectExpr("*", "inline(mix)")
+        orders, revenue = rates * channels.sums(parts, "share * orders / total", "share * revenue / total")
         rates = orders / channels.totals["sessions"].to_numpy()
     return channels.with_values(rate=rates, orders=orders, revenue=revenue)
 
@@ -75,8 +67,9 @@ def segment_journeys(mixes: JourneyMixes, segments: int = 8, max_iterations: int
     journeys = materialize(mixes.journeys.drop("revenue"))
     distinct = materialize(journeys.groupBy("mix").count())
     centres = accepted = _seed_centres(distinct, segments, len(mixes.channels))
-    for _ in range(max_iterations):
-        mass = _channel_mass(distinct, centres)
+    for _ in range(max_iterations if len(centres) else 0):
+        parts = distinct.withColumn("segment", _nearest(centres)).selectExpr("*", "inline(mix)")
+        mass = mixes.channels.sums(parts, *(f"if(segment = {n}, count * share, 0)" for n in range(len(centres))))
         sizes = mass.sum(axis=1, keepdims=True)
         if not sizes.all():
             break
@@ -105,22 +98,10 @@ def _seed_centres(distinct: DataFrame, segments: int, channels: int) -> np.ndarr
 
 def _nearest(centres: np.ndarray) -> Column:
     """The number of the centre nearest to the row's ``mix``."""
-
-    def distance(centre: Column, squared_length: Column) -> Column:
-        return F.aggregate("mix", squared_length, lambda total, part: total - 2 * part.share * centre[part.channel])
-
-    distances = F.zip_with(array_literal(centres), array_literal((centres**2).sum(axis=1)), distance)
-    numbered = F.transform(distances, lambda value, number: F.struct(value.alias("value"), number.alias("number")))
-    return F.array_min(numbered)["number"]
-
-
-def _channel_mass(distinct: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """For each centre and channel, the summed shares of the journeys nearest to that centre."""
-    parts = distinct.withColumn("segment", _nearest(centres)).selectExpr("segment", "count", "inline(mix)")
-    totals = fetch(parts.groupBy("segment", "channel").agg(F.expr("sum(count * share) AS mass")), centres.size)
-    mass = np.zeros_like(centres)
-    mass[totals["segment"].to_numpy(), totals["channel"].to_numpy()] = totals["mass"].to_numpy()
-    return mass
+    distance = "aggregate(mix, squared_length, (total, part) -> total - 2 * part.share * centre[part.channel])"
+    squared_lengths = array_literal((centres**2).sum(axis=1))
+    distances = f"zip_with({array_literal(centres)}, {squared_lengths}, (centre, squared_length) -> {distance})"
+    return F.expr(f"array_min(transform({distances}, (value, n) -> named_struct('distance', value, 'n', n))).n")
 
 
 def journey_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_CHANNELS = 100_000
@@ -23,9 +23,9 @@ def fetch(totals: DataFrame, limit: int = MAX_CHANNELS) -> pa.Table:
     return table
 
 
-def array_literal(values: np.ndarray) -> Column:
-    """A vector or matrix as one constant, which costs one call to Spark however many entries it has."""
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)
+def array_literal(values: np.ndarray) -> str:
+    """SQL for a vector or matrix as one constant, so that plans and generated code stay small whatever its size."""
+    return f"from_json('{json.dumps(values.tolist())}', '{'array<' * values.ndim}double{'>' * values.ndim}')"
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,14 @@ class ChannelIndex:
             table = table.append_column(name, pa.array(np.full(len(self), values) if np.isscalar(values) else values))
         return self.spark.createDataFrame(table)
 
+    def sums(self, rows: DataFrame, *values: str) -> np.ndarray:
+        """For each SQL value, a vector of its sums by the rows' ``channel`` number, which bounds what comes back."""
+        totals = F.expr(f"array({', '.join(f'sum({value})' for value in values)})")
+        vectors = np.zeros((len(values), len(self)))
+        for channel, sums in rows.groupBy("channel").agg(totals).collect():
+            vectors[:, channel] = sums
+        return vectors
+
     def number(self, rows: DataFrame) -> DataFrame:
         """Add to each row the number of its channel, as ``channel``."""
         numbers = self.with_values(channel=np.arange(len(self), dtype=np.int32)).select("channel_name", "channel")

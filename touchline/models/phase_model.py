@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.models.parameters import ChannelIndex, array_literal, fetch
+from touchline.models.parameters import ChannelIndex, array_literal
 from touchline.operators.journeys import Journeys
 from touchline.operators.scoring import CLOSES, HOLDS, Scorer
 from touchline.operators.slices import count_of, max_of, min_of, sum_of
@@ -66,15 +66,12 @@ def _distinct_shapes(journeys: Journeys, channels: ChannelIndex) -> DataFrame:
     )
 
 
-def _shares_won(shapes: DataFrame, claims: list[str], channels: int, wholes: list[str] | None = None) -> np.ndarray:
-    """For each SQL claim of a ``part`` and each channel, its sum over journeys as a share of the journey's whole."""
-    totals = (f"aggregate(parts, 0D, (total, part) -> total + {whole})" for whole in wholes or claims)
-    parts = shapes.selectExpr("*", f"array({', '.join(totals)}) AS totals").selectExpr("*", "explode(parts) AS part")
-    sums = (F.expr(f"sum(count * {claim} / totals[{index}])") for index, claim in enumerate(claims))
-    numbers, *columns = fetch(parts.groupBy("part.channel").agg(*sums)).columns
-    shares = np.zeros((len(claims), channels))
-    shares[:, numbers.to_numpy()] = columns
-    return shares
+def _shares_won(shapes: DataFrame, channels: ChannelIndex, claims: list[str], wholes: list[str]) -> np.ndarray:
+    """For each SQL claim of a ``part``, its sums by channel as a share of the matching whole of its journey."""
+    totals = ", ".join(f"aggregate(parts, 0D, (total, part) -> total + {whole})" for whole in wholes)
+    parts = shapes.selectExpr("*", f"array({totals}) AS totals").selectExpr("*", "explode(parts) AS part")
+    shares = (f"count * {claim} / totals[{index}]" for index, claim in enumerate(claims))
+    return channels.sums(parts.selectExpr("*", "part.channel"), *shares)
 
 
 def train_phase_model(warehouse: Warehouse, journeys: Journeys) -> None:
@@ -82,14 +79,14 @@ def train_phase_model(warehouse: Warehouse, journeys: Journeys) -> None:
     channels = ChannelIndex.of(journeys.rows.groupBy("channel_name").agg(F.count("*").alias("records")))
     shapes = materialize(_distinct_shapes(journeys, channels))
     members = [f"part.{phase}" for phase in PHASES]
-    observed = _shares_won(shapes, members, len(channels))
-    extents = _shares_won(shapes, members, len(channels), wholes=["part.sessions"] * len(PHASES)).sum(axis=1)
+    observed = _shares_won(shapes, channels, members, members)
+    extents = _shares_won(shapes, channels, members, ["part.sessions"] * len(PHASES)).sum(axis=1)
     weights = extents / (extents.sum() or 1)
 
     strengths = np.ones_like(observed)
-    by_strength = [f"part.sessions * strengths[{index}][part.channel]" for index in range(len(PHASES))]
     for _ in range(_MAX_ITERATIONS):
-        expected = _shares_won(shapes.withColumn("strengths", array_literal(strengths)), by_strength, len(channels))
+        claims = [f"part.sessions * {array_literal(strength)}[part.channel]" for strength in strengths]
+        expected = _shares_won(shapes, channels, claims, claims)
         previous, strengths = strengths, (observed + _PRIOR_JOURNEYS) / (expected / strengths + _PRIOR_JOURNEYS)
         if np.allclose(previous, strengths, rtol=_TOLERANCE):
             break

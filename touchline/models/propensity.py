@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from touchline.sources.inputs import read_inputs
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
 _TRAINING_PERIODS = 2
-_PENALTY = 0.001
+_PENALTY = 0.02
 _WEIGHT_PLACES = 5
 
 # Aggregates over a user's events, where ``age`` is the days from an event to the moment of prediction.
@@ -55,7 +55,7 @@ def _fit(examples: DataFrame) -> Column:
     if rate in (0.0, 1.0):
         return F.lit(rate)
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=_PENALTY, tol=1e-5).fit(vectors)
+    model = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-3).fit(vectors)
     # Cutting the weights short hides the noise of parallel sums, so that reruns agree exactly.
     intercept, *weights = np.round([model.intercept, *model.coefficients], _WEIGHT_PLACES)
     terms = (f"{weight}D * {name}" for weight, name in zip(weights, _FEATURES, strict=True))

@@ -8,10 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.analytics.scorer_audit import TOTAL_TOLERANCE
 from touchline.functions.clock import SECONDS_PER_DAY
 from touchline.operators.journeys import Journeys
-from touchline.operators.responses import accepted_scores, latest_scores
+from touchline.operators.responses import ARCHIVE_COVERAGE, TOTAL_TOLERANCE, accepted_scores, with_archived_scores
 from touchline.operators.scoring import CLOSES, HOLDS, Scorer, as_attribution
 from touchline.operators.slices import count_of, sum_of
 from touchline.sources.inputs import read_input, read_inputs
@@ -100,9 +99,7 @@ def _with_rule_shares(journeys: Journeys) -> Journeys:
 
 def train_surrogate(warehouse: Warehouse, journeys: Journeys, scores: DataFrame) -> None:
     """Fit the rules' weights to the journeys whose archived scores are complete and total 1, and save them."""
-    archived = latest_scores(scores).selectExpr("conv_id", "session_id", "ihc AS archived")
-    matched = journeys.with_rows(journeys.rows.join(archived, ["conv_id", "session_id"], "left"))
-    checked = matched.with_totals(unscored=count_of("archived IS NULL"), archived_total=sum_of("archived"))
+    checked = with_archived_scores(journeys, scores).with_totals(**ARCHIVE_COVERAGE)
     labelled = checked.with_rows(checked.rows.where(f"unscored = 0 AND abs(archived_total - 1) <= {TOTAL_TOLERANCE}"))
     shares = [f"by_{rule}" for rule in SURROGATE_RULES]
     matrix, examples = _products(_with_rule_shares(labelled).rows, [*shares, "archived"])

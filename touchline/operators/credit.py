@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.scoring import CLOSES, HOLDS
-from touchline.operators.slices import Measure, count_of, max_of, min_of, sum_of
-from touchline.operators.timeline import Timeline
+from touchline.operators.slices import Measure, count_of, sum_of
+from touchline.operators.timeline import SESSION_COUNT, Timeline, first_session, last_session
 
 Worth = Mapping[str, str]
 """For each amount to share out, a SQL expression of how much of it one order brings."""
@@ -21,12 +21,11 @@ def rule_measures(*columns: str) -> dict[str, Measure]:
     These are its ``sessions`` and ``holders``, and the time, id and given columns of its ``opening`` and ``closing``
     session.
     """
-    session = ", ".join(("instant", "event_id", *columns))
     return {
-        "sessions": count_of("NOT is_order"),
+        "sessions": SESSION_COUNT,
         "holders": count_of(HOLDS),
-        "opening": min_of(f"struct({session})", where="NOT is_order"),
-        "closing": max_of(f"struct({CLOSES} AS engaged, {session})", where="NOT is_order"),
+        "opening": first_session(*columns),
+        "closing": last_session(*columns, preferring=CLOSES),
     }
 
 

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.journeys import Journeys
+from touchline.operators.slices import count_of, sum_of
 from touchline.sources.schemas import PHASES, SCORES
 
 PARTIAL_STATUS = 206
@@ -16,6 +18,10 @@ ACCEPTED_STATUSES = (200, PARTIAL_STATUS)
 CREDIT_FIELDS = ("conversion_id", "session_id", "ihc")
 ALL_FIELDS = tuple(SCORES.columns)
 
+# How completely the archive covers a journey, and how far its shares may be from totalling 1.
+ARCHIVE_COVERAGE = {"unscored": count_of("archived IS NULL"), "archived_total": sum_of("archived")}
+TOTAL_TOLERANCE = 0.001
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _RESCALE_SALTS = 4096
 
@@ -73,6 +79,12 @@ def latest_scores(scores: DataFrame) -> DataFrame:
     return newest.select("conv_id", "session_id", "newest.ihc", "newest.batch_id", "times_scored")
 
 
+def with_archived_scores(journeys: Journeys, scores: DataFrame) -> Journeys:
+    """Add each journey row's latest score as ``archived``, or null; scores outside the journeys are ignored."""
+    archived = latest_scores(scores).selectExpr("conv_id", "session_id", "ihc AS archived")
+    return journeys.with_rows(journeys.rows.join(archived, ["conv_id", "session_id"], "left"))
+
+
 def rescale_scores(scores: DataFrame) -> DataFrame:
     """Divide each phase and ``ihc`` by its total over the conversion, which mends journeys scored in pieces.
 

@@ -11,11 +11,12 @@ A session's overall share, ``ihc``, is the weighted mean of the three. Its credi
 
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.journeys import Journeys
+from touchline.operators.journeys import Journeys, recent_sessions
 from touchline.operators.slices import Measure, count_of, max_of, min_of
 from touchline.sources.schemas import PHASES, SCORES
 
@@ -65,6 +66,11 @@ def score_journeys(journeys: Journeys, weights: PhaseWeights = EQUAL_THIRDS) ->
     return with_scores(journeys, weights).rows.withColumnRenamed("conv_id", "conversion_id").select(*SCORES.columns)
 
 
+def with_lookback(scorer: Scorer, days: int, as_of: datetime) -> Scorer:
+    """The scorer applied to only the sessions since ``days`` before ``as_of``; 0 days turn the limit off."""
+    return lambda journeys: scorer(journeys.with_rows(recent_sessions(journeys.rows, days, as_of)))
+
+
 def as_attribution(scores: DataFrame) -> DataFrame:
     """Any table of credit, keyed by ``conv_id`` or ``conversion_id``, in the shape of the attribution table."""
     order = "conv_id" if "conv_id" in scores.columns else "conversion_id"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import with_instant_or_never
 from touchline.operators.journeys import timed_orders, timed_sessions
-from touchline.operators.slices import Measure, Slices
+from touchline.operators.slices import Measure, Slices, count_of, max_of, min_of
 from touchline.sources.folders import materialize
 from touchline.sources.schemas import SESSIONS
 
@@ -21,6 +21,20 @@ from touchline.sources.schemas import SESSIONS
 TIMELINE_ORDER = ("instant", "is_order", "event_id")
 PER_CHANNEL = ("channel_name",)
 
+SESSION_COUNT = count_of("NOT is_order")
+ORDER_COUNT = count_of("is_order")
+
+
+def first_session(*columns: str) -> Measure:
+    """The ``instant``, ``event_id`` and given columns of the earliest session."""
+    return min_of(f"struct({', '.join(('instant', 'event_id', *columns))})", where="NOT is_order")
+
+
+def last_session(*columns: str, preferring: str = "false") -> Measure:
+    """The same of the latest session that meets a condition, or else of the latest; ``preferred`` tells which."""
+    fields = (f"{preferring} AS preferred", "instant", "event_id", *columns)
+    return max_of(f"struct({', '.join(fields)})", where="NOT is_order")
+
 
 def _as_session_events(timed: DataFrame) -> DataFrame:
     return timed.selectExpr("*", "session_id AS event_id", "false AS is_order")

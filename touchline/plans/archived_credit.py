@@ -6,9 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.journeys import Journeys, journey_records
-from touchline.operators.responses import ALL_FIELDS, accepted_scores, failed_responses, latest_scores, rescale_scores
+from touchline.operators.responses import (
+    ALL_FIELDS,
+    ARCHIVE_COVERAGE,
+    accepted_scores,
+    failed_responses,
+    rescale_scores,
+    with_archived_scores,
+)
 from touchline.operators.scoring import as_attribution, with_scores
-from touchline.operators.slices import count_of, sum_of
 from touchline.session import run_together
 from touchline.sources.folders import materialize
 from touchline.sources.inputs import read_input, read_inputs
@@ -36,9 +42,7 @@ def recover_attribution(warehouse: Warehouse, journeys: Journeys, responses: Dat
     A journey whose sessions all have an archived score, with a total above 0, gets those scores rescaled. Any other
     gets the built-in rule and joins ``RESEND_QUEUE``. Returns the credit with its ``origin``: archive or fallback.
     """
-    archived = latest_scores(accepted_scores(responses)).selectExpr("conv_id", "session_id", "ihc AS archived")
-    matched = journeys.with_rows(journeys.rows.join(archived, ["conv_id", "session_id"], "left"))
-    scored = with_scores(matched, unscored=count_of("archived IS NULL"), archived_total=sum_of("archived"))
+    scored = with_scores(with_archived_scores(journeys, accepted_scores(responses)), **ARCHIVE_COVERAGE)
     usable = "unscored = 0 AND archived_total > 0"
     decided = scored.rows.selectExpr(
         "*", f"if({usable}, archived / archived_total, ihc) AS credit", f"if({usable}, 'archive', 'fallback') AS origin"

@@ -1,4 +1,4 @@
-"""Reading input tables from a data folder, which holds each of them as ``<name>.parquet``."""
+"""Reading inputs. A data folder holds each input table as ``<name>.parquet``."""
 
 from typing import NamedTuple
 
@@ -25,6 +25,11 @@ def read_inputs(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
     return [read_input(spark, data_dir, spec) for spec in specs]
 
 
+def read_json_arrays(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Files that each hold one JSON array of records, as pandas and many services write; a bad record raises."""
+    return spark.read.json(path, spec.ddl, multiLine=True, mode="FAILFAST")
+
+
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     """The sessions, conversions and costs of a data folder."""
     return Sources(*read_inputs(spark, data_dir, *SOURCE_TABLES))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline.sources.folders import Folder, scratch_folder
 from touchline.sources.inputs import Sources
-from touchline.sources.schemas import SOURCE_TABLES, TableSpec
+from touchline.sources.schemas import CORE_TABLES, SOURCE_TABLES, TableSpec
 
 MAX_PATCHES = 64
 
@@ -224,5 +224,13 @@ class Warehouse:
         return Table(self.spark, f"{self.path}/{spec.name}", spec)
 
     def sources(self) -> Sources:
-        """The current sessions, conversions and costs."""
+        """The current sessions, conversions and costs; raises if the warehouse was never set up."""
+        missing = [spec.name for spec in SOURCE_TABLES if not self[spec].version]
+        if missing:
+            raise FileNotFoundError(f"{self.path} lacks {', '.join(missing)}; set the warehouse up first.")
         return Sources(*(self[spec].read() for spec in SOURCE_TABLES))
+
+    def create_views(self, specs: Sequence[TableSpec] = CORE_TABLES) -> None:
+        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
+        for spec in specs:
+            self[spec].read().createOrReplaceTempView(spec.name)
