@@ -52,6 +52,14 @@ def test_only_hot_keys_are_cut_even_within_one_second(rows, slices):
     assert slices.label(rows).groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 50
 
 
+def test_thousands_of_cuts_still_give_a_plan_of_ordinary_size(slicing_spark):
+    rows = slicing_spark.range(40_000).selectExpr("'hot' AS key", "id")
+    slices = Slices("key", ("id",), tuple(("hot", start) for start in range(2, 40_000, 2)))
+    forward = slices.running(slices.label(rows), {"so_far": count_of()})
+    both_ways = slices.running(forward.where("so_far > 0"), {"to_come": count_of()}, reverse=True)
+    assert both_ways.where(f"{SLICE} = id div 2 AND so_far = id + 1 AND to_come = 40000 - id").count() == 40_000
+
+
 def test_small_inputs_are_not_cut(spark):
     assert not Slices.find("key", ["id"], spark.range(1000).selectExpr("'same' AS key", "id")).cuts
 

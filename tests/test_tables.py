@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import frame, tuples
 from touchline.sources import tables
-from touchline.sources.folders import CHECKPOINT_SETTING, materialize, scratch_folder
+from touchline.sources.folders import CHECKPOINT_SETTING, Folder, materialize, scratch_folder
 from touchline.sources.schemas import TableSpec
 
 PAIRS = TableSpec("pairs", {"key": "string", "value": "int"}, key=("key",))
@@ -69,6 +69,16 @@ def test_replacing_changes_every_row(table, rows):
     assert tuples(table.changes_since(1).keys) == [("a",), ("b",)]
 
 
+def test_folder_lists_names_with_odd_characters(spark, tmp_path):
+    path = tmp_path / "a, b"
+    assert Folder(spark, str(path)).names() == []
+    path.mkdir()
+    assert Folder(spark, str(path)).names() == []
+    for name in ("x,y", "{z}"):
+        (path / name).touch()
+    assert sorted(Folder(spark, str(path)).names()) == ["x,y", "{z}"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in materialize(spark.range(3)).inputFiles())
 

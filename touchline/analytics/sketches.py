@@ -15,6 +15,8 @@ from touchline.sources.tables import Warehouse
 # Sketches of 2 ** 14 entries have a standard error of about 0.8%.
 _LOG_SKETCH_SIZE = 14
 _QUANTILE_ACCURACY = 10_000
+# Every scan task leaves a sketch. They are merged this many at a time first, so that no task has to merge them all.
+_MERGE_GROUP = "spark_partition_id() div 1000"
 
 DAILY_REACH = TableSpec(
     "daily_reach", {"channel_name": "string", "date": "string", "sessions": "bigint", "users": "binary"}, key=("date",)
@@ -56,7 +58,9 @@ def approx_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_overlap(sessions: DataFrame) -> DataFrame:
     """The estimated union and intersection of the audiences of every two channels, from one theta sketch each."""
     sketch = F.theta_sketch_agg("visitor", _LOG_SKETCH_SIZE).alias("audience")
-    audiences = materialize(_with_visitor(sessions).groupBy("channel_name").agg(sketch))
+    parts = _with_visitor(sessions).selectExpr("channel_name", "visitor", f"{_MERGE_GROUP} AS part")
+    merged = F.theta_union_agg("audience", _LOG_SKETCH_SIZE).alias("audience")
+    audiences = materialize(parts.groupBy("channel_name", "part").agg(sketch).groupBy("channel_name").agg(merged))
     numbered = audiences.withColumn("number", F.row_number().over(Window.orderBy("channel_name")))
     first = numbered.selectExpr("number", "channel_name AS channel_a", "audience AS a")
     second = numbered.where("number > 1").selectExpr(
@@ -95,15 +99,19 @@ def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_frequent_users(sessions: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """Every user with ``min_share`` of all sessions, and none with under half of that, without shuffling any user id.
+    """Every user with ``min_share`` of all sessions, and none with under half of that, without shuffling the sessions.
 
     A frequent-items sketch of m counters miscounts by at most 3.5 / m of the rows. It is sized for a quarter of
     ``min_share``, and users are reported from three quarters of it.
     """
-    sketch = f"approx_top_k(user_id, {math.ceil(2 / min_share)}, {math.ceil(14 / min_share)})"
+    counters, candidates = math.ceil(14 / min_share), math.ceil(2 / min_share)
     return (
-        sessions.selectExpr("count(*) AS total_sessions", f"{sketch} AS candidates")
-        .selectExpr("inline(candidates) AS (user_id, sessions)", "total_sessions")
+        sessions.selectExpr("user_id", f"{_MERGE_GROUP} AS part")
+        .groupBy("part")
+        .agg(F.count("*").alias("sessions"), F.expr(f"approx_top_k_accumulate(user_id, {counters}) AS sketch"))
+        .groupBy(F.lit("all"))  # Unlike a global aggregate this gives no row for no input, on which combining fails.
+        .agg(F.sum("sessions").alias("total_sessions"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates})) AS (user_id, sessions)", "total_sessions")
         .withColumn("share", F.col("sessions") / F.col("total_sessions"))
         .where(F.col("share") >= 0.75 * min_share)
     )

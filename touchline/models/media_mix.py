@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import day_number, is_valid_date
 from touchline.functions.metrics import finite_or_null, sum_or_zero
-from touchline.models.parameters import ChannelIndex, ModelTooLargeError, fetch
+from touchline.models.parameters import ChannelIndex, ModelTooLargeError, fetch, nonnegative_least_squares
 from touchline.operators.reporting import daily_spend
 from touchline.sources.folders import materialize
 from touchline.sources.inputs import read_sources
@@ -30,7 +30,6 @@ MAX_CHANNEL_DAYS = 2_000_000
 
 _FINDINGS = ("incremental_revenue", "roas", "carry_over", "half_saturation", "holdout_error", "baseline_error")
 _HOLDOUT_SHARE = 0.2
-_MAX_SWEEPS = 200
 
 
 class _Series(NamedTuple):
@@ -72,18 +71,12 @@ def _effective_spend(series: _Series, settings: _Settings) -> np.ndarray:
 
 
 def _fit(baseline: np.ndarray, spend: np.ndarray, revenue: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The baseline's free coefficients and the channels' returns, the latter by coordinate descent."""
+    """The baseline's free coefficients and the channels' returns."""
     solve_baseline = np.linalg.pinv(baseline)
     varying = spend - baseline @ (solve_baseline @ spend)
     gram, pull = varying.T @ varying, varying.T @ revenue
     gram += np.eye(len(gram)) * (penalty * np.trace(gram) / len(gram) + 1e-9)
-    returns = np.zeros(len(pull))
-    for _ in range(_MAX_SWEEPS):
-        before = returns.copy()
-        for channel, row in enumerate(gram):
-            returns[channel] = max(0.0, returns[channel] + (pull[channel] - row @ returns) / row[channel])
-        if np.allclose(before, returns):
-            break
+    returns = nonnegative_least_squares(gram, pull)
     return solve_baseline @ (revenue - spend @ returns), returns
 
 

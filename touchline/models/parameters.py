@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 MAX_CHANNELS = 100_000
 
+_MAX_SWEEPS = 1_000
+
 
 class ModelTooLargeError(ValueError):
     """A model would need more parameters than it is built for."""
@@ -28,6 +30,18 @@ def array_literal(values: np.ndarray) -> str:
     return f"from_json('{json.dumps(values.tolist())}', '{'array<' * values.ndim}double{'>' * values.ndim}')"
 
 
+def nonnegative_least_squares(gram: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """The weights, none negative, that best fit a regression given as X'X and X'y, by coordinate descent."""
+    weights = np.zeros(len(pull))
+    for _ in range(_MAX_SWEEPS):
+        before = weights.copy()
+        for index, row in enumerate(gram):
+            weights[index] = max(0.0, weights[index] + (pull[index] - row @ weights) / row[index])
+        if np.allclose(before, weights):
+            break
+    return weights
+
+
 @dataclass(frozen=True)
 class ChannelIndex:
     """Channels numbered from 0 by name, with some totals of each."""

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.metrics import sum_or_zero
+from touchline.functions.metrics import finite_or_null, sum_or_zero
 from touchline.models.parameters import ChannelIndex
 from touchline.operators.reporting import scored_ledger
 from touchline.operators.responses import accepted_scores
@@ -55,7 +55,8 @@ def reallocate_budget(ledger: DataFrame, least: float = 0.5, most: float = 1.5)
     if not 0 < least <= 1 <= most:
         raise ValueError(f"The bounds must be above 0 and include 1, got {least} and {most}.")
     totals = ledger.groupBy("channel_name").agg(F.sum("cost").alias("cost"), F.sum("ihc_revenue").alias("ihc_revenue"))
-    channels = ChannelIndex.of(totals.where("cost > 0 AND ihc_revenue > 0"))
+    is_paying = (finite_or_null(F.col("cost")) > 0) & (finite_or_null(F.col("ihc_revenue")) > 0)
+    channels = ChannelIndex.of(totals.where(is_paying))
     cost, revenue = channels.totals["cost"].to_numpy(), channels.totals["ihc_revenue"].to_numpy()
     log_appeal = 2 * (np.log(revenue) - np.log(cost))
 

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import SECONDS_PER_DAY
+from touchline.models.parameters import nonnegative_least_squares
 from touchline.operators.journeys import Journeys
 from touchline.operators.responses import ARCHIVE_COVERAGE, TOTAL_TOLERANCE, accepted_scores, with_archived_scores
 from touchline.operators.scoring import CLOSES, HOLDS, Scorer, as_attribution
 from touchline.operators.slices import count_of, sum_of
+from touchline.sources.folders import materialize
 from touchline.sources.inputs import read_input, read_inputs
 from touchline.sources.schemas import CONVERSIONS, PHASES, RESPONSES, SESSIONS, TableSpec
 from touchline.sources.tables import Warehouse
@@ -21,7 +23,7 @@ SURROGATE_MODEL = TableSpec("surrogate_model", {"rule": "string", "weight": "dou
 
 _CLICKS = "impression_interaction != 1"
 _RECENCY = f"{SECONDS_PER_DAY} / ({SECONDS_PER_DAY} + ordered_at - instant)"
-# The surrogate is a weighted sum of simple rules. Each shares a journey in proportion to one of these expressions.
+# The surrogate is a mixture of simple rules. Each shares a journey in proportion to one of these expressions.
 SURROGATE_RULES = {
     "equal": "1",
     "first": "int(position = 1)",
@@ -100,11 +102,12 @@ def _with_rule_shares(journeys: Journeys) -> Journeys:
 def train_surrogate(warehouse: Warehouse, journeys: Journeys, scores: DataFrame) -> None:
     """Fit the rules' weights to the journeys whose archived scores are complete and total 1, and save them."""
     checked = with_archived_scores(journeys, scores).with_totals(**ARCHIVE_COVERAGE)
-    labelled = checked.with_rows(checked.rows.where(f"unscored = 0 AND abs(archived_total - 1) <= {TOTAL_TOLERANCE}"))
+    is_labelled = f"unscored = 0 AND abs(archived_total - 1) <= {TOTAL_TOLERANCE}"
+    labelled = checked.with_rows(materialize(checked.rows.where(is_labelled)))
     shares = [f"by_{rule}" for rule in SURROGATE_RULES]
     matrix, examples = _products(_with_rule_shares(labelled).rows, [*shares, "archived"])
     ridge = _RIDGE * max(examples, 1) * np.eye(len(SURROGATE_RULES))
-    weights = np.linalg.solve(matrix[:-1, :-1] + ridge, matrix[:-1, -1])
+    weights = nonnegative_least_squares(matrix[:-1, :-1] + ridge, matrix[:-1, -1])
     model = pa.table({"rule": list(SURROGATE_RULES), "weight": weights.round(_WEIGHT_PLACES)})
     warehouse[SURROGATE_MODEL].replace(warehouse.spark.createDataFrame(model))
 
@@ -114,13 +117,12 @@ def load_surrogate(warehouse: Warehouse) -> Scorer:
     weights = dict(warehouse[SURROGATE_MODEL].read().collect())
     if weights.keys() != SURROGATE_RULES.keys():
         raise ValueError(f"{warehouse[SURROGATE_MODEL].path} holds no model for the present rules; train one first.")
-    estimate = f"greatest({' + '.join(f'{weights[rule]}D * by_{rule}' for rule in SURROGATE_RULES)}, 0)"
+    estimate = " + ".join(f"{weight}D * by_{rule}" for rule, weight in sorted(weights.items()))
+    total = " + ".join(f"if(total_{rule} > 0, {weight}D, 0)" for rule, weight in sorted(weights.items()))
+    share = f"coalesce(try_divide({estimate}, {total}), 1 / length)"
 
     def score(journeys: Journeys) -> DataFrame:
-        rows = _with_rule_shares(journeys).rows.withColumn("estimate", F.expr(estimate))
-        return journeys.with_rows(rows).with_totals(total=sum_of("estimate")).rows.selectExpr(
-            "conv_id AS conversion_id", "session_id", "coalesce(try_divide(estimate, total), 1 / length) AS ihc"
-        )
+        return _with_rule_shares(journeys).rows.selectExpr("conv_id AS conversion_id", "session_id", f"{share} AS ihc")
 
     return score
 

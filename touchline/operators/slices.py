@@ -87,8 +87,8 @@ class Slices:
     ) -> "Slices":
         """Choose cuts as a range partitioner does: draw rows at random, and cut the hot keys at their drawn rows.
 
-        A key is hot if it holds several slices' worth of rows and more than one task's fair share. Inputs that one
-        task can take whole are not even looked at. On very large ones the draw is thinned to ``MAX_CUTS`` rows.
+        A key is hot if its part of the inputs exceeds both ``MIN_BYTES_TO_SLICE`` and one task's fair share, so small
+        inputs are not even looked at. On very large ones the draw is thinned to ``MAX_CUTS`` rows.
 
         Args:
             key: The text column that groups the rows.
@@ -98,14 +98,16 @@ class Slices:
         """
         spark = inputs[0].sparkSession
         settings = {name: int(spark.conf.get(name, str(default))) for name, default in _DEFAULTS.items()}
-        if sum(map(estimated_bytes, inputs)) < settings[MIN_BYTES_TO_SLICE]:
+        harmless_share = settings[MIN_BYTES_TO_SLICE] / max(sum(map(estimated_bytes, inputs)), 1)
+        if harmless_share > 1:
             return cls(key, tuple(order))
         draw = (rows.sample(1 / settings[ROWS_PER_SLICE], seed=0) for rows in inputs)
         candidates = prepare(*draw).select(key, *order)
         drawn = candidates.dropna().repartition(8).orderBy(F.xxhash64(key, *order)).limit(MAX_CUTS).collect()
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         draws = Counter(row[key] for row in drawn)
-        cuts = {tuple(row) for row in drawn if draws[row[key]] >= max(MIN_CUTS_OF_HOT_KEY, len(drawn) / tasks)}
+        hot_from = max(MIN_CUTS_OF_HOT_KEY, len(drawn) * harmless_share, len(drawn) / tasks)
+        cuts = {tuple(row) for row in drawn if draws[row[key]] >= hot_from}
         return cls(key, tuple(order), tuple(sorted(cuts)))
 
     @property
@@ -118,16 +120,15 @@ class Slices:
         if not self.cuts:
             return rows
         columns = [self.key, *self.order]
-        as_json = json.dumps([dict(zip(columns, cut, strict=True)) for cut in self.cuts])
         cut_type = rows.select(*columns).schema.toNullable()
-        cuts = F.from_json(F.lit(as_json), ArrayType(cut_type))
-        rows = rows.withColumns({"place": F.when(self._is_hot(), F.struct(*columns).cast(cut_type)), SLICE: F.lit(0)})
-        # A binary search, with one projection per step so that it stays inside generated code.
-        for power in reversed(range(len(self.cuts).bit_length())):
-            further = F.expr(f"{SLICE} + {2**power}")
-            advances = F.col("place") >= F.try_element_at(cuts, further)
-            rows = rows.withColumn(SLICE, F.when(advances, further).otherwise(F.col(SLICE)))
-        return rows.drop("place")
+        rows = rows.withColumns({"place": F.when(self._is_hot(), F.struct(*columns).cast(cut_type)), "found": F.lit(0)})
+        # A binary search that finds one bit of the slice number per projection, and so stays inside generated code.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            pivots = [dict(zip(columns, cut, strict=True)) for cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)]]
+            pivot = F.get(F.from_json(F.lit(json.dumps(pivots)), ArrayType(cut_type)), "found")
+            rows = rows.withColumn("found", F.col("found") * 2 + F.when(F.col("place") >= pivot, 1).otherwise(0))
+        # The generator keeps the optimizer from inlining the steps into a join key, which doubles in size with each.
+        return rows.withColumn(SLICE, F.explode(F.array("found"))).drop("place", "found")
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """A salted inner or left join on the key: a hot key's rows are dealt out, and its ``other`` rows copied."""

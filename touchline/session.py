@@ -21,7 +21,11 @@ _SMALLEST_SPLIT = 4 * 2**20
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with settings that suit the jobs. They affect speed only, so any other session works too."""
-    return SparkSession.builder.appName("touchline").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("touchline").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -12,7 +12,8 @@ class Folder:
     """A folder reached through Hadoop's file system API, so that local, HDFS and object store paths all work."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,7 +21,12 @@ class Folder:
         """The names of the entries directly inside; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        if not len(paths):
+            return []
+        # The paths cross from the JVM as one text, "{a,b}", since a call per entry is slow when there are thousands.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
 
     def holds(self, relative_path: str) -> bool:
         """Whether an entry exists below the folder."""
