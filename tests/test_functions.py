@@ -1,4 +1,4 @@
-"""Times, rounding and ratios."""
+"""Times, rounding, percentiles and ratios."""
 
 import math
 import random
@@ -12,6 +12,7 @@ from tests.awkward import BAD_DATES, BAD_TIMES
 from tests.support import frame, tuples
 from touchline.functions.clock import format_instant, instant_of, week_start
 from touchline.functions.metrics import rounded, rounded_sum
+from touchline.operators.percentiles import exact_percentiles
 from touchline.operators.reporting import with_kpis
 from touchline.sources.schemas import REPORT
 
@@ -58,6 +59,16 @@ def test_order_of_adding_does_not_decide_a_tie(spark):
     assert {row[1] for row in rows.groupBy("group").agg(rounded_sum("x", 2)).collect()} == {2.4}
 
 
+def test_percentiles_equal_sorting_each_group(spark):
+    rng = np.random.default_rng(4)
+    groups = {"wide": rng.integers(-50_000, 50_000, 3001), "tied": rng.integers(1023, 1026, 200), "single": [7]}
+    names = [name for name, values in groups.items() for _ in values]
+    rows = spark.createDataFrame(pa.table({"name": names, "value": np.concatenate(list(groups.values()))}))
+    percents = [1, 50, 95, 100]
+    expected = [(name, *np.percentile(groups[name], percents, method="inverted_cdf")) for name in groups]
+    assert tuples(exact_percentiles(rows, ["name"], "value", percents)) == sorted(expected)
+
+
 def test_ratios(spark):
     expected = {
         (413.2, 13.29, 630.19): (413.2, 13.29, 630.19, 31.091, 1.525),

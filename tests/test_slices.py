@@ -84,3 +84,10 @@ def test_totals(rows, slices):
 def test_salted_join_equals_plain_join(slicing_spark, rows, slices, how):
     other = slicing_spark.sql("VALUES ('burst', 1), ('burst', 2), ('key2', 3), ('absent', 4) AS other(key, tag)")
     assert_same_rows(slices.join(rows, other, how), rows.join(other, "key", how))
+
+
+def test_join_with_hot_keys_on_both_sides_equals_plain_join(slicing_spark, rows, slices):
+    other = slicing_spark.range(300).selectExpr("array('burst', 'key2', string(id))[int(id % 3)] AS key", "id AS tag")
+    other_slices = Slices.find("key", ["tag"], other)
+    assert {key for key, _ in other_slices.cuts} == {"burst", "key2"}
+    assert_same_rows(slices.join_both_hot(rows, other, other_slices), rows.join(other, "key"))

@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -63,10 +64,25 @@ def test_changes_span_patches_and_compactions(table, rows, monkeypatch):
     assert table.changes_since(table.version).touched.isEmpty()
 
 
-def test_replacing_changes_every_row(table, rows):
+def test_changes_are_unknown_after_a_replacement(table, rows):
     table.replace(rows(a=1))
     table.replace(rows(b=2))
-    assert tuples(table.changes_since(1).keys) == [("a",), ("b",)]
+    with pytest.raises(tables.HistoryError, match="replaced"):
+        table.changes_since(1)
+
+
+def test_obsolete_folders_hold_only_history(spark, table, rows, tmp_path):
+    table.replace(rows(a=1))
+    table.patch(rows(b=2))
+    table.compact()
+    table.patch(rows(c=3))
+    obsolete = [Path(path).name for path in table.obsolete_folders()]
+    shutil.copytree(table.path, tmp_path / "trimmed", ignore=shutil.ignore_patterns(*obsolete))
+    trimmed = tables.Table(spark, str(tmp_path / "trimmed"), PAIRS)
+    assert tuples(trimmed.read()) == [("a", 1), ("b", 2), ("c", 3)]
+    assert tuples(trimmed.changes_since(3).after) == [("c", 3)]
+    with pytest.raises(tables.HistoryError, match="removed"):
+        trimmed.changes_since(1)
 
 
 def test_folder_lists_names_with_odd_characters(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Other fixed rules for sharing out an order, to set against the built-in one."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,32 +21,47 @@ _WORTH = {"orders": "1D", "revenue": "revenue"}
 _HALF_LIVES_PER_ERA = 400
 
 
-def compare_rules(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Each channel's orders and revenue under first-touch, last-touch, linear and position-based attribution."""
-    # For a journey of n sessions: the share of the first, of each later one, and what the last gets on top of that.
-    middle = "if(n > 2, 0.2D / (n - 2), 0)"
-    end = "if(n > 2, 0.4D, 0.5D)"
-    models = {
-        "first_touch": ("1", "0", "0"),
-        "last_touch": ("0", "0", "1"),
-        "linear": ("1 / n", "1 / n", "0"),
-        "position_based": (end, middle, f"{end} - {middle}"),
-    }
-    later_orders, cells = {}, []
-    for model, (first, later, last) in models.items():
+class PositionRule(NamedTuple):
+    """A rule that goes by position alone, as SQL over the journey's length ``n``."""
+
+    first: str
+    each_later: str
+    extra_for_last: str
+
+
+_END_SHARE = "if(n > 2, 0.4D, 0.5D)"
+_MIDDLE_SHARE = "if(n > 2, 0.2D / (n - 2), 0)"
+COMMON_RULES = {
+    "first_touch": PositionRule("1", "0", "0"),
+    "last_touch": PositionRule("0", "0", "1"),
+    "linear": PositionRule("1 / n", "1 / n", "0"),
+    "position_based": PositionRule(_END_SHARE, _MIDDLE_SHARE, f"{_END_SHARE} - {_MIDDLE_SHARE}"),
+}
+
+
+def compare_rules(
+    sessions: DataFrame, conversions: DataFrame, rules: Mapping[str, PositionRule] = COMMON_RULES
+) -> DataFrame:
+    """Each channel's orders and revenue under several rules, from one pass over the timelines.
+
+    A session's row collects what all later orders pay to a first or a later session, and an order's row books its
+    extra to the channel of its last session.
+    """
+    from_later_orders, cells = {}, []
+    for model, rule in rules.items():
         cells.append(f"'{model}'")
         for amount, worth in _WORTH.items():
-            name = f"{model}_{amount}"
-            later_orders[f"{name}_first"] = sum_of(f"{worth} * ({first})", where="is_order")
-            later_orders[f"{name}_later"] = sum_of(f"{worth} * ({later})", where="is_order")
-            cells.append(f"sum(if(is_order, {worth} * ({last}), if(n = 1, {name}_first, {name}_later)))")
+            to_first, to_later = f"{model}_{amount}_first", f"{model}_{amount}_later"
+            from_later_orders[to_first] = sum_of(f"{worth} * ({rule.first})", where="is_order")
+            from_later_orders[to_later] = sum_of(f"{worth} * ({rule.each_later})", where="is_order")
+            cells.append(f"sum(if(is_order, {worth} * ({rule.extra_for_last}), if(n = 1, {to_first}, {to_later})))")
     entries = (
         Timeline.of_journeys(sessions, conversions)
         .forward(n=SESSION_COUNT, latest=last_session("channel_name"))
         .where("n > 0")
-        .backward(**later_orders)
+        .backward(**from_later_orders)
     )
-    by_model = F.expr(f"stack({len(models)}, {', '.join(cells)}) AS (model, orders, revenue)")
+    by_model = F.expr(f"stack({len(rules)}, {', '.join(cells)}) AS (model, orders, revenue)")
     return entries.rows.groupBy("latest.channel_name").agg(by_model).select("model", "channel_name", *_WORTH)
 
 
@@ -111,16 +127,21 @@ def credit_by_window(sessions: DataFrame, conversions: DataFrame, windows: Seque
     For each channel of a journey, one marker is put on the timeline at the order and one just before each window.
     What lies in a window is then the difference between the running counts at two markers.
     """
-    timeline = Timeline.of_journeys(sessions, conversions)
-    markers = (
-        timeline.order_channels()
-        .withColumn("window_days", F.explode(F.lit([None, *sorted(set(windows))])))
-        .withColumn("instant", F.expr(f"instant - coalesce(window_days * {SECONDS_PER_DAY}L + 1, 0)"))
-    )
+
+    def as_markers(events: DataFrame) -> DataFrame:
+        copies = F.when(F.col("is_order"), F.lit([None, *sorted(set(windows))]))
+        just_before = F.expr(f"instant - coalesce(window_days * {SECONDS_PER_DAY}L + 1, 0)")
+        return events.withColumn("window_days", F.explode_outer(copies)).withColumn("instant", just_before)
+
+    timeline = Timeline.of_journeys(sessions, conversions, slice_as=as_markers)
     measures = rule_measures()
     opening = measures.pop("opening")
-    readings = timeline.with_orders(markers).forward(PER_CHANNEL, latest=last_session(), **measures)
-    readings = readings.backward(PER_CHANNEL, opening=opening).orders()
+    readings = (
+        timeline.with_orders(as_markers(timeline.order_channels()))
+        .forward(PER_CHANNEL, latest=last_session(), **measures)
+        .backward(PER_CHANNEL, opening=opening)
+        .orders()
+    )
 
     at_order = F.expr("max(if(window_days IS NULL, struct(sessions, holders, closing, latest), NULL))")
     parts = (

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import day_number, is_valid_date, week_start
 from touchline.functions.metrics import ratio_or_zero, sum_or_zero
-from touchline.operators.reporting import AMOUNTS, CHANNEL_DAY, credit_entries, daily_spend, scored_ledger
-from touchline.operators.responses import accepted_scores
+from touchline.operators.reporting import AMOUNTS, CHANNEL_DAY, archived_credit_entries, archived_ledger, daily_spend
 from touchline.sources.inputs import read_input, read_inputs, read_sources
 from touchline.sources.schemas import CONVERSIONS, COSTS, RESPONSES, SESSIONS
 
@@ -34,8 +33,7 @@ def roll_up(ledger: DataFrame) -> DataFrame:
 
 def channel_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over the archived credit, rolled up to weeks, months and the whole period."""
-    credit = accepted_scores(read_input(spark, data_dir, RESPONSES))
-    return roll_up(scored_ledger(read_sources(spark, data_dir), credit))
+    return roll_up(archived_ledger(read_sources(spark, data_dir), read_input(spark, data_dir, RESPONSES)))
 
 
 def trailing_week(ledger: DataFrame) -> DataFrame:
@@ -60,15 +58,14 @@ def trailing_week(ledger: DataFrame) -> DataFrame:
 
 def rolling_channel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing seven-day figures over the archived credit, with quiet days filled in."""
-    credit = accepted_scores(read_input(spark, data_dir, RESPONSES))
-    return trailing_week(scored_ledger(read_sources(spark, data_dir), credit, all_sessions=True))
+    responses = read_input(spark, data_dir, RESPONSES)
+    return trailing_week(archived_ledger(read_sources(spark, data_dir), responses, all_sessions=True))
 
 
-def rank_channels_weekly(sessions: DataFrame, conversions: DataFrame, credit: DataFrame) -> DataFrame:
-    """Each week's channels by attributed revenue, with their share and their rank and revenue the week before."""
+def rank_channels_weekly(sessions: DataFrame, credited: DataFrame) -> DataFrame:
+    """Each week's channels by the revenue in ``credit_entries``, with their share and their place the week before."""
     weekly = (
-        credit_entries(credit, conversions)
-        .where("ihc_revenue IS NOT NULL")
+        credited.where("ihc_revenue IS NOT NULL")
         .join(sessions.where(is_valid_date("event_date")), "session_id")
         .groupBy(week_start("event_date").alias("week_start"), "channel_name")
         .agg(F.sum("ihc_revenue").alias("ihc_revenue"))
@@ -88,7 +85,7 @@ def rank_channels_weekly(sessions: DataFrame, conversions: DataFrame, credit: Da
 def weekly_channel_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly league table of channels over the archived credit."""
     sessions, conversions, responses = read_inputs(spark, data_dir, SESSIONS, CONVERSIONS, RESPONSES)
-    return rank_channels_weekly(sessions, conversions, accepted_scores(responses))
+    return rank_channels_weekly(sessions, archived_credit_entries(responses, conversions))
 
 
 def _median(ascending: str) -> Column:

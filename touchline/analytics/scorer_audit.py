@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import instant_of
 from touchline.functions.metrics import ratio_or_zero, sum_or_zero
-from touchline.operators.journeys import Journeys
+from touchline.operators.journeys import Journeys, heavy_buyers
 from touchline.operators.responses import TOTAL_TOLERANCE, accepted_scores, parse_responses, with_archived_scores
 from touchline.operators.scoring import with_scores
-from touchline.operators.slices import Slices
 from touchline.sources.inputs import read_input, read_inputs
 from touchline.sources.schemas import CONVERSIONS, PHASES, RESPONSES, SESSIONS
 
@@ -16,7 +15,7 @@ from touchline.sources.schemas import CONVERSIONS, PHASES, RESPONSES, SESSIONS
 def summarise_statuses(responses: DataFrame) -> DataFrame:
     """Requests per outcome and status, with those that report partial failures and the scores they carry."""
     return (
-        parse_responses(responses)
+        parse_responses(responses, ["ihc"])
         .groupBy("outcome", "status_code")
         .agg(
             F.count("*").alias("batches"),
@@ -111,9 +110,9 @@ def reconcile_revenue(sessions: DataFrame, conversions: DataFrame, scores: DataF
         .otherwise("scored")
     )
     orders = conversions.withColumn("ordered_at", instant_of(*CONVERSIONS.clock))
-    slices = Slices.find("user_id", ["conv_id"], conversions)
     return (
-        slices.join(orders, users, "left")
+        heavy_buyers(conversions)
+        .join(orders, users, "left")
         .join(credit, "conv_id", "left")
         .groupBy("conv_date", status.alias("status"))
         .agg(

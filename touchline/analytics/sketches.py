@@ -55,19 +55,26 @@ def approx_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine_reach(table.read())
 
 
+def _channel_pairs(channels: DataFrame) -> DataFrame:
+    """The rows of the result, spread over all cores: each two of some distinct channel names, in order."""
+    numbered = channels.withColumn("number", F.row_number().over(Window.orderBy("channel_name")))
+    earlier = numbered.selectExpr("number", "channel_name AS channel_a")
+    later = numbered.where("number > 1").selectExpr(
+        "explode(sequence(1, number - 1)) AS number", "channel_name AS channel_b"
+    )
+    return earlier.join(later, "number").repartition(channels.sparkSession.sparkContext.defaultParallelism)
+
+
 def estimate_overlap(sessions: DataFrame) -> DataFrame:
     """The estimated union and intersection of the audiences of every two channels, from one theta sketch each."""
     sketch = F.theta_sketch_agg("visitor", _LOG_SKETCH_SIZE).alias("audience")
     parts = _with_visitor(sessions).selectExpr("channel_name", "visitor", f"{_MERGE_GROUP} AS part")
     merged = F.theta_union_agg("audience", _LOG_SKETCH_SIZE).alias("audience")
     audiences = materialize(parts.groupBy("channel_name", "part").agg(sketch).groupBy("channel_name").agg(merged))
-    numbered = audiences.withColumn("number", F.row_number().over(Window.orderBy("channel_name")))
-    first = numbered.selectExpr("number", "channel_name AS channel_a", "audience AS a")
-    second = numbered.where("number > 1").selectExpr(
-        "explode(sequence(1, number - 1)) AS number", "channel_name AS channel_b", "audience AS b"
-    )
     return (
-        first.join(second, "number")
+        _channel_pairs(audiences.select("channel_name"))
+        .join(audiences.toDF("channel_a", "a"), "channel_a")
+        .join(audiences.toDF("channel_b", "b"), "channel_b")
         .withColumn("union_users", F.theta_sketch_estimate(F.theta_union("a", "b", _LOG_SKETCH_SIZE)))
         .withColumn("shared_users", F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), "union_users"))
         .selectExpr("channel_a", "channel_b", "union_users", "shared_users", "shared_users / union_users AS jaccard")

@@ -14,6 +14,8 @@ from touchline.sources.inputs import read_inputs
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
 _SEED_CANDIDATES = 256
+# The fit ends once no centre's share of any channel moves by more than this.
+_SETTLED = 0.01
 # Centres are cut to this many places, so that the order in which Spark adds doubles cannot move a journey.
 _CENTRE_PLACES = 9
 
@@ -67,14 +69,16 @@ def segment_journeys(mixes: JourneyMixes, segments: int = 8, max_iterations: int
     journeys = materialize(mixes.journeys.drop("revenue"))
     distinct = materialize(journeys.groupBy("mix").count())
     centres = accepted = _seed_centres(distinct, segments, len(mixes.channels))
-    for _ in range(max_iterations if len(centres) else 0):
+    if not centres.size:
+        return journeys.select("conv_id", "sessions", F.lit(0).alias("segment"))
+    for _ in range(max_iterations):
         parts = distinct.withColumn("segment", _nearest(centres)).selectExpr("*", "inline(mix)")
         mass = mixes.channels.sums(parts, *(f"if(segment = {n}, count * share, 0)" for n in range(len(centres))))
         sizes = mass.sum(axis=1, keepdims=True)
         if not sizes.all():
             break
         accepted, centres = centres, np.round(mass / sizes, _CENTRE_PLACES)
-        if np.allclose(accepted, centres, rtol=0, atol=0.01):
+        if np.allclose(accepted, centres, rtol=0, atol=_SETTLED):
             break
     return journeys.select("conv_id", "sessions", _nearest(accepted).alias("segment"))
 

@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 
 from touchline.functions.metrics import finite_or_null, sum_or_zero
 from touchline.models.parameters import ChannelIndex
-from touchline.operators.reporting import scored_ledger
-from touchline.operators.responses import accepted_scores
+from touchline.operators.reporting import archived_ledger
 from touchline.sources.inputs import read_input, read_sources
 from touchline.sources.schemas import RESPONSES
 
 _BISECTIONS = 100
 
 
-def _archived_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_ledger(read_sources(spark, data_dir), accepted_scores(read_input(spark, data_dir, RESPONSES)))
-
-
 def roas_intervals(ledger: DataFrame, confidence: float = 0.95) -> DataFrame:
     """Each paid channel's return on ad spend with its standard error and interval, taking users as independent.
 
@@ -43,7 +38,7 @@ def roas_intervals(ledger: DataFrame, confidence: float = 0.95) -> DataFrame:
 
 def roas_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval on each channel's return on ad spend under the archived credit."""
-    return roas_intervals(_archived_ledger(spark, data_dir))
+    return roas_intervals(archived_ledger(read_sources(spark, data_dir), read_input(spark, data_dir, RESPONSES)))
 
 
 def reallocate_budget(ledger: DataFrame, least: float = 0.5, most: float = 1.5) -> DataFrame:
@@ -70,4 +65,4 @@ def reallocate_budget(ledger: DataFrame, least: float = 0.5, most: float = 1.5)
 
 def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How to move the same total spend between paid channels, by at most half of each, to earn the most."""
-    return reallocate_budget(_archived_ledger(spark, data_dir))
+    return reallocate_budget(archived_ledger(read_sources(spark, data_dir), read_input(spark, data_dir, RESPONSES)))

@@ -35,9 +35,15 @@ def untimed_orders(conversions: DataFrame) -> DataFrame:
     return conversions.where(F.isnull(instant_of(*CONVERSIONS.clock)))
 
 
+def heavy_buyers(conversions: DataFrame) -> Slices:
+    """The users, such as a guest checkout id, whose orders a join on the user has to spread."""
+    return Slices.find("user_id", ["conv_id"], conversions)
+
+
 def pair_by_user(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Every session with every conversion of its user, whichever came first."""
-    return Slices.find("user_id", ["session_id"], sessions).join(sessions, conversions)
+    slices = Slices.find("user_id", ["session_id"], sessions)
+    return slices.join_both_hot(sessions, conversions, heavy_buyers(conversions))
 
 
 def recent_sessions(sessions: DataFrame, days: int, as_of: datetime) -> DataFrame:
@@ -92,7 +98,8 @@ class Journeys:
     def build(cls, sessions: DataFrame, conversions: DataFrame) -> "Journeys":
         """The journeys of all conversions; one without an earlier session gives no row."""
         slices = Slices.find("user_id", JOURNEY_ORDER, sessions, prepare=timed_sessions)
-        pairs = slices.join(with_instant_or_never(sessions, *SESSIONS.clock), timed_orders(conversions))
+        visits = with_instant_or_never(sessions, *SESSIONS.clock)
+        pairs = slices.join_both_hot(visits, timed_orders(conversions), heavy_buyers(conversions))
         return cls(slices.label(pairs.where("instant <= ordered_at")), slices)
 
     @classmethod

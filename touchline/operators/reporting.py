@@ -5,7 +5,7 @@ its ``ihc_revenue``. An amount that a row does not speak of is null. Stacking co
 report in one aggregation, with no outer joins between separate totals.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from touchline.functions.clock import day_number, is_valid_date
 from touchline.functions.metrics import finite_or_null, rounded, rounded_sum
 from touchline.operators.credit import credit_ledger
+from touchline.operators.responses import accepted_scores
 from touchline.operators.scoring import as_attribution
 from touchline.operators.slices import Slices
 from touchline.operators.timeline import Timeline
@@ -30,30 +31,38 @@ def cost_entries(costs: DataFrame) -> DataFrame:
     return costs.selectExpr("session_id", "coalesce(cost, 0) AS cost")
 
 
-def credit_entries(credit: DataFrame, conversions: DataFrame, *, salted: bool = False) -> DataFrame:
+def credit_entries(
+    source: DataFrame, conversions: DataFrame, decode: Callable[[DataFrame], DataFrame] = as_attribution
+) -> DataFrame:
     """Each credit with the revenue it stands for; null credit counts 0, and an unknown order has null revenue.
 
-    Adaptive execution splits a very long journey's side of the join. ``salted`` does so up front instead, which takes
-    another look at the credit and therefore suits a stored table.
+    ``decode`` turns the source into attribution rows. It is passed apart so that the search for very long journeys
+    decodes only the few rows that it draws.
     """
-    credit, revenues = as_attribution(credit), conversions.select("conv_id", "revenue")
-    if salted:
-        priced = Slices.find("conv_id", ["session_id"], credit).join(credit, revenues, "left")
-    else:
-        priced = credit.join(revenues, "conv_id", "left")
+    long_journeys = Slices.find("conv_id", ["session_id"], source, prepare=decode)
+    priced = long_journeys.join(decode(source), conversions.select("conv_id", "revenue"), "left")
     return priced.selectExpr("session_id", "coalesce(ihc, 0) AS ihc", "coalesce(ihc, 0) * revenue AS ihc_revenue")
 
 
-def scored_ledger(
-    sources: Sources, credit: DataFrame, *, salted: bool = False, all_sessions: bool = False
-) -> DataFrame:
-    """The ledger of any table of credit; costs and credit of unknown sessions drop out.
+def archived_credit_entries(responses: DataFrame, conversions: DataFrame) -> DataFrame:
+    """The ``credit_entries`` of all accepted scores in an outside scorer's responses."""
+    return credit_entries(responses, conversions, lambda rows: as_attribution(accepted_scores(rows)))
 
-    With ``all_sessions``, a session with neither cost nor credit still gives one row.
-    """
-    credited = credit_entries(credit, sources.conversions, salted=salted)
+
+def _ledger(sources: Sources, credited: DataFrame, how: str = "inner") -> DataFrame:
     entries = credited.unionByName(cost_entries(sources.costs), allowMissingColumns=True)
-    return sources.sessions.join(entries, "session_id", "left" if all_sessions else "inner")
+    return sources.sessions.join(entries, "session_id", how)
+
+
+def scored_ledger(sources: Sources, credit: DataFrame) -> DataFrame:
+    """The ledger of any credit table keyed by ``conv_id`` or ``conversion_id``; unknown sessions drop out."""
+    return _ledger(sources, credit_entries(credit, sources.conversions))
+
+
+def archived_ledger(sources: Sources, responses: DataFrame, *, all_sessions: bool = False) -> DataFrame:
+    """The same for an outside scorer's responses. With ``all_sessions``, one without cost or credit gives a row too."""
+    credited = archived_credit_entries(responses, sources.conversions)
+    return _ledger(sources, credited, "left" if all_sessions else "inner")
 
 
 def rule_ledger(sources: Sources, columns: Sequence[str] = CHANNEL_DAY) -> DataFrame:

@@ -26,27 +26,31 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _RESCALE_SALTS = 4096
 
 
-def parse_responses(responses: DataFrame, fields: Sequence[str] = ("ihc",)) -> DataFrame:
-    """Decode the ``response`` column, keeping the given fields of each score.
+def parse_responses(responses: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Decode the ``response`` column.
 
-    Adds ``is_object`` (whether the text is one valid JSON object), ``status_code``, ``scores``, ``errors`` (the number
-    of partial failures) and ``outcome``: no_response, unreadable, accepted or rejected.
+    Adds ``is_object`` (whether the text is one valid JSON object), ``status_code``, ``errors`` (the number of partial
+    failures) and ``outcome``: no_response, unreadable, accepted or rejected. Decoding scores is most of the work, so
+    the array ``scores`` is added only if some of their ``fields`` are asked for.
     """
-    scores = f"array<struct<{', '.join(f'{name}: {SCORES.columns[name]}' for name in fields)}>>"
-    body = f"struct<statusCode: int, value: {scores}, partialFailureErrors: array<string>>"
-    # Spark's parser keeps what it read before an error and ignores trailing text. It only reaches a field placed
-    # after the response if the whole response was valid.
-    enveloped = F.concat(F.lit('{"body":'), "response", F.lit(',"whole":true}'))
-    parsed = responses.withColumn("parsed", F.from_json(enveloped, f"body {body}, whole boolean", _STRICT_JSON))
-    # One element that is no object makes that parser drop the whole array; the variant parser keeps the others.
-    salvaged = f"try_variant_get(try_parse_json(response), '$.value', '{scores}')"
-    decoded = parsed.selectExpr(
-        *responses.columns,
+    body = ["statusCode: int", "partialFailureErrors: array<string>"]
+    columns = [
         "parsed.whole IS NOT NULL AND parsed.body IS NOT NULL AS is_object",
         "if(parsed.whole, parsed.body.statusCode, NULL) AS status_code",
-        f"if(parsed.whole, coalesce(parsed.body.value, {salvaged}), NULL) AS scores",
         "if(parsed.whole, coalesce(array_size(parsed.body.partialFailureErrors), 0), 0) AS errors",
-    )
+    ]
+    if fields:
+        scores = f"array<struct<{', '.join(f'{name}: {SCORES.columns[name]}' for name in fields)}>>"
+        # One element that is no object makes from_json drop the whole array; the variant parser keeps the others.
+        salvaged = f"try_variant_get(try_parse_json(response), '$.value', '{scores}')"
+        body.append(f"value: {scores}")
+        columns.append(f"if(parsed.whole, coalesce(parsed.body.value, {salvaged}), NULL) AS scores")
+
+    # from_json keeps what it read before an error and ignores trailing text. It only reaches a field placed after the
+    # response if the whole response was valid.
+    enveloped = F.concat(F.lit('{"body":'), "response", F.lit(',"whole":true}'))
+    parsed = F.from_json(enveloped, f"body struct<{', '.join(body)}>, whole boolean", _STRICT_JSON)
+    decoded = responses.withColumn("parsed", parsed).selectExpr(*responses.columns, *columns)
     outcome = (
         F.when(F.isnull("response"), "no_response")
         .when(F.isnull("status_code"), "unreadable")

@@ -86,9 +86,16 @@ class Timeline:
         return cls._of(all_events, sessions, conversions)
 
     @classmethod
-    def of_journeys(cls, sessions: DataFrame, conversions: DataFrame) -> "Timeline":
-        """All valid orders, and the sessions that are in a journey, which carry their user's ``last_order`` time."""
-        slices = Slices.find("user_id", TIMELINE_ORDER, sessions, conversions, prepare=all_events)
+    def of_journeys(
+        cls, sessions: DataFrame, conversions: DataFrame, slice_as: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> "Timeline":
+        """All valid orders, and the sessions that are in a journey, which carry their user's ``last_order`` time.
+
+        A caller that goes on to move events in time passes that step as ``slice_as``, so that slices stay even.
+        """
+        slices = Slices.find(
+            "user_id", TIMELINE_ORDER, sessions, conversions, prepare=lambda *drawn: slice_as(all_events(*drawn))
+        )
         visits = _as_session_events(with_instant_or_never(sessions, *SESSIONS.clock))
         orders = _order_events(conversions)
         buyers = orders.groupBy("user_id").agg(F.expr("max(instant) AS last_order"))

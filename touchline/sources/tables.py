@@ -39,6 +39,10 @@ _FORMAT_OPTIONS = {
 }
 
 
+class HistoryError(LookupError):
+    """A table cannot say which of its rows changed since some version."""
+
+
 class _Write(NamedTuple):
     version: int
     kind: str
@@ -102,9 +106,16 @@ class Table:
         self._save(entries, write)
 
     def changes_since(self, version: int) -> "Change":
-        """What was written after a version."""
-        later = [write for write in self._writes() if write.version > version and self._finished(write)]
-        return Change(self, self._live(until=version), later, self._live())
+        """What the patches after a version did; raises ``HistoryError`` if patches alone no longer tell."""
+        writes, earlier, now = self._writes(), self._live(until=version), self._live()
+        later = [write for write in writes if write.version > version and self._finished(write)]
+        if any(write.kind == "full" for write in later):
+            raise HistoryError(f"{self.path} was replaced after version {version}.")
+        if any(write.kind == "compacted" for write in later):
+            first = earlier[0].version if earlier and earlier[0].kind != "patch" else 1
+            if not {write.version for write in writes}.issuperset(range(first, now[0].version)):
+                raise HistoryError(f"Folders of {self.path} that version {version} needs were removed.")
+        return Change(self, earlier, [write for write in later if write.kind == "patch"], now)
 
     def compact(self) -> str:
         """Fold the patches into one plain folder, which any reader of the file format can open, and return it."""
@@ -145,8 +156,9 @@ class Table:
         paths = [f"{self.path}/{write.name}" for write in writes]
         return self.spark.read.load(paths, self.spec.file_format, schema, **_FORMAT_OPTIONS[self.spec.file_format])
 
-    def _entries(self, patches: Sequence[_Write]) -> DataFrame:
-        return self._load(patches, f"{self.spec.ddl}, _version int, _is_row boolean, _is_key boolean")
+    def _entries(self, writes: Sequence[_Write]) -> DataFrame:
+        """Stored entries with their marks: whether each is a row, names a replaced key, or both; null if no patch."""
+        return self._load(writes, f"{self.spec.ddl}, _version int, _is_row boolean, _is_key boolean")
 
     def _rows(self, writes: Sequence[_Write]) -> DataFrame:
         """The rows of some consecutive writes, without those whose key a later one of them replaced."""
@@ -163,39 +175,28 @@ class Table:
 
 @dataclass(frozen=True)
 class Change:
-    """How a table changed between two versions. If it was replaced in between, every row counts as changed."""
+    """How patches changed a table between two versions."""
 
     _table: Table
     _earlier: Sequence[_Write]
-    _between: Sequence[_Write]
+    _patches: Sequence[_Write]
     _now: Sequence[_Write]
 
-    @property
-    def _replaced(self) -> bool:
-        return any(write.kind == "full" for write in self._between)
-
-    @property
-    def _patches(self) -> list[_Write]:
-        return [write for write in self._between if write.kind == "patch"]
-
     @cached_property
     def keys(self) -> DataFrame:
-        """The keys that were written or removed, possibly with repeats."""
-        if self._replaced:
-            return self.touched.select(*self._table.spec.key)
+        """The keys that were written or removed, once for each patch."""
         markers = self._table._entries(self._patches).where("_is_key") if self._patches else self._table.no_rows()
         return markers.select(*self._table.spec.key)
 
     @cached_property
     def before(self) -> DataFrame:
         """The rows that those keys had."""
-        rows = self._table._rows(self._earlier)
-        return rows if self._replaced else rows.join(self.keys, list(self._table.spec.key), "left_semi")
+        return self._table._rows(self._earlier).join(self.keys, list(self._table.spec.key), "left_semi")
 
     @cached_property
     def after(self) -> DataFrame:
         """The rows that those keys have now."""
-        return self.current if self._replaced else self._table._rows(self._patches)
+        return self._table._rows(self._patches)
 
     @cached_property
     def touched(self) -> DataFrame:
