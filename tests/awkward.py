@@ -89,6 +89,7 @@ def _responses(rng: random.Random, sessions: list[tuple], conversions: list[tupl
     stray = scored("0001", ["0002", None, "nowhere"]) + scored(None, ["0003"]) + scored("unknown", ["0004"])
     texts = [None, "", "null", "[]", "{}", "<html></html>"]
     texts += [body(stray)[:-1], body(stray) + " tail", "{'statusCode': 200}"]
+    texts += [body(stray) + tail for tail in ("}", "]", ", {}", ', "more": 1')]
     texts += [body(stray, status) for status in (200, "200", 400, 500, None)]
     texts += ['{"statusCode": 206}', body([], 206, [None]), body([], 200, "none")]
     texts += [body([None, 7, {"session_id": "0005"}])]

@@ -12,10 +12,10 @@ from touchline.sources.tables import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session in a zone with daylight saving, since no result may depend on the zone."""
+    """A session in a zone with daylight saving, since no result may depend on the zone. It retries a task once."""
     session = start_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",

@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import sys
 import urllib.error
 import uuid
@@ -9,10 +10,10 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
-from tests.shop import shop
+from tests.shop import CREDIT, shop
 from tests.support import assert_same_rows, duckdb_over, frame, tuples
 from touchline.definitions import sql_definitions
 from touchline.operators.batching import RequestLimits, assign_batches
@@ -159,6 +160,17 @@ def test_restart_sends_only_unanswered_requests(spark, warehouse, tmp_path):
     assert calls_in(tmp_path / "third") == ["lead c1", "lead c2", "lead c3"]
 
 
+def test_tasks_that_die_and_run_again_add_no_rows(spark, warehouse):
+    def dies_at_first(body, conversion_type):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return offline_transport(body, conversion_type)
+
+    journeys = Journeys.build(*shop(spark)[:2])
+    answers = scoring_run.request_scores(warehouse, journeys, ScorerClient(dies_at_first, concurrency=2), ONE_EACH)
+    assert tuples(accepted_scores(answers).select("conversion_id", "session_id")) == [row[:2] for row in CREDIT]
+
+
 def test_daily_run_with_outside_scorer(spark, warehouse, tmp_path):
     limits = RequestLimits(conversions=1, sessions=2)
     flaky = scoring_run.outside_scorer(warehouse, recording_client(tmp_path / "flaky", failing="c3"), limits)

@@ -82,10 +82,11 @@ def credit_by_interaction(sources: Sources) -> DataFrame:
     columns = ["channel_name", "interaction"]
     worth = {**ORDERS_AND_REVENUE, "view_only_ihc": "int(clicks = 0)"}
     sessions = sources.sessions.withColumn("interaction", F.expr("if(impression_interaction = 1, 'view', 'click')"))
-    timeline = Timeline.of_journeys(sessions, sources.conversions).forward(clicks=count_of("interaction = 'click'"))
+    timeline = Timeline.of_journeys(sessions, sources.conversions)
+    credit = credit_ledger(timeline, columns, worth, clicks=count_of("interaction = 'click'"))
     spend = sessions.join(sources.costs, "session_id", "left").select(*columns, "session_id", "cost")
     return (
-        spend.unionByName(credit_ledger(timeline, columns, worth), allowMissingColumns=True)
+        spend.unionByName(credit, allowMissingColumns=True)
         .groupBy(*columns)
         .agg(F.count("session_id").alias("sessions"), *(sum_or_zero(name).alias(name) for name in ("cost", *worth)))
     )
@@ -104,10 +105,11 @@ def credit_by_customer_kind(sources: Sources) -> DataFrame:
         "new_revenue": "if(order_number = 1, revenue, 0)",
         "repeat_revenue": "if(order_number > 1, revenue, 0)",
     }
-    timeline = Timeline.of_journeys(sources.sessions, sources.conversions).forward(order_number=ORDER_COUNT)
+    timeline = Timeline.of_journeys(sources.sessions, sources.conversions)
+    credit = credit_ledger(timeline, ["channel_name"], worth, order_number=ORDER_COUNT)
     spend = sources.sessions.join(sources.costs, "session_id", "left").select("channel_name", "cost")
     return (
-        spend.unionByName(credit_ledger(timeline, ["channel_name"], worth), allowMissingColumns=True)
+        spend.unionByName(credit, allowMissingColumns=True)
         .groupBy("channel_name")
         .agg(*(sum_or_zero(name).alias(name) for name in ("cost", *worth)))
         .withColumn("cost_per_new_customer", ratio_or_zero("cost", "new_orders"))

@@ -15,7 +15,7 @@ from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
 
 def count_transitions(sessions: DataFrame) -> DataFrame:
-    """How often, and after how long, a session of one channel is followed by the same user's session of another."""
+    """How often, and after how long, a session of one channel is followed directly by one of each channel."""
     timeline = Timeline.of_sessions(sessions)
     steps = timeline.earlier(previous=last_session("channel_name")).rows
     return (
@@ -123,7 +123,7 @@ def _match_ends(touches: Timeline, max_length: int) -> DataFrame:
     """The sessions at which the earliest match of some pattern of up to ``max_length`` channels ends.
 
     Such a session is the first of its channel, either in the timeline or after the end of a shorter match. Their number
-    per user is bounded by the number of channels, however long the timeline is.
+    per user has a bound that depends on the number of channels alone, however long the timeline is.
     """
     marked = touches.with_columns(ends_match="previous = 0")
     for _ in range(max_length - 1):

@@ -43,14 +43,17 @@ def holding_share(name: str) -> str:
     return f"if({HOLDS}, {name}_per_holder, {name}_per_session)"
 
 
-def credit_ledger(timeline: Timeline, columns: Sequence[str], worth: Worth = ORDERS_AND_REVENUE) -> DataFrame:
+def credit_ledger(
+    timeline: Timeline, columns: Sequence[str], worth: Worth = ORDERS_AND_REVENUE, **so_far: Measure
+) -> DataFrame:
     """Entries with the given session columns, which add up to each session's credit from all its journeys.
 
     An order's row books its closing third to the closing session. A session's row books its opening and holding thirds
-    of all later orders at once, so every session of a journey has an entry even if its credit is 0.
+    of all later orders at once, so every session of a journey has an entry even if its credit is 0. An order's worth
+    may use the measures ``so_far``, which run over its user's timeline up to it.
     """
     whole = {f"{name}_whole": sum_of(value, where="is_order") for name, value in worth.items()}
-    journeys = timeline.forward(**rule_measures(*columns)).where("sessions > 0")
+    journeys = timeline.forward(**rule_measures(*columns), **so_far).where("sessions > 0")
     amounts = (
         f"if(is_order, {value}, if(sessions = 1, {name}_whole, 0) + {holding_share(name)}) / 3 AS {name}"
         for name, value in worth.items()

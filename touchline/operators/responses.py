@@ -13,8 +13,10 @@ from touchline.operators.journeys import Journeys
 from touchline.operators.slices import count_of, sum_of
 from touchline.sources.schemas import PHASES, SCORES
 
+# The status codes with which a scorer reports partial and full success.
 PARTIAL_STATUS = 206
 ACCEPTED_STATUSES = (200, PARTIAL_STATUS)
+
 CREDIT_FIELDS = ("conversion_id", "session_id", "ihc")
 ALL_FIELDS = tuple(SCORES.columns)
 
@@ -33,24 +35,28 @@ def parse_responses(responses: DataFrame, fields: Sequence[str] = ()) -> DataFra
     failures) and ``outcome``: no_response, unreadable, accepted or rejected. Decoding scores is most of the work, so
     the array ``scores`` is added only if some of their ``fields`` are asked for.
     """
-    body = ["statusCode: int", "partialFailureErrors: array<string>"]
+    members = ["statusCode: int", "partialFailureErrors: array<string>"]
     columns = [
-        "parsed.whole IS NOT NULL AND parsed.body IS NOT NULL AS is_object",
-        "if(parsed.whole, parsed.body.statusCode, NULL) AS status_code",
-        "if(parsed.whole, coalesce(array_size(parsed.body.partialFailureErrors), 0), 0) AS errors",
+        "body IS NOT NULL AS is_object",
+        "body.statusCode AS status_code",
+        "coalesce(array_size(body.partialFailureErrors), 0) AS errors",
     ]
     if fields:
         scores = f"array<struct<{', '.join(f'{name}: {SCORES.columns[name]}' for name in fields)}>>"
         # One element that is no object makes from_json drop the whole array; the variant parser keeps the others.
         salvaged = f"try_variant_get(try_parse_json(response), '$.value', '{scores}')"
-        body.append(f"value: {scores}")
-        columns.append(f"if(parsed.whole, coalesce(parsed.body.value, {salvaged}), NULL) AS scores")
+        members.append(f"value: {scores}")
+        columns.append(f"if(body IS NULL, NULL, coalesce(body.value, {salvaged})) AS scores")
 
     # from_json keeps what it read before an error and ignores trailing text. It only reaches a field placed after the
     # response if the whole response was valid.
-    enveloped = F.concat(F.lit('{"body":'), "response", F.lit(',"whole":true}'))
-    parsed = F.from_json(enveloped, f"body struct<{', '.join(body)}>, whole boolean", _STRICT_JSON)
-    decoded = responses.withColumn("parsed", parsed).selectExpr(*responses.columns, *columns)
+    enveloped = F.concat(F.lit('{"bodies":['), "response", F.lit('],"whole":true}'))
+    parsed = F.from_json(enveloped, f"bodies array<struct<{', '.join(members)}>>, whole boolean", _STRICT_JSON)
+    decoded = (
+        responses.withColumn("parsed", parsed)
+        .selectExpr("*", "if(parsed.whole AND array_size(parsed.bodies) = 1, get(parsed.bodies, 0), NULL) AS body")
+        .selectExpr(*responses.columns, *columns)
+    )
     outcome = (
         F.when(F.isnull("response"), "no_response")
         .when(F.isnull("status_code"), "unreadable")

@@ -79,8 +79,9 @@ def follow_feeds(
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
