@@ -100,7 +100,9 @@ def mine_sequences(
     needed = max(min_journeys, math.ceil(min_support * total))
 
     def frequent(matches: DataFrame, column: str) -> DataFrame:
-        return matches.groupBy(column).agg(F.sum("journeys").alias("journeys")).where(F.col("journeys") >= needed)
+        """Stored, so that Spark knows how few they are and does not shuffle the sessions by channel to join them."""
+        counted = matches.groupBy(column).agg(F.sum("journeys").alias("journeys"))
+        return materialize(counted.where(F.col("journeys") >= needed))
 
     channels = frequent(touches.rows.where("previous = 0"), "channel_name")
     steps = _match_ends(touches.with_rows(touches.rows.join(channels, "channel_name", "left_semi")), max_length)
@@ -114,7 +116,7 @@ def mine_sequences(
             .where("previous <= matched AND matched < position")
             .selectExpr("user_id", "array_append(pattern, channel_name) AS pattern", "position AS matched", "journeys")
         )
-        found.append(materialize(frequent(extended, "pattern")))
+        found.append(frequent(extended, "pattern"))
         prefixes = extended.drop("journeys").join(found[-1], "pattern", "left_semi")
     return reduce(DataFrame.union, found).withColumn("support", F.try_divide("journeys", F.lit(total)))
 

@@ -130,15 +130,27 @@ class Slices:
         # The generator keeps the optimizer from inlining the steps into a join key, which doubles in size with each.
         return rows.withColumn(SLICE, F.explode(F.array("found"))).drop("place", "found")
 
+    def salted(self, dealt: DataFrame, copied: DataFrame, name: str) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides of a join with a salt column, and the names to add to the join key: none if no key is hot."""
+        if not self.cuts:
+            return dealt, copied, []
+        per_key = F.from_json(F.lit(json.dumps(self._cuts_per_key())), "map<string, int>")
+        salts = F.coalesce(F.when(self._is_hot(), per_key[F.col(self.key)]), F.lit(1))
+        return (
+            dealt.withColumn(name, F.coalesce(F.pmod(F.hash(self.order[-1]), salts), F.lit(0))),
+            copied.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
+            [name],
+        )
+
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """A salted inner or left join on the key: a hot key's rows are dealt out, and its ``other`` rows copied."""
-        rows, other, salt = self._salted(rows, other, "salt")
+        rows, other, salt = self.salted(rows, other, "salt")
         return rows.join(other, [self.key, *salt], how).drop(*salt)
 
     def join_both_hot(self, rows: DataFrame, other: DataFrame, other_slices: "Slices") -> DataFrame:
         """A salted inner join in which either side may have hot keys; one hot on both is spread over a grid."""
-        rows, other, salt = self._salted(rows, other, "salt")
-        other, rows, other_salt = other_slices._salted(other, rows, "other_salt")
+        rows, other, salt = self.salted(rows, other, "salt")
+        other, rows, other_salt = other_slices.salted(other, rows, "other_salt")
         return rows.join(other, [self.key, *salt, *other_salt]).drop(*salt, *other_salt)
 
     def running(
@@ -187,18 +199,6 @@ class Slices:
     def _is_hot(self) -> Column:
         return F.col(self.key).isin(list(self._cuts_per_key()))
 
-    def _salted(self, dealt: DataFrame, copied: DataFrame, name: str) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Both sides of a join with a salt column, and the names to add to the join key: none if no key is hot."""
-        if not self.cuts:
-            return dealt, copied, []
-        per_key = F.from_json(F.lit(json.dumps(self._cuts_per_key())), "map<string, int>")
-        salts = F.coalesce(F.when(self._is_hot(), per_key[F.col(self.key)]), F.lit(1))
-        return (
-            dealt.withColumn(name, F.coalesce(F.pmod(F.hash(self.order[-1]), salts), F.lit(0))),
-            copied.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
-            [name],
-        )
-
     def _within_slices(
         self, rows: DataFrame, measures: Mapping[str, Measure], group: Sequence[str], frame: str = ""
     ) -> DataFrame:

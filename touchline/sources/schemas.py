@@ -18,6 +18,7 @@ class TableSpec:
         clock: The date and time-of-day columns that give a row's time, if it has one.
         file_format: The format in which the table is stored.
         takes_deliveries: Whether a feed is merged into it, so that its files also hold the ``stamped`` columns.
+        spread_by: If one key can have any number of rows, the column by which joins deal those out to many tasks.
     """
 
     name: str
@@ -27,6 +28,7 @@ class TableSpec:
     clock: tuple[str, str] | None = None
     file_format: str = "parquet"
     takes_deliveries: bool = False
+    spread_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -103,7 +105,10 @@ COST_FEED = FeedSpec.of("cost_feed", COSTS)
 
 # Credit is replaced a whole journey at a time, and the report a whole day at a time.
 ATTRIBUTION = TableSpec(
-    "attribution_customer_journey", {"conv_id": "string", "session_id": "string", "ihc": "double"}, key=("conv_id",)
+    "attribution_customer_journey",
+    {"conv_id": "string", "session_id": "string", "ihc": "double"},
+    key=("conv_id",),
+    spread_by="session_id",
 )
 REPORT = TableSpec(
     "channel_reporting",

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.slices import Slices
 from touchline.sources.folders import Folder, scratch_folder
 from touchline.sources.inputs import Sources
 from touchline.sources.schemas import CORE_TABLES, SOURCE_TABLES, TableSpec
@@ -165,12 +166,18 @@ class Table:
         if not any(write.kind == "patch" for write in writes):
             return self._load(writes, self.spec.ddl) if writes else self.no_rows()
         rows = self._entries(writes).where("_is_row IS NOT false")
-        if len(writes) > 1:
-            newer = self._entries(writes[1:]).where("_is_key").alias("newer")
-            same_key = " AND ".join(f"stored.{name} = newer.{name}" for name in self.spec.key)
-            replaced = F.expr(f"{same_key} AND coalesce(stored._version, 0) < newer._version")
-            rows = rows.alias("stored").join(newer, replaced, "left_anti")
-        return rows.selectExpr(*self.spec.columns)
+        if len(writes) == 1:
+            return rows.selectExpr(*self.spec.columns)
+        return self._join_keys(rows, writes[1:], "left_anti", "coalesce(stored._version, 0) < patched._version")
+
+    def _join_keys(self, rows: DataFrame, patches: Sequence[_Write], how: str, condition: str = "true") -> DataFrame:
+        """Semi or anti join rows with the keys of some patches."""
+        keys, salt = self._entries(patches).where("_is_key"), []
+        if self.spec.spread_by:
+            rows, keys, salt = Slices.find(self.spec.key[0], [self.spec.spread_by], rows).salted(rows, keys, "_salt")
+        same_key = " AND ".join(f"stored.{name} = patched.{name}" for name in (*self.spec.key, *salt))
+        joined = rows.alias("stored").join(keys.alias("patched"), F.expr(f"{same_key} AND {condition}"), how)
+        return joined.selectExpr(*self.spec.columns)
 
 
 @dataclass(frozen=True)
@@ -191,7 +198,9 @@ class Change:
     @cached_property
     def before(self) -> DataFrame:
         """The rows that those keys had."""
-        return self._table._rows(self._earlier).join(self.keys, list(self._table.spec.key), "left_semi")
+        if not self._patches:
+            return self._table.no_rows()
+        return self._table._join_keys(self._table._rows(self._earlier), self._patches, "left_semi")
 
     @cached_property
     def after(self) -> DataFrame:

@@ -43,6 +43,7 @@ class OrderCredit(DerivedTable):
             "ihc_revenue": "double",
         },
         key=("conv_id",),
+        spread_by="session_id",
     )
     inputs = (CONVERSIONS,)
 
