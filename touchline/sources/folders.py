@@ -32,6 +32,11 @@ class Folder:
         """Whether an entry exists below the folder."""
         return self._files.exists(self._new_path(self._path, relative_path))
 
+    def create(self) -> str:
+        """Make the folder unless it exists, and return its address with the file system spelled out."""
+        self._files.mkdirs(self._path)
+        return self._files.makeQualified(self._path).toString()
+
     def create_for_this_run(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
         if self._files.exists(self._path):
