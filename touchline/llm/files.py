@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.sources.folders import Folder
+
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
@@ -37,3 +39,11 @@ def publish(path: str) -> Iterator[pa.NativeFile]:
     with files.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
     files.move(draft, location)
+
+
+def claim_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder for tasks to publish files in, and return its full address; raises if it already holds anything."""
+    folder = Folder(spark, path)
+    if folder.names():
+        raise FileExistsError(f"{path} is not empty.")
+    return folder.create()

@@ -1,8 +1,11 @@
 """The corpus operators applied, with their production settings, to the whole tables of a data folder."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.decontamination import Decontaminator, split_items
+from touchline.llm.html_text import LineBlockExtractor
 from touchline.llm.jaccard_join import JaccardJoin
 from touchline.llm.language_id import fit_language_model
 from touchline.llm.packing import cut_into_pieces, pack_pieces
@@ -10,11 +13,21 @@ from touchline.llm.piece_lattice import read_pieces
 from touchline.llm.quality import fit_quality_model
 from touchline.llm.tables import read_table
 from touchline.llm.tokenizing import TextEncoder, vocabulary_path
+from touchline.llm.top_k import quantized, top_k_by_inner_product
+from touchline.llm.url_filter import ALLOW, BLOCK, judge_urls
 
 LANGUAGE_VOCABULARY = "piece_bpe_32k.model"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 SEQUENCE_TOKENS = 2048
+QUERY_EVERY = 50
+URL_RULES = (
+    {"host": "com", "path": "/", "verdict": ALLOW},
+    {"host": "example.com", "path": "/en/", "verdict": BLOCK},
+    {"host": "www.example.com", "path": "/en/", "verdict": ALLOW},
+    {"host": "net", "path": "/es/", "verdict": BLOCK},
+    {"host": "net", "path": "/fr/", "verdict": BLOCK},
+)
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -51,3 +64,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return LineBlockExtractor().extract(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product in steps of 1/256."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", quantized("embedding"))
+    return top_k_by_inner_product(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ``URL_RULES`` allow or block each page; a page that no rule fits is allowed."""
+    rules = spark.createDataFrame(pa.Table.from_pylist(list(URL_RULES)))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that leaks a benchmark item, once per item."""
+    items = split_items(read_table(spark, data_dir, "benchmark"))
+    return Decontaminator().leaks(read_table(spark, data_dir, "documents"), items)
