@@ -124,9 +124,10 @@ class _Stripper:
     def _start(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
             self._close("p")
-            self._cross_edge(name, opening=True)
         if name in _CLOSED_BY_SIBLING and self._stack[-1].name == name:
             self._close(name)
+        if name in _BLOCKS:
+            self._cross_edge(name, opening=True)
         if name == "br":
             self._add_text(" ")
         elif name not in _VOID and not (name == "svg" and attributes.endswith("/")):
