@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from touchline.llm.frames import text_batches, text_function
 from touchline.llm.words import (
@@ -21,6 +20,7 @@ from touchline.llm.words import (
     flat_bytes,
     ngram_hashes,
     run_starts,
+    scramble,
     sorted_distinct,
 )
 
@@ -29,6 +29,7 @@ SHINGLES_PER_BUCKET = 1_000_000
 # A posting is sorted as one integer that holds its bucket, 32 more bits of the shingle and the number of its class.
 _CLASS_BITS = (SLICE_ROWS - 1).bit_length()
 _MAX_BUCKETS = 2 ** (32 - _CLASS_BITS)
+_BUCKETS_PER_TALLY = 4
 _POSTINGS = "bucket long, shingles binary, labels binary, common binary, common_labels binary"
 
 
@@ -105,17 +106,29 @@ def _post(batches: Iterable[pa.RecordBatch], size: int, buckets: int) -> Iterato
         yield pa.record_batch(columns)
 
 
-def _count_shared(postings: pa.Table) -> pa.Table:
-    def unpack(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.frombuffer(flat_bytes(chunk)[0], kind) for chunk in postings[name].chunks])
+def _unpack(cells: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(flat_bytes(chunk)[0], kind) for chunk in cells.chunks])
 
-    classes = pa.array(unpack("labels", np.int64)).dictionary_encode()
+
+def _count_shared(postings: pa.Table, tallies: int) -> pa.Table:
+    """How many shingles of one bucket each label shares, in one row for each tally that adds up some of the labels."""
+    classes = pa.array(_unpack(postings["labels"], np.int64)).dictionary_encode()
     labels, nobody = classes.dictionary.to_numpy(), 0xFFFFFFFF
-    owned = unpack("shingles", np.uint32).astype(np.uint64) << 32 | classes.indices.to_numpy().astype(np.uint64)
-    pairs = sorted_distinct(np.concatenate([owned, unpack("common", np.uint32).astype(np.uint64) << 32 | nobody]))
+    owned, common = (_unpack(postings[name], np.uint32).astype(np.uint64) << 32 for name in ("shingles", "common"))
+    pairs = sorted_distinct(np.concatenate([owned | classes.indices.to_numpy().astype(np.uint64), common | nobody]))
     holders = pairs[_in_longer_runs(pairs >> 32)] & nobody
-    holders = np.concatenate([labels[holders[holders != nobody]], unpack("common_labels", np.int64)])
-    return pa.table(list(np.unique(holders, return_counts=True)), ["label", "shared"])
+    holders = np.concatenate([labels[holders[holders != nobody]], _unpack(postings["common_labels"], np.int64)])
+    labels, counts = np.unique(holders, return_counts=True)
+    addresses = (scramble(labels.view(np.uint64)) % tallies).view(np.int64)
+    order = np.argsort(addresses, kind="stable")
+    used, sizes = np.unique(addresses, return_counts=True)
+    cells = (binary_cells(values[order], bounds_of(sizes)) for values in (labels, counts.astype(np.int32)))
+    return pa.table([used, *cells], ["tally", "labels", "counts"])
+
+
+def _add_up(tally: pa.Table) -> pa.Table:
+    counts = pa.table({"label": _unpack(tally["labels"], np.int64), "count": _unpack(tally["counts"], np.int32)})
+    return counts.group_by("label", use_threads=False).aggregate([("count", "sum")]).rename_columns(["label", "shared"])
 
 
 def shared_shingle_bounds(texts: DataFrame, size: int, total_shingles: int) -> DataFrame:
@@ -125,11 +138,12 @@ def shared_shingle_bounds(texts: DataFrame, size: int, total_shingles: int) -> D
     hashes can collide and a label's texts can lie in several batches. Labels that share nothing have no row.
     """
     buckets = min(max(math.ceil(total_shingles / SHINGLES_PER_BUCKET), 1), _MAX_BUCKETS)
+    tallies = math.ceil(buckets / _BUCKETS_PER_TALLY)
     return (
         texts.select("label", "text")
         .mapInArrow(partial(_post, size=size, buckets=buckets), _POSTINGS)
         .groupBy("bucket")
-        .applyInArrow(_count_shared, "label long, shared long")
-        .groupBy("label")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(lambda postings: _count_shared(postings, tallies), "tally long, labels binary, counts binary")
+        .groupBy("tally")
+        .applyInArrow(_add_up, "label long, shared long")
     )

@@ -14,7 +14,7 @@ SCHEMAS = {
 }
 
 
-def _share_library_with_local_workers(spark: SparkSession) -> None:
+def share_library_with_local_workers(spark: SparkSession) -> None:
     """Let a local session's Python workers import the library from where this process did, installed or not."""
     context, root = spark.sparkContext, str(Path(__file__).parents[2])
     known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
@@ -24,5 +24,5 @@ def _share_library_with_local_workers(spark: SparkSession) -> None:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One corpus table, read with its declared schema."""
-    _share_library_with_local_workers(spark)
+    share_library_with_local_workers(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
