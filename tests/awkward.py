@@ -9,6 +9,9 @@ from touchline.sources.schemas import (
     CONVERSIONS,
     COST_FEED,
     COSTS,
+    MARKET_SALES,
+    MARKET_SPEND,
+    MARKETS,
     RESPONSES,
     SESSION_FEED,
     SESSIONS,
@@ -29,7 +32,7 @@ START = datetime(2025, 3, 9, 6, 0, tzinfo=UTC)
 
 
 def awkward_tables(seed: int = 7) -> dict[TableSpec, list[tuple]]:
-    """All seven inputs; one user holds about a third of the sessions and of the orders."""
+    """All inputs; one user holds about a third of the sessions and of the orders."""
     rng = random.Random(seed)
 
     def clock() -> tuple[str, str]:
@@ -47,6 +50,9 @@ def awkward_tables(seed: int = 7) -> dict[TableSpec, list[tuple]]:
     def cost(number: int) -> tuple:
         return f"{number:04d}", rng.choice([None, 0.0, -0.25, 0.5, 1.0, 1.75, 3.0, 64.0])
 
+    def market_line(number: int) -> tuple:
+        return number, rng.randrange(33), rng.choice([f"2025-04-0{day}" for day in range(3, 10)] + ["2025-04-31"])
+
     def feed(make_row, keys: range, stored: list[tuple]) -> list[tuple]:
         deliveries = []
         for delivery in rng.sample(range(-50, 5000), len(keys)):
@@ -68,6 +74,10 @@ def awkward_tables(seed: int = 7) -> dict[TableSpec, list[tuple]]:
         SESSION_FEED: feed(session, range(340, 500), sessions),
         CONVERSION_FEED: feed(conversion, range(85, 130), conversions),
         COST_FEED: feed(cost, range(340, 520), costs),
+        MARKETS: [(n, rng.choice([0, 10, 25, 400]), rng.choice([None, None, "Search", "", "Mail"])) for n in range(30)]
+        + [(30, 5, "alone")],
+        MARKET_SPEND: [(*market_line(n), rng.choice(CHANNELS), rng.choice([-1.0, 2.5, 40.0])) for n in range(900)],
+        MARKET_SALES: [(*market_line(n), rng.choice([-7.5, 0.0, 99.99])) for n in range(200)],
     }
 
 
@@ -89,8 +99,8 @@ def _responses(rng: random.Random, sessions: list[tuple], conversions: list[tupl
     stray = scored("0001", ["0002", None, "nowhere"]) + scored(None, ["0003"]) + scored("unknown", ["0004"])
     texts = [None, "", "null", "[]", "{}", "<html></html>"]
     texts += [body(stray)[:-1], body(stray) + " tail", "{'statusCode': 200}"]
-    texts += [body(stray) + tail for tail in ("}", "]", ", {}", ', "more": 1')]
-    texts += [body(stray, status) for status in (200, "200", 400, 500, None)]
+    texts += [body(stray) + tail for tail in ("}", "]", ", {}", ', "more": 1', '],"whole":true} junk', '],"x":[1')]
+    texts += [body(stray, status) for status in (200, 200.0, 200.5, "200", True, [200], 400, 500, None)]
     texts += ['{"statusCode": 206}', body([], 206, [None]), body([], 200, "none")]
     texts += [body([None, 7, {"session_id": "0005"}])]
     timed = [row for row in sessions if row[2] not in BAD_DATES and row[3] in TIMES]

@@ -7,7 +7,7 @@ from tests.awkward import awkward_tables
 from tests.support import write_folder
 from touchline.operators.slices import MIN_BYTES_TO_SLICE, ROWS_PER_SLICE
 from touchline.session import start_session
-from touchline.sources.tables import Warehouse
+from touchline.sources.tables import SHARDS, Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         }
     )
     session.sparkContext.setLogLevel("OFF")
@@ -30,10 +31,11 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def slicing_spark(spark) -> SparkSession:
-    """A session that already cuts a user with a few dozen rows into slices."""
+    """A session that already cuts a user with a few dozen rows into slices, and tables into shards."""
     session = spark.newSession()
     session.conf.set(MIN_BYTES_TO_SLICE, "0")
     session.conf.set(ROWS_PER_SLICE, "5")
+    session.conf.set(SHARDS, "3")
     return session
 
 

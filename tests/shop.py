@@ -1,12 +1,13 @@
 """A made-up shop small enough to attribute by hand."""
 
+import json
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from tests.support import frame
 from touchline.sources.inputs import Sources
-from touchline.sources.schemas import CONVERSIONS, COSTS, SESSIONS
+from touchline.sources.schemas import CONVERSIONS, COSTS, SCORES, SESSIONS
 
 TABLES = {
     SESSIONS: [
@@ -54,3 +55,9 @@ def shop(spark: SparkSession) -> Sources:
 def minute(number: int) -> datetime:
     """A time of receipt."""
     return datetime(2023, 9, 5, tzinfo=UTC) + timedelta(minutes=number)
+
+
+def answer(status: int, *scores: tuple, errors: tuple = ()) -> str:
+    """An outside scorer's response."""
+    value = [dict(zip(SCORES.columns, score, strict=True)) for score in scores]
+    return json.dumps({"statusCode": status, "value": value, "partialFailureErrors": errors})

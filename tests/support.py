@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.definitions import with_shared_relations
-from touchline.sources.schemas import INPUT_TABLES, TableSpec
+from touchline.sources.schemas import INPUT_TABLES, MARKET_TABLES, TableSpec
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -39,7 +39,7 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[Sequence]) -> Dat
 def write_folder(path: Path, tables: Mapping[TableSpec, Iterable[Sequence]]) -> str:
     """A data folder with the given rows; the other input tables are empty."""
     path.mkdir(exist_ok=True)
-    for spec in INPUT_TABLES:
+    for spec in (*INPUT_TABLES, *MARKET_TABLES):
         pq.write_table(arrow_table(spec, tables.get(spec, [])), path / f"{spec.name}.parquet")
     return str(path)
 
@@ -47,7 +47,7 @@ def write_folder(path: Path, tables: Mapping[TableSpec, Iterable[Sequence]]) ->
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for spec in INPUT_TABLES:
+    for spec in (*INPUT_TABLES, *MARKET_TABLES):
         connection.read_parquet(f"{data_dir}/{spec.name}.parquet").create_view(spec.name)
     return connection
 

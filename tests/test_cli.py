@@ -19,7 +19,7 @@ def test_setup_daily_refresh_follow_and_backfill(warehouse, tmp_path, capsys):
     data = write_folder(tmp_path / "data", TABLES | {COST_FEED: [(1, minute(1), "s5", 2.5)]})
     main(["setup", "--warehouse", warehouse.path, "--data", data])
     main(["daily", "--warehouse", warehouse.path])
-    assert any(Path(capsys.readouterr().out.strip()).glob("*.csv"))
+    assert Path(capsys.readouterr().out.strip()).is_file()
     assert_same_rows(read_kpis(warehouse), KPIS)
 
     main(["refresh", "--warehouse", warehouse.path, "--data", data])
@@ -39,10 +39,14 @@ def test_daily_run_on_a_data_folder_with_a_lookback(spark, warehouse, tmp_path):
     with pytest.raises(FileNotFoundError, match="set the warehouse up"):
         main(["daily", "--warehouse", warehouse.path])
     data = write_folder(tmp_path / "data", TABLES)
-    main(["daily", "--warehouse", warehouse.path, "--data", data, "--lookback-days", "2", "--as-of", "2023-09-05"])
-    warehouse.create_views()
-    assert tuples(spark.sql("SELECT * FROM attribution_customer_journey")) == [("c2", "s4", 1.0)]
-    assert tuples(spark.sql("SELECT sum(cost) FROM channel_reporting")) == [(15.5,)]
+    lookback = ["--lookback-days", "2", "--as-of", "2023-09-05"]
+    main(["daily", "--warehouse", warehouse.path, "--data", data, "--database", "shop", *lookback])
+    assert tuples(spark.sql("SELECT * FROM shop.attribution_customer_journey")) == [("c2", "s4", 1.0)]
+    assert tuples(spark.sql("SELECT sum(cost) FROM shop.channel_reporting")) == [(15.5,)]
+
+    outside = ["--scorer-url", "offline", "--csv", str(tmp_path / "kpis.csv")]
+    main(["stages", "--warehouse", warehouse.path, "--data", data, "--database", "shop", *outside])
+    assert spark.table("shop.attribution_customer_journey").count() == 8 and (tmp_path / "kpis.csv").is_file()
 
 
 def test_query_saves_its_result(spark, tmp_path):

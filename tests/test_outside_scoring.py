@@ -7,13 +7,14 @@ import sys
 import urllib.error
 import uuid
 from collections import defaultdict
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
-from tests.shop import CREDIT, shop
+from tests.shop import CREDIT, TABLES, shop
 from tests.support import assert_same_rows, duckdb_over, frame, tuples
 from touchline.definitions import sql_definitions
 from touchline.operators.batching import RequestLimits, assign_batches
@@ -23,8 +24,12 @@ from touchline.operators.scoring import score_journeys
 from touchline.operators.transport import ScorerClient, http_transport, offline_transport
 from touchline.plans import scoring_run
 from touchline.plans.daily import run_daily
+from touchline.plans.journey_files import PAIRS
+from touchline.plans.outside_run import OFFLINE_CLIENT, run_with_outside_scorer
+from touchline.plans.reports import Days
 from touchline.sources.inputs import read_inputs
-from touchline.sources.schemas import ATTRIBUTION, CONVERSIONS, JOURNEY_RECORDS, SESSIONS
+from touchline.sources.schemas import ATTRIBUTION, CONVERSIONS, JOURNEY_RECORDS, REPORT, RESPONSES, SESSIONS
+from touchline.sources.tables import Table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -123,6 +128,17 @@ def test_failures_are_retried_five_times(replies, expected):
     assert not waiting
 
 
+def test_only_whole_json_with_a_successful_status_is_accepted(spark):
+    # The bodies are made up, and some are crafted to break out of the text that they are parsed in.
+    body = '{"statusCode": 200, "value": [{"conversion_id": "c", "session_id": "s", "ihc": 1}]}'
+    good = [body, body.replace("200", "200.0"), body.replace("200", "2.06e2"), f" {body}\n"]
+    tails = ['],"whole":true} junk', '],"more":[1', "]} junk", ',{"whole":true}]}', ",", f",{body}"]
+    bad = [body + tail for tail in tails] + [f'1],"bodies":[{body}', f"[{body}]"]
+    bad += [body.replace("200", status) for status in ('"200"', "200.5", "true", "1e400", "4294967496")]
+    responses = frame(spark, RESPONSES, [(batch, None, text) for batch, text in enumerate(good + bad)])
+    assert tuples(accepted_scores(responses)) == [(batch, "c", "s", 1.0) for batch in range(len(good))]
+
+
 def recording_client(calls: Path, failing: str | None = None, conversion_type: str = "order") -> ScorerClient:
     """Leaves a file for every call, and fails the requests that hold one conversion."""
     calls.mkdir()
@@ -152,7 +168,8 @@ def test_restart_sends_only_unanswered_requests(spark, warehouse, tmp_path):
     answers = scoring_run.request_scores(warehouse, journeys, recording_client(tmp_path / "second"), ONE_EACH)
     assert calls_in(tmp_path / "second") == ["order c2"]
     assert accepted_scores(answers).count() == 8
-    assert warehouse[scoring_run.ANSWER_ARCHIVE].read().count() == 3
+    archive = warehouse[scoring_run.ANSWER_ARCHIVE].read()
+    assert tuples(archive.selectExpr("count(response)", "count(error)")) == [(3, 1)]
     assert warehouse[scoring_run.FAILED_REQUESTS].read().isEmpty()
 
     other_type = recording_client(tmp_path / "third", conversion_type="lead")
@@ -160,6 +177,40 @@ def test_restart_sends_only_unanswered_requests(spark, warehouse, tmp_path):
     assert calls_in(tmp_path / "third") == ["lead c1", "lead c2", "lead c3"]
 
 
+def test_only_new_and_changed_pieces_are_sent_again(spark, warehouse, tmp_path):
+    def score(conversions, name: str):
+        scorer = scoring_run.outside_scorer(warehouse, recording_client(tmp_path / name))
+        return tuples(scorer(Journeys.build(shop(spark).sessions, frame(spark, CONVERSIONS, conversions))))
+
+    first = score(TABLES[CONVERSIONS], "first")
+    added = score([*TABLES[CONVERSIONS], ("c5", "u2", "2023-09-09", "00:00:00", 1.0)], "added")
+    assert calls_in(tmp_path / "added") == ["order c5"] and added == [*first, ("c5", "s6", 1.0, 1.0, 1.0, 1.0)]
+    moved = score([("c1", "u1", "2023-09-01", "23:00:00", 90.0), *TABLES[CONVERSIONS][1:]], "moved")
+    assert calls_in(tmp_path / "moved") == ["order c1"] and moved == [("c1", "s1", 1.0, 1.0, 1.0, 1.0), *first[3:]]
+    assert score(TABLES[CONVERSIONS], "unchanged") == first and calls_in(tmp_path / "unchanged") == []
+
+
+def test_no_wave_is_larger_than_asked_for(spark, warehouse, awkward_dir, pieces, monkeypatch):
+    waves = []
+    monkeypatch.setattr(Table, "append", lambda table, rows: waves.append(rows))
+    monkeypatch.setattr(ScorerClient, "send", lambda client, requests: requests.count())
+    journeys = Journeys.build(*read_inputs(spark, awkward_dir, SESSIONS, CONVERSIONS))
+    limits = RequestLimits(1, TIGHT.sessions)
+    scoring_run.request_scores(warehouse, journeys, OFFLINE_CLIENT, limits, requests_per_wave=3)
+    assert sum(waves) == len(pieces) and max(waves) == 3 and len(waves) > 50
+
+
+def test_chain_starts_from_array_files_and_replaces_a_range_of_days(spark, warehouse, tmp_path):
+    whole = Path(run_with_outside_scorer(warehouse, shop(spark), OFFLINE_CLIENT)).read_text()
+    for spec, option in ((PAIRS, "pair_files"), (JOURNEY_RECORDS, "journey_files")):
+        (tmp_path / option).write_text(json.dumps(warehouse[spec].read().toArrow().to_pylist()))
+        warehouse[spec].replace(warehouse[spec].no_rows())
+        warehouse[REPORT].replace(warehouse[REPORT].read().where("date != '2023-09-02'"))
+        settings = {option: str(tmp_path / option), "days": Days(date(2023, 9, 2), date(2023, 9, 2))}
+        exported = run_with_outside_scorer(warehouse, shop(spark), recording_client(tmp_path / spec.name), **settings)
+        assert Path(exported).read_text() == whole and calls_in(tmp_path / spec.name) == []
+
+
 def test_tasks_that_die_and_run_again_add_no_rows(spark, warehouse):
     def dies_at_first(body, conversion_type):
         if TaskContext.get().attemptNumber() == 0:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.analytics import attribution_rules, credit_breakdowns, journey_shape
-from touchline.operators.reporting import rule_ledger
+from touchline.operators.reporting import archived_ledger, rule_ledger
 from touchline.operators.responses import accepted_scores
+from touchline.operators.timeline import Timeline
 from touchline.plans.journey_files import lookback_journeys
 from touchline.plans.scoring_run import journey_scores
-from touchline.sources.inputs import Sources, read_input
+from touchline.sources.inputs import Sources, read_input, read_sources
 from touchline.sources.schemas import RESPONSES
 
 EVENTS = 60_000
@@ -38,6 +39,17 @@ def test_responses_are_parsed_once(spark, awkward_dir, capsys):
     assert plan_of(accepted_scores(read_input(spark, awkward_dir, RESPONSES)), capsys).count("from_json") == 1
 
 
+def test_credit_is_summed_per_session_before_it_meets_the_sessions(spark, awkward_dir, capsys):
+    ledger = archived_ledger(read_sources(spark, awkward_dir), read_input(spark, awkward_dir, RESPONSES))
+    plan = plan_of(ledger, capsys)
+    assert plan.index("Keys [1]: [session_id") < plan.rindex("Left keys [1]: [session_id")
+
+
+def test_sliced_timelines_read_the_sources_only_once(slicing_spark, awkward_dir):
+    timeline = Timeline.of_journeys(*read_sources(slicing_spark, awkward_dir)[:2])
+    assert timeline.slices.cuts and not any(awkward_dir in path for path in timeline.rows.inputFiles())
+
+
 @pytest.fixture(scope="module")
 def shared_id(spark) -> Sources:
     """One user who orders at every session, which makes 1.8 billion journey rows."""

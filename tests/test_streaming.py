@@ -6,15 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, duckdb_over, tuples
+from tests.shop import TABLES, minute
+from tests.support import arrow_table, assert_same_rows, duckdb_over, tuples
 from touchline.definitions import sql_definitions
 from touchline.operators.responses import failed_responses
 from touchline.plans.setup import scratch_copy
 from touchline.plans.upserts import QUARANTINE
+from touchline.sources.folders import CHECKPOINT_SETTING
 from touchline.sources.inputs import read_input
 from touchline.sources.schemas import CONVERSION_FEED, FEEDS, REPORT, RESPONSES, SESSION_FEED, SESSIONS, SOURCE_TABLES
+from touchline.sources.tables import Warehouse
 from touchline.streaming import attribution, intake, responses, traffic
-from touchline.streaming.runtime import await_all, read_stream, replay
+from touchline.streaming.runtime import UNTIL_CAUGHT_UP, await_all, follow_feeds, read_stream, replay
 
 
 class Arrivals:
@@ -88,6 +91,7 @@ def test_session_log(warehouse, arrivals, expected):
     arrivals.run_with_a_restart(lambda: intake.land_sessions(warehouse, arrivals.stream(SESSION_FEED)))
     assert_same_rows(intake.read_session_log(warehouse), expected("stream_session_intake"))
     assert Path(warehouse.path, intake.SESSION_LOG, "event_date=2025-03-09").is_dir()
+    assert any(Path(warehouse.path, "checkpoints").rglob("*.changelog"))
     rejected = [(row[1], row[3]) for row in tuples(expected("feed_quarantine")) if row[0] == SESSION_FEED.name]
     assert_same_rows(warehouse[QUARANTINE].read().select("delivery_id", "reason"), rejected)
 
@@ -107,6 +111,19 @@ def test_responses(spark, awkward_dir, warehouse, arrivals, expected):
     assert not set_aside.where("reason = 'incomplete_score'").isEmpty()
 
 
+def test_many_increments_leave_no_scratch_behind(spark, tmp_path):
+    session, scratch = spark.newSession(), tmp_path / "scratch"
+    session.conf.set(CHECKPOINT_SETTING, str(scratch))
+    (arrivals := tmp_path / "in").mkdir()
+    for number, row in enumerate(TABLES[SESSIONS]):
+        pq.write_table(arrow_table(SESSION_FEED, [(number, minute(number), *row)]), arrivals / f"{number}.parquet")
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    feed = read_stream(session, str(arrivals), SESSION_FEED, files_per_increment=1)
+    await_all(follow_feeds(warehouse, {SESSION_FEED: feed}, [traffic.HourlyTraffic()], UNTIL_CAUGHT_UP))
+    assert warehouse[traffic.HourlyTraffic.spec].read().count() == 6
+    assert list(scratch.iterdir()) == warehouse.obsolete_folders() == []
+
+
 def test_replay_delivers_every_row_in_several_increments(spark, awkward_dir, tmp_path):
     increments = []
     stream = replay(spark, awkward_dir, SESSION_FEED)

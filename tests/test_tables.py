@@ -1,17 +1,27 @@
 """Stored tables and scratch space."""
 
-import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import frame, tuples
-from touchline.sources import tables
-from touchline.sources.folders import CHECKPOINT_SETTING, Folder, materialize, scratch_folder
+from touchline.session import run_together
+from touchline.sources import switch
+from touchline.sources.folders import CHECKPOINT_SETTING, Folder, materialize, scratch_folder, scratch_scope
 from touchline.sources.schemas import TableSpec
+from touchline.sources.tables import SHARDS, Warehouse
 
-PAIRS = TableSpec("pairs", {"key": "string", "value": "int"}, key=("key",))
+PAIRS = TableSpec("pairs", {"key": "string", "value": "int"}, key=("key",), shard_by="key")
+LOG = TableSpec("log", PAIRS.columns)
+
+
+@pytest.fixture(params=[1, 50], ids=["whole", "sharded"])
+def warehouse(request, spark, tmp_path) -> Warehouse:
+    session = spark.newSession()
+    session.conf.set(SHARDS, request.param)
+    return Warehouse(session, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture
@@ -20,19 +30,11 @@ def table(warehouse):
 
 
 @pytest.fixture
-def rows(spark):
-    return lambda **values: frame(spark, PAIRS, values.items())
-
-
-def test_creating_keeps_existing_rows(table, rows):
-    table.create_if_missing()
-    assert (table.version, tuples(table.read())) == (1, [])
-    table.replace(rows(a=1))
-    table.create_if_missing()
-    assert tuples(table.read()) == [("a", 1)]
+def rows(warehouse):
+    return lambda **values: frame(warehouse.spark, PAIRS, values.items())
 
 
-@pytest.mark.parametrize("write", ["replace", "patch"])
+@pytest.mark.parametrize("write", ["replace", "upsert"])
 def test_failed_write_leaves_the_old_rows(table, rows, write):
     table.replace(rows(a=1))
     with pytest.raises(Exception, match="lost"):
@@ -42,47 +44,63 @@ def test_failed_write_leaves_the_old_rows(table, rows, write):
     assert tuples(table.read()) == [("a", 4)]
 
 
-def test_patches_replace_add_and_remove_keys(table, rows):
+def test_upserts_replace_add_and_remove_keys_and_leave_plain_parquet(warehouse, table, rows):
     table.replace(rows(a=1, b=2, c=3))
-    earlier = table.read()
-    table.patch(rows(a=10, d=40))
-    table.patch(rows(d=41).union(rows(d=42)), keys=rows(b=0, d=0))
-    assert tuples(table.read()) == [("a", 10), ("c", 3), ("d", 41), ("d", 42)]
-    assert tuples(earlier) == [("a", 1), ("b", 2), ("c", 3)]
+    table.upsert(rows(a=10, d=40))
+    table.upsert(rows(d=41).union(rows(d=42)), keys=rows(b=0, d=0))
+    expected = [("a", 10), ("c", 3), ("d", 41), ("d", 42)]
+    assert tuples(table.read()) == tuples(pq.read_table(table.path, columns=["key", "value"])) == expected
+    assert tuples(warehouse.spark.read.parquet(table.path).select("key", "value")) == expected
+    assert warehouse.obsolete_folders() == []
 
 
-def test_changes_span_patches_and_compactions(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 1)
+@pytest.mark.parametrize("warehouse", [50], indirect=True)
+def test_a_change_reads_and_rewrites_only_its_shards_until_the_table_outgrows_them(warehouse, table, rows, capsys):
     table.replace(rows(a=1, b=2, c=3))
-    table.patch(rows(a=10))
-    table.patch(rows(a=11), keys=rows(a=0, b=0))
-    change = table.changes_since(1)
-    assert set(tuples(change.keys)) == {("a",), ("b",)}
-    assert (tuples(change.before), tuples(change.after)) == ([("a", 1), ("b", 2)], [("a", 11)])
-    assert tuples(change.current) == [("a", 11), ("c", 3)]
-    assert [Path(path).name for path in table.obsolete_folders()] == ["000001-full", "000002-patch"]
-    assert table.changes_since(table.version).touched.isEmpty()
-
-
-def test_changes_are_unknown_after_a_replacement(table, rows):
-    table.replace(rows(a=1))
-    table.replace(rows(b=2))
-    with pytest.raises(tables.HistoryError, match="replaced"):
-        table.changes_since(1)
-
-
-def test_obsolete_folders_hold_only_history(spark, table, rows, tmp_path):
+    table.with_keys(rows(a=0)).explain("formatted")
+    assert "PartitionFilters: [isnotnull(shard_of_50" in capsys.readouterr().out
+    files = set(table.read().inputFiles())
+    table.upsert(rows(a=10))
+    assert len(files - set(table.read().inputFiles())) == 1 < len(files)
+    warehouse.spark.conf.set(SHARDS, 100)
+    table.upsert(rows(b=20))
+    assert (table.shard_count, tuples(table.read())) == (100, [("a", 10), ("b", 20), ("c", 3)])
+
+
+@pytest.mark.parametrize("renames", range(5))
+def test_a_stop_during_the_switch_leaves_all_tables_old_or_all_new(warehouse, table, rows, monkeypatch, renames):
+    table.replace(rows(a=1, b=2))
+    allowed, move = iter(range(renames)), Folder.move
+
+    def move_until_stopped(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        move(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"), warehouse.update() as update:
+        update.apply(table.change(rows(a=10), keys=rows(a=0, b=0)))
+        update.append(LOG, rows(done=1))
+        patched.setattr(Folder, "move", move_until_stopped)
+    reopened = Warehouse(warehouse.spark, warehouse.path)
+    found = [tuples(reopened[spec].read()) for spec in (PAIRS, LOG)]
+    assert found == ([[("a", 10)], [("done", 1)]] if renames else [[("a", 1), ("b", 2)], []])
+
+
+def test_files_of_an_earlier_run_are_set_aside_and_not_removed(warehouse, table, rows, monkeypatch):
     table.replace(rows(a=1))
-    table.patch(rows(b=2))
-    table.compact()
-    table.patch(rows(c=3))
-    obsolete = [Path(path).name for path in table.obsolete_folders()]
-    shutil.copytree(table.path, tmp_path / "trimmed", ignore=shutil.ignore_patterns(*obsolete))
-    trimmed = tables.Table(spark, str(tmp_path / "trimmed"), PAIRS)
-    assert tuples(trimmed.read()) == [("a", 1), ("b", 2), ("c", 3)]
-    assert tuples(trimmed.changes_since(3).after) == [("c", 3)]
-    with pytest.raises(tables.HistoryError, match="removed"):
-        trimmed.changes_since(1)
+    monkeypatch.setattr(switch, "_own_entries", {})
+    table.upsert(rows(a=2))
+    table.upsert(rows(a=3))
+    (kept,) = warehouse.obsolete_folders()
+    assert [row for file in Path(kept).rglob("*.parquet") for row in tuples(pq.ParquetFile(file).read())] == [("a", 1)]
+
+
+def test_a_scope_frees_only_its_own_scratch(spark):
+    outer = scratch_folder(spark, "outer")
+    with scratch_scope():
+        (inner,) = run_together(spark, lambda: scratch_folder(spark, "inner"))
+        assert Path(inner).is_dir()
+    assert Path(outer).is_dir() and not Path(inner).exists()
 
 
 def test_folder_lists_names_with_odd_characters(spark, tmp_path):

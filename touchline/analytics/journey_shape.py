@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.batching import DEFAULT_LIMITS, cut_into_pieces
-from touchline.operators.journeys import Journeys, pair_by_user, untimed_orders
+from touchline.operators.journeys import (
+    Journeys,
+    heavy_buyers,
+    journey_records,
+    pair_by_user,
+    timed_orders,
+    timed_sessions,
+    untimed_orders,
+)
 from touchline.operators.percentiles import exact_percentiles
 from touchline.operators.scoring import CLOSES, HOLDS
 from touchline.operators.slices import count_of, sum_of
@@ -21,9 +29,16 @@ def journey_lengths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
 
 
 def journey_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """The first journey records by conversion and session id, which are the same on every run."""
-    journeys = Journeys.build(*read_inputs(spark, data_dir, SESSIONS, CONVERSIONS))
-    return journeys.records().orderBy("conversion_id", "session_id").limit(rows)
+    """The first journey records by conversion and session id, which are the same on every run.
+
+    An order has a journey if its user's first session is no later, so only the first few such journeys are built.
+    """
+    sessions, conversions = read_inputs(spark, data_dir, SESSIONS, CONVERSIONS)
+    users = timed_sessions(sessions).groupBy("user_id").agg(F.min("instant").alias("since"))
+    with_journey = heavy_buyers(conversions).join(timed_orders(conversions), users).where("since <= ordered_at")
+    first = with_journey.orderBy("conv_id").limit(rows)
+    pairs = timed_sessions(sessions).join(F.broadcast(first), "user_id").where("instant <= ordered_at")
+    return journey_records(pairs).orderBy("conversion_id", "session_id").limit(rows)
 
 
 def match_componentwise(sessions: DataFrame, conversions: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.slices import count_of, max_of, xor_of
+from touchline.operators.slices import Slices, count_of, max_of, xor_of
 from touchline.operators.timeline import ORDER_COUNT, PER_CHANNEL, Timeline, last_session
 from touchline.sources.folders import materialize
 from touchline.sources.inputs import read_input, read_inputs
@@ -110,14 +110,16 @@ def mine_sequences(
         "user_id", "array(channel_name) AS pattern", "position AS matched"
     )
     found = []
-    for _ in range(max_length - 1):
+    for length in range(2, max_length + 1):
         extended = (
-            prefixes.join(steps, "user_id")
+            Slices.find("user_id", ["matched"], prefixes)
+            .join(prefixes, steps)
             .where("previous <= matched AND matched < position")
             .selectExpr("user_id", "array_append(pattern, channel_name) AS pattern", "position AS matched", "journeys")
         )
         found.append(frequent(extended, "pattern"))
-        prefixes = extended.drop("journeys").join(found[-1], "pattern", "left_semi")
+        if length < max_length:
+            prefixes = materialize(extended.drop("journeys").join(found[-1], "pattern", "left_semi"))
     return reduce(DataFrame.union, found).withColumn("support", F.try_divide("journeys", F.lit(total)))
 
 

@@ -8,6 +8,8 @@ from touchline.functions.metrics import ratio_or_zero, sum_or_zero
 from touchline.operators.journeys import Journeys, heavy_buyers
 from touchline.operators.responses import TOTAL_TOLERANCE, accepted_scores, parse_responses, with_archived_scores
 from touchline.operators.scoring import with_scores
+from touchline.operators.slices import Slices
+from touchline.sources.folders import materialize
 from touchline.sources.inputs import read_input, read_inputs
 from touchline.sources.schemas import CONVERSIONS, PHASES, RESPONSES, SESSIONS
 
@@ -15,7 +17,7 @@ from touchline.sources.schemas import CONVERSIONS, PHASES, RESPONSES, SESSIONS
 def summarise_statuses(responses: DataFrame) -> DataFrame:
     """Requests per outcome and status, with those that report partial failures and the scores they carry."""
     return (
-        parse_responses(responses, ["ihc"])
+        parse_responses(responses, ["ihc"], integer_status=True)
         .groupBy("outcome", "status_code")
         .agg(
             F.count("*").alias("batches"),
@@ -97,8 +99,10 @@ def reconcile_revenue(sessions: DataFrame, conversions: DataFrame, scores: DataF
     """Booked and credited revenue per order date, split by how far each order got on its way into the report."""
     first_visit = F.min(instant_of(*SESSIONS.clock))
     users = sessions.groupBy("user_id").agg(F.lit(True).alias("known"), first_visit.alias("since"))
+    scores = materialize(scores.select("conversion_id", "session_id", "ihc"))
     credit = (
-        scores.join(sessions, "session_id", "left_semi")
+        Slices.find("session_id", ["conversion_id"], scores)
+        .join(scores, sessions.select("session_id"), "left_semi")
         .groupBy(F.col("conversion_id").alias("conv_id"))
         .agg(sum_or_zero("ihc").alias("credit"))
     )
@@ -131,7 +135,8 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phases_by_channel(sessions: DataFrame, scores: DataFrame) -> DataFrame:
     """Each channel's score in each phase, and its share of the phase and of the channel."""
-    totals = scores.join(sessions, "session_id").groupBy("channel_name").agg(*(sum_or_zero(p).alias(p) for p in PHASES))
+    sums = [sum_or_zero(phase).alias(phase) for phase in PHASES]
+    totals = scores.groupBy("session_id").agg(*sums).join(sessions, "session_id").groupBy("channel_name").agg(*sums)
     return totals.unpivot("channel_name", list(PHASES), "phase", "score").withColumns(
         {
             "share_of_phase": ratio_or_zero("score", F.sum("score").over(Window.partitionBy("phase"))),

@@ -34,14 +34,16 @@ def cost_entries(costs: DataFrame) -> DataFrame:
 def credit_entries(
     source: DataFrame, conversions: DataFrame, decode: Callable[[DataFrame], DataFrame] = as_attribution
 ) -> DataFrame:
-    """Each credit with the revenue it stands for; null credit counts 0, and an unknown order has null revenue.
+    """Each session's number of ``credits``, their sum and the revenue they stand for; unknown orders add no revenue.
 
+    A shared id's session has a credit for every later order, so summing first keeps it from being a hot key in joins.
     ``decode`` turns the source into attribution rows. It is passed apart so that the search for very long journeys
     decodes only the few rows that it draws.
     """
     long_journeys = Slices.find("conv_id", ["session_id"], source, prepare=decode)
     priced = long_journeys.join(decode(source), conversions.select("conv_id", "revenue"), "left")
-    return priced.selectExpr("session_id", "coalesce(ihc, 0) AS ihc", "coalesce(ihc, 0) * revenue AS ihc_revenue")
+    totals = ("count(*) AS credits", "sum(coalesce(ihc, 0)) AS ihc", "sum(coalesce(ihc, 0) * revenue) AS ihc_revenue")
+    return priced.groupBy("session_id").agg(*map(F.expr, totals))
 
 
 def archived_credit_entries(responses: DataFrame, conversions: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ A good answer is ``{"statusCode": 200, "value": [...], "partialFailureErrors": [
 some journeys were refused. Anything else may arrive too, and never affects the answers around it.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -25,20 +26,24 @@ ARCHIVE_COVERAGE = {"unscored": count_of("archived IS NULL"), "archived_total":
 TOTAL_TOLERANCE = 0.001
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _RESCALE_SALTS = 4096
 
 
-def parse_responses(responses: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+def parse_responses(responses: DataFrame, fields: Sequence[str] = (), integer_status: bool = False) -> DataFrame:
     """Decode the ``response`` column.
 
     Adds ``is_object`` (whether the text is one valid JSON object), ``status_code``, ``errors`` (the number of partial
     failures) and ``outcome``: no_response, unreadable, accepted or rejected. Decoding scores is most of the work, so
-    the array ``scores`` is added only if some of their ``fields`` are asked for.
+    the array ``scores`` is added only if some of their ``fields`` are asked for. A status is any whole number, such as
+    200.0, or with ``integer_status`` only one that is written as an integer.
     """
-    members = ["statusCode: int", "partialFailureErrors: array<string>"]
+    kinds = "BIGINT" if integer_status else "BIGINT|DECIMAL|DOUBLE"
+    number = f"if(schema_of_variant(body.statusCode) RLIKE '^({kinds})', try_cast(body.statusCode AS DOUBLE), NULL)"
+    members = ["statusCode: variant", "partialFailureErrors: array<string>", f"{_SEAL}: boolean"]
     columns = [
         "body IS NOT NULL AS is_object",
-        "body.statusCode AS status_code",
+        f"try_cast(if({number} % 1 = 0, {number}, NULL) AS INT) AS status_code",
         "coalesce(array_size(body.partialFailureErrors), 0) AS errors",
     ]
     if fields:
@@ -48,13 +53,13 @@ def parse_responses(responses: DataFrame, fields: Sequence[str] = ()) -> DataFra
         members.append(f"value: {scores}")
         columns.append(f"if(body IS NULL, NULL, coalesce(body.value, {salvaged})) AS scores")
 
-    # from_json keeps what it read before an error and ignores trailing text. It only reaches a field placed after the
-    # response if the whole response was valid.
-    enveloped = F.concat(F.lit('{"bodies":['), "response", F.lit('],"whole":true}'))
-    parsed = F.from_json(enveloped, f"bodies array<struct<{', '.join(members)}>>, whole boolean", _STRICT_JSON)
+    # from_json keeps what it read before an error and ignores trailing text. The seal comes out as the second of two
+    # elements only if the response is exactly one valid value, as no response can know its name.
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), "response", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(enveloped, f"{_SEAL} array<struct<{', '.join(members)}>>", _STRICT_JSON)[_SEAL]
     decoded = (
         responses.withColumn("parsed", parsed)
-        .selectExpr("*", "if(parsed.whole AND array_size(parsed.bodies) = 1, get(parsed.bodies, 0), NULL) AS body")
+        .selectExpr("*", f"if(array_size(parsed) = 2 AND get(parsed, 1).{_SEAL}, get(parsed, 0), NULL) AS body")
         .selectExpr(*responses.columns, *columns)
     )
     outcome = (
@@ -82,16 +87,17 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
     Incomplete scores are skipped, and ``times_scored`` counts the others. This works on streams too.
     """
-    complete = scores.dropna(subset=list(CREDIT_FIELDS))
+    complete, phases = scores.dropna(subset=list(CREDIT_FIELDS)), [name for name in PHASES if name in scores.columns]
     newest = complete.groupBy(F.col("conversion_id").alias("conv_id"), "session_id").agg(
-        F.max(F.struct("batch_id", "ihc")).alias("newest"), F.count("*").alias("times_scored")
+        F.max(F.struct("batch_id", "ihc", *phases)).alias("newest"), F.count("*").alias("times_scored")
     )
-    return newest.select("conv_id", "session_id", "newest.ihc", "newest.batch_id", "times_scored")
+    return newest.select("conv_id", "session_id", "newest.*", "times_scored")
 
 
 def with_archived_scores(journeys: Journeys, scores: DataFrame) -> Journeys:
-    """Add each journey row's latest score as ``archived``, or null; scores outside the journeys are ignored."""
-    archived = latest_scores(scores).selectExpr("conv_id", "session_id", "ihc AS archived")
+    """Add each journey row's latest score as ``archived``, or null, and any decoded phase as ``archived_<phase>``."""
+    phases = (f"{name} AS archived_{name}" for name in PHASES if name in scores.columns)
+    archived = latest_scores(scores).selectExpr("conv_id", "session_id", "ihc AS archived", *phases)
     return journeys.with_rows(journeys.rows.join(archived, ["conv_id", "session_id"], "left"))
 
 

@@ -61,6 +61,7 @@ answers AS (
     SELECT *,
         if(json_type(body, 'statusCode') IN ('BIGINT', 'UBIGINT'), try_cast(body ->> 'statusCode' AS INT), NULL)
             AS status_code,
+        if(json_type(body, 'statusCode') = 'VARCHAR', NULL, try_cast(body ->> 'statusCode' AS DOUBLE)) AS status,
         from_json(body -> 'value', '[{"conversion_id": "VARCHAR", "session_id": "VARCHAR",
             "initializer": "DOUBLE", "holder": "DOUBLE", "closer": "DOUBLE", "ihc": "DOUBLE"}]') AS elements
     FROM (
@@ -68,7 +69,7 @@ answers AS (
         FROM scorer_responses
     )
 ),
-scores AS (SELECT batch_id, unnest(elements, recursive := true) FROM answers WHERE status_code IN (200, 206)),
+scores AS (SELECT batch_id, unnest(elements, recursive := true) FROM answers WHERE status IN (200, 206)),
 archived AS (
     SELECT conversion_id AS conv_id, session_id, first(ihc ORDER BY batch_id DESC, ihc DESC) AS archived_ihc,
         max(batch_id) AS newest_batch, count(*) AS times_scored

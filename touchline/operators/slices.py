@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -67,6 +67,19 @@ def xor_of(value: str, where: str = "true") -> Measure:
     return Measure("bit_xor", f"if({where}, {value}, 0)", "coalesce({0} ^ {1}, {0}, {1})")
 
 
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
+def _harmless_share(inputs: Sequence[DataFrame]) -> float:
+    return _setting(inputs[0].sparkSession, MIN_BYTES_TO_SLICE) / max(sum(map(estimated_bytes, inputs)), 1)
+
+
+def may_have_hot_keys(*inputs: DataFrame) -> bool:
+    """Whether some tables are large enough for any key of theirs to be cut."""
+    return _harmless_share(inputs) <= 1
+
+
 @dataclass(frozen=True)
 class Slices:
     """Where the hot keys of some rows are cut.
@@ -96,12 +109,10 @@ class Slices:
             inputs: The tables that the rows come from.
             prepare: Turns the inputs, row by row, into the rows to be cut. It is applied to the drawn rows only.
         """
-        spark = inputs[0].sparkSession
-        settings = {name: int(spark.conf.get(name, str(default))) for name, default in _DEFAULTS.items()}
-        harmless_share = settings[MIN_BYTES_TO_SLICE] / max(sum(map(estimated_bytes, inputs)), 1)
+        spark, harmless_share = inputs[0].sparkSession, _harmless_share(inputs)
         if harmless_share > 1:
             return cls(key, tuple(order))
-        draw = (rows.sample(1 / settings[ROWS_PER_SLICE], seed=0) for rows in inputs)
+        draw = (rows.sample(1 / _setting(spark, ROWS_PER_SLICE), seed=0) for rows in inputs)
         candidates = prepare(*draw).select(key, *order)
         drawn = candidates.dropna().repartition(8).orderBy(F.xxhash64(key, *order)).limit(MAX_CUTS).collect()
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -143,7 +154,7 @@ class Slices:
         )
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """A salted inner or left join on the key: a hot key's rows are dealt out, and its ``other`` rows copied."""
+        """A salted inner, left or semi join on the key: a hot key's rows are dealt out, its ``other`` rows copied."""
         rows, other, salt = self.salted(rows, other, "salt")
         return rows.join(other, [self.key, *salt], how).drop(*salt)
 

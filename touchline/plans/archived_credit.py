@@ -1,7 +1,6 @@
 """Turning an outside scorer's archived responses into the attribution table."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,7 @@ from touchline.operators.responses import (
     with_archived_scores,
 )
 from touchline.operators.scoring import as_attribution, with_scores
-from touchline.session import run_together
+from touchline.plans.setup import replace_tables
 from touchline.sources.folders import materialize
 from touchline.sources.inputs import read_input, read_inputs
 from touchline.sources.schemas import ATTRIBUTION, CONVERSIONS, JOURNEY_RECORDS, RESPONSES, SESSIONS, TableSpec
@@ -29,11 +28,8 @@ RESEND_QUEUE = replace(JOURNEY_RECORDS, name="resend_queue")
 
 def load_attribution(warehouse: Warehouse, responses: DataFrame) -> None:
     """Replace the attribution table with the accepted scores as they are, and list the responses left out."""
-    run_together(
-        warehouse.spark,
-        lambda: warehouse[ATTRIBUTION].replace(as_attribution(accepted_scores(responses))),
-        lambda: warehouse[UNACCEPTED_RESPONSES].replace(failed_responses(responses)),
-    )
+    credit = as_attribution(accepted_scores(responses))
+    replace_tables(warehouse, {ATTRIBUTION: credit, UNACCEPTED_RESPONSES: failed_responses(responses)})
 
 
 def recover_attribution(warehouse: Warehouse, journeys: Journeys, responses: DataFrame) -> DataFrame:
@@ -49,11 +45,7 @@ def recover_attribution(warehouse: Warehouse, journeys: Journeys, responses: Dat
     )
     records = materialize(journey_records(decided, "credit", "origin"))
     credit = records.selectExpr("conversion_id AS conv_id", "session_id", "credit AS ihc", "origin")
-    run_together(
-        warehouse.spark,
-        partial(warehouse[ATTRIBUTION].replace, credit),
-        partial(warehouse[RESEND_QUEUE].replace, records.where("origin = 'fallback'")),
-    )
+    replace_tables(warehouse, {ATTRIBUTION: credit, RESEND_QUEUE: records.where("origin = 'fallback'")})
     return credit
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators.checks import require_constraints, rows_without_valid_time
 from touchline.operators.journeys import Journeys
 from touchline.operators.scoring import Scorer, score_journeys
+from touchline.plans.refresh import report_tables
 from touchline.plans.reports import build_report, export_kpis, read_kpis
 from touchline.plans.setup import create_missing_tables
 from touchline.session import run_together
+from touchline.sources.derived import rebuild
 from touchline.sources.inputs import Sources, read_sources
 from touchline.sources.schemas import CONVERSIONS, SESSIONS, SOURCE_TABLES, TableSpec
 from touchline.sources.tables import Warehouse
@@ -23,19 +25,30 @@ def list_untimed_rows(warehouse: Warehouse, sources: Sources) -> None:
     warehouse[UNTIMED_ROWS].replace(sessions.union(rows_without_valid_time(sources.conversions, CONVERSIONS)))
 
 
-def run_daily(warehouse: Warehouse, sources: Sources, scorer: Scorer = score_journeys) -> str:
-    """Check the sources, score all journeys, store credit and report, and return the folder of the exported CSV.
-
-    A stage that fails raises, and leaves the previous outputs of that and all later stages in place.
-    """
+def prepare(warehouse: Warehouse, sources: Sources) -> None:
+    """Create the missing tables, check the sources' keys and required fields, and list their untimed rows."""
     run_together(
         warehouse.spark,
         partial(create_missing_tables, warehouse),
         partial(require_constraints, dict(zip(SOURCE_TABLES, sources, strict=True))),
         partial(list_untimed_rows, warehouse, sources),
     )
-    build_report(warehouse, sources, scorer(Journeys.build(sources.sessions, sources.conversions)))
-    return export_kpis(warehouse)
+
+
+def run_daily(
+    warehouse: Warehouse, sources: Sources | None = None, scorer: Scorer = score_journeys, csv_path: str | None = None
+) -> str:
+    """Check the sources, score all journeys, replace credit and report together, and return the exported CSV's path.
+
+    By default the sources are the warehouse's own, and later merges then carry on from this run's result. A stage
+    that fails raises, and leaves the previous outputs of that and all later stages in place.
+    """
+    prepare(warehouse, sources or warehouse.sources())
+    if sources:
+        build_report(warehouse, sources, scorer(Journeys.build(sources.sessions, sources.conversions)))
+    else:
+        rebuild(warehouse, report_tables(scorer))
+    return export_kpis(warehouse, csv_path)
 
 
 def daily_attribution_run(spark: SparkSession, data_dir: str, scorer: Scorer = score_journeys) -> DataFrame:

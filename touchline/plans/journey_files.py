@@ -3,15 +3,15 @@
 import logging
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.analytics.journey_shape import count_stages
 from touchline.functions.clock import instant_of
 from touchline.operators.journeys import Journeys, journey_records, pair_by_user, recent_sessions
+from touchline.plans.setup import replace_tables
 from touchline.session import run_together
-from touchline.sources.inputs import read_inputs
+from touchline.sources.inputs import read_inputs, read_json_arrays
 from touchline.sources.schemas import CONVERSIONS, FLAGS, JOURNEY_RECORDS, SESSIONS, TableSpec
 from touchline.sources.tables import Warehouse
 
@@ -42,18 +42,14 @@ def extract_pairs(warehouse: Warehouse, sessions: DataFrame, conversions: DataFr
     warehouse[PAIRS].replace(pair_by_user(sessions, conversions))
 
 
-def transform_pairs(warehouse: Warehouse) -> None:
-    """Turn the saved pairs into journey records, and quarantine the pairs that lack a valid time."""
-    pairs = warehouse[PAIRS].read()
+def transform_pairs(warehouse: Warehouse, array_files: str | None = None) -> None:
+    """Turn the saved pairs, or those in JSON array files, into journey records, and quarantine untimed ones."""
+    pairs = read_json_arrays(warehouse.spark, array_files, PAIRS) if array_files else warehouse[PAIRS].read()
     untimed = pairs.where("event_datetime IS NULL OR conv_datetime IS NULL")
     rows = pairs.where("event_datetime <= conv_datetime").selectExpr(
         "*", "event_datetime div 1000 AS instant", "conv_datetime div 1000 AS ordered_at"
     )
-    run_together(
-        warehouse.spark,
-        partial(warehouse[QUARANTINED_PAIRS].replace, untimed),
-        partial(warehouse[JOURNEY_RECORDS].replace, journey_records(rows)),
-    )
+    replace_tables(warehouse, {QUARANTINED_PAIRS: untimed, JOURNEY_RECORDS: journey_records(rows)})
 
 
 def export_training_set(warehouse: Warehouse, sessions: DataFrame, conversions: DataFrame) -> dict[str, int]:

@@ -38,7 +38,7 @@ def response_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the responses as array files, load those again, and summarise every element."""
     path = f"{scratch_folder(spark, 'responses')}/files"
     write_response_files(read_input(spark, data_dir, RESPONSES), path)
-    return parse_responses(read_response_files(spark, path), ["ihc"]).selectExpr(
+    return parse_responses(read_response_files(spark, path), ["ihc"], integer_status=True).selectExpr(
         "file_no",
         "position",
         "response IS NULL AS is_null",

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 _SMALLEST_SPLIT = 4 * 2**20
+_UNKNOWN_SIZE = 2**56
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,6 +35,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that a DataFrame reads; inputs of unknown size are left out."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows that are too few bytes for Spark to split their scan among all cores; leave larger ones alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -41,6 +50,6 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions at once and return their results; if one fails, raise after all have ended."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -2,35 +2,85 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list["Folder"] | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder reached through Hadoop's file system API, so that local, HDFS and object store paths all work."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._new_path = self._java("hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the entries directly inside; none if the folder does not exist."""
-        if not self._files.exists(self._path):
+    def _java(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.{name}")
+
+    def _entry(self, relative_path: str):
+        return self._new_path(self._path, relative_path)
+
+    def names(self, relative_path: str = ".") -> list[str]:
+        """The names of the entries directly inside this folder or one below it; none if that does not exist."""
+        folder = self._entry(relative_path)
+        if not self._files.exists(folder):
             return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        paths = self._java("hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(folder))
         if not len(paths):
             return []
         # The paths cross from the JVM as one text, "{a,b}", since a call per entry is slow when there are thousands.
-        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        listing = self._java("commons.lang3.ArrayUtils").toString(paths)
         return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
 
     def holds(self, relative_path: str) -> bool:
         """Whether an entry exists below the folder."""
-        return self._files.exists(self._new_path(self._path, relative_path))
+        return self._files.exists(self._entry(relative_path))
+
+    def read_text(self, relative_path: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._entry(relative_path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, relative_path: str, text: str) -> None:
+        """Write a small new file."""
+        stream = self._files.create(self._entry(relative_path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename an entry to a place that is free."""
+        destination = self._entry(target)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._entry(source), destination):
+            raise OSError(f"{source} could not be renamed to {target} in {self._path}.")
+
+    def replace_file(self, source: str, target: str) -> None:
+        """Rename a file to take the place of another, if there is one; a folder in that place is an error."""
+        rename = self._java("hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._java("hadoop.fs.FileContext").getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(*(self._files.makeQualified(self._entry(name)) for name in (source, target)), options)
+
+    def discard(self, relative_path: str = ".") -> None:
+        """Remove an entry, or the whole folder. This is only for what the present run has made itself."""
+        entry = self._entry(relative_path)
+        self._files.cancelDeleteOnExit(entry)
+        self._files.delete(entry, True)
 
     def create(self) -> str:
         """Make the folder unless it exists, and return its address with the file system spelled out."""
@@ -49,21 +99,48 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder inside the cluster's checkpoint folder, which lasts until the application ends."""
-    path = f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
-    Folder(spark, path).create_for_this_run()
+    """A new folder inside the cluster's checkpoint folder, which lasts until its scope or the application ends.
+
+    Only a session that runs in a single process may name no such folder; it gets the system's temporary one.
+    """
+    path = f"{_shared_root(spark)}/touchline-{label}-{uuid.uuid4().hex}"
+    folder = Folder(spark, path)
+    folder.create_for_this_run()
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that are made inside the block at its end, so that a long job does not pile them up."""
+    made: list[Folder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared scratch space, so that later passes read them instead of repeating the work."""
     path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with(rows: DataFrame, *aggregates: Column | str) -> tuple[DataFrame, list]:
+    """Materialize rows and, in the same pass, work out some SQL aggregates over all of them."""
+    seen = Observation()
+    named = {f"total_{place}": F.expr(each) if isinstance(each, str) else each for place, each in enumerate(aggregates)}
+    stored = materialize(rows.observe(seen, *(each.alias(name) for name, each in named.items())))
+    totals = seen.get
+    return stored, [totals[name] for name in named]

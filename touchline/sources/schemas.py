@@ -19,6 +19,7 @@ class TableSpec:
         file_format: The format in which the table is stored.
         takes_deliveries: Whether a feed is merged into it, so that its files also hold the ``stamped`` columns.
         spread_by: If one key can have any number of rows, the column by which joins deal those out to many tasks.
+        shard_by: For a large table that changes a little at a time, the column whose hash partitions its files.
     """
 
     name: str
@@ -29,6 +30,7 @@ class TableSpec:
     file_format: str = "parquet"
     takes_deliveries: bool = False
     spread_by: str | None = None
+    shard_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -77,6 +79,7 @@ SESSIONS = TableSpec(
     key=("session_id",),
     clock=("event_date", "event_time"),
     takes_deliveries=True,
+    shard_by="user_id",
 )
 CONVERSIONS = TableSpec(
     "conversions",
@@ -84,6 +87,7 @@ CONVERSIONS = TableSpec(
     key=("conv_id",),
     clock=("conv_date", "conv_time"),
     takes_deliveries=True,
+    shard_by="user_id",
 )
 COSTS = TableSpec(
     "session_costs",
@@ -91,6 +95,7 @@ COSTS = TableSpec(
     key=("session_id",),
     optional=("cost",),
     takes_deliveries=True,
+    shard_by="session_id",
 )
 RESPONSES = TableSpec(
     "scorer_responses",
@@ -103,17 +108,18 @@ SESSION_FEED = FeedSpec.of("session_feed", SESSIONS)
 CONVERSION_FEED = FeedSpec.of("conversion_feed", CONVERSIONS)
 COST_FEED = FeedSpec.of("cost_feed", COSTS)
 
-# Credit is replaced a whole journey at a time, and the report a whole day at a time.
+# Credit is replaced a whole journey at a time.
 ATTRIBUTION = TableSpec(
     "attribution_customer_journey",
     {"conv_id": "string", "session_id": "string", "ihc": "double"},
     key=("conv_id",),
     spread_by="session_id",
+    shard_by="conv_id",
 )
 REPORT = TableSpec(
     "channel_reporting",
     {"channel_name": "string", "date": "string", "cost": "double", "ihc": "double", "ihc_revenue": "double"},
-    key=("date",),
+    key=("channel_name", "date"),
     optional=("cost",),
 )
 
@@ -133,6 +139,17 @@ SCORES = TableSpec(
     "scores", {"conversion_id": "string", "session_id": "string", **dict.fromkeys(PHASES, "double"), "ihc": "double"}
 )
 
+MARKETS = TableSpec(
+    "markets",
+    {"market_id": "bigint", "households": "bigint", "paused_channel": "string"},
+    key=("market_id",),
+    optional=("paused_channel",),
+)
+_MARKET_LINE = {"line_id": "bigint", "market_id": "bigint", "date": "string"}
+MARKET_SPEND = TableSpec("market_spend", {**_MARKET_LINE, "channel_name": "string", "cost": "double"}, key=("line_id",))
+MARKET_SALES = TableSpec("market_sales", {**_MARKET_LINE, "revenue": "double"}, key=("line_id",))
+
+MARKET_TABLES = (MARKETS, MARKET_SPEND, MARKET_SALES)
 SOURCE_TABLES = (SESSIONS, CONVERSIONS, COSTS)
 CORE_TABLES = (*SOURCE_TABLES, ATTRIBUTION, REPORT)
 FEEDS = (SESSION_FEED, CONVERSION_FEED, COST_FEED)

@@ -1,237 +1,246 @@
-"""Stored tables, written so that a job can stop at any moment and run again.
+"""Stored tables: plain folders of Parquet or JSON files, at fixed paths, that any tool can read.
 
-Overwriting a Parquet folder in place deletes the old rows before the new ones exist. Here every write goes to a new
-numbered subfolder instead, and counts only once Spark has put its ``_SUCCESS`` marker there. Readers therefore see
-the old or the new table and nothing between. A small change to a large table is written as a patch of only the changed
-keys. Nothing is ever deleted; ``Table.obsolete_folders`` tells a retention job what it may remove. A table takes one
-writer at a time.
+Overwriting a folder in place deletes the old rows before the new ones exist, so new rows are written aside and then
+switched in. Large tables are partitioned into shards by a hash, and a change rewrites only the shards that it touches.
+A warehouse takes one job at a time.
 """
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+import math
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.slices import Slices
-from touchline.sources.folders import Folder, scratch_folder
+from touchline.session import input_bytes
+from touchline.sources.catalog import register_tables
+from touchline.sources.folders import Folder, materialize, scratch_folder
 from touchline.sources.inputs import Sources
 from touchline.sources.schemas import CORE_TABLES, SOURCE_TABLES, TableSpec
+from touchline.sources.switch import WRITES, Write, finish_switches
 
-MAX_PATCHES = 64
+SHARDS = "spark.touchline.shards"
 
-_FOLDER_NAME = re.compile(r"(\d+)-(full|compacted|patch)-?(.*)")
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "mode": "FAILFAST",
-    },
-}
+_SHARD = "shard_of_"
+_STAMP = "_version"
+_MOST_PUSHED_VALUES = 1_000
+_FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false", "mode": "FAILFAST"}}
 
 
-class HistoryError(LookupError):
-    """A table cannot say which of its rows changed since some version."""
+def _shards_for(rows: DataFrame) -> int:
+    """The number of shards and their size both grow with the root of a table's: 100 TB gets 40,000 of 2.5 GB."""
+    return int(rows.sparkSession.conf.get(SHARDS, None) or max(math.isqrt(input_bytes(rows) // 2**16), 1))
 
 
-class _Write(NamedTuple):
-    version: int
-    kind: str
-    note: str
+def _shard(spec: TableSpec, count: int) -> Column:
+    return F.pmod(F.xxhash64(spec.shard_by), count).alias(f"{_SHARD}{count}")
 
-    @property
-    def name(self) -> str:
-        return f"{self.version:06d}-{self.kind}-{self.note}".rstrip("-")
+
+def _load(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    return spark.read.load(path, spec.file_format, spec.ddl, **_FORMAT_OPTIONS[spec.file_format])
 
 
 class Table:
-    """A table made of one whole write and the patches that followed it."""
+    """One table of a warehouse. As after any overwrite, DataFrames read from it do not outlive its next write."""
+
+    def __init__(self, warehouse: "Warehouse", spec: TableSpec):
+        self.warehouse, self.spec = warehouse, spec
+        self.path = f"{warehouse.path}/{spec.name}"
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark = spark
-        self.path = path
-        self.spec = spec
-        self._folder = Folder(spark, path)
+    def stamp(self) -> list[str]:
+        """The table's version, then those of the tables that it was computed from; empty if it does not exist."""
+        root, file = self.warehouse.root, f"{self.spec.name}/{_STAMP}"
+        return root.read_text(file).split(",") if root.holds(file) else []
 
     @property
-    def version(self) -> int:
-        """The number of the last finished write; 0 if the table does not exist."""
-        return next((write.version for write in reversed(self._live())), 0)
+    def version(self) -> str:
+        """A text that changes with every write; it is empty if the table does not exist."""
+        return next(iter(self.stamp()), "")
 
     @property
-    def note(self) -> str:
-        """The short text that was stored together with the last finished write."""
-        return next((write.note for write in reversed(self._live())), "")
+    def shard_count(self) -> int:
+        """The number of shards, which their folders' names tell."""
+        names = (name for name in self.warehouse.root.names(self.spec.name) if name.startswith(_SHARD))
+        return int(next(names, "1").removeprefix(_SHARD).partition("=")[0])
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
         columns = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())
-        return self.spark.range(1).selectExpr(*columns).limit(0)
-
-    def create_if_missing(self) -> None:
-        """Store the declared schema without rows, unless the table exists."""
-        if not self.version:
-            self.replace(self.no_rows())
-
-    def read(self) -> DataFrame:
-        """The current rows; later writes do not affect the returned DataFrame."""
-        return self._rows(self._live())
-
-    def replace(self, rows: DataFrame, *, note: str = "") -> str:
-        """Replace all rows, and return the folder that now holds them."""
-        return self._save(rows.select(*self.spec.columns), self._next_write("full", note))
-
-    def patch(self, rows: DataFrame, *, keys: DataFrame | None = None, note: str = "") -> None:
-        """Replace or add one row for each key in ``rows``, without rewriting the others.
-
-        To remove keys or to give one several rows, pass ``keys``: all the keys to replace, each once.
-        """
-        if len(self._live()) > MAX_PATCHES:
-            self.compact()
-        write = self._next_write("patch", note)
-        version = f"{write.version} AS _version"
-        entries = rows.selectExpr(*self.spec.columns, version, "true AS _is_row", f"{keys is None} AS _is_key")
-        if keys is not None:
-            markers = keys.selectExpr(*self.spec.key, version, "false AS _is_row", "true AS _is_key")
-            entries = entries.unionByName(markers, allowMissingColumns=True)
-        self._save(entries, write)
-
-    def changes_since(self, version: int) -> "Change":
-        """What the patches after a version did; raises ``HistoryError`` if patches alone no longer tell."""
-        writes, earlier, now = self._writes(), self._live(until=version), self._live()
-        later = [write for write in writes if write.version > version and self._finished(write)]
-        if any(write.kind == "full" for write in later):
-            raise HistoryError(f"{self.path} was replaced after version {version}.")
-        if any(write.kind == "compacted" for write in later):
-            first = earlier[0].version if earlier and earlier[0].kind != "patch" else 1
-            if not {write.version for write in writes}.issuperset(range(first, now[0].version)):
-                raise HistoryError(f"Folders of {self.path} that version {version} needs were removed.")
-        return Change(self, earlier, [write for write in later if write.kind == "patch"], now)
-
-    def compact(self) -> str:
-        """Fold the patches into one plain folder, which any reader of the file format can open, and return it."""
-        rows = Table(self.spark, self.path, self.spec.stamped).read()
-        return self._save(rows, self._next_write("compacted", self.note))
+        return self.warehouse.spark.range(1).selectExpr(*columns).limit(0)
+
+    def read(self, shards: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all shards, or of some."""
+        if shards == [] or not self.warehouse.root.holds(self.spec.name):
+            return self.no_rows()
+        rows = _load(self.warehouse.spark, self.path, self.spec)
+        if shards and len(shards) < (count := self.shard_count):
+            rows = rows.where(f"{_SHARD}{count} IN ({', '.join(map(str, shards))})")
+        return rows.select(*self.spec.columns)
+
+    def shards_of(self, rows: DataFrame) -> list[int]:
+        """The shards in which some rows belong."""
+        if (count := self.shard_count) == 1:
+            return [] if rows.isEmpty() else [0]
+        return [shard for (shard,) in rows.select(_shard(self.spec, count)).distinct().collect()]
+
+    def near(self, wanted: DataFrame, column: str) -> DataFrame:
+        """At least the rows that have one of the wanted values in a column, from as few files as the layout allows."""
+        if self.shard_count == 1:
+            return self.read()
+        if column == self.spec.shard_by:
+            return self.read(self.shards_of(wanted))
+        values = [value for (value,) in wanted.select(column).take(_MOST_PUSHED_VALUES + 1)]
+        return self.read().where(F.col(column).isin(values)) if len(values) <= _MOST_PUSHED_VALUES else self.read()
+
+    def with_keys(self, keys: DataFrame) -> DataFrame:
+        """Exactly the rows that have one of some keys."""
+        key, salt = list(self.spec.key), []
+        rows, keys = self.near(keys, self.spec.shard_by if self.spec.shard_by in key else key[0]), keys.select(key)
+        if self.spec.spread_by:
+            rows, keys, salt = Slices.find(key[0], [self.spec.spread_by], rows).salted(rows, keys, "salt")
+        return rows.join(keys, key + salt, "left_semi").select(*self.spec.columns)
 
-    def obsolete_folders(self) -> list[str]:
-        """The superseded and abandoned writes, which may go once the tables derived from this one are current."""
-        live = self._live()
-        return [f"{self.path}/{write.name}" for write in self._writes() if write not in live]
-
-    def _writes(self) -> list[_Write]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
-        return sorted(_Write(int(match[1]), match[2], match[3]) for match in matches)
-
-    def _finished(self, write: _Write) -> bool:
-        return self._folder.holds(f"{write.name}/_SUCCESS")
-
-    def _live(self, until: float = float("inf")) -> list[_Write]:
-        """The last finished whole write, if there is one, and the finished patches after it, oldest first."""
-        live = []
-        for write in reversed(self._writes()):
-            if write.version <= until and self._finished(write):
-                live.insert(0, write)
-                if write.kind != "patch":
-                    break
-        return live
-
-    def _next_write(self, kind: str, note: str) -> _Write:
-        return _Write(max((write.version for write in self._writes()), default=0) + 1, kind, note)
-
-    def _save(self, rows: DataFrame, write: _Write) -> str:
-        path = f"{self.path}/{write.name}"
-        rows.write.options(**_FORMAT_OPTIONS[self.spec.file_format], **_MARK_SUCCESS).save(path, self.spec.file_format)
-        return path
+    def change(self, rows: DataFrame, keys: DataFrame | None = None) -> "Change":
+        """The change that gives keys these rows. To remove keys as well, pass all ``keys`` that are to be replaced."""
+        after = materialize(rows.select(*self.spec.columns))
+        return Change(self, materialize(self.with_keys(after if keys is None else keys)), after)
 
-    def _load(self, writes: Sequence[_Write], schema: str) -> DataFrame:
-        paths = [f"{self.path}/{write.name}" for write in writes]
-        return self.spark.read.load(paths, self.spec.file_format, schema, **_FORMAT_OPTIONS[self.spec.file_format])
-
-    def _entries(self, writes: Sequence[_Write]) -> DataFrame:
-        """Stored entries with their marks: whether each is a row, names a replaced key, or both; null if no patch."""
-        return self._load(writes, f"{self.spec.ddl}, _version int, _is_row boolean, _is_key boolean")
-
-    def _rows(self, writes: Sequence[_Write]) -> DataFrame:
-        """The rows of some consecutive writes, without those whose key a later one of them replaced."""
-        if not any(write.kind == "patch" for write in writes):
-            return self._load(writes, self.spec.ddl) if writes else self.no_rows()
-        rows = self._entries(writes).where("_is_row IS NOT false")
-        if len(writes) == 1:
-            return rows.selectExpr(*self.spec.columns)
-        return self._join_keys(rows, writes[1:], "left_anti", "coalesce(stored._version, 0) < patched._version")
-
-    def _join_keys(self, rows: DataFrame, patches: Sequence[_Write], how: str, condition: str = "true") -> DataFrame:
-        """Semi or anti join rows with the keys of some patches."""
-        keys, salt = self._entries(patches).where("_is_key"), []
-        if self.spec.spread_by:
-            rows, keys, salt = Slices.find(self.spec.key[0], [self.spec.spread_by], rows).salted(rows, keys, "_salt")
-        same_key = " AND ".join(f"stored.{name} = patched.{name}" for name in (*self.spec.key, *salt))
-        joined = rows.alias("stored").join(keys.alias("patched"), F.expr(f"{same_key} AND {condition}"), how)
-        return joined.selectExpr(*self.spec.columns)
-
-
-@dataclass(frozen=True)
-class Change:
-    """How patches changed a table between two versions."""
-
-    _table: Table
-    _earlier: Sequence[_Write]
-    _patches: Sequence[_Write]
-    _now: Sequence[_Write]
-
-    @cached_property
-    def keys(self) -> DataFrame:
-        """The keys that were written or removed, once for each patch."""
-        markers = self._table._entries(self._patches).where("_is_key") if self._patches else self._table.no_rows()
-        return markers.select(*self._table.spec.key)
-
-    @cached_property
-    def before(self) -> DataFrame:
-        """The rows that those keys had."""
-        if not self._patches:
-            return self._table.no_rows()
-        return self._table._join_keys(self._table._rows(self._earlier), self._patches, "left_semi")
-
-    @cached_property
-    def after(self) -> DataFrame:
-        """The rows that those keys have now."""
-        return self._table._rows(self._patches)
-
-    @cached_property
+    def replace(self, rows: DataFrame) -> None:
+        """Replace all rows."""
+        with self.warehouse.update() as update:
+            update.replace(self.spec, rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to a table that has no shards, leaving its files as they are."""
+        with self.warehouse.update() as update:
+            update.append(self.spec, rows)
+
+    def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Make a ``change``."""
+        with self.warehouse.update() as update:
+            if self.version:
+                update.apply(self.change(rows, keys))
+            else:
+                update.replace(self.spec, rows)
+
+
+class Change(NamedTuple):
+    """A change that is yet to be made to a table: the rows that some keys have ``before`` it, and ``after`` it."""
+
+    table: Table
+    before: DataFrame
+    after: DataFrame
+
+    @property
     def touched(self) -> DataFrame:
-        """The rows of those keys in both their old and their new form."""
+        """The changed rows in both their old and their new form."""
         return self.before.unionByName(self.after)
 
-    @cached_property
-    def current(self) -> DataFrame:
-        """All the table's rows now."""
-        return self._table._rows(self._now)
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        """Some of the table's rows without those that the change replaces, and with all that it brings."""
+        spec = self.table.spec
+        same_row = " AND ".join(f"kept.{name} <=> gone.{name}" for name in filter(None, (*spec.key, spec.spread_by)))
+        return rows.alias("kept").join(self.before.alias("gone"), F.expr(same_row), "left_anti").unionByName(self.after)
+
+    def around(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that some keys have before and after; the changed keys must be among them."""
+        rows = materialize(self.table.with_keys(wanted))
+        return rows, self.applied_to(rows)
+
+
+class Update:
+    """Writes to any number of tables, once to each, that take effect together."""
+
+    def __init__(self, warehouse: "Warehouse"):
+        self._warehouse, self.write = warehouse, Write(warehouse.root)
+        self._paths: list[str] = []
+        self._inputs: dict[TableSpec, Sequence[TableSpec]] = {}
+
+    def replace(self, spec: TableSpec, rows: DataFrame, inputs: Sequence[TableSpec] = ()) -> DataFrame:
+        """Replace a table with rows computed from the stored ``inputs``, if any; returns them for further steps."""
+        path = self._save(spec, rows, _shards_for(rows) if spec.shard_by else 1)
+        self._paths.append(spec.name)
+        self._inputs[spec] = inputs
+        return _load(rows.sparkSession, path, spec).select(*spec.columns)
+
+    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Add files to a table."""
+        self._save(spec, rows, 1)
+        self._swap_entries(spec, self._warehouse.root.names(f"{self.write.new}/{spec.name}"), ())
+
+    def apply(self, change: Change, inputs: Sequence[TableSpec] = ()) -> None:
+        """Rewrite the shards that a change touches, or the whole table if it touches all or has outgrown them."""
+        table, spec = change.table, change.table.spec
+        count, shards = table.shard_count, table.shards_of(change.touched)
+        if not table.version or len(shards) == count or spec.shard_by and _shards_for(table.read()) >= 2 * count:
+            self.replace(spec, change.applied_to(table.read()), inputs)
+        elif shards or inputs:
+            if shards:
+                self._save(spec, change.applied_to(table.read(shards)), count)
+            self._swap_entries(spec, [f"{_SHARD}{count}={shard}" for shard in shards], inputs)
+
+    def _swap_entries(self, spec: TableSpec, entries: Sequence[str], inputs: Sequence[TableSpec]) -> None:
+        self._paths.extend([f"{spec.name}/{entry}" for entry in (*entries, _STAMP)])
+        self._inputs[spec] = inputs
+
+    def _save(self, spec: TableSpec, rows: DataFrame, shards: int) -> str:
+        rows, options, partitions = rows.select(*spec.columns), dict(_FORMAT_OPTIONS[spec.file_format]), []
+        if shards > 1:
+            if spec.shard_by not in spec.key:
+                # A key can be in any shard, and Bloom filters let a lookup skip the files without it.
+                keys_per_block = min(input_bytes(rows) // 8 // shards + 1_000, 2**23)
+                options[f"parquet.bloom.filter.expected.ndv#{spec.key[0]}"] = keys_per_block
+                options["parquet.bloom.filter.max.bytes"] = 2**24
+            partitions = [f"{_SHARD}{shards}"]
+            rows = rows.select("*", _shard(spec, shards)).hint("rebalance", *partitions)
+            rows = rows.sortWithinPartitions(*partitions, *(spec.clock or ())[:1])
+        path = f"{self._warehouse.path}/{self.write.new}/{spec.name}"
+        rows.write.options(**options).save(path, spec.file_format, partitionBy=partitions or None)
+        return path
+
+    def commit(self) -> None:
+        """Stamp the tables with their versions, and switch them in."""
+        warehouse, write = self._warehouse, self.write
+        written = {spec.name: warehouse[spec].version for spec in self._inputs}
+        for spec, inputs in self._inputs.items():
+            versions = (write.name if each.name in written else warehouse[each].version for each in (spec, *inputs))
+            warehouse.root.write_text(f"{write.new}/{spec.name}/{_STAMP}", ",".join(versions))
+        if written:
+            write.switch_in(self._paths, written)
+        if warehouse.database and any(spec.name in written for spec in CORE_TABLES):
+            existing = [spec for spec in CORE_TABLES if warehouse.root.holds(spec.name)]
+            register_tables(warehouse.spark, warehouse.database, warehouse.root.create(), existing)
 
 
 class Warehouse:
-    """A folder with one subfolder for each stored table."""
+    """A folder with one subfolder for each table. With a ``database``, the core tables are named in the catalog."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, database: str | None = None):
+        self.spark, self.path, self.database = spark, path.rstrip("/"), database
+        self.root = Folder(spark, self.path)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse that lasts until the application ends, for one-off runs."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def scratch(cls, spark: SparkSession, named: bool = False) -> "Warehouse":
+        """An empty warehouse that lasts until the application ends, for one-off runs; if ``named``, with a database."""
+        return cls(spark, scratch_folder(spark, "warehouse"), f"touchline_{uuid.uuid4().hex}" if named else None)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.path}/{spec.name}", spec)
+        finish_switches(self.root)
+        return Table(self, spec)
+
+    @contextmanager
+    def update(self) -> Iterator[Update]:
+        """The writes made inside the block take effect together at its end, or not at all if it fails."""
+        update = Update(self)
+        try:
+            yield update
+        except BaseException:
+            update.write.abandon()
+            raise
+        update.commit()
 
     def sources(self) -> Sources:
         """The current sessions, conversions and costs; raises if the warehouse was never set up."""
@@ -240,7 +249,7 @@ class Warehouse:
             raise FileNotFoundError(f"{self.path} lacks {', '.join(missing)}; set the warehouse up first.")
         return Sources(*(self[spec].read() for spec in SOURCE_TABLES))
 
-    def create_views(self, specs: Sequence[TableSpec] = CORE_TABLES) -> None:
-        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
-        for spec in specs:
-            self[spec].read().createOrReplaceTempView(spec.name)
+    def obsolete_folders(self) -> list[str]:
+        """What earlier runs wrote and is now replaced or was never finished, for a retention job to remove."""
+        finish_switches(self.root)
+        return [f"{self.path}/{WRITES}/{name}" for name in self.root.names(WRITES)]

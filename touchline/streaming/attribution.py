@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.journeys import Journeys
 from touchline.operators.scoring import Scorer, score_journeys, with_scores
-from touchline.plans.refresh import Attribution, ChannelReport
+from touchline.plans.refresh import report_tables
 from touchline.plans.setup import scratch_copy
 from touchline.plans.upserts import Deliveries
-from touchline.sources.derived import DerivedTable, KeyFilter
+from touchline.sources.derived import DerivedTable
 from touchline.sources.inputs import read_input
 from touchline.sources.schemas import CONVERSION_FEED, CONVERSIONS, FEEDS, REPORT, SESSIONS, SOURCE_TABLES, TableSpec
-from touchline.sources.tables import Change, Warehouse
+from touchline.sources.tables import Change, Table, Warehouse
 from touchline.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, await_all, follow_feeds, replay, replay_feeds
 
 
@@ -20,7 +20,7 @@ def keep_report_current(
     warehouse: Warehouse, streams: Deliveries, scorer: Scorer = score_journeys, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
     """Merge the feeds into the source tables, rescore the journeys they reach and restate the days those touch."""
-    return follow_feeds(warehouse, streams, [Attribution(scorer), ChannelReport()], trigger)
+    return follow_feeds(warehouse, streams, report_tables(scorer), trigger)
 
 
 def stream_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,21 +44,22 @@ class OrderCredit(DerivedTable):
         },
         key=("conv_id",),
         spread_by="session_id",
+        shard_by="conv_id",
     )
     inputs = (CONVERSIONS,)
 
     def __init__(self, sessions: DataFrame):
         self.sessions = sessions
 
-    def stale_keys(self, conversions: Change) -> DataFrame:
-        """The new and the corrected orders."""
-        return conversions.keys
-
-    def compute(self, wanted: KeyFilter, conversions: DataFrame) -> DataFrame:
-        """The credit and credited revenue of the wanted orders."""
-        scored = with_scores(Journeys.build(self.sessions, wanted(conversions)))
+    def compute(self, conversions: DataFrame) -> DataFrame:
+        """The credit and credited revenue of these orders."""
+        scored = with_scores(Journeys.build(self.sessions, conversions.select(*CONVERSIONS.columns)))
         return scored.rows.withColumn("ihc_revenue", F.col("ihc") * F.col("revenue"))
 
+    def follow(self, table: Table, conversions: Change) -> Change:
+        """Score the new and the corrected orders."""
+        return table.change(self.compute(conversions.after), keys=conversions.after)
+
 
 def score_arriving_orders(
     warehouse: Warehouse, feed: DataFrame, sessions: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP

@@ -8,7 +8,15 @@ from touchline.operators.feeds import valid_deliveries
 from touchline.plans.upserts import quarantine
 from touchline.sources.schemas import SESSION_FEED
 from touchline.sources.tables import Warehouse
-from touchline.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, await_all, replay, writer
+from touchline.streaming.runtime import (
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    await_all,
+    for_each_increment,
+    keep_state_on_disk,
+    replay,
+    writer,
+)
 
 SESSION_LOG = "session_log"
 
@@ -16,16 +24,18 @@ SESSION_LOG = "session_log"
 def land_sessions(warehouse: Warehouse, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
     """Append each valid delivery once to a log divided by ``event_date``, and quarantine the others.
 
-    A repeat may come at any time, so the query remembers every delivery id; use the RocksDB state store at scale.
+    A repeat may come at any time, so the query remembers every delivery id, on disk.
     """
+    keep_state_on_disk(feed.sparkSession)
     unique = valid_deliveries(feed, SESSION_FEED).dropDuplicates(["delivery_id"])
     # A day's rows are gathered into few files, but a busy day is split by ranges of about a million delivery ids.
     gathered = unique.repartition("event_date", F.shiftright("delivery_id", 20))
     log = writer(gathered, warehouse, SESSION_LOG, trigger).format("parquet").partitionBy("event_date")
-    rejects = writer(feed, warehouse, f"{SESSION_LOG}_quarantine", trigger).foreachBatch(
-        lambda increment, _: quarantine(warehouse, {SESSION_FEED: increment})
-    )
-    return [log.start(f"{warehouse.path}/{SESSION_LOG}"), rejects.start()]
+    rejects = writer(feed, warehouse, f"{SESSION_LOG}_quarantine", trigger)
+    return [
+        log.start(f"{warehouse.path}/{SESSION_LOG}"),
+        for_each_increment(rejects, lambda increment: quarantine(warehouse, {SESSION_FEED: increment})),
+    ]
 
 
 def read_session_log(warehouse: Warehouse) -> DataFrame:

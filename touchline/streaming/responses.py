@@ -8,12 +8,21 @@ from touchline.functions.clock import format_instant
 from touchline.operators.responses import CREDIT_FIELDS, PARTIAL_STATUS, accepted_scores, latest_scores, parse_responses
 from touchline.sources.schemas import ATTRIBUTION, RESPONSES, TableSpec
 from touchline.sources.tables import Warehouse
-from touchline.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, await_all, replay, upsert_updates, writer
+from touchline.streaming.runtime import (
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    await_all,
+    keep_state_on_disk,
+    replay,
+    upsert_updates,
+    writer,
+)
 
 RECEIVED_CREDIT = TableSpec(
     "received_attribution",
     {**ATTRIBUTION.columns, "batch_id": "bigint", "times_scored": "bigint"},
     key=("conv_id", "session_id"),
+    shard_by="conv_id",
 )
 SCORER_HEALTH = TableSpec(
     "scorer_health",
@@ -36,6 +45,7 @@ def take_in_responses(
     warehouse: Warehouse, responses: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
     """Keep the newest score of each conversion and session, and set aside what cannot be used."""
+    keep_state_on_disk(responses.sparkSession)
     set_aside = writer(unusable_answers(responses), warehouse, SET_ASIDE, trigger).format("parquet")
     return [
         upsert_updates(latest_scores(accepted_scores(responses)), warehouse, RECEIVED_CREDIT, trigger),

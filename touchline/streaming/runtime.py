@@ -1,6 +1,6 @@
 """Reading feeds as streams, and starting and awaiting streaming queries."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from touchline.plans.upserts import Deliveries, merge_feeds
 from touchline.session import run_together
 from touchline.sources.derived import DerivedTable
-from touchline.sources.folders import Folder, scratch_folder
+from touchline.sources.folders import Folder, scratch_folder, scratch_scope
 from touchline.sources.inputs import read_input
 from touchline.sources.schemas import FeedSpec, TableSpec
 from touchline.sources.tables import Warehouse
@@ -21,6 +21,13 @@ Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 REPLAY_INCREMENTS = 3
 
+_ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(spark: SparkSession, path: str, spec: TableSpec, files_per_increment: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema."""
@@ -48,32 +55,45 @@ def writer(rows: DataFrame, warehouse: Warehouse, name: str, trigger: Trigger) -
     return rows.writeStream.option("checkpointLocation", f"{warehouse.path}/checkpoints/{name}").trigger(**trigger)
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have the session's new streams use RocksDB, unless it has chosen a store, as their state outgrows any heap."""
+    for name, value in _ROCKSDB_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def for_each_increment(stream: DataStreamWriter, absorb: Callable[[DataFrame], object]) -> StreamingQuery:
+    """Start a query that hands each increment to a function, and then frees the scratch space that this used."""
+
+    def scoped(increment: DataFrame, _: int) -> None:
+        with scratch_scope():
+            absorb(increment)
+
+    return stream.foreachBatch(scoped).start()
+
+
 def upsert_updates(totals: DataFrame, warehouse: Warehouse, spec: TableSpec, trigger: Trigger) -> StreamingQuery:
     """Store a streaming aggregate. Each update is its key's whole new row, so writing one twice does no harm."""
-    table = warehouse[spec]
     updates = writer(totals, warehouse, spec.name, trigger).outputMode("update")
-    return updates.foreachBatch(lambda changed, _: table.patch(changed)).start()
+    return for_each_increment(updates, warehouse[spec].upsert)
 
 
 def follow_feeds(
     warehouse: Warehouse, streams: Deliveries, derived: Sequence[DerivedTable], trigger: Trigger
 ) -> list[StreamingQuery]:
-    """Merge each increment of some feeds into their tables, then refresh the tables derived from those, in order.
+    """Merge each increment of some feeds into their tables, together with the tables derived from those.
 
     The feeds share one query, so their merges never race. The state lies in the tables rather than in the query, where
-    a correction's old row can be looked up. Merging and refreshing are both idempotent, which makes a replayed
-    increment harmless.
+    a correction's old row can be looked up. A replayed increment brings nothing newer, and so changes nothing.
     """
 
-    def absorb(increment: DataFrame, _: int) -> None:
+    def absorb(increment: DataFrame) -> None:
         parts = {feed: increment.where(F.col("feed") == feed.name).select(*feed.columns) for feed in streams}
-        merge_feeds(warehouse, parts)
-        for table in derived:
-            table.refresh(warehouse)
+        merge_feeds(warehouse, parts, derived)
 
     tagged = (rows.withColumn("feed", F.lit(feed.name)) for feed, rows in streams.items())
     deliveries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-    return [writer(deliveries, warehouse, derived[-1].spec.name, trigger).foreachBatch(absorb).start()]
+    return [for_each_increment(writer(deliveries, warehouse, derived[-1].spec.name, trigger), absorb)]
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

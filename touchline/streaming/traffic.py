@@ -1,21 +1,24 @@
 """Live views of traffic, spend and open journeys, in which each session counts once, as last corrected."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.clock import format_instant
-from touchline.operators.journeys import JOURNEY_ORDER, timed_orders, timed_sessions
+from touchline.operators.journeys import JOURNEY_ORDER, heavy_buyers, timed_orders, timed_sessions
 from touchline.operators.reporting import cost_entries
 from touchline.operators.slices import Slices
 from touchline.plans.upserts import Deliveries
-from touchline.sources.derived import DerivedTable, KeyFilter
+from touchline.sources.derived import DerivedTable, SummedTable
+from touchline.sources.folders import materialize
 from touchline.sources.schemas import CONVERSIONS, COSTS, FEEDS, SESSIONS, TableSpec
-from touchline.sources.tables import Change, Warehouse
+from touchline.sources.tables import Change, Table, Warehouse
 from touchline.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, await_all, follow_feeds, replay_feeds
 
 
-class HourlyTraffic(DerivedTable):
+class HourlyTraffic(SummedTable):
     """Sessions, exact distinct users and engagement per channel and hour."""
 
     spec = TableSpec(
@@ -33,14 +36,18 @@ class HourlyTraffic(DerivedTable):
     def _with_hour(sessions: DataFrame) -> DataFrame:
         return sessions.withColumn("hour_start", F.expr("concat(event_date, ' ', left(event_time, 2), ':00:00')"))
 
-    def stale_keys(self, sessions: Change) -> DataFrame:
-        """The hours that a changed session left or entered."""
-        return self._with_hour(sessions.touched)
+    def affected(self, sessions: Change) -> Sequence[tuple[DataFrame, DataFrame]]:
+        """All sessions that share user, channel and hour with a changed one, over which distinct users add up too."""
+        stored = self._with_hour(sessions.table.near(sessions.touched, "user_id"))
+        touched = self._with_hour(sessions.touched).select("user_id", *self.spec.key).distinct()
+        stored, touched, _ = Slices.find("user_id", ["session_id"], stored).salted(stored, touched, "salt")
+        alike = materialize(stored.join(touched, touched.columns, "left_semi").select(sessions.after.columns))
+        return [(alike, sessions.applied_to(alike))]
 
-    def compute(self, wanted: KeyFilter, sessions: DataFrame) -> DataFrame:
-        """The counts of the wanted hours."""
+    def compute(self, sessions: DataFrame) -> DataFrame:
+        """The counts of these sessions."""
         return (
-            wanted(self._with_hour(timed_sessions(sessions)))
+            self._with_hour(timed_sessions(sessions))
             .groupBy(*self.spec.key)
             .agg(
                 F.count("*").alias("sessions"),
@@ -52,7 +59,7 @@ class HourlyTraffic(DerivedTable):
         )
 
 
-class ChannelSpend(DerivedTable):
+class ChannelSpend(SummedTable):
     """Sessions and spend per channel and day. A cost counts as soon as its session is there, whichever came first."""
 
     spec = TableSpec(
@@ -68,16 +75,17 @@ class ChannelSpend(DerivedTable):
         optional=("cost",),
     )
     inputs = (SESSIONS, COSTS)
+    amounts = {"cost": "billed_sessions"}
 
-    def stale_keys(self, sessions: Change, costs: Change) -> DataFrame:
-        """The days of changed sessions, and of sessions whose cost changed."""
-        repriced = sessions.current.join(costs.keys, "session_id", "left_semi")
-        return sessions.touched.unionByName(repriced).withColumnRenamed("event_date", "date")
+    def affected(self, sessions: Change, costs: Change) -> Sequence[tuple[DataFrame, DataFrame]]:
+        """The sessions and costs of which either changed."""
+        ids = sessions.after.select("session_id").union(costs.after.select("session_id"))
+        return [sessions.around(ids), costs.around(ids)]
 
-    def compute(self, wanted: KeyFilter, sessions: DataFrame, costs: DataFrame) -> DataFrame:
-        """The totals of the wanted days."""
+    def compute(self, sessions: DataFrame, costs: DataFrame) -> DataFrame:
+        """The totals of these sessions."""
         return (
-            wanted(sessions.withColumnRenamed("event_date", "date"))
+            sessions.withColumnRenamed("event_date", "date")
             .join(cost_entries(costs), "session_id", "left")
             .groupBy(*self.spec.key)
             .agg(F.count("*").alias("sessions"), F.count("cost").alias("billed_sessions"), F.sum("cost").alias("cost"))
@@ -95,21 +103,28 @@ class OpenJourneys(DerivedTable):
             **dict.fromkeys(("first_channel", "first_seen", "last_channel", "last_seen"), "string"),
         },
         key=("user_id",),
+        shard_by="user_id",
     )
     inputs = (SESSIONS, CONVERSIONS)
 
-    def stale_keys(self, sessions: Change, conversions: Change) -> DataFrame:
-        """The users whom a changed session or order left or joined."""
-        return sessions.touched.select("user_id").union(conversions.touched.select("user_id"))
+    def compute(self, sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+        """The open journeys of all users."""
+        return self._since_last_order(sessions, timed_orders(conversions), "left")
+
+    def follow(self, table: Table, sessions: Change, conversions: Change) -> Change:
+        """Look again at the users whom a changed session or order left or joined."""
+        users = materialize(sessions.touched.select("user_id").union(conversions.touched.select("user_id")).distinct())
+        visits, orders = (change.applied_to(change.table.near(users, "user_id")) for change in (sessions, conversions))
+        theirs = heavy_buyers(orders).join(timed_orders(orders), users).unionByName(users, allowMissingColumns=True)
+        return table.change(self._since_last_order(visits, theirs, "inner"), keys=users)
 
-    def compute(self, wanted: KeyFilter, sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-        """The open journeys of the wanted users."""
-        visits = timed_sessions(sessions)
-        buyers = timed_orders(wanted(conversions)).groupBy("user_id").agg(F.max("ordered_at").alias("last_order"))
+    @staticmethod
+    def _since_last_order(sessions: DataFrame, orders: DataFrame, how: str) -> DataFrame:
+        buyers = orders.groupBy("user_id").agg(F.max("ordered_at").alias("last_order"))
         slices = Slices.find("user_id", JOURNEY_ORDER, sessions, prepare=timed_sessions)
         visit = F.struct(*JOURNEY_ORDER, "channel_name")
         return (
-            slices.join(wanted(visits), buyers, "left")
+            slices.join(timed_sessions(sessions), buyers, how)
             .where("last_order IS NULL OR instant > last_order")
             .groupBy("user_id")
             .agg(F.count("*").alias("open_sessions"), F.min(visit).alias("first"), F.max(visit).alias("last"))
