@@ -1,5 +1,6 @@
 """Models against brute-force versions on awkward rows, and against held-out example data."""
 
+import json
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -11,8 +12,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import START, awkward_tables
 from tests.shop import shop
-from tests.support import assert_same_rows, data_folder, frame, select, tuples
+from tests.support import assert_same_rows, data_folder, frame, select, tuples, write_folder
 from touchline.analytics.audiences import exposure_groups
 from touchline.functions.clock import days_since_epoch
 from touchline.models import (
@@ -26,7 +28,7 @@ from touchline.models import (
     scorer_imitation,
     spend,
 )
-from touchline.models.parameters import ModelTooLargeError, fetch
+from touchline.models.fitting import ConvergenceError, minimise, nonnegative_least_squares
 from touchline.operators.journeys import Journeys
 from touchline.operators.reporting import daily_spend
 from touchline.operators.responses import accepted_scores
@@ -74,6 +76,8 @@ def test_removal_effects_equal_removing_each_channel_in_turn(slicing_spark, awkw
     wins = sum(targets[won] for targets in steps.values())
     expected = [(channel, effect, wins * effect / sum(effects.values())) for channel, effect in effects.items()]
     assert_same_rows(markov.markov_removal_attribution(slicing_spark, awkward_dir), expected)
+    counted = markov.count_steps(*read_sources(slicing_spark, awkward_dir)[:2])
+    assert_same_rows(markov.removal_effects(counted, states_per_task=len(effects) - 2), expected)
 
 
 def test_channel_rates_equal_sharing_session_by_session(slicing_spark, awkward_dir):
@@ -110,14 +114,6 @@ def test_channel_effects_equal_newtons_method_on_single_users(spark, awkward_dir
     assert np.allclose(odds, np.exp(weights), rtol=1e-8, atol=0)
 
 
-def test_channel_effects_are_the_same_by_the_method_for_many_channels(spark, monkeypatch):
-    sessions, conversions, _ = shop(spark)
-    groups = exposure_groups(sessions, conversions.where("user_id = 'u1'"))
-    by_newton = tuples(channel_effects.fit_channel_effects(groups))
-    monkeypatch.setattr(channel_effects, "MAX_NEWTON_CHANNELS", 0)
-    assert_same_rows(channel_effects.fit_channel_effects(groups), by_newton, tolerance=1e-3)
-
-
 def test_attribution_models_without_any_order(spark):
     sessions, nothing = shop(spark).sessions, frame(spark, CONVERSIONS, [])
     assert {row[1:] for row in tuples(markov.removal_effects(markov.count_steps(sessions, nothing)))} == {(0, 0)}
@@ -170,6 +166,14 @@ def test_phase_weights_beat_a_grid_search(spark, truth):
     assert fit.rmse[0] <= np.sqrt(np.mean((grid @ phases.T - shares) ** 2, axis=1)).min() + 1e-7
 
 
+def test_fitted_phase_weights_reproduce_the_archive_better_than_thirds(spark, example_dir):
+    fit = scorer_imitation.phase_weight_fit(spark, example_dir).toPandas()
+    scores = select(example_dir, f"SELECT {', '.join(PHASES)}, ihc FROM scores").df().dropna()
+    errors = (scores[fit.phase] @ weights - scores.ihc for weights in (list(fit.weight), [1 / 3] * 3))
+    fitted, thirds = ((error**2).mean() for error in errors)
+    assert set(fit.examples) == {len(scores)} and fit.rmse[0] == pytest.approx(fitted**0.5) and fitted < thirds
+
+
 def test_surrogate_beats_equal_shares_on_later_journeys(spark, example_dir):
     predicted = scorer_imitation.surrogate_scorer(spark, example_dir).toPandas()
     later = "FROM journeys LEFT JOIN archived USING (conv_id, session_id) WHERE conv_date >= '2025-04-07'"
@@ -195,33 +199,47 @@ def test_surrogate_needs_training_and_shares_equally_without_examples(spark, war
     assert {row.ihc for row in scorer_imitation.load_surrogate(warehouse)(journeys).collect()} == {1 / 3, 1 / 4, 1}
 
 
-def test_phase_model_recovers_planted_strengths(spark, warehouse):
-    rng, planted = np.random.default_rng(2), {"weak": 1, "fair": 2, "strong": 4}
-    records = []
-    for order in range(4000):
-        channels = rng.choice(list(planted), 4)
-        odds = np.array([planted[channel] for channel in channels])
-        holder = rng.choice(4, p=odds / odds.sum())
-        for place, channel in enumerate(channels):
-            time = f"2025-01-0{place + 1} 10:00:00"
-            records.append((str(place), channel, int(place == holder), 0, 0, str(order), 0, time))
-    phase_model.train_phase_model(warehouse, Journeys.from_records(frame(spark, JOURNEY_RECORDS, records)))
-    model = {row.channel_name: row for row in warehouse[phase_model.PHASE_MODEL].read().collect()}
-    for channel, strength in planted.items():
-        assert model[channel].holder_strength / model["weak"].holder_strength == pytest.approx(strength, rel=0.1)
-        assert model[channel].closer_strength == pytest.approx(1, rel=0.1)
-    assert [model["weak"][f"{phase}_weight"] for phase in PHASES] == pytest.approx([5 / 9, 2 / 9, 2 / 9], abs=0.01)
+def test_surrogate_never_looks_at_the_scores_of_the_journeys_it_predicts(spark, awkward_dir, tmp_path):
+    tables = awkward_tables()
+    query = "SELECT conv_id, session_id, place FROM journeys WHERE conv_date >= '2025-03-20'"
+    later = select(awkward_dir, query).fetchall()
+    # A made-up newest answer that gives all credit of the later journeys to their first session.
+    value = [{"conversion_id": order, "session_id": visit, "ihc": int(place == 1)} for order, visit, place in later]
+    tables[RESPONSES].append((10**6, START, json.dumps({"statusCode": 200, "value": value})))
+    folders = awkward_dir, write_folder(tmp_path, tables)
+    assert_same_rows(*(scorer_imitation.surrogate_scorer(spark, folder, date(2025, 3, 20)) for folder in folders))
 
 
-def test_phase_model_shares_each_phase_whole_also_among_unseen_channels(spark, warehouse, awkward_dir):
+def test_phase_model_recovers_planted_strengths_and_scores_unseen_channels(spark, warehouse, awkward_dir):
     with pytest.raises(ValueError, match="train one first"):
         phase_model.load_phase_model(warehouse)
-    phase_model.train_phase_model(warehouse, Journeys.build(*shop(spark)[:2]))
-    scores = phase_model.load_phase_model(warehouse)(Journeys.build(*read_sources(spark, awkward_dir)[:2])).toPandas()
-    shares = scores.set_index(["conversion_id", "session_id"])
+    rng, planted, weights = np.random.default_rng(2), {"weak": 1, "fair": 2, "strong": 4}, (0.5, 0.2, 0.3)
+    records, scores = [], []
+    for order in range(1000):
+        channels = rng.choice(list(planted), 4)
+        for place, channel in enumerate(channels):
+            phases = float(place == 0), planted[channel] / sum(map(planted.get, channels)), 0.25
+            records.append((str(place), channel, 0, 0, 0, str(order), 0, f"2025-01-0{place + 1} 10:00:00"))
+            scores.append((str(order), str(place), *phases, np.dot(phases, weights)))
+    journeys = Journeys.from_records(frame(spark, JOURNEY_RECORDS, records))
+    archived = frame(spark, SCORES, scores).withColumn("batch_id", F.lit(1))
+    phase_model.train_phase_model(warehouse, scorer_imitation.labelled_journeys(journeys, archived))
+    model = {(row.phase, row.level): row for row in warehouse[phase_model.PHASE_MODEL].read().collect()}
+    for channel, strength in planted.items():
+        assert model["holder", channel].strength / model["holder", "weak"].strength == pytest.approx(strength, rel=0.1)
+        assert model["closer", channel].strength == pytest.approx(1, rel=0.1)
+    assert [model[phase, "weak"].phase_weight for phase in PHASES] == pytest.approx(weights, abs=0.01)
+
+    scored = phase_model.load_phase_model(warehouse)(Journeys.build(*read_sources(spark, awkward_dir)[:2])).toPandas()
+    shares = scored.set_index(["conversion_id", "session_id"])
     assert (shares >= 0).all(axis=None) and np.allclose(shares.groupby("conversion_id").sum(), 1)
 
 
+def test_trained_phase_model_beats_the_rule_on_held_out_journeys(spark, example_dir):
+    model = phase_model.attribution_model_training(spark, example_dir).first()
+    assert model.model_error < 0.6 * model.rule_error
+
+
 def test_propensity_ranks_later_buyers_first_without_seeing_them(spark, example_dir):
     predicted = propensity.conversion_propensity(spark, example_dir)
     known = f"""
@@ -299,11 +317,29 @@ def test_media_mix_finds_the_channel_that_drives_sales(spark):
     assert effective.carry_over == 0.5 and effective.holdout_error < 0.25 * effective.baseline_error
 
 
-def test_media_mix_on_awkward_rows(spark, awkward_dir):
-    assert media_mix.media_mix_model(spark, awkward_dir).agg(F.min("incremental_revenue")).first()[0] >= 0
-
-
-def test_oversized_totals_are_refused_rather_than_cut(spark):
-    assert fetch(spark.range(5), limit=5).num_rows == 5
-    with pytest.raises(ModelTooLargeError):
-        fetch(spark.range(6), limit=5)
+@pytest.mark.parametrize("data", ["awkward_dir", "example_dir"])
+def test_media_mix_counts_all_spend_and_stays_within_booked_revenue(request, spark, data):
+    folder = request.getfixturevalue(data)
+    fit = media_mix.media_mix_model(spark, folder).toPandas()
+    (booked,) = select(folder, "SELECT sum(revenue) FROM purchases").fetchone()
+    costs = select(folder, "SELECT channel_name, sum(cost) FROM billed WHERE day IS NOT NULL GROUP BY ALL").fetchall()
+    assert fit.incremental_revenue.min() >= 0 and 0 < fit.incremental_revenue.sum() < booked
+    assert_same_rows(zip(fit.channel_name, fit.cost, strict=True), costs)
+
+
+def test_a_fit_that_has_not_settled_raises(spark):
+    start = spark.sql("SELECT 'x' AS name, 50D AS value, 1D AS penalty, 0D AS loss, 0D AS slope, 0D AS bend")
+    with pytest.raises(ConvergenceError):
+        minimise(start, lambda values: start, tolerance=1e-9, max_passes=2)
+    with pytest.raises(ConvergenceError):
+        channel_mixes.segment_journeys(channel_mixes.journey_mixes(*shop(spark)[:2]), segments=1, max_iterations=0)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_no_weight_of_a_least_squares_fit_can_improve_it(seed):
+    rng = np.random.default_rng(seed)
+    features = rng.normal(size=(40, 3)) @ rng.normal(size=(3, 12)) + 0.01 * rng.normal(size=(40, 12))
+    gram, pull = features.T @ features, features.T @ rng.normal(size=40)
+    weights = nonnegative_least_squares(gram, pull)
+    gains = pull - gram @ weights
+    assert weights.min() >= 0 and gains.max() < 1e-8 and np.allclose(gains[weights > 0], 0)

@@ -1,6 +1,6 @@
 """Attribution, prediction and planning with fitted models.
 
-Spark does every pass over sessions, users and journeys. Only parameters, and totals per channel whose number is
-checked first, come back to the application. Beside each model stands a function of ``(spark, data_dir)`` that runs it
+Parameters of which there is one per channel stay in DataFrames, so a model takes any number of channels by the same
+method. A fit that does not converge raises. Beside each model stands a function of ``(spark, data_dir)`` that runs it
 on a data folder.
 """

@@ -1,23 +1,17 @@
 """Data-driven attribution: how exposure to each channel changes the odds of an order."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.analytics.audiences import exposure_groups
-from touchline.models.parameters import ChannelIndex, array_literal, fetch
-from touchline.sources.folders import materialize
+from touchline.models.fitting import minimise
+from touchline.sources.folders import materialize, materialize_with
 from touchline.sources.inputs import read_inputs
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
-# Newton's method needs about ten passes but a matrix of channels by channels; L-BFGS needs many passes and no matrix.
-MAX_NEWTON_CHANNELS = 500
-
-_MAX_PASSES = 500
-_SMALLEST_STEP = 1e-6
+_TOLERANCE = 1e-10
 
 
 def fit_channel_effects(groups: DataFrame, penalty: float = 0.0005) -> DataFrame:
@@ -26,67 +20,33 @@ def fit_channel_effects(groups: DataFrame, penalty: float = 0.0005) -> DataFrame
     It minimises the mean log loss plus ``penalty`` times the squared channel coefficients. Users with equal exposure
     form one weighted example. The odds are null if everybody or nobody bought.
     """
-    groups = materialize(groups)
-    totals = (F.sum("users").alias("users"), F.sum("buyers").alias("buyers"))
-    exposed = groups.withColumn("channel_name", F.explode("channels"))
-    channels = ChannelIndex.of(exposed.groupBy("channel_name").agg(*totals))
-    users, buyers = groups.agg(*totals).first()
-    if not buyers or buyers == users:
-        unknown = pa.nulls(len(channels), pa.float64())
-        return channels.with_values(odds_ratio=unknown, base_odds=unknown)
-    if len(channels) <= MAX_NEWTON_CHANNELS:
-        odds = np.exp(_fit_by_newton(groups, channels.names, penalty * users, np.log(buyers / (users - buyers))))
-    else:
-        odds = np.exp(_fit_by_lbfgs(groups, channels.names, penalty))
-    return channels.with_values(odds_ratio=odds[1:], base_odds=odds[0])
-
-
-def _fit_by_lbfgs(groups: DataFrame, names: list[str], penalty: float) -> np.ndarray:
-    """The intercept followed by the channels' coefficients."""
-    examples = groups.selectExpr("channels", "stack(2, 1D, buyers, 0D, users - buyers) AS (label, weight)")
-    encoder = CountVectorizerModel.from_vocabulary(names, inputCol="channels", outputCol="features")
-    learner = LogisticRegression(
-        weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=_MAX_PASSES
-    )
-    model = learner.fit(encoder.transform(examples.where("weight > 0")))
-    return np.array([model.intercept, *model.coefficients])
-
-
-def _fit_by_newton(groups: DataFrame, names: list[str], total_penalty: float, intercept: float) -> np.ndarray:
-    """The same weights, where ``total_penalty`` is set against the summed loss. A step that overshoots is halved."""
-    vocabulary = F.lit(names)
-    numbers = F.transform("channels", lambda name: F.array_position(vocabulary, name).cast("int"))
-    examples = groups.withColumn("features", F.array_prepend(numbers, 0))
-    ridge = np.array([0.0] + [total_penalty] * len(names))
-    weights, step, least_loss = np.array([intercept] + [0.0] * len(names)), np.zeros(len(ridge)), np.inf
-    for _ in range(_MAX_PASSES):
-        trial = weights - step
-        loss, gradient, curvature = _loss_and_derivatives(examples, trial)
-        loss += ridge @ trial**2
-        if loss > least_loss * (1 + 1e-12):
-            step /= 2
-            continue
-        weights, least_loss = trial, loss
-        step = np.linalg.solve(curvature + np.diag(2 * ridge), gradient + 2 * ridge * weights)
-        if np.abs(step).max() < _SMALLEST_STEP:
-            return weights - step
-    raise ArithmeticError(f"The regression did not converge in {_MAX_PASSES} passes.")
-
-
-def _loss_and_derivatives(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed log loss with its gradient and Hessian, from one pass. Feature 0 is the intercept, which all have."""
-    log_odds = f"aggregate(features, 0D, (total, feature) -> total + {array_literal(weights)}[feature])"
-    terms = examples.selectExpr("*", f"{log_odds} AS z").selectExpr(
-        "features",
-        "users * (greatest(z, 0) + log1p(exp(-abs(z)))) - buyers * z AS loss",
-        "users / (1 + exp(-z)) - buyers AS slope",
-        "users / (2 + exp(z) + exp(-z)) AS bend",
-    )
-    cells = terms.selectExpr("*", "explode(features) AS i").selectExpr("*", "explode(features) AS j").groupBy("i", "j")
-    sums = fetch(cells.agg(*(F.sum(name).alias(name) for name in ("loss", "slope", "bend"))), len(weights) ** 2)
-    loss, slope, bend = matrices = np.zeros((3, len(weights), len(weights)))
-    matrices[:, sums["i"].to_numpy(), sums["j"].to_numpy()] = sums["loss"], sums["slope"], sums["bend"]
-    return loss[0, 0], slope[0], bend
+    groups, (users, buyers) = materialize_with(groups, "sum(users)", "sum(buyers)")
+    # A channel's parameter is its name after a prefix, which leaves the empty name for the intercept.
+    names = "explode(array_prepend(transform(channels, channel -> '+' || channel), '')) AS name"
+    features = materialize(groups.selectExpr("unhex(md5(to_json(channels))) AS example", "users", "buyers", names))
+    totals = materialize(features.groupBy("name").agg(F.sum("users").alias("users"), F.sum("buyers").alias("buyers")))
+
+    def derivatives(coefficients: DataFrame) -> DataFrame:
+        log_odds = F.sum("value").over(Window.partitionBy("example"))
+        return (
+            features.join(coefficients, "name")
+            .withColumn("z", log_odds)
+            .selectExpr(
+                "name",
+                "if(name = '', users * (greatest(z, 0) + log1p(exp(-abs(z)))) - buyers * z, 0) AS loss",
+                "users / (1 + exp(-z)) - buyers AS slope",
+                "users / (2 + exp(z) + exp(-z)) AS bend",
+            )
+        )
+
+    fitted = totals.selectExpr("name", "double(NULL) AS value")
+    if buyers and buyers < users:
+        base = math.log(buyers / (users - buyers))
+        start = f"if(name = '', {base}D, 0) AS value", f"if(name = '', 0, {penalty * users}D) AS penalty"
+        fitted = minimise(totals.selectExpr("name", *start), derivatives, _TOLERANCE)
+    base_odds = fitted.where("name = ''").select(F.exp("value")).scalar().alias("base_odds")
+    odds = F.expr("substr(name, 2) AS channel_name"), "users", "buyers", F.exp("value").alias("odds_ratio"), base_odds
+    return totals.where("name != ''").join(fitted, "name").select(*odds)
 
 
 def logistic_channel_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,62 +1,74 @@
 """Models that see a journey only as its mix of channels. Journeys with equal mixes are fitted as one weighted row."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.models.parameters import ChannelIndex, array_literal
+from touchline.models.fitting import ConvergenceError
 from touchline.operators.journeys import timed_sessions
 from touchline.operators.timeline import PER_CHANNEL, SESSION_COUNT, Timeline
-from touchline.sources.folders import materialize
+from touchline.sources.folders import materialize, materialize_with
 from touchline.sources.inputs import read_inputs
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
-_SEED_CANDIDATES = 256
-# The fit ends once no centre's share of any channel moves by more than this.
-_SETTLED = 0.01
-# Centres are cut to this many places, so that the order in which Spark adds doubles cannot move a journey.
-_CENTRE_PLACES = 9
+# Distances are cut to this many places, so that the order in which Spark adds doubles cannot move a journey.
+_PLACES = 11
 
 
 class JourneyMixes(NamedTuple):
-    """The ``channels`` with their valid ``sessions``, and each journey's ``mix`` of (channel number, share)."""
+    """Journeys as mixes of channels.
 
-    channels: ChannelIndex
+    Attributes:
+        channels: Each ``channel_name`` with its number of valid ``sessions``.
+        journeys: Each journey's ``conv_id``, its number of ``sessions``, and a hash that names its ``mix``.
+        parts: Each ``mix`` and ``channel_name`` in it, with its ``share`` and the mix's ``orders`` and ``revenue``.
+    """
+
+    channels: DataFrame
     journeys: DataFrame
+    parts: DataFrame
 
 
 def journey_mixes(sessions: DataFrame, conversions: DataFrame) -> JourneyMixes:
-    """Each journey's ``conv_id``, ``revenue``, number of ``sessions`` and the share of them that each channel has."""
-    channels = ChannelIndex.of(timed_sessions(sessions).groupBy("channel_name").agg(F.count("*").alias("sessions")))
-    timeline = Timeline.of_journeys(sessions, conversions).by_channel()
-    parts = timeline.forward(PER_CHANNEL, touches=SESSION_COUNT)
-    journeys = (
-        channels.number(parts.orders())
-        .groupBy(F.col("event_id").alias("conv_id"), "revenue")
-        .agg(F.sum("touches").alias("sessions"), F.expr("sort_array(collect_list(struct(channel, touches))) AS mix"))
-        .withColumn("mix", F.expr("transform(mix, part -> struct(part.channel, part.touches / sessions AS share))"))
+    """The share of each journey's sessions that each channel has."""
+    timeline, journey = Timeline.of_journeys(sessions, conversions).by_channel(), Window.partitionBy("conv_id")
+    rows = materialize(
+        timeline.forward(PER_CHANNEL, touches=SESSION_COUNT)
+        .orders()
+        .selectExpr("event_id AS conv_id", "revenue", "channel_name", "touches")
+        .withColumn("sessions", F.sum("touches").over(journey))
+        .withColumn("share", F.expr("touches / sessions"))
+        .withColumn("mix", F.bit_xor(F.xxhash64("channel_name", "share")).over(journey))
+    )
+    totals = F.count("*").alias("orders"), F.sum("revenue").alias("revenue")
+    return JourneyMixes(
+        timed_sessions(sessions).groupBy("channel_name").agg(F.count("*").alias("sessions")),
+        rows.select("conv_id", "sessions", "mix").distinct(),
+        rows.groupBy("mix", "channel_name", "share").agg(*totals),
     )
-    return JourneyMixes(channels, journeys)
 
 
 def fit_channel_rates(mixes: JourneyMixes, iterations: int = 20) -> DataFrame:
-    """Each channel's orders per session, by expectation maximisation from equal rates.
+    """Each channel's orders per session after some iterations of expectation maximisation from equal rates.
 
     An iteration shares every order among its sessions in proportion to their channels' rates, and then sets each rate
     to the channel's credit divided by all its sessions.
     """
-    channels = mixes.channels
-    totals = (F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
-    distinct = materialize(mixes.journeys.groupBy("mix").agg(*totals))
-    rates, orders, revenue = np.ones(len(channels)), np.zeros(len(channels)), np.zeros(len(channels))
+    channels = materialize(mixes.channels)
+    parts = materialize(mixes.parts.join(channels, "channel_name"))
+    fit = channels.selectExpr("channel_name", "1D AS rate", "0D AS orders", "0D AS revenue")
+    worth = {"rate": "orders / sessions", "orders": "orders", "revenue": "revenue"}
     for _ in range(iterations):
-        total = f"aggregate(mix, 0D, (total, part) -> total + part.share * {array_literal(rates)}[part.channel])"
-        parts = distinct.selectExpr("*", f"{total} AS total").selectExpr("*", "inline(mix)")
-        orders, revenue = rates * channels.sums(parts, "share * orders / total", "share * revenue / total")
-        rates = orders / channels.totals["sessions"].to_numpy()
-    return channels.with_values(rate=rates, orders=orders, revenue=revenue)
+        fit = materialize(
+            parts.join(fit.select("channel_name", "rate"), "channel_name")
+            .withColumn("credit", F.expr("share * rate / sum(share * rate) OVER (PARTITION BY mix)"))
+            .groupBy("channel_name")
+            .agg(*(F.expr(f"sum(credit * {value}) AS {name}") for name, value in worth.items()))
+        )
+    filled = (f"coalesce({name}, 0) AS {name}" for name in fit.columns[1:])
+    return channels.join(fit, "channel_name", "left").selectExpr(*channels.columns, *filled)
 
 
 def channel_rate_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,48 +76,61 @@ def channel_rate_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_channel_rates(journey_mixes(*read_inputs(spark, data_dir, SESSIONS, CONVERSIONS)))
 
 
-def segment_journeys(mixes: JourneyMixes, segments: int = 8, max_iterations: int = 10) -> DataFrame:
-    """Each journey's ``segment`` under k-means on the mixes, with no randomness and no empty segment."""
-    journeys = materialize(mixes.journeys.drop("revenue"))
-    distinct = materialize(journeys.groupBy("mix").count())
-    centres = accepted = _seed_centres(distinct, segments, len(mixes.channels))
-    if not centres.size:
-        return journeys.select("conv_id", "sessions", F.lit(0).alias("segment"))
+def segment_journeys(mixes: JourneyMixes, segments: int = 8, max_iterations: int = 300) -> DataFrame:
+    """Each journey's ``segment`` under k-means on the mixes, with no randomness and no empty segment.
+
+    It runs until no mix moves, or until a move would empty a segment, and raises if that takes ``max_iterations``.
+    """
+    parts = materialize(mixes.parts.drop("revenue"))
+    assigned, count = _around_seeds(parts, segments)
+    numbers = range(count)
+    sizes_and_squares = [f"sum(pow(centre[{n}], {power}))" for power in (1, 2) for n in numbers]
     for _ in range(max_iterations):
-        parts = distinct.withColumn("segment", _nearest(centres)).selectExpr("*", "inline(mix)")
-        mass = mixes.channels.sums(parts, *(f"if(segment = {n}, count * share, 0)" for n in range(len(centres))))
-        sizes = mass.sum(axis=1, keepdims=True)
-        if not sizes.all():
-            break
-        accepted, centres = centres, np.round(mass / sizes, _CENTRE_PLACES)
-        if np.allclose(accepted, centres, rtol=0, atol=_SETTLED):
+        masses = assigned.groupBy("channel_name").agg(_per_segment("if(segment = {}, orders * share, 0)", numbers))
+        centres, totals = materialize_with(masses, *sizes_and_squares)
+        moved, (moves, *sizes) = materialize_with(
+            _with_nearest(assigned.withColumn("former", F.col("segment")), centres, totals[:count], totals[count:]),
+            "count_if(segment != former)",
+            *(f"count_if(segment = {n})" for n in numbers),
+        )
+        if not moves or not all(sizes):
+            return mixes.journeys.join(assigned.select("mix", "segment").distinct(), "mix").drop("mix")
+        assigned = moved
+    raise ConvergenceError(f"The segments did not settle in {max_iterations} iterations.")
+
+
+def _per_segment(value: str, keys: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(f'sum({value.format(key)})' for key in keys)}) AS centre")
+
+
+def _around_seeds(parts: DataFrame, segments: int) -> tuple[DataFrame, int]:
+    """A first assignment and its number of segments. Each seed is the mix that the earlier ones serve worst."""
+    assigned, seeds, squares = parts.selectExpr("*", "1D AS distance", "0 AS segment"), [], []
+    for _ in range(segments):
+        mixes = assigned.where("distance > 0").groupBy("mix", F.expr("orders * distance AS loss"))
+        if not (seed := mixes.agg(F.expr("sum(share * share) AS square")).orderBy(F.desc("loss"), "mix").first()):
             break
-    return journeys.select("conv_id", "sessions", _nearest(accepted).alias("segment"))
-
-
-def _seed_centres(distinct: DataFrame, segments: int, channels: int) -> np.ndarray:
-    """Pick starting centres among the commonest mixes, each time the one that brings them closest to a centre."""
-    commonest = distinct.orderBy(F.desc("count"), "mix").limit(max(_SEED_CANDIDATES, segments)).collect()
-    points = np.zeros((len(commonest), channels))
-    for point, row in zip(points, commonest, strict=True):
-        point[[part.channel for part in row.mix]] = [part.share for part in row.mix]
-    weights = np.array([row["count"] for row in commonest])
-    distances = np.array([((points - point) ** 2).sum(axis=1) for point in points])
-    nearest, chosen = np.full(len(points), np.inf), []
-    for _ in range(min(segments, len(points))):
-        remaining = np.minimum(distances, nearest) @ weights
-        remaining[chosen] = np.inf
-        chosen.append(int(remaining.argmin()))
-        nearest = np.minimum(nearest, distances[chosen[-1]])
-    return points[chosen]
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """The number of the centre nearest to the row's ``mix``."""
-    distance = "aggregate(mix, squared_length, (total, part) -> total - 2 * part.share * centre[part.channel])"
-    squared_lengths = array_literal((centres**2).sum(axis=1))
-    distances = f"zip_with({array_literal(centres)}, {squared_lengths}, (centre, squared_length) -> {distance})"
-    return F.expr(f"array_min(transform({distances}, (value, n) -> named_struct('distance', value, 'n', n))).n")
+        seeds, squares = [*seeds, seed.mix], [*squares, seed.square]
+        chosen = parts.where(F.col("mix").isin(seeds)).groupBy("channel_name")
+        centres = materialize(chosen.agg(_per_segment("if(mix = {}, share, 0)", seeds)))
+        assigned = _with_nearest(parts, centres, [1] * len(seeds), squares)
+    return materialize(assigned), max(len(seeds), 1)
+
+
+def _with_nearest(parts: DataFrame, centres: DataFrame, sizes: Sequence[float], squares: Sequence[float]) -> DataFrame:
+    """Set each mix's nearest ``segment`` and squared ``distance``, given sums of mixes with their sizes and squares."""
+    options = []
+    for n, (size, square) in enumerate(zip(sizes, squares, strict=True)):
+        own = f"sum(share * (share - 2 * coalesce(centre[{n}], 0) / {size or 1}D)) OVER (PARTITION BY mix)"
+        distance = f"round({own} + {(square or 0) / (size or 1) ** 2}D, {_PLACES})"
+        options.append(f"struct({distance} AS distance, {n} AS segment)")
+    return (
+        parts.drop("distance", "segment")
+        .join(centres, "channel_name", "left")
+        .withColumn("nearest", F.expr(f"array_min(array({', '.join(options)}))"))
+        .select("*", "nearest.*")
+        .drop("nearest", "centre")
+    )
 
 
 def journey_segments(spark: SparkSession, data_dir: str) -> DataFrame:

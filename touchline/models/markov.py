@@ -1,18 +1,15 @@
 """Attribution by removal effects in a first-order Markov chain over buying and non-buying paths."""
 
-import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.models.parameters import ChannelIndex, ModelTooLargeError, fetch
+from touchline.models.sparse_inverse import STATES_PER_TASK, inverse_entries
 from touchline.operators.slices import max_of
 from touchline.operators.timeline import Timeline
+from touchline.sources.folders import materialize_with
 from touchline.sources.inputs import read_inputs
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
-MAX_STATES = 4_000
-
 
 def count_steps(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """How many ``steps`` lead from each ``source`` channel to each ``target``; null is the start, or a won order.
@@ -29,32 +26,27 @@ def count_steps(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(steps: DataFrame) -> DataFrame:
+def removal_effects(steps: DataFrame, states_per_task: int = STATES_PER_TASK) -> DataFrame:
     """How much the chance of an order falls without each channel, and the won paths shared out in that proportion.
 
-    Removing a channel loses exactly the won paths that pass through it, so one inverse of the chain gives all effects:
-    the chance of ever reaching the channel, times that of winning from there, over that of winning at all.
+    Removing a channel loses exactly the won paths that pass through it. Take the matrix of visits on the diagonal less
+    the steps between states. In its inverse, a channel's diagonal entry is one over the expected paths that reach it,
+    and its entry for the won state is its chance of winning from there.
     """
-    counted = fetch(steps, MAX_STATES**2)
-    names = counted.select(["target"]).drop_null().group_by("target").aggregate([]).rename_columns(["channel_name"])
-    channels = ChannelIndex(steps.sparkSession, names.sort_by("channel_name"))
-    size = len(channels)
-    if size > MAX_STATES:
-        raise ModelTooLargeError(f"A chain takes at most {MAX_STATES:,} channels; group the {size:,} channels first.")
-
-    def states(column: str) -> np.ndarray:
-        return pc.index_in(counted[column], channels.totals["channel_name"]).fill_null(size).to_numpy()
-
-    counts = np.zeros((size + 1, size + 1))
-    counts[states("source"), states("target")] = counted["steps"].to_numpy()
-    starts, wins, visits = counts[size, :size], counts[:size, size], counts[:, :size].sum(axis=0)
-    if not wins.any():
-        return channels.with_values(removal_effect=np.zeros(size), orders=np.zeros(size))
-    expected_visits = np.linalg.inv(np.eye(size) - counts[:size, :size] / visits[:, None])
-    winning = np.maximum(expected_visits @ (wins / visits), 0)
-    reaching = starts @ expected_visits / np.diag(expected_visits)
-    effects = reaching * winning / (starts @ winning)
-    return channels.with_values(removal_effect=effects, orders=wins.sum() * effects / effects.sum())
+    # A channel's state is its name after a prefix, which leaves the empty name for the won state.
+    named = steps.selectExpr("'+' || source AS source", "coalesce('+' || target, '') AS target", "double(steps)")
+    named, (wins,) = materialize_with(named, "coalesce(sum(if(target = '', steps, 0)), 0)")
+    entries = "stack(3, target, target, steps, source, target, -steps, target, '', 0D) AS (row, column, value)"
+    matrix = named.selectExpr(entries).where("row != ''").union(named.limit(1).selectExpr("''", "''", "1D"))
+    winning, reaching = "greatest(sum(if(column = '', value, 0)), 0)", "1 / sum(if(column = row, value, 0))"
+    effects, (total,) = materialize_with(
+        inverse_entries(matrix, states_per_task)
+        .where("row != ''")
+        .groupBy(F.expr("substr(row, 2) AS channel_name"))
+        .agg(F.expr(f"coalesce(try_divide({winning} * {reaching}, {wins}D), 0) AS removal_effect")),
+        "sum(removal_effect)",
+    )
+    return effects.withColumn("orders", F.col("removal_effect") * (wins / (total or 1)))
 
 
 def markov_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,117 +1,156 @@
 """A media mix model: daily sales explained by daily spend, with no use of journeys.
 
-Revenue is a baseline with trend and weekday effects, plus each channel's return times its spend after geometric
-carry-over and saturation (Jin et al., "Bayesian Methods for Media Mix Modeling with Carryover and Shape Effects",
-2017). The returns are fitted by non-negative ridge regression, so a channel too small to show in daily sales gets
-almost nothing rather than a wild guess. Spend that only follows traffic says little about cause: read the result as a
+A day's revenue is a baseline, with weekday levels and a trend, plus each channel's return times its spend after
+geometric carry-over and saturation (Jin et al., "Bayesian Methods for Media Mix Modeling with Carryover and Shape
+Effects", 2017). No part can be negative. Each has a log-normal prior, by which paid media earn a quarter of revenue in
+proportion to spend, so where sales say little about a channel the answer stays near that. Read the result as a
 cross-check, and trust it only where ``holdout_error`` is clearly below ``baseline_error``.
 """
 
-from itertools import product
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import day_number, is_valid_date
 from touchline.functions.metrics import finite_or_null, sum_or_zero
-from touchline.models.parameters import ChannelIndex, ModelTooLargeError, fetch, nonnegative_least_squares
+from touchline.models.fitting import minimise
 from touchline.operators.reporting import daily_spend
-from touchline.sources.folders import materialize
+from touchline.sources.folders import materialize, materialize_with
 from touchline.sources.inputs import read_sources
 
 CARRY_OVERS = (0.0, 0.3, 0.5, 0.7, 0.85)
-# The spend at which a channel reaches half its greatest effect, as a multiple of its mean.
+# The spend at which a channel reaches half its greatest effect, as a multiple of its daily mean.
 HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
-PENALTIES = (0.1, 1.0, 10.0)
-MAX_CHANNEL_DAYS = 2_000_000
+PRIOR_MEDIA_SHARE = 0.25
+HOLDOUT_SHARE = 0.2
+
+# Spend carries over until this share of its first day's effect is left.
+_FADED = 0.001
+# Daily sales are taken to vary by at least this share, however well a curve fits them.
+_LEAST_NOISE = 0.01
+_DAY = ["day", "revenue", "known"]
+_CURVE = ["channel_name", "carry_over", "half_saturation"]
+
+
+def _calendar(spend: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Each day with spend or sales: its revenue, whether the fit may use it, and what is ``usual`` on such weekdays."""
+    sales = conversions.where(is_valid_date("conv_date")).select(
+        day_number("conv_date").alias("day"), finite_or_null(F.col("revenue")).alias("revenue")
+    )
+    days = sales.unionByName(spend.select("day"), allowMissingColumns=True).groupBy("day")
+    days = materialize(days.agg(sum_or_zero("revenue").alias("revenue")))
+    (last_known,) = days.agg(F.percentile("day", 1 - HOLDOUT_SHARE)).first()
+    known, weekday = F.col("day") <= last_known, Window.partitionBy(F.pmod("day", 7))
+    return days.select(
+        "*",
+        known.alias("known"),
+        F.count_if(known).over(weekday).alias("alike"),
+        F.avg(F.when(known, F.col("revenue"))).over(weekday).alias("usual"),
+    )
 
-_FINDINGS = ("incremental_revenue", "roas", "carry_over", "half_saturation", "holdout_error", "baseline_error")
-_HOLDOUT_SHARE = 0.2
 
+def _responses(spend: DataFrame, channels: DataFrame, days: DataFrame, day_count: int) -> DataFrame:
+    """Each channel's ``response``, from 0 to 1, on each day that its spend reaches, under every curve."""
+    reach = f"if(carry_over = 0, 0, int(log(carry_over, {_FADED})))"
+    return (
+        spend.withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
+        .withColumn("lag", F.expr(f"explode(sequence(0, {reach}))"))
+        .groupBy("channel_name", "carry_over", F.expr("day + lag AS day"))
+        .agg(F.expr("sum(cost * (1 - carry_over) * pow(carry_over, lag)) AS stock"))
+        .where("stock > 0")
+        .join(days, "day")
+        .join(channels, "channel_name")
+        .withColumn("half_saturation", F.explode(F.lit(list(HALF_SATURATIONS))))
+        .withColumn("response", F.expr(f"stock / (stock + half_saturation * paid / {day_count})"))
+    )
 
-class _Series(NamedTuple):
-    """The day numbers, the revenue of each day, and the spend of each day and channel."""
 
-    days: np.ndarray
-    revenue: np.ndarray
-    spend: np.ndarray
+def _best_curves(responses: DataFrame) -> DataFrame:
+    """For each channel, the curve that has ``explained`` most of the known days' departures from the usual."""
+    spread = "sum(response * response) - pow(sum(response), 2) / max(alike) AS spread"
+    return (
+        responses.where("known")
+        .groupBy(*_CURVE, F.pmod("day", 7))
+        .agg(F.expr("sum(response * (revenue - usual)) AS pull"), F.expr(spread))
+        .groupBy(*_CURVE)
+        .agg(F.expr("float(sum(pull) * abs(sum(pull)) / (sum(spread) + 1e-6)) AS explained"))
+        .groupBy("channel_name")
+        .agg(F.max(F.struct("explained", *_CURVE[1:])).alias("best"))
+        .select("channel_name", "best.*")
+    )
 
 
-class _Settings(NamedTuple):
-    carry_over: float
-    half_saturation: float
-    penalty: float
+def _baseline_terms(days: DataFrame, first: int, last: int, level: float) -> DataFrame:
+    """Each day's revenue without ads by ``prior``: a level per weekday, and two ramps that can make any trend."""
+    rising = f"0.2D * (day - {first - 1}) / {last - first + 2}"
+    shares = f"stack(3, string(pmod(day, 7)), 0.8D, 'rising', {rising}, 'falling', 0.2D - {rising}) AS (name, share)"
+    return days.selectExpr("*", shares).selectExpr(*_DAY, "name", f"{level}D * share AS prior")
 
 
-def _daily_series(paid: DataFrame, conversions: DataFrame, channels: ChannelIndex) -> _Series:
-    dated = conversions.where(is_valid_date("conv_date")).groupBy(day_number("conv_date").alias("day"))
-    sales = fetch(dated.agg(sum_or_zero(finite_or_null(F.col("revenue"))).alias("revenue")), MAX_CHANNEL_DAYS)
-    cells = fetch(channels.number(paid).select("day", "channel", "cost"), MAX_CHANNEL_DAYS)
-    days = np.union1d(sales["day"], cells["day"])
-    if len(channels) * max(len(days), len(channels)) > MAX_CHANNEL_DAYS:
-        raise ModelTooLargeError(f"{len(channels):,} channels over {len(days):,} days; group the channels first.")
-    series = _Series(days, np.zeros(len(days)), np.zeros((len(days), len(channels))))
-    series.revenue[days.searchsorted(sales["day"])] = sales["revenue"]
-    series.spend[days.searchsorted(cells["day"]), cells["channel"].to_numpy()] = cells["cost"]
-    return series
+def _media_terms(responses: DataFrame, prior_return: float) -> DataFrame:
+    """What each channel earns on each day by ``prior``: its spend at a common return, spread as it responds."""
+    prior = f"{prior_return}D * paid * response / sum(response) OVER (PARTITION BY channel_name) AS prior"
+    return responses.selectExpr(*_DAY, "'+' || channel_name AS name", "channel_name", prior)
 
 
-def _effective_spend(series: _Series, settings: _Settings) -> np.ndarray:
-    """Each channel's spend after carry-over and saturation, scaled back to the channel's actual total."""
-    days, _, spend = series
-    stock = (1 - settings.carry_over) * spend
-    stock[0] = spend[0]
-    for row in range(1, len(days)):
-        stock[row] += stock[row - 1] * settings.carry_over ** (days[row] - days[row - 1])
-    response = stock / (stock + settings.half_saturation * spend.mean(axis=0))
-    return response * spend.sum(axis=0) / response.sum(axis=0)
+def _contributions(terms: DataFrame, factors: DataFrame) -> DataFrame:
+    parts = terms.join(factors, "name").withColumn("part", F.expr("prior * exp(value)"))
+    return parts.withColumn("fitted", F.sum("part").over(Window.partitionBy("day")))
 
 
-def _fit(baseline: np.ndarray, spend: np.ndarray, revenue: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The baseline's free coefficients and the channels' returns."""
-    solve_baseline = np.linalg.pinv(baseline)
-    varying = spend - baseline @ (solve_baseline @ spend)
-    gram, pull = varying.T @ varying, varying.T @ revenue
-    gram += np.eye(len(gram)) * (penalty * np.trace(gram) / len(gram) + 1e-9)
-    returns = nonnegative_least_squares(gram, pull)
-    return solve_baseline @ (revenue - spend @ returns), returns
+def _fit(terms: DataFrame, variance: float) -> DataFrame:
+    """Each term's ``part`` of each day, with the factors on the priors that are likeliest given the known days."""
 
+    def derivatives(factors: DataFrame) -> DataFrame:
+        return _contributions(terms.where("known"), factors).selectExpr(
+            "name",
+            f"pow(fitted - revenue, 2) * part / fitted / {2 * variance}D AS loss",
+            f"(fitted - revenue) * part / {variance}D AS slope",
+            f"part * part / {variance}D AS bend",
+        )
 
-def _holdout_error(baseline: np.ndarray, spend: np.ndarray, revenue: np.ndarray, penalty: float) -> float:
-    """The mean absolute error on the last days of a fit to the days before them."""
-    known = int(len(revenue) * (1 - _HOLDOUT_SHARE))
-    coefficients, returns = _fit(baseline[:known], spend[:known], revenue[:known], penalty)
-    return float(np.abs(baseline @ coefficients + spend @ returns - revenue)[known:].mean())
+    start = materialize(terms.selectExpr("name", "0D AS value", "0.5D AS penalty").distinct())
+    return _contributions(terms, minimise(start, derivatives, tolerance=1e-4))
 
 
 def fit_media_mix(spend: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Each paid channel's incremental revenue and return, from ``daily_spend`` and booked sales.
+    """Each billed channel's incremental revenue and return, from ``daily_spend`` and booked sales.
 
-    The carry-over, saturation and penalty that predict the last fifth of the days best are used for the final fit.
-    ``holdout_error`` is their mean daily error there, and ``baseline_error`` that of the baseline alone.
+    A channel's incremental revenue is its share of the fitted revenue, applied to what was booked, so the channels
+    never add up to more. Rebates count in ``cost`` and lower the carried-over spend. The last fifth of the days is used
+    neither to choose curves nor to fit; ``holdout_error`` is the model's mean daily error there, and ``baseline_error``
+    that of weekday means.
     """
-    paid = materialize(spend.where(finite_or_null(F.col("cost")) > 0))
-    channels = ChannelIndex.of(paid.groupBy("channel_name").agg(F.sum("cost").alias("cost")))
-    if not channels:
-        return channels.with_values(**dict.fromkeys(_FINDINGS, pa.nulls(0, pa.float64())))
-    days, revenue, costs = series = _daily_series(paid, conversions, channels)
-    baseline = np.column_stack([np.eye(7)[days % 7], (days - days.mean()) / (np.ptp(days) + 1)])
-    errors = {
-        settings: _holdout_error(baseline, _effective_spend(series, settings), revenue, settings.penalty)
-        for settings in map(_Settings._make, product(CARRY_OVERS, HALF_SATURATIONS, PENALTIES))
-    }
-    best = min(errors, key=errors.get)
-    _, returns = _fit(baseline, _effective_spend(series, best), revenue, best.penalty)
-    return channels.with_values(
-        incremental_revenue=returns * costs.sum(axis=0),
-        roas=returns,
-        carry_over=best.carry_over,
-        half_saturation=best.half_saturation,
-        holdout_error=errors[best],
-        baseline_error=_holdout_error(baseline, np.zeros_like(costs), revenue, best.penalty),
+    spend = materialize(spend.where(finite_or_null(F.col("cost")).isNotNull()).select("channel_name", "day", "cost"))
+    totals = spend.groupBy("channel_name").agg(F.expr("sum(cost) AS cost"), F.expr("sum(greatest(cost, 0)) AS paid"))
+    channels, (paid,) = materialize_with(totals, "sum(paid)")
+    days, (count, first, last, booked, level, variance, known, baseline_error) = materialize_with(
+        _calendar(spend, conversions),
+        *("count(*)", "coalesce(min(day), 0)", "coalesce(max(day), 0)", "greatest(sum(revenue), 0)"),
+        "greatest(avg(if(known, revenue, NULL)), 1e-6)",
+        "coalesce(avg(if(known, pow(revenue - usual, 2), NULL)), 0)",
+        "greatest(count_if(known), 1)",
+        "avg(if(known, NULL, abs(revenue - usual)))",
+    )
+    responses = _responses(spend, channels, days, count)
+    curves, (explained,) = materialize_with(_best_curves(responses), "greatest(max(explained), 0)")
+
+    baseline = _baseline_terms(days, first, last, (1 - PRIOR_MEDIA_SHARE) * level)
+    media = _media_terms(responses.join(curves, _CURVE), PRIOR_MEDIA_SHARE * level * count / (paid or 1))
+    noise = max(variance - explained / known, (_LEAST_NOISE * level) ** 2)
+    parts, (fitted, holdout_error) = materialize_with(
+        _fit(materialize(baseline.unionByName(media, allowMissingColumns=True).where("prior > 0")), noise),
+        "sum(part)",
+        "avg(if(name = 'rising' AND NOT known, abs(fitted - revenue), NULL))",
+    )
+    earned = parts.groupBy("channel_name").agg((F.sum("part") * (booked / (fitted or 1))).alias("earned"))
+    return channels.join(curves.join(earned, "channel_name"), "channel_name", "left").select(
+        "channel_name",
+        "cost",
+        F.expr("coalesce(earned, 0) AS incremental_revenue"),
+        F.expr("if(cost > 0, incremental_revenue / cost, NULL) AS roas"),
+        *_CURVE[1:],
+        F.lit(holdout_error).cast("double").alias("holdout_error"),
+        F.lit(baseline_error).cast("double").alias("baseline_error"),
     )
 
 

@@ -1,122 +1,134 @@
-"""A trainable three-phase attribution model, which takes and gives the same records as an outside scorer.
+"""A three-phase attribution model that is trained to score as an outside scorer does.
 
-An outside scorer's own model is closed, so this is an in-house model of the same shape. A session takes part in
-
-* opening, if it is no later than the journey's first sign of engagement;
-* holding, if it has ``holder_engagement``, or if no session of the journey has;
-* closing, if it has ``closer_engagement`` or falls in the second of the journey's last session.
-
-Training learns each channel's *strength* in each phase: its odds, against the other sessions of the same journey, of
-being the one that takes part. That is a Luce choice model, fitted as in Hunter, "MM algorithms for generalized
-Bradley-Terry models" (2004). A phase's *weight* is its part of the average journey. Scoring shares each phase among its
-sessions by strength.
+An outside scorer's own model is closed, but its archived answers show what it does. Here each phase of a journey is
+shared among the sessions in proportion to the product of three *strengths*: that of the session's channel, that of its
+role in the journey and that of its age. This is a conditional logit, fitted to the archived phase scores by
+cross-entropy. The overall share is the weighted mean of the phases that best reproduces the archived one.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.models.parameters import ChannelIndex, array_literal
+from touchline.models.fitting import minimise
+from touchline.models.scorer_imitation import fit_phase_weights, labelled_journeys
 from touchline.operators.journeys import Journeys
-from touchline.operators.scoring import CLOSES, HOLDS, Scorer
+from touchline.operators.responses import ALL_FIELDS, accepted_scores
+from touchline.operators.scoring import CLOSES, HOLDS, Scorer, as_attribution, score_journeys
 from touchline.operators.slices import count_of, max_of, min_of, sum_of
 from touchline.plans.journey_files import TRAINING_SET, export_training_set
 from touchline.sources.folders import materialize
 from touchline.sources.inputs import read_inputs
-from touchline.sources.schemas import CONVERSIONS, PHASES, SCORES, SESSIONS, TableSpec
+from touchline.sources.schemas import CONVERSIONS, PHASES, RESPONSES, SCORES, SESSIONS, TableSpec
 from touchline.sources.tables import Warehouse
 
 PHASE_MODEL = TableSpec(
     "phase_model",
-    {
-        "channel_name": "string",
-        "records": "bigint",
-        **{f"{phase}_{parameter}": "double" for parameter in ("strength", "weight") for phase in PHASES},
-    },
+    {"phase": "string", "factor": "string", "level": "string", "strength": "double", "phase_weight": "double"},
 )
-
-_TAKES_PART = {
-    "initializer": "instant <= coalesce(engaged_at, instant)",
-    "holder": f"{HOLDS} OR holders = 0",
-    "closer": f"{CLOSES} OR instant = ends_at",
+HELD_OUT = "pmod(xxhash64(conv_id), 5) = 0"
+
+_TRAITS = {
+    "first": "session_id = opening.session_id",
+    "last": "session_id = ending.session_id",
+    "holds": HOLDS,
+    "closes": CLOSES,
+    "view": "impression_interaction = 1",
+    "no_holder": "holders = 0",
+    "no_closer": "closers = 0",
 }
-# Every channel starts with this many journeys of evidence that its strength is 1, which steadies rare channels.
-_PRIOR_JOURNEYS = 5
-_MAX_ITERATIONS = 50
-_TOLERANCE = 0.005
+FACTORS = {
+    "channel": "channel_name",
+    "role": "concat_ws(' ', " + ", ".join(f"if({holds}, '{trait}', NULL)" for trait, holds in _TRAITS.items()) + ")",
+    "age": "concat('under ', shiftleft(1, int(log2(1 + (ending.instant - instant) div 3600)) + 1) - 1, ' hours')",
+}
+# This much of a journey's evidence pulls each strength towards 1, which steadies rare levels.
+_PENALTY = 0.25
 
 
-def _with_phase_bounds(journeys: Journeys) -> Journeys:
-    return journeys.with_totals(
-        engaged_at=min_of("instant", where=f"{HOLDS} OR {CLOSES}"), holders=count_of(HOLDS), ends_at=max_of("instant")
-    )
+def _with_levels(journeys: Journeys) -> Journeys:
+    ends = {"opening": min_of("struct(instant, session_id)"), "ending": max_of("struct(instant, session_id)")}
+    rows = journeys.with_totals(**ends, holders=count_of(HOLDS), closers=count_of(CLOSES)).rows
+    return journeys.with_rows(rows.withColumns({factor: F.expr(level) for factor, level in FACTORS.items()}))
 
 
-def _distinct_shapes(journeys: Journeys, channels: ChannelIndex) -> DataFrame:
-    """The ``count`` of journeys for each list of ``parts``: a channel, its sessions, and how many are in each phase."""
-    members = ", ".join(f"count_if({condition}) AS {phase}" for phase, condition in _TAKES_PART.items())
+def _choices(labelled: Journeys) -> DataFrame:
+    """For each journey and phase, its kinds of session with their number and their ``share`` of the archived score."""
+    phases = ", ".join(f"'{phase}', greatest(archived_{phase}, 0)" for phase in PHASES)
+    names = (F.concat_ws("/", "phase", F.lit(factor), factor).alias(factor) for factor in FACTORS)
     return (
-        channels.number(_with_phase_bounds(journeys).rows)
-        .groupBy("conv_id", "channel")
-        .agg(F.expr(f"struct(channel, count(*) AS sessions, {members}) AS part"))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
-        .groupBy("parts")
-        .count()
+        _with_levels(labelled)
+        .rows.where("opening != ending")
+        .selectExpr("conv_id", *FACTORS, f"stack({len(PHASES)}, {phases}) AS (phase, score)")
+        .groupBy("conv_id", "phase", *names)
+        .agg(F.count("*").alias("sessions"), F.sum("score").alias("score"))
+        .withColumn("share", F.try_divide("score", F.sum("score").over(Window.partitionBy("conv_id", "phase"))))
+        .where("share IS NOT NULL")
     )
 
 
-def _shares_won(shapes: DataFrame, channels: ChannelIndex, claims: list[str], wholes: list[str]) -> np.ndarray:
-    """For each SQL claim of a ``part``, its sums by channel as a share of the matching whole of its journey."""
-    totals = ", ".join(f"aggregate(parts, 0D, (total, part) -> total + {whole})" for whole in wholes)
-    parts = shapes.selectExpr("*", f"array({totals}) AS totals").selectExpr("*", "explode(parts) AS part")
-    shares = (f"count * {claim} / totals[{index}]" for index, claim in enumerate(claims))
-    return channels.sums(parts.selectExpr("*", "part.channel"), *shares)
-
+def train_phase_model(warehouse: Warehouse, labelled: Journeys) -> None:
+    """Fit strengths and weights to ``labelled_journeys`` with their phases, and save them as ``PHASE_MODEL``."""
+    choices, names = materialize(_choices(labelled)), f"explode(array({', '.join(FACTORS)})) AS name"
 
-def train_phase_model(warehouse: Warehouse, journeys: Journeys) -> None:
-    """Fit the strengths and weights to some journeys, and save them as ``PHASE_MODEL``."""
-    channels = ChannelIndex.of(journeys.rows.groupBy("channel_name").agg(F.count("*").alias("records")))
-    shapes = materialize(_distinct_shapes(journeys, channels))
-    members = [f"part.{phase}" for phase in PHASES]
-    observed = _shares_won(shapes, channels, members, members)
-    extents = _shares_won(shapes, channels, members, ["part.sessions"] * len(PHASES)).sum(axis=1)
-    weights = extents / (extents.sum() or 1)
+    def derivatives(values: DataFrame) -> DataFrame:
+        rows = reduce(lambda rows, factor: rows.join(values.toDF(factor, f"{factor}_value"), factor), FACTORS, choices)
+        claim = F.col("sessions") * F.exp(sum(F.col(f"{factor}_value") for factor in FACTORS))
+        rows = rows.withColumn("chance", claim / F.sum(claim).over(Window.partitionBy("conv_id", "phase")))
+        loss = f"-share * log(chance) / {len(FACTORS)} AS loss"
+        return rows.selectExpr(names, loss, "chance - share AS slope", "chance * (1 - chance) AS bend")
 
-    strengths = np.ones_like(observed)
-    for _ in range(_MAX_ITERATIONS):
-        claims = [f"part.sessions * {array_literal(strength)}[part.channel]" for strength in strengths]
-        expected = _shares_won(shapes, channels, claims, claims)
-        previous, strengths = strengths, (observed + _PRIOR_JOURNEYS) / (expected / strengths + _PRIOR_JOURNEYS)
-        if np.allclose(previous, strengths, rtol=_TOLERANCE):
-            break
-
-    parameters = {f"{phase}_strength": strength for phase, strength in zip(PHASES, strengths, strict=True)}
-    parameters |= {f"{phase}_weight": weight for phase, weight in zip(PHASES, weights, strict=True)}
-    warehouse[PHASE_MODEL].replace(channels.with_values(**parameters).coalesce(1))
+    start = materialize(choices.selectExpr(names, "0D AS value", f"{_PENALTY}D AS penalty").distinct())
+    fields = (F.split("name", "/", 3)[place].alias(name) for place, name in enumerate(("phase", "factor", "level")))
+    strengths = minimise(start, derivatives, tolerance=0.05).select(*fields, F.exp("value").alias("strength"))
+    archived = labelled.rows.selectExpr(*(f"archived_{phase} AS {phase}" for phase in PHASES), "archived AS ihc")
+    weights = fit_phase_weights(archived).withColumnRenamed("weight", "phase_weight")
+    warehouse[PHASE_MODEL].replace(strengths.join(weights, "phase"))
 
 
 def load_phase_model(warehouse: Warehouse) -> Scorer:
-    """The saved model as a ``Scorer``. A channel that it has never seen has strength 1."""
-    model = warehouse[PHASE_MODEL].read()
-    weights = model.first()
-    if weights is None:
+    """The saved model as a ``Scorer``. A level that it has never seen has strength 1."""
+    if not warehouse[PHASE_MODEL].version:
         raise ValueError(f"{warehouse[PHASE_MODEL].path} holds no model; train one first.")
-    claims = {phase: f"if({takes_part}, coalesce({phase}_strength, 1), 0)" for phase, takes_part in _TAKES_PART.items()}
-    overall = " + ".join(f"{weights[f'{phase}_weight']}D * {phase}" for phase in PHASES)
+    model = warehouse[PHASE_MODEL].read()
+    learned = model.where("phase_weight > 0").select("phase", "phase_weight").distinct().collect()
+    weights = dict(learned) or dict.fromkeys(PHASES, 1)
+    overall = " + ".join(f"{weight / sum(weights.values())}D * {phase}" for phase, weight in sorted(weights.items()))
+    claims = {phase: " * ".join(f"coalesce({name}_strengths['{phase}'], 1)" for name in FACTORS) for phase in PHASES}
+
+    def with_strengths(rows: DataFrame, factor: str) -> DataFrame:
+        by_phase = F.map_from_entries(F.collect_list(F.struct("phase", "strength"))).alias(f"{factor}_strengths")
+        levels = model.where(F.col("factor") == factor).groupBy(F.col("level").alias(factor)).agg(by_phase)
+        return rows.join(levels, factor, "left")
 
     def score(journeys: Journeys) -> DataFrame:
-        bounded = _with_phase_bounds(journeys.with_rows(journeys.rows.join(model, "channel_name", "left")))
-        summed = bounded.with_totals(**{f"{phase}_total": sum_of(claim) for phase, claim in claims.items()})
+        rated = journeys.with_rows(reduce(with_strengths, FACTORS, _with_levels(journeys).rows))
+        summed = rated.with_totals(**{f"{phase}_total": sum_of(claim) for phase, claim in claims.items()})
         shares = summed.rows.selectExpr("*", *(f"{claims[phase]} / {phase}_total AS {phase}" for phase in PHASES))
         return shares.selectExpr("*", "conv_id AS conversion_id", f"{overall} AS ihc").select(*SCORES.columns)
 
     return score
 
 
+def misplaced_credit(scorer: Scorer, labelled: Journeys) -> float | None:
+    """The share of the archived credit that a scorer gives to other sessions; None if there are no journeys."""
+    compared = labelled.rows.join(as_attribution(scorer(labelled)), ["conv_id", "session_id"])
+    return compared.agg(F.expr("sum(abs(ihc - archived)) / sum(archived) / 2")).first()[0]
+
+
 def attribution_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the training set, train the three-phase model on those files, and return its saved parameters."""
+    """Export the training set, train on four fifths of its journeys that the archive labels, and return the model.
+
+    Every row also has the ``misplaced_credit`` on the other fifth: ``model_error``, and the built-in ``rule_error``.
+    """
+    sessions, conversions, responses = read_inputs(spark, data_dir, SESSIONS, CONVERSIONS, RESPONSES)
     warehouse = Warehouse.scratch(spark)
-    export_training_set(warehouse, *read_inputs(spark, data_dir, SESSIONS, CONVERSIONS))
-    train_phase_model(warehouse, Journeys.from_records(warehouse[TRAINING_SET].read()))
-    return warehouse[PHASE_MODEL].read()
+    export_training_set(warehouse, sessions, conversions)
+    exported = Journeys.from_records(warehouse[TRAINING_SET].read())
+    labelled = labelled_journeys(exported, accepted_scores(responses, ALL_FIELDS))
+    seen, unseen = (labelled.with_rows(labelled.rows.where(part)) for part in (f"NOT {HELD_OUT}", HELD_OUT))
+    train_phase_model(warehouse, seen)
+    scorers = {"model_error": load_phase_model(warehouse), "rule_error": score_journeys}
+    errors = {name: F.lit(misplaced_credit(scorer, unseen)).cast("double") for name, scorer in scorers.items()}
+    return warehouse[PHASE_MODEL].read().withColumns(errors)

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.metrics import finite_or_null, sum_or_zero
-from touchline.models.parameters import ChannelIndex
+from touchline.models.fitting import array_literal
 from touchline.operators.reporting import archived_ledger
+from touchline.sources.folders import materialize_with
 from touchline.sources.inputs import read_input, read_sources
 from touchline.sources.schemas import RESPONSES
 
-_BISECTIONS = 100
+# Each pass of the search narrows it 256 times, so seven exhaust the precision of a double.
+_SEARCH_PASSES, _LEVELS = 7, 257
 
 
 def roas_intervals(ledger: DataFrame, confidence: float = 0.95) -> DataFrame:
@@ -51,16 +53,17 @@ def reallocate_budget(ledger: DataFrame, least: float = 0.5, most: float = 1.5)
         raise ValueError(f"The bounds must be above 0 and include 1, got {least} and {most}.")
     totals = ledger.groupBy("channel_name").agg(F.sum("cost").alias("cost"), F.sum("ihc_revenue").alias("ihc_revenue"))
     is_paying = (finite_or_null(F.col("cost")) > 0) & (finite_or_null(F.col("ihc_revenue")) > 0)
-    channels = ChannelIndex.of(totals.where(is_paying))
-    cost, revenue = channels.totals["cost"].to_numpy(), channels.totals["ihc_revenue"].to_numpy()
-    log_appeal = 2 * (np.log(revenue) - np.log(cost))
-
-    low, high = log_appeal.min(initial=0), log_appeal.max(initial=0)
-    for _ in range(_BISECTIONS):
-        level = (low + high) / 2
-        factors = np.exp(np.clip(log_appeal - level, np.log(least), np.log(most)))
-        low, high = (level, high) if factors @ cost > cost.sum() else (low, level)
-    return channels.with_values(proposed_cost=cost * factors, expected_revenue=revenue * np.sqrt(factors))
+    appealing = totals.where(is_paying).withColumn("appeal", F.expr("2 * (log(ihc_revenue) - log(cost))"))
+    channels, (low, high) = materialize_with(appealing, "coalesce(min(appeal), 0)", "coalesce(max(appeal), 0)")
+    factor = F.expr(f"least(greatest(exp(appeal - level), {least}D), {most}D)")
+    for _ in range(_SEARCH_PASSES):
+        levels = np.linspace(low, high, _LEVELS)
+        trials = channels.selectExpr("*", f"posexplode({array_literal(levels[1:-1])}) AS (trial, level)")
+        excess = trials.groupBy("trial").agg(F.sum(F.col("cost") * (factor - 1)).alias("excess"))
+        overspent = excess.where("excess > 0").count()
+        low, high = levels[overspent : overspent + 2]
+    plan = {"proposed_cost": F.col("cost") * factor, "expected_revenue": F.col("ihc_revenue") * F.sqrt(factor)}
+    return channels.withColumn("level", F.lit(float(high))).withColumns(plan).drop("appeal", "level")
 
 
 def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import SECONDS_PER_DAY
-from touchline.models.parameters import nonnegative_least_squares
+from touchline.models.fitting import nonnegative_least_squares
 from touchline.operators.journeys import Journeys
 from touchline.operators.responses import ARCHIVE_COVERAGE, TOTAL_TOLERANCE, accepted_scores, with_archived_scores
 from touchline.operators.scoring import CLOSES, HOLDS, Scorer, as_attribution
@@ -99,11 +99,16 @@ def _with_rule_shares(journeys: Journeys) -> Journeys:
     return summed.with_rows(summed.rows.selectExpr("*", *shares))
 
 
-def train_surrogate(warehouse: Warehouse, journeys: Journeys, scores: DataFrame) -> None:
-    """Fit the rules' weights to the journeys whose archived scores are complete and total 1, and save them."""
+def labelled_journeys(journeys: Journeys, scores: DataFrame) -> Journeys:
+    """The journeys whose archived scores are complete and total 1, with those scores."""
     checked = with_archived_scores(journeys, scores).with_totals(**ARCHIVE_COVERAGE)
     is_labelled = f"unscored = 0 AND abs(archived_total - 1) <= {TOTAL_TOLERANCE}"
-    labelled = checked.with_rows(materialize(checked.rows.where(is_labelled)))
+    return checked.with_rows(materialize(checked.rows.where(is_labelled)))
+
+
+def train_surrogate(warehouse: Warehouse, journeys: Journeys, scores: DataFrame) -> None:
+    """Fit the rules' weights to the ``labelled_journeys``, and save them."""
+    labelled = labelled_journeys(journeys, scores)
     shares = [f"by_{rule}" for rule in SURROGATE_RULES]
     matrix, examples = _products(_with_rule_shares(labelled).rows, [*shares, "archived"])
     ridge = _RIDGE * max(examples, 1) * np.eye(len(SURROGATE_RULES))
