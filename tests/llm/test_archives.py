@@ -71,9 +71,9 @@ def test_round_trip(request, session, tmp_path):
     assert all(zipfile.ZipFile(path).testzip() is None for path in folder.iterdir())
 
     records = resolve_revisits(read_archives(spark, str(folder), range_bytes=700))
-    found = records.select(page_id_of("record_id"), page_id_of("refers_to"), "payload_bytes", "payload_digest", "payload")
-    payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
-    expected = [(key, 0 if key in (-2, -1) else None, len(body), hashlib.sha1(body).hexdigest(), body) for key, body in payloads]
+    found = records.select(*map(page_id_of, ("record_id", "refers_to")), "payload_bytes", "payload_digest", "payload")
+    payloads = [(key, 0 if key in (-2, -1) else None, (html or "").encode()) for key, _, html in rows]
+    expected = [(*ids, len(body), hashlib.sha1(body).hexdigest(), body) for *ids, body in payloads]
     assert_same_rows(found, expected)
     with pytest.raises(FileExistsError):
         write_archives(pages, str(folder), NOON)

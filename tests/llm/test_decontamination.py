@@ -78,14 +78,19 @@ def test_items_without_answers_and_empty_tables(spark):
     assert Decontaminator().decontaminate(docs, items.limit(0)).count() == 1
 
 
+def test_bytes_that_are_no_text_do_no_harm(spark):
+    # The stray byte is made up for the test.
+    docs = table(spark, "doc_id long, text binary", [(1, b"\xff " + QUESTION.encode())])
+    assert Decontaminator().leaks(docs, table(spark, ITEMS, [(5, QUESTION, None)])).count() == 1
+
+
 def test_running_texts_are_split(spark):
     items = split_items(table(spark, "text string", [("a b\nc d e",), ("one",), (None,)]))
     assert_same_rows(items.drop("text"), [("a b c d", "e"), ("one", ""), (None, None)])
 
 
 def test_query_reports_exactly_the_documents_that_contain_an_item(spark):
-    plain = r"regexp_replace(lower({}.text), '[^\pL\pN]+', '', 'g')"
-    containing = f"SELECT doc_id, item_id FROM documents d, benchmark b WHERE contains({plain.format('d')}, {plain.format('b')})"
-    expected = example_rows(containing)
+    texts = ", ".join(rf"regexp_replace(lower({name}.text), '[^\pL\pN]+', '', 'g')" for name in "db")
+    expected = example_rows(f"SELECT doc_id, item_id FROM documents d, benchmark b WHERE contains({texts})")
     assert expected
     assert_same_rows(benchmark_leaks(spark, data_folder("sf0.001")).select("doc_id", "item_id"), expected)

@@ -47,6 +47,7 @@ def test_article_is_found(layout):
         ('<script>x="</p><p>no"</script><!-- <p>no --><p title="a>b">yes</p><style>no', "yes"),
         ("</div></article><p>stray</b></p><p class='cut", "stray"),
         ("no markup", "no markup"),
+        pytest.param(f"<p>&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}", id="an endless reference"),
         (f"<nav>{LINKS}</nav><footer>{ASIDE}</footer>", ""),
         (f"<div><p>{ASIDE}</p></div><div><p>{ASIDE}</p></div>", f"{ASIDE}\n\n{ASIDE}"),
     ],

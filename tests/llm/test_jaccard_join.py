@@ -82,6 +82,15 @@ def test_cut_blocks_and_shuffled_joins_lose_no_link(frugal_spark):
     assert_same_rows(join.components(table(frugal_spark, DOCS, rows)), expected)
 
 
+def test_links_are_all_pairs_of_different_sets_and_one_per_copy(spark):
+    rows = sorted(tangled_corpus())
+    sets, originals = {doc_id: frozenset(shingle_set(text, 5)) for doc_id, text in rows}, {}
+    copies = [(originals.setdefault(sets[doc_id], doc_id), doc_id, 1.0) for doc_id in sets if sets[doc_id]]
+    pairs = [(originals[a], originals[b], len(a & b) / len(a | b)) for a, b in combinations(originals, 2) if a & b]
+    expected = [link for link in copies + pairs if link[0] != link[1] and link[2] >= 0.8]
+    assert_same_rows(JaccardJoin(chunk_shingles=1000).links(table(spark, DOCS, rows)), expected)
+
+
 def test_deduplication_keeps_one_row_per_group_with_all_columns(spark):
     words = prose("edge", 14).split()
     rows = [
@@ -93,10 +102,11 @@ def test_deduplication_keeps_one_row_per_group_with_all_columns(spark):
         (5, "", "empty"),
         (None, " ".join(words), "no id"),
     ]
-    docs = table(spark, "key long, body string, label string", rows).selectExpr("*", "7 AS doc_id", "8 AS one")
+    docs = table(spark, "key long, body string, label string", rows)
+    docs = docs.selectExpr("*", "7 AS doc_id", "map(1, 2) AS row")
     kept = JaccardJoin().deduplicate(docs, "key", "body")
     assert kept.columns == docs.columns
-    assert_same_rows(kept, [(*row, 7, 8) for row in rows[1:] if row[0] != 2])
+    assert_same_rows(kept, [(*row, 7, [(1, 2)]) for row in rows[1:] if row[0] != 2])
 
 
 def test_no_documents_give_no_components(spark):

@@ -52,7 +52,8 @@ def test_bitset_places_items_as_a_scan_does(limit):
 @pytest.mark.parametrize("name", [TRAINING_TOKENIZER, "byte_bpe_50k.json"])
 def test_encoding_equals_the_tokenizers_own(monkeypatch, name, plain_specials):
     monkeypatch.setattr(tokenizing, "CACHED_WORDS", 50)
-    tokenizer, encoder = Tokenizer.from_file(vocabulary_path(name)), TextEncoder.from_file(vocabulary_path(name), plain_specials)
+    path = vocabulary_path(name)
+    tokenizer, encoder = Tokenizer.from_file(path), TextEncoder.from_file(path, plain_specials)
     tokenizer.encode_special_tokens = plain_specials
 
     @settings(deadline=None, database=None, max_examples=200)
@@ -69,7 +70,8 @@ def test_sequences_hold_every_token_once(spark):
     path = vocabulary_path(TRAINING_TOKENIZER)
     rows = [(number, prose(number, number % 30)) for number in range(150)]
     rows += [(None, "no id"), (200, None), rows[5], (201, "a " * 31), (202, "a " * 32), (203, prose("long", 3000))]
-    pieces = cut_into_pieces(table(spark, "doc_id long, text string", rows), TextEncoder.from_file(path), 0, capacity=32)
+    docs = table(spark, "doc_id long, text string", rows).selectExpr("*", "1 AS piece", "2 AS ids")
+    pieces = cut_into_pieces(docs, TextEncoder.from_file(path), 0, capacity=32)
     packed = pack_pieces(pieces, capacity=32, open_bins=4, pieces_per_stream=200)
     assert_gapless(packed.collect(), 32)
 
@@ -78,12 +80,13 @@ def test_sequences_hold_every_token_once(spark):
         parts = np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)[:-1])
         found += [(doc_id, part.tolist()) for doc_id, part in zip(row.doc_ids, parts, strict=True)]
     tokens = [(doc_id, [*tokenizer.encode(text or "").ids, 0]) for doc_id, text in rows]
-    assert_same_rows(found, [(doc_id, ids[start : start + 32]) for doc_id, ids in tokens for start in range(0, len(ids), 32)])
+    assert_same_rows(found, [(key, ids[start : start + 32]) for key, ids in tokens for start in range(0, len(ids), 32)])
 
 
 def test_packing_ignores_partitioning_and_copes_with_odd_rows(spark):
     rows = [(number % 90, 0, number % 13) for number in range(200)] + [(None, None, None), (1, 0, 1)]
-    pieces = table(spark, "doc_id long, piece int, length long", rows).selectExpr("*", "1 AS stream", "2 AS row", "3 AS offset")
+    pieces = table(spark, "doc_id long, piece int, length long", rows)
+    pieces = pieces.selectExpr("*", "1 AS stream", "2 AS row", "3 AS offset")
     packed = pack_pieces(pieces, capacity=10, pieces_per_stream=50).collect()
     assert_same_rows(pack_pieces(pieces.repartition(5), capacity=10, pieces_per_stream=50), packed)
     assert len(packed) == len(rows)

@@ -1,5 +1,7 @@
 """The quality classifier minimises the hinge loss and is right on unseen texts."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -53,15 +55,14 @@ def test_unseen_and_odd_rows(spark):
     odd = [(301, None), (303, ""), (None, "no id"), rows[0], (305, prose("long", 300_000))]
     labels = [(number, number % 2) for number in range(200)] + [(0, 0), (3, 0), (201, None), (None, 1), (999, 1)]
     docs = table(spark, DOCS, rows + odd).selectExpr("*", "'old' AS score", "0 AS sign")
-    model = fit_quality_model(docs, table(spark, LABELS, labels), max_examples=150, max_indicators=12_000)
+    fit = partial(fit_quality_model, labels=table(spark, LABELS, labels), max_examples=150, max_indicators=12_000)
+    model = fit(docs)
     found = model.classify(docs).drop("text").collect()
     assert len(found) == len(rows + odd)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found)
     assert all(row.predicted == row.doc_id % 2 for row in found if row.doc_id in range(200, 300))
     assert len({row.score for row in found if row.doc_id in (301, 303)}) == 1
-
-    again = fit_quality_model(docs.repartition(3), table(spark, LABELS, labels), max_examples=150, max_indicators=12_000)
-    np.testing.assert_array_equal(again.weights, model.weights)
+    np.testing.assert_array_equal(fit(docs.repartition(3)).weights, model.weights)
 
 
 def test_nothing_to_learn_from_rejects_nothing(spark):

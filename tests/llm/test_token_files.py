@@ -36,7 +36,8 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, id_bytes, block_t
     for name, ids in FILES.items():
         (tmp_path / name).write_bytes(np.array(ids, f"<u{id_bytes}").tobytes() + b"\x01")
     found = count_tokens(spark, str(tmp_path), END, id_bytes, block_tokens=block_tokens).collect()
-    assert_same_rows([(row.path.rpartition("/")[2], *row[1:]) for row in found], sum(map(by_reading_through, FILES), []))
+    expected = [row for name in FILES for row in by_reading_through(name)]
+    assert_same_rows([(row.path.rpartition("/")[2], *row[1:]) for row in found], expected)
 
 
 def test_round_trip(spark, tmp_path):
@@ -48,7 +49,8 @@ def test_round_trip(spark, tmp_path):
     found = count_tokens(spark, folder, END_OF_TEXT, block_tokens=5000).join(written, ["path", "position"], "full")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    assert_same_rows(found.select("doc_id", "n_tokens"), [(key, len(tokenizer.encode(text or ""))) for key, text in rows])
+    expected = [(doc_id, len(tokenizer.encode(text or ""))) for doc_id, text in rows]
+    assert_same_rows(found.select("doc_id", "n_tokens"), expected)
 
 
 def test_a_separator_inside_a_text_is_refused(spark, tmp_path):

@@ -30,7 +30,8 @@ def search(vectors: np.ndarray, queries: int) -> BestMatches:
 
 
 @pytest.mark.parametrize(("offset", "spread"), [(0, 2), (0, 300), (2**29, 3)])
-def test_tree_is_exact_with_ties_and_huge_components(offset, spread):
+def test_tree_is_exact_with_ties_and_huge_components(monkeypatch, offset, spread):
+    monkeypatch.setattr("touchline.llm.ball_tree._PARTY", 7)
     vectors = offset + np.random.default_rng(spread).integers(-spread, spread, (500, 4))
     best = search(vectors, 20)
     found = [(query, rank + 1, best.ids[query, rank], best.scores[query, rank]) for query, rank in np.ndindex(20, 5)]
@@ -48,7 +49,8 @@ def test_shards_and_blocks_of_queries(request, session):
     usable = dict(enumerate(np.random.default_rng(2).integers(-3, 3, (300, 3)).tolist(), -100))
     usable |= {300: [], 400: [5], 500: [1, 1, 1, 9]}
     odd = [(None, [9, 9, 9]), (600, None), (700, [9, None, 9]), (800, [2**40, 0, 0]), (0, usable[0]), (0, None)]
-    rows = table(request.getfixturevalue(session), VECTORS, [*usable.items(), *odd]).selectExpr("*", "1 AS id", "2 AS score")
+    rows = table(request.getfixturevalue(session), VECTORS, [*usable.items(), *odd])
+    rows = rows.selectExpr("*", "1 AS id", "2 AS score")
     found = top_k_by_inner_product(rows.where("vec_id IN (0, 300, 500, 600, 700)"), rows, k=4, shard_rows=50)
     assert_same_rows(found, by_all_pairs([0, 300, 500], usable, 4))
 

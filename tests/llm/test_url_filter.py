@@ -23,6 +23,9 @@ CASES = [
     ("x://net/es/#://com/", "net", "/es/", "net/es/", "block"),
     ("http://É.example.net:80/fr/", "É.example.net:80", "/fr/", None, "allow"),
     (f"http://{'a.' * 50_000}net/fr/", f"{'a.' * 50_000}net", "/fr/", "net/fr/", "block"),
+    ("http://m.spam.org", "m.spam.org", "", None, "block"),
+    ("http://nospam.org/", "nospam.org", "/", None, "allow"),
+    ("http://listed.but.allowed.com/", "listed.but.allowed.com", "/", "com/", "allow"),
     ("example.com/en/", "", "", None, "allow"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
@@ -42,21 +45,24 @@ def test_cascade_is_exact_and_small(spark):
 def test_hand_worked_urls(request, session):
     spark = request.getfixturevalue(session)
     pages = table(spark, "url string, host int, path int, rule int", [(case[0], 1, 2, 3) for case in CASES])
-    assert_same_rows(judge_urls(pages, table(spark, RULES, EXAMPLE_RULES)), CASES)
+    block_list = table(spark, "host string", [("Spam.org",), ("listed.but.allowed.com",), (None,)])
+    assert_same_rows(judge_urls(pages, table(spark, RULES, EXAMPLE_RULES), block_list), CASES)
 
 
 def test_many_rules_agree_with_trying_each(spark):
     draw = random.Random(0)
 
     def place() -> tuple[str, str]:
-        return ".".join(draw.choices("abcdefgh", k=draw.randint(2, 4))), "/" + "".join(draw.choices("xy/", k=draw.randrange(4)))
+        host = ".".join(draw.choices("abcdefgh", k=draw.randint(2, 4)))
+        return host, "/" + "".join(draw.choices("xy/", k=draw.randrange(4)))
 
     rules = [(*place(), draw.choice(["allow", "block"])) for _ in range(600)]
     expected = []
     for host, path in (place() for _ in range(1500)):
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
         best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
-        expected.append((f"http://{host}{path}", host, path, *((best[0] + best[1], best[2]) if best else (None, "block"))))
+        ruling = (best[0] + best[1], best[2]) if best else (None, "block")
+        expected.append((f"http://{host}{path}", host, path, *ruling))
     rules += [(None, "/", "allow"), ("a", "/", None)]
     pages = table(spark, "url string", [row[:1] for row in expected])
     assert_same_rows(judge_urls(pages, table(spark, RULES, rules), default="block"), expected)

@@ -28,6 +28,8 @@ RECORDS = (
     "status int, content_type string, payload_bytes long, payload_digest string, payload binary, error string"
 )
 
+_PARTS = "path string, member string, start long, stop long, error string"
+_PLACES = "path string, offset long, size long, error string"
 _WARC_ENDINGS = (".warc", ".warc.gz")
 _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _DAMAGE = (ValueError, LookupError, TypeError, struct.error, zlib.error)
@@ -155,10 +157,9 @@ def read_archives(
     """
     packages, total = store_and_measure(list_files(spark, folder, pattern), F.col("length"))
     tasks = max(math.ceil(total / task_bytes), spark.sparkContext.defaultParallelism)
-    plan = partial(_per_row, partial(_plan, range_bytes=range_bytes))
-    parts = _map_rows(packages.repartition(tasks), plan, "path string, member string, start long, stop long, error string")
-    locate = partial(_per_row, _locate)
-    places = _map_rows(parts.repartition(tasks), locate, "path string, offset long, size long, error string")
+    plan, locate = partial(_per_row, partial(_plan, range_bytes=range_bytes)), partial(_per_row, _locate)
+    parts = _map_rows(packages.repartition(tasks), plan, _PARTS)
+    places = _map_rows(parts.repartition(tasks), locate, _PLACES)
     spans = places.withColumn("span", F.expr(f"offset div {range_bytes}")).repartition(tasks, "path", "span")
     return _map_rows(spans.sortWithinPartitions("path", "offset"), _fetch, RECORDS)
 

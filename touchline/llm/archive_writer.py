@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.files import claim_folder, publish
-from touchline.llm.frames import lookup_table
+from touchline.llm.frames import as_text, lookup_table
 from touchline.llm.warc import SAME_PAYLOAD_PROFILE, as_uri, render_head, render_index_line, render_record
 from touchline.sources.folders import materialize
 
@@ -63,7 +63,8 @@ def _write_package(batches: Iterable[pa.RecordBatch], folder: str, captured_at:
         offset = 0
         for page in chain([first], pages):
             record = _record(page, captured_at)
-            details = {"digest": f"sha1:{page['digest']}", "filename": _WARC_NAME, "offset": offset, "length": len(record)}
+            place = {"filename": _WARC_NAME, "offset": offset, "length": len(record)}
+            details = {"digest": f"sha1:{page['digest']}", **place}
             index.append(render_index_line(as_uri(page["url"] or ""), timestamp, details))
             offset += len(record)
             yield record
@@ -89,7 +90,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(
         F.col("page_id").cast("long"),
-        F.col("url").cast("string"),
+        as_text("url").alias("url"),
         payload.alias("payload"),
         F.sha1(payload).alias("digest"),
         F.octet_length(payload).alias("size"),

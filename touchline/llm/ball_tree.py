@@ -10,6 +10,8 @@ NO_SCORE = -np.iinfo(np.int64).max
 
 _EXACT_IN_DOUBLES = 2.0**52
 _ROUNDING_SLACK = 1e-9
+# The number of queries that descend a tree together.
+_PARTY = 4096
 
 
 class Ball(NamedTuple):
@@ -81,8 +83,8 @@ class BallTree:
         norms = np.linalg.norm(queries, axis=1)
         doubles_suffice = norms.max() * (np.linalg.norm(self._root.centre) + self._root.radius) < _EXACT_IN_DOUBLES
         left, right = (queries, self._points) if doubles_suffice else (exact, self._vectors)
-        turns = count()
-        waiting = [(0.0, next(turns), self._root, np.arange(len(queries)), np.full(len(queries), np.inf))]
+        turns, parties = count(), np.split(np.arange(len(queries)), range(_PARTY, len(queries), _PARTY))
+        waiting = [(np.inf, next(turns), self._root, party, np.full(len(party), np.inf)) for party in parties]
         while waiting:
             _, _, ball, asking, bounds = heapq.heappop(waiting)
             asking = asking[bounds >= best.floors[asking]]

@@ -46,7 +46,8 @@ class BloomFilter:
         """The filter of ``count`` keys, sized so that it lets through fewer than that many of the ``others``."""
         probes = max(math.ceil(math.log2(max(others, 1) / count)) + 1, _MIN_PROBES)
         shape = cls(seed, probes, math.ceil(count * probes / math.log(2) / 64))
-        filled = keys.mapInArrow(shape._set_bits, "word long, bits long").groupBy("word").agg(F.bit_or("bits")).toArrow()
+        bits = keys.mapInArrow(shape._set_bits, "word long, bits long")
+        filled = bits.groupBy("word").agg(F.bit_or("bits")).toArrow()
         words = np.zeros(shape.size, np.int64)
         words[filled[0].to_numpy()] = filled[1].to_numpy()
         return replace(shape, words=words.view(np.uint64))

@@ -29,7 +29,8 @@ class Bm25Index:
         self.bounds = np.append(firsts, len(postings)).astype(np.int32)
 
         rarity = np.repeat(np.log1p((len(items) - holders + 0.5) / (holders + 0.5)), holders)
-        weights = rarity * frequencies * (k1 + 1) / (frequencies + k1 * (1 - b + b * lengths / lengths.mean())[self.items])
+        damping = k1 * (1 - b + b * lengths / lengths.mean())
+        weights = rarity * frequencies * (k1 + 1) / (frequencies + damping[self.items])
         self.impacts = weights / np.bincount(self.items, weights)[self.items]
         self.ceilings = np.maximum.reduceat(self.impacts, firsts)
 

@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -168,10 +168,10 @@ class _Matcher:
         """If the passage leaks the item: the words present, and the overlap of its question and its answer."""
         settings, parts = self._settings, self._items[item][1:]
         counts = [_words_present(part, passage, settings.run_words) for part in parts]
-        present = [count for count, part in zip(counts, parts, strict=True) if count >= settings.min_overlap * len(part)]
-        if len(present) < len(parts) and max(present, default=0) < settings.telling_words:
-            return None
-        return sum(counts), [count / len(part) if len(part) else None for count, part in zip(counts, parts, strict=True)]
+        overlaps = [count / len(part) if len(part) else None for count, part in zip(counts, parts, strict=True)]
+        present = [overlap is None or overlap >= settings.min_overlap for overlap in overlaps]
+        is_telling = max(compress(counts, present), default=0) >= settings.telling_words
+        return (sum(counts), overlaps) if all(present) or is_telling else None
 
 
 def _words_present(part: np.ndarray, passage: np.ndarray, run_words: int) -> int:

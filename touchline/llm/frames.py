@@ -3,14 +3,19 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.words import SLICE_BYTES, text_slices
-from touchline.sources.folders import materialize
+from touchline.sources.folders import materialize_with
 
 MAX_BROADCAST_BYTES = "spark.touchline.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 2**20
+_DEFAULT_BROADCAST_BYTES = 32 * 2**20
+
+
+def as_text(column: Column | str) -> Column:
+    """A column as text in which any bytes that are not UTF-8 have become replacement characters."""
+    return F.make_valid_utf8((F.col(column) if isinstance(column, str) else column).cast("string"))
 
 
 def text_function(
@@ -22,7 +27,7 @@ def text_function(
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[run]) for run in text_slices(texts, slice_bytes)])
 
-    return lambda text: over_texts((F.col(text) if isinstance(text, str) else text).cast("string"))
+    return lambda text: over_texts(as_text(text))
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -34,14 +39,13 @@ def text_batches(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYT
 
 def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), as_text(text_column).alias("text"))
 
 
 def store_and_measure(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize rows and, in the same pass, add up a number over them; by default count them."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.sum(F.lit(1) if measure is None else measure).alias("total")))
-    return stored, seen.get["total"] or 0
+    stored, (total,) = materialize_with(rows, F.sum(F.lit(1) if measure is None else measure))
+    return stored, total or 0
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from html import unescape
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -44,6 +43,8 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.I) for name in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.I)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{64,};?")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _OUTSIDE, _IN_MAIN, _IN_ARTICLE = range(3)
 
@@ -62,7 +63,6 @@ class _Element(NamedTuple):
     standing: int = _OUTSIDE
 
 
-@lru_cache(maxsize=4096)
 def _attribute_words(attributes: str) -> frozenset[str]:
     """The words of an element's class, id and role, and ``<hidden>`` if it is not shown."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
@@ -77,7 +77,8 @@ def _open_element(name: str, attributes: str, parent: _Element) -> _Element:
         return _Element(name, None, max(parent.standing, _IN_MAIN if name == "main" else _IN_ARTICLE))
     if parent.stripped_by:
         return _Element(name, parent.stripped_by, parent.standing)
-    words = _attribute_words(attributes) if attributes and name not in ("html", "body") else frozenset()
+    is_described = name not in ("html", "body") and _TELLING_ATTRIBUTE.search(attributes)
+    words = _attribute_words(attributes) if is_described else frozenset()
     is_furniture = (
         name in _FURNITURE
         or "<hidden>" in words
@@ -117,7 +118,7 @@ class _Stripper:
 
     def _add_text(self, text: str) -> None:
         if not self._stack[-1].stripped_by:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)))
             if self._open["a"] and not any(self._open[heading] for heading in _HEADINGS):
                 self._linked += len(self._pieces[-1].strip())
 
@@ -204,7 +205,11 @@ class LineBlockExtractor:
 
     def text_of(self, html: Column | str) -> Column:
         """The ``main_text`` of a column of pages."""
-        return text_function(lambda pages: pa.array(map(self.main_text, pages.to_pylist()), pa.string()), "string")(html)
+
+        def extract_all(pages: pa.Array) -> pa.Array:
+            return pa.array(map(self.main_text, pages.to_pylist()), pa.string())
+
+        return text_function(extract_all, "string")(html)
 
     def extract(self, pages: DataFrame, html_column: str = "html") -> DataFrame:
         """Every row, repeated or not, with its ``text`` and that text's code points, ``n_chars``.

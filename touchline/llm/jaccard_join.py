@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
-from touchline.llm.frames import bucket, id_and_text, lookup_table, store_and_measure
+from touchline.llm.frames import as_text, bucket, id_and_text, lookup_table, store_and_measure
 from touchline.llm.shingles import shared_shingle_bounds, shingle_profile, shingles
-from touchline.llm.signature_tree import merge_similar
+from touchline.llm.signature_tree import merge_similar, similar_pairs
 from touchline.sources.folders import materialize
 
 _ROW_WEIGHT = 256
 _CHUNKS_PER_TILE_SIDE = 8
+_IS_ORIGINAL = "doc_id = original AND n_shingles > 0"
 
 
 def _chunks_needed(capacity: int, among: Column | None = None) -> Column:
@@ -33,6 +34,16 @@ def _chunks_needed(capacity: int, among: Column | None = None) -> Column:
     return F.least(F.ceil(F.sum(weight) / capacity), F.count(weight))
 
 
+def _versioned_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return id_and_text(docs, id_column, text_column).withColumn("version", F.xxhash64("text"))
+
+
+def _sets_by_id(part: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
+    part = part.take(np.unique(part["doc_id"].to_numpy(), return_index=True)[1])
+    lists = part["shingles"].combine_chunks()
+    return part, np.split(lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()[1:-1])
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles have a similarity of ``percent`` or more.
@@ -57,19 +68,32 @@ class JaccardJoin:
         hash. Rows without an id link with nothing and give one row with a null component. Other columns are ignored,
         and an empty table gives no rows.
         """
-        texts = id_and_text(docs, id_column, text_column).withColumn("version", F.xxhash64("text"))
+        texts = _versioned_texts(docs, id_column, text_column)
         members, total_shingles = self._with_originals(texts)
-        is_original = (F.col("doc_id") == F.col("original")) & (F.col("n_shingles") > 0)
-        likely = self._likely_classes(texts, members.where(is_original))
+        likely = self._likely_classes(texts, members.where(_IS_ORIGINAL))
         members = materialize(
             members.join(likely, "original", "left").withColumn("label", F.coalesce("label", "original"))
         )
-        sets = self._unsettled_sets(texts, members, is_original, total_shingles)
+        sets = self._unsettled_sets(texts, members, total_shingles)
         roots = connected_components(self._remaining_links(sets)).toDF("label", "root")
         return members.join(roots, "label", "left").select(
             "doc_id", "n_shingles", F.coalesce("root", "label").alias("component_id")
         )
 
+    def links(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        """The join's pairs: ``doc_id``, a larger ``other_id`` and their ``similarity``; odd rows as in ``components``.
+
+        Documents with equal sets are each paired with the first of them, which stands for them all in its pairs with
+        other sets. Those pairs are all listed, and so grow with the square of a group of near copies.
+        """
+        texts = _versioned_texts(docs, id_column, text_column)
+        members, total_shingles = self._with_originals(texts)
+        sets = self._unsettled_sets(texts, members.withColumn("label", F.col("original")), total_shingles)
+        tiles = self._tiles(self._prefix_seats(sets).withColumn("root", F.col("doc_id")), sets)
+        found = tiles.select("block", "part", "doc_id", "shingles").groupBy("block", "part")
+        pairs = found.applyInArrow(lambda part: self._pair(part), "doc_id long, other_id long, similarity double")
+        return pairs.distinct().union(members.where("doc_id != original").select("original", "doc_id", F.lit(1.0)))
+
     def deduplicate(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """The row with the least id of each component, with all its columns; one row of a repeated id stays.
 
@@ -80,9 +104,9 @@ class JaccardJoin:
         copies, repeated = lookup_table(copies.select("doc_id")), lookup_table(repeated.select("doc_id"))
         kept = docs.join(copies, docs[id_column] == copies["doc_id"], "left_anti")
         is_repeated = docs[id_column] == repeated["doc_id"]
-        versioned = F.struct(F.xxhash64(docs[text_column]), F.struct(docs["*"]).alias("row"))
-        once = kept.join(repeated, is_repeated, "left_semi").groupBy(docs[id_column]).agg(F.min(versioned).alias("one"))
-        return kept.join(repeated, is_repeated, "left_anti").union(once.select("one.row.*"))
+        row = F.min_by(F.struct(docs["*"]), F.xxhash64(as_text(docs[text_column]))).alias("row")
+        once = kept.join(repeated, is_repeated, "left_semi").groupBy(docs[id_column].alias("id")).agg(row)
+        return kept.join(repeated, is_repeated, "left_anti").union(once.select("row.*"))
 
     def _with_originals(self, texts: DataFrame) -> tuple[DataFrame, int]:
         """Each id's profile with the ``original``, the least id that has the same set; and the sum of set sizes."""
@@ -105,25 +129,23 @@ class JaccardJoin:
 
     def _likely_classes(self, texts: DataFrame, originals: DataFrame) -> DataFrame:
         """The ``label`` of each ``original`` that links with an earlier document of the same least shingle."""
-        blocks = (
-            originals.groupBy("least")
-            .agg(F.min("doc_id").alias("block"), _chunks_needed(self.chunk_shingles).alias("chunks"), F.count("*"))
-            .where(F.col("count(1)") > 1)
-        )
+        chunks = _chunks_needed(self.chunk_shingles).alias("chunks")
+        blocks = originals.groupBy("least").agg(F.min("doc_id").alias("block"), chunks, F.count("*").alias("seats"))
+        blocks = blocks.where("seats > 1").drop("seats")
         seats = originals.join(lookup_table(blocks), "least").select("doc_id", "version", "block", "chunks")
         joined = self._join_chunks(self._with_sets(texts, seats).withColumn("label", F.col("doc_id")))
         return joined.where(F.col("doc_id") != F.col("root")).select("doc_id", "root").toDF("original", "label")
 
-    def _unsettled_sets(self, texts: DataFrame, members: DataFrame, is_original: Column, total: int) -> DataFrame:
+    def _unsettled_sets(self, texts: DataFrame, members: DataFrame, total: int) -> DataFrame:
         """The sets of the documents that share enough shingles with other classes to have a link there."""
-        followers = members.where(F.col("doc_id") != F.col("label")).select("doc_id", "label", is_original.alias("own"))
+        followers = members.where("doc_id != label").selectExpr("doc_id", "label", f"{_IS_ORIGINAL} AS own")
         labelled = (
             texts.join(lookup_table(followers), "doc_id", "left")
             .where(F.col("doc_id").isNotNull() & F.coalesce("own", F.lit(True)))
             .withColumn("label", F.coalesce("label", "doc_id"))
         )
         unsettled = (
-            members.where(is_original)
+            members.where(_IS_ORIGINAL)
             .join(materialize(shared_shingle_bounds(labelled, self.shingle_words, total)), "label")
             .where(100 * F.col("shared") >= self.percent * F.col("n_shingles"))
             .select("doc_id", "version", "label", "n_shingles")
@@ -158,7 +180,7 @@ class JaccardJoin:
         seats = seats.join(lookup_table(sizes), "block")
         within = materialize(self._join_chunks(seats.drop("n_shingles").join(sets, "doc_id")))
         cut = seats.where(F.col("chunks") > 1).join(within.drop("label").distinct(), ["block", "doc_id"])
-        across = self._join_tiles(cut, sets)
+        across = self._join_parts(self._tiles(materialize(cut), sets).withColumn("known", F.col("root")))
         return within.union(across).select("label", "root_label")
 
     def _join_chunks(self, seats: DataFrame) -> DataFrame:
@@ -168,45 +190,42 @@ class JaccardJoin:
         chunk = F.explode(F.when(F.col("doc_id") == F.col("block"), everywhere).otherwise(own))
         return self._join_parts(seats.withColumn("part", chunk).withColumn("known", F.col("label")))
 
-    def _join_tiles(self, seats: DataFrame, sets: DataFrame) -> DataFrame:
-        """Join across the chunks of blocks that were cut, two chunks at a time.
+    def _tiles(self, seats: DataFrame, sets: DataFrame) -> DataFrame:
+        """Deal each block into parts of two chunks, so that all its documents meet.
 
-        Documents already tied to the block's first need not meet each other, so a huge group of near copies costs its
-        size times that of the strangers in its block, not its square.
+        Those whose ``root`` ties them to the block's first need not meet each other, so a huge group of near copies
+        costs its size times that of the strangers in its block, not its square.
         """
-        tied = F.col("root") == F.col("block")
-        capacity = _CHUNKS_PER_TILE_SIDE * self.chunk_shingles
-        seats = materialize(seats)
+        is_tied, capacity = F.col("root") == F.col("block"), _CHUNKS_PER_TILE_SIDE * self.chunk_shingles
         sizes = seats.groupBy("block").agg(
-            _chunks_needed(capacity, ~tied).alias("loose"), _chunks_needed(capacity, tied).alias("tied")
+            _chunks_needed(capacity, ~is_tied).alias("loose"), _chunks_needed(capacity, is_tied).alias("tied")
         )
-        loose, chunk = F.col("loose"), F.col("chunk")
-        partners = F.sequence(F.lit(0), F.when(tied, loose).otherwise(loose + F.col("tied")) - 1)
+        loose, tied, chunk = F.col("loose"), F.col("tied"), F.col("chunk")
+        partners = F.sequence(F.lit(0), F.when(is_tied, loose).otherwise(loose + tied) - 1)
         tiles = F.transform(F.array_remove(partners, chunk), lambda other: F.sort_array(F.array(chunk, other)))
-        return self._join_parts(
+        return (
             seats.join(lookup_table(sizes.where(loose > 0)), "block")
-            .withColumn("chunk", F.when(tied, loose + bucket(F.col("tied"), "doc_id")).otherwise(bucket(loose, "doc_id")))
+            .withColumn("chunk", F.when(is_tied, loose + bucket(tied, "doc_id")).otherwise(bucket(loose, "doc_id")))
             .join(sets, "doc_id")
             .withColumn("part", F.explode(tiles))
-            .withColumn("known", F.col("root"))
         )
 
     def _join_parts(self, seats: DataFrame) -> DataFrame:
-        """Run a signature tree per ``block`` and ``part``; each document gets the least one it is connected to there."""
-        percent = self.percent
-
-        def join(part: pa.Table) -> pa.Table:
-            part = part.take(np.unique(part["doc_id"].to_numpy(), return_index=True)[1])
-            lists = part["shingles"].combine_chunks()
-            sets = np.split(lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()[1:-1])
-            classes = merge_similar(sets, part["known"].to_numpy(), percent)
-            _, firsts, places = np.unique(classes, return_index=True, return_inverse=True)
-            roots = part.select(["doc_id", "label"]).take(firsts[places])
-            names = ["block", "doc_id", "label"]
-            return pa.table(part.select(names).columns + roots.columns, [*names, "root", "root_label"])
-
-        return (
-            seats.select("block", "part", "doc_id", "label", "known", "shingles")
-            .groupBy("block", "part")
-            .applyInArrow(join, "block long, doc_id long, label long, root long, root_label long")
-        )
+        """Run a signature tree per ``block`` and ``part``; a document's ``root`` is the least that it reaches there."""
+        parts = seats.select("block", "part", "doc_id", "label", "known", "shingles").groupBy("block", "part")
+        columns = "block long, doc_id long, label long, root long, root_label long"
+        return parts.applyInArrow(lambda part: self._connect(part), columns)
+
+    def _connect(self, part: pa.Table) -> pa.Table:
+        part, sets = _sets_by_id(part)
+        classes = merge_similar(sets, part["known"].to_numpy(), self.percent)
+        _, firsts, places = np.unique(classes, return_index=True, return_inverse=True)
+        roots, names = part.select(["doc_id", "label"]).take(firsts[places]), ["block", "doc_id", "label"]
+        return pa.table(part.select(names).columns + roots.columns, [*names, "root", "root_label"])
+
+    def _pair(self, part: pa.Table) -> pa.Table:
+        part, sets = _sets_by_id(part)
+        ids, sizes = part["doc_id"].to_numpy(), np.array([len(tokens) for tokens in sets])
+        firsts, seconds, overlaps = np.fromiter(similar_pairs(sets, self.percent), (np.int32, 3)).T
+        similarities = overlaps / (sizes[firsts] + sizes[seconds] - overlaps)
+        return pa.table({"doc_id": ids[firsts], "other_id": ids[seconds], "similarity": similarities})

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import text_batches, text_function
+from touchline.llm.frames import as_text, text_batches, text_function
 from touchline.llm.piece_lattice import IMPOSSIBLE, letter_runs, piece_trie
 from touchline.llm.words import Words
 from touchline.sources.folders import materialize
@@ -128,7 +128,7 @@ def fit_language_model(
     about ``examples_per_language`` distinct ones, or all it has; copies of a text count once. Rows with a null
     language, a null text or no letter teach nothing, and without any others the model knows no language.
     """
-    labelled = docs.select(F.col(language_column).cast("string"), F.col(text_column).cast("string")).toDF("name", "text")
+    labelled = docs.select(as_text(language_column).alias("name"), as_text(text_column).alias("text"))
     labelled = labelled.where(F.col("name").isNotNull() & F.col("text").rlike(r"\p{L}"))
     distinct_texts = F.approx_count_distinct(F.xxhash64("text"))
     sizes = sorted(labelled.groupBy("name").agg(F.count("*").alias("rows"), distinct_texts.alias("texts")).collect())

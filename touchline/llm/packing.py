@@ -136,7 +136,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         packed.where(F.col("sequence_id").isNotNull())
         .groupBy("sequence_id")
         .agg(parts)
-        .select(
-            "sequence_id", ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths")
-        )
+        .select("sequence_id", ids, "parts.doc_id", "parts.length")
+        .toDF("sequence_id", "ids", "doc_ids", "lengths")
     )

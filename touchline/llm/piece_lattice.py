@@ -36,11 +36,12 @@ def letter_runs(texts: pa.Array) -> Words:
         return words
     owners, places = expand(parts)
     starts = words.starts[owners] + places * MAX_WORD_BYTES
-    return Words(words.raw, starts, np.minimum(starts + MAX_WORD_BYTES, words.ends[owners]), bounds_of(parts)[words.bounds])
+    ends = np.minimum(starts + MAX_WORD_BYTES, words.ends[owners])
+    return Words(words.raw, starts, ends, bounds_of(parts)[words.bounds])
 
 
 class PieceTrie:
-    """A vocabulary as a table of byte transitions. Pieces count from 1; in tables of log-probabilities row 0 is none."""
+    """A vocabulary as a table of byte transitions. Pieces count from 1, and row 0 of a model stands for none."""
 
     def __init__(self, pieces: tuple[bytes, ...]):
         prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)})

@@ -28,6 +28,12 @@ URL_RULES = (
     {"host": "net", "path": "/es/", "verdict": BLOCK},
     {"host": "net", "path": "/fr/", "verdict": BLOCK},
 )
+# Tracking, adult, gambling and spam sites, under each of the example domains.
+BLOCKED_SITES = [
+    f"{site}.example.{ending}"
+    for site in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+    for ending in ("com", "net", "org")
+]
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -68,7 +74,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    return LineBlockExtractor().extract(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+    texts = LineBlockExtractor().extract(read_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", "n_chars")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +85,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether ``URL_RULES`` allow or block each page; a page that no rule fits is allowed."""
+    """Whether ``URL_RULES`` allow or block each page. One that no rule fits is blocked if on ``BLOCKED_SITES``."""
     rules = spark.createDataFrame(pa.Table.from_pylist(list(URL_RULES)))
+    block_list = spark.createDataFrame(pa.table({"host": BLOCKED_SITES}))
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, rules, block_list).select("page_id", "host", "path", "rule", "verdict")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

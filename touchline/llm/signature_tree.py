@@ -81,6 +81,20 @@ class SignatureTree:
         return first.members[found[0]], second.members[found[1]]
 
 
+def _linking_overlap(one: np.ndarray, other: np.ndarray, percent: int) -> int:
+    """The exact overlap of two sets if it is enough to link them, or else 0."""
+    overlap = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
+    return overlap if reaches(overlap, len(one), len(other), percent) else 0
+
+
+def similar_pairs(sets: Sequence[np.ndarray], percent: int) -> Iterator[tuple[int, int, int]]:
+    """The numbers, lower first, and the overlap of every two sets that reach the similarity."""
+    for firsts, seconds in SignatureTree(sets).candidates(percent, lambda first, second: False):
+        for first, second in zip(firsts.tolist(), seconds.tolist(), strict=True):
+            if overlap := _linking_overlap(sets[first], sets[second], percent):
+                yield min(first, second), max(first, second), overlap
+
+
 def merge_similar(sets: Sequence[np.ndarray], classes: np.ndarray, percent: int) -> np.ndarray:
     """Merge the classes of every two sets that reach the similarity. Sets of one class are never compared."""
     classes = classes.copy()
@@ -91,9 +105,6 @@ def merge_similar(sets: Sequence[np.ndarray], classes: np.ndarray, percent: int)
     for firsts, seconds in SignatureTree(sets).candidates(percent, one_class):
         apart = classes[firsts] != classes[seconds]
         for first, second in zip(firsts[apart].tolist(), seconds[apart].tolist(), strict=True):
-            if classes[first] != classes[second]:
-                one, other = sets[first], sets[second]
-                overlap = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
-                if reaches(overlap, len(one), len(other), percent):
-                    classes[classes == classes[second]] = classes[first]
+            if classes[first] != classes[second] and _linking_overlap(sets[first], sets[second], percent):
+                classes[classes == classes[second]] = classes[first]
     return classes

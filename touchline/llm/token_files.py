@@ -92,11 +92,12 @@ def count_tokens(
     that is not ``terminated``, and bytes short of a whole id are ignored. Empty files and folders give no rows.
     """
     kind = _id_type(id_bytes, end_id)
-    files = list_files(spark, folder, pattern).selectExpr("path", f"length div {id_bytes} AS tokens").where("tokens > 0")
     blocks, count = store_and_measure(
-        files.selectExpr("*", f"explode(sequence(0, tokens - 1, {block_tokens})) AS first").selectExpr(
-            "path", "first", f"least(tokens - first, {block_tokens}) AS size", "first + size = tokens AS is_last"
-        )
+        list_files(spark, folder, pattern)
+        .selectExpr("path", f"length div {id_bytes} AS tokens")
+        .where("tokens > 0")
+        .selectExpr("*", f"explode(sequence(0, tokens - 1, {block_tokens})) AS first")
+        .selectExpr("*", f"least(tokens - first, {block_tokens}) AS size", "first + size = tokens AS is_last")
     )
     tasks = max(math.ceil(count / _BLOCKS_PER_TASK), spark.sparkContext.defaultParallelism)
     found = materialize(_scan_blocks(blocks.repartition(tasks), kind, end_id))

@@ -49,7 +49,7 @@ def _search_shards(batches: Iterable[pa.RecordBatch], block: tuple, shard_rows:
             shard = batch.slice(start, shard_rows)
             BallTree(shard["id"].to_numpy(), _matrix(shard["vector"])).search(best)
     found = np.nonzero((best.scores > NO_SCORE) & (best.scores >= best.floors[:, None]))
-    yield pa.record_batch({"query_id": best.query_ids[found[0]], "vec_id": best.ids[found], "score": best.scores[found]})
+    yield pa.record_batch([best.query_ids[found[0]], best.ids[found], best.scores[found]], ["query_id", "id", "score"])
 
 
 def _search_block(candidates: DataFrame, block: pa.Table, k: int, shard_rows: int) -> DataFrame:
@@ -57,10 +57,10 @@ def _search_block(candidates: DataFrame, block: pa.Table, k: int, shard_rows: in
 
     def search(rows: DataFrame, floors: np.ndarray) -> DataFrame:
         task = partial(_search_shards, block=(ids, queries, k, floors), shard_rows=shard_rows)
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        matches = rows.mapInArrow(task, "query_id long, vec_id long, score long")
-        ranked = matches.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        matches = rows.mapInArrow(task, "query_id long, id long, score long")
+        ranked = matches.select("query_id", F.row_number().over(order).alias("rank"), "id", "score")
+        return ranked.where(F.col("rank") <= k).withColumnRenamed("id", "vec_id")
 
     floors = np.full(len(ids), NO_SCORE)
     one_file = candidates.sparkSession.read.schema(candidates.schema).parquet(max(candidates.inputFiles()))

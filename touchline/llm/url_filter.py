@@ -16,6 +16,8 @@ from touchline.sources.folders import materialize
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# Ends the keys of the block list. No host or path can hold it.
+_LISTED = "#"
 _UNLISTED, _ALLOWED, _BLOCKED = range(3)
 
 
@@ -24,18 +26,22 @@ def _lower_ascii(text: Column) -> Column:
 
 
 def host_and_path(url: Column) -> dict[str, Column]:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#`` with A-Z lower-cased, and from there up to ``?`` or ``#``."""
+    """The host follows the first ``://`` and has A-Z lower-cased. It ends at ``/``, and both end at ``?`` or ``#``."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     return {"host": _lower_ascii(host), "path": path}
 
 
 def _possible_rules(shapes: list[list[int]]) -> Column:
-    """A row's keys, longest first: for each shape of rule, that many last labels of its host and characters of its path."""
+    """A row's keys, longest first: for each shape of rule, that many last labels of its host and path characters.
+
+    A path length of -1 is the shape of a key in the block list, which comes after all others.
+    """
     labels = F.split("host", r"\.")
 
     def key(shape: Column) -> Column:
-        text = F.concat(F.array_join(F.slice(labels, -shape[0], shape[0]), "."), F.left("path", shape[1]))
-        return F.struct(F.length(text).alias("length"), shape[0].alias("labels"), text.alias("key"))
+        domain = F.array_join(F.slice(labels, -shape[0], shape[0]), ".")
+        text = F.concat(domain, F.when(shape[1] < 0, _LISTED).otherwise(F.left("path", shape[1])))
+        return F.struct(F.when(shape[1] >= 0, F.length(text)).alias("length"), shape[0], text.alias("key"))
 
     fitting = F.filter(
         F.from_json(F.lit(str(shapes)), "array<array<int>>"),
@@ -58,42 +64,55 @@ def _standings(listed: BloomCascade, blocked: BloomCascade, keys: Column) -> Col
     return look_up(F.transform(keys, fingerprint))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", default: str = ALLOW) -> DataFrame:
-    """Every row with its ``host``, ``path``, the winning ``rule`` (or null) and its ``verdict`` (or the default).
+def _entries(rules: DataFrame, block_list: DataFrame | None) -> DataFrame:
+    """The ``key``, ``shape`` and ``verdict`` of every usable rule and listed host."""
+    host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
+    labels = F.size(F.split(host, r"\."))
+    usable = rules.where((host != "") & F.col("verdict").isin(ALLOW, BLOCK) & ((path == "") | path.startswith("/")))
+    entries = usable.select(F.concat(host, path), F.array(labels, F.length(path)), "verdict")
+    if block_list is not None:
+        hosts = block_list.where(host != "")
+        entries = entries.union(hosts.select(F.concat(host, F.lit(_LISTED)), F.array(labels, F.lit(-1)), F.lit(BLOCK)))
+    return entries.toDF("key", "shape", "verdict")
+
+
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    block_list: DataFrame | None = None,
+    url_column: str = "url",
+    default: str = ALLOW,
+) -> DataFrame:
+    """Every row with its ``host``, ``path``, the winning ``rule`` or null, and its ``verdict``.
 
     A rule has a ``host``, a ``path`` and a ``verdict``, allow or block. It fits its host and all subdomains where the
     URL's path starts with its own. The longest rule wins, then the one with the longer host; a rule listed both ways
-    blocks. A rule's null path is empty, and rules without host or verdict are ignored.
+    blocks. A rule's null path is empty, and rules without host or verdict are ignored. Where no rule fits, a URL is
+    blocked if it lies under a ``host`` of the block list, and gets the default otherwise.
 
     One pass gathers every key that a URL of ``pages`` could match. Over that universe one cascade tells exactly which
-    keys are rules, and a second which rules block, so the pages are judged where they lie. Rules too many for the
+    keys are listed, and a second which of those block, so the pages are judged where they lie. Lists too long for the
     session's broadcast limit are divided by hash and applied in several passes.
 
     A null URL and one without ``://`` have an empty host and path. Repeated rows stay, columns named like the four new
     ones are replaced, and an empty table stays empty.
     """
-    host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
-    rules, count = store_and_measure(
-        rules.where((host != "") & F.col("verdict").isin(ALLOW, BLOCK) & ((path == "") | path.startswith("/"))).select(
-            F.concat(host, path).alias("key"),
-            F.array(F.size(F.split(host, r"\.")), F.length(path)).alias("shape"),
-            "verdict",
-        )
-    )
+    rules, count = store_and_measure(_entries(rules, block_list))
     keys = _possible_rules(sorted(row.shape for row in rules.select("shape").distinct().collect()))
     located = pages.withColumns(host_and_path(F.col(url_column).cast("string")))
     universe = located.select(F.explode(keys).alias("key"))
     passes = min(count * BYTES_PER_LISTED_KEY // max(broadcast_limit(pages), 1), count) + 1
 
-    # Until the last step, ``rule`` holds the standing of each of the row's keys.
+    # So that no other name can clash, ``rule`` first holds the standing of each of the row's keys, then the winner.
     judged = located.withColumn("rule", F.array_repeat(F.lit(_UNLISTED), F.size(keys)))
     for number in range(passes):
         if number:
             judged = materialize(judged)
         judged = judged.withColumn("rule", _apply_share(rules, universe, keys, number, passes))
-    winner = F.get(F.filter(F.arrays_zip(keys.alias("key"), "rule"), lambda found: found["rule"] != _UNLISTED), 0)
+    listed = F.filter(F.arrays_zip(keys.alias("key"), "rule"), lambda found: found["rule"] != _UNLISTED)
+    judged, winner = judged.withColumn("rule", F.get(listed, 0)), F.col("rule")
     verdict = F.when(winner["rule"] == _BLOCKED, BLOCK).when(winner["rule"] == _ALLOWED, ALLOW).otherwise(default)
-    return judged.withColumns({"rule": winner["key"], "verdict": verdict})
+    return judged.withColumns({"rule": F.when(~winner["key"].endswith(_LISTED), winner["key"]), "verdict": verdict})
 
 
 def _apply_share(rules: DataFrame, universe: DataFrame, keys: Column, number: int, passes: int) -> Column:
@@ -104,5 +123,6 @@ def _apply_share(rules: DataFrame, universe: DataFrame, keys: Column, number: in
 
     listed = BloomCascade.build(share(rules), share(universe))
     blocked = BloomCascade.build(share(rules.where(F.col("verdict") == BLOCK)), share(rules))
-    found = F.zip_with(keys, _standings(listed, blocked, keys), lambda key, new: F.when(bucket(passes, key) == number, new))
+    standings = _standings(listed, blocked, keys)
+    found = F.zip_with(keys, standings, lambda key, standing: F.when(bucket(passes, key) == number, standing))
     return F.zip_with(found, "rule", lambda new, old: F.coalesce(new, old))
