@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.shop import KPIS, TABLES, minute
 from tests.support import arrow_table, assert_same_rows, tuples, write_folder
@@ -12,6 +13,12 @@ from touchline.plans.reports import read_kpis
 from touchline.sources.schemas import COST_FEED, FEEDS, REPORT
 
 
+@pytest.fixture(autouse=True)
+def active_session(spark, monkeypatch):
+    """Commands take the thread's active session, which other tests' sessions would otherwise displace."""
+    monkeypatch.setattr(SparkSession, "getActiveSession", lambda: spark)
+
+
 def test_setup_daily_refresh_follow_and_backfill(warehouse, tmp_path, capsys):
     def video_cost() -> float:
         return warehouse[REPORT].read().where("channel_name = 'Video'").first().cost

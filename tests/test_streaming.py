@@ -112,16 +112,16 @@ def test_responses(spark, awkward_dir, warehouse, arrivals, expected):
 
 
 def test_many_increments_leave_no_scratch_behind(spark, tmp_path):
-    session, scratch = spark.newSession(), tmp_path / "scratch"
-    session.conf.set(CHECKPOINT_SETTING, str(scratch))
+    scratch = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(scratch.iterdir())
     (arrivals := tmp_path / "in").mkdir()
     for number, row in enumerate(TABLES[SESSIONS]):
         pq.write_table(arrow_table(SESSION_FEED, [(number, minute(number), *row)]), arrivals / f"{number}.parquet")
-    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
-    feed = read_stream(session, str(arrivals), SESSION_FEED, files_per_increment=1)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    feed = read_stream(spark, str(arrivals), SESSION_FEED, files_per_increment=1)
     await_all(follow_feeds(warehouse, {SESSION_FEED: feed}, [traffic.HourlyTraffic()], UNTIL_CAUGHT_UP))
     assert warehouse[traffic.HourlyTraffic.spec].read().count() == 6
-    assert list(scratch.iterdir()) == warehouse.obsolete_folders() == []
+    assert set(scratch.iterdir()) == before and warehouse.obsolete_folders() == []
 
 
 def test_replay_delivers_every_row_in_several_increments(spark, awkward_dir, tmp_path):
