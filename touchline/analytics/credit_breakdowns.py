@@ -153,7 +153,9 @@ def credit_by_lag(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
         .agg(*(F.expr(measure.sql).alias(name) for name, measure in holding.items()))
     )
     later_days = (
-        visit_days.join(order_days, "user_id").where("order_day > day").selectExpr("*", "order_day - day AS lag_days")
+        timeline.slices.join(visit_days.withColumn("event_id", F.struct("day", "channel_name")), order_days)
+        .where("order_day > day")
+        .selectExpr("*", "order_day - day AS lag_days")
     )
 
     held = ["channel_name", "lag_days", *(f"count * {holding_share(name)} AS {name}" for name in ORDERS_AND_REVENUE)]

@@ -11,7 +11,7 @@ from touchline.sources.folders import materialize, materialize_with
 from touchline.sources.inputs import read_inputs
 from touchline.sources.schemas import CONVERSIONS, SESSIONS
 
-_TOLERANCE = 1e-10
+_TOLERANCE = 3e-11
 
 
 def fit_channel_effects(groups: DataFrame, penalty: float = 0.0005) -> DataFrame:
@@ -43,7 +43,7 @@ def fit_channel_effects(groups: DataFrame, penalty: float = 0.0005) -> DataFrame
     if buyers and buyers < users:
         base = math.log(buyers / (users - buyers))
         start = f"if(name = '', {base}D, 0) AS value", f"if(name = '', 0, {penalty * users}D) AS penalty"
-        fitted = minimise(totals.selectExpr("name", *start), derivatives, _TOLERANCE)
+        fitted = minimise(totals.selectExpr("name", *start), derivatives, _TOLERANCE * math.sqrt(users))
     base_odds = fitted.where("name = ''").select(F.exp("value")).scalar().alias("base_odds")
     odds = F.expr("substr(name, 2) AS channel_name"), "users", "buyers", F.exp("value").alias("odds_ratio"), base_odds
     return totals.where("name != ''").join(fitted, "name").select(*odds)

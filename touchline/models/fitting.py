@@ -37,7 +37,8 @@ def minimise(
         start: Each parameter's ``name``, first ``value`` and ``penalty``.
         derivatives: From names and values, gives rows of a ``name``, a part of the ``loss``, and parts of its first
             and second derivative by that parameter, ``slope`` and ``bend``. The second only sets the scale of steps.
-        tolerance: The fit ends once the parameters, each on its own, would together move less than this far.
+        tolerance: The fit ends once the root of the sum of ``slope² / bend`` is below this. For a log-likelihood, that
+            is how many standard errors the parameters would still move.
         max_passes: After this many passes it raises ``ConvergenceError``.
     """
     no_history = (f"CAST(array() AS array<double>) AS {name}" for name in ("steps", "turns"))
@@ -48,14 +49,14 @@ def minimise(
         step = f"aggregate({terms}, 0D, (total, term) -> total + term)"
         trial = state.selectExpr("*", f"least(greatest({step}, -{_LONGEST_STEP}D), {_LONGEST_STEP}D) AS step")
         trial = materialize(_evaluated(trial, derivatives, _REMEMBERED_STEPS if number else 0))
-        products = _inner_products(trial, f"{_DIRECTIONS} || array(loss)", "turns || array(slope, slope / bend, 1D)")
+        products = _inner_products(trial, f"{_DIRECTIONS} || array(loss)", "turns || array(slope, 1D)")
         loss, distance = products[-1, -1], np.sqrt(products[-2, -2])
         if not loss <= least_loss + _LOSS_NOISE * abs(least_loss):
             mixture /= 3
         elif distance < tolerance:
             return trial.select("name", "value")
         else:
-            state, least_loss, mixture = trial, loss, _descent(products[:-1, :-2])
+            state, least_loss, mixture = trial, loss, _descent(products[:-1, :-1])
     raise ConvergenceError(f"The fit did not converge in {max_passes} passes.")
 
 

@@ -109,7 +109,7 @@ def _fit(terms: DataFrame, variance: float) -> DataFrame:
         )
 
     start = materialize(terms.selectExpr("name", "0D AS value", "0.5D AS penalty").distinct())
-    return _contributions(terms, minimise(start, derivatives, tolerance=1e-4))
+    return _contributions(terms, minimise(start, derivatives, tolerance=0.02))
 
 
 def fit_media_mix(spend: DataFrame, conversions: DataFrame) -> DataFrame:

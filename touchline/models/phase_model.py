@@ -18,7 +18,7 @@ from touchline.operators.responses import ALL_FIELDS, accepted_scores
 from touchline.operators.scoring import CLOSES, HOLDS, Scorer, as_attribution, score_journeys
 from touchline.operators.slices import count_of, max_of, min_of, sum_of
 from touchline.plans.journey_files import TRAINING_SET, export_training_set
-from touchline.sources.folders import materialize
+from touchline.sources.folders import materialize, materialize_with
 from touchline.sources.inputs import read_inputs
 from touchline.sources.schemas import CONVERSIONS, PHASES, RESPONSES, SCORES, SESSIONS, TableSpec
 from touchline.sources.tables import Warehouse
@@ -45,6 +45,7 @@ FACTORS = {
 }
 # This much of a journey's evidence pulls each strength towards 1, which steadies rare levels.
 _PENALTY = 0.25
+_TOLERANCE = 0.02
 
 
 def _with_levels(journeys: Journeys) -> Journeys:
@@ -70,7 +71,8 @@ def _choices(labelled: Journeys) -> DataFrame:
 
 def train_phase_model(warehouse: Warehouse, labelled: Journeys) -> None:
     """Fit strengths and weights to ``labelled_journeys`` with their phases, and save them as ``PHASE_MODEL``."""
-    choices, names = materialize(_choices(labelled)), f"explode(array({', '.join(FACTORS)})) AS name"
+    choices, (evidence,) = materialize_with(_choices(labelled), "greatest(sum(share), 1)")
+    names = f"explode(array({', '.join(FACTORS)})) AS name"
 
     def derivatives(values: DataFrame) -> DataFrame:
         rows = reduce(lambda rows, factor: rows.join(values.toDF(factor, f"{factor}_value"), factor), FACTORS, choices)
@@ -81,7 +83,8 @@ def train_phase_model(warehouse: Warehouse, labelled: Journeys) -> None:
 
     start = materialize(choices.selectExpr(names, "0D AS value", f"{_PENALTY}D AS penalty").distinct())
     fields = (F.split("name", "/", 3)[place].alias(name) for place, name in enumerate(("phase", "factor", "level")))
-    strengths = minimise(start, derivatives, tolerance=0.05).select(*fields, F.exp("value").alias("strength"))
+    fitted = minimise(start, derivatives, _TOLERANCE * evidence**0.5)
+    strengths = fitted.select(*fields, F.exp("value").alias("strength"))
     archived = labelled.rows.selectExpr(*(f"archived_{phase} AS {phase}" for phase in PHASES), "archived AS ihc")
     weights = fit_phase_weights(archived).withColumnRenamed("weight", "phase_weight")
     warehouse[PHASE_MODEL].replace(strengths.join(weights, "phase"))

@@ -53,7 +53,7 @@ class Table:
     def stamp(self) -> list[str]:
         """The table's version, then those of the tables that it was computed from; empty if it does not exist."""
         root, file = self.warehouse.root, f"{self.spec.name}/{_STAMP}"
-        return root.read_text(file).split(",") if root.holds(file) else []
+        return root.read_text(file).split(",") if root.holds(file) else ["unstamped"] * root.holds(self.spec.name)
 
     @property
     def version(self) -> str:
