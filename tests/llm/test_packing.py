@@ -51,7 +51,7 @@ def test_bitset_places_items_as_a_scan_does(limit):
 @pytest.mark.parametrize("plain_specials", [False, True])
 @pytest.mark.parametrize("name", [TRAINING_TOKENIZER, "byte_bpe_50k.json"])
 def test_encoding_equals_the_tokenizers_own(monkeypatch, name, plain_specials):
-    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "WORD_MEMORY_BYTES", 2000)
     path = vocabulary_path(name)
     tokenizer, encoder = Tokenizer.from_file(path), TextEncoder.from_file(path, plain_specials)
     tokenizer.encode_special_tokens = plain_specials

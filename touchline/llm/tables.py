@@ -13,6 +13,8 @@ SCHEMAS = {
     "embeddings": "vec_id long, embedding array<float>",
 }
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def share_library_with_local_workers(spark: SparkSession) -> None:
     """Let a local session's Python workers import the library from where this process did, installed or not."""
@@ -22,7 +24,14 @@ def share_library_with_local_workers(spark: SparkSession) -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join([*known, root])
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of a few megabytes, unless the session has chosen a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One corpus table, read with its declared schema."""
     share_library_with_local_workers(spark)
+    limit_arrow_batches(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -5,7 +5,7 @@ import os
 import string
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched, chain, islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ from touchline.llm.words import NOT_SPACE, Words, binary_cells, bounds_of, byte_
 
 TOKEN = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 4 * 2**20
-CACHED_WORDS = 1_000_000
+WORD_MEMORY_BYTES = 40 * 2**20
 
 # The steps of a tokenizer that lower-cases, drops white space and keeps letters apart from punctuation.
 _WORDWISE_NORMALIZERS = [
@@ -81,7 +81,7 @@ class _LoadedEncoder:
             and (steps.get("pre_tokenizer") or {}).get("pretokenizers") == _WORDWISE_SPLITTERS
             and all(token["special"] and not token["normalized"] for token in added)
         )
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         whole = pa.repeat(not self._wordwise, len(texts))
@@ -91,6 +91,7 @@ class _LoadedEncoder:
         if whole.true_count:
             rest = self._directly(texts.filter(whole).to_pylist(), self._plain_specials)
             cells = pc.replace_with_mask(cells, whole, rest)
+        pa.default_memory_pool().release_unused()
         data, bounds = flat_bytes(cells)
         return np.frombuffer(data, TOKEN), bounds // TOKEN.itemsize
 
@@ -106,16 +107,20 @@ class _LoadedEncoder:
         return binary_cells(np.frombuffer(data, np.uint8), word_bounds[text_bounds])
 
     def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
-        if len(self._known) > CACHED_WORDS:
-            # Frequent words tend to be met first, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, words))
-        for places in batched((place for place, found in enumerate(ids) if found is None), 512):
-            cells = self._directly([words[place].decode(errors="replace") for place in places], plain_specials=True)
-            for place, found in zip(places, cells.to_numpy(zero_copy_only=False), strict=True):
-                ids[place] = self._known[words[place]] = found
-        return pa.array(ids, pa.binary())
+        matches = pc.index_in(self._words, distinct_words).fill_null(-1).to_numpy()
+        seen = np.flatnonzero(matches >= 0)
+        is_new = np.ones(len(distinct_words), bool)
+        is_new[matches[seen]] = False
+        new_words = distinct_words.filter(is_new)
+        spellings = (word.decode(errors="replace") for word in new_words.to_numpy(zero_copy_only=False))
+        new_ids = [self._directly(list(run), plain_specials=True) for run in batched(spellings, 512)]
+        ids = pa.concat_arrays([self._ids.take(seen), *new_ids])
+        # Frequent words tend to be met first, so a full memory keeps its older part.
+        is_full = self._words.nbytes + self._ids.nbytes > WORD_MEMORY_BYTES
+        kept = len(self._words) * 3 // 4 if is_full else len(self._words)
+        self._words = pa.concat_arrays([self._words[:kept], new_words])
+        self._ids = pa.concat_arrays([self._ids[:kept], *new_ids])
+        return ids.take(np.argsort(np.concatenate([matches[seen], np.flatnonzero(is_new)])))
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
