@@ -22,6 +22,7 @@ LAYOUTS = {
     "named elements": f"<header>{ASIDE}</header><nav>{LINKS}</nav><article>{BODY}</article><aside>{ASIDE}</aside>",
     "named classes": f'<div class="cookie-notice">{ASIDE}</div><div>{BODY}</div><div id=comments>{ASIDE * 20}</div>',
     "no names at all": f"<div>{LINKS}</div><div>{ASIDE}</div><div>{BODY}</div><div><p>{ASIDE}</p></div><div>©</div>",
+    "the header of a post": f"<div><header class=post-header>{BODY.replace('</h1>', '</h1></header>')}</div>",
     "a table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{ASIDE}</table>",
     "a div per paragraph": f"<div>{LINKS}</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>",
     "all in a form": f"<form><label>{ASIDE}</label><article>{BODY}</article></form>",

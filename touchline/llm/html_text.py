@@ -37,6 +37,8 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies share sidebar social sponsor sponsored subscribe""".split()
 )
+# Words that mark a header as that of the article rather than of the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?)""", re.S
@@ -83,7 +85,7 @@ def _open_element(name: str, attributes: str, parent: _Element) -> _Element:
         name in _FURNITURE
         or "<hidden>" in words
         or name not in _HEADINGS and not words.isdisjoint(_FURNITURE_WORDS)
-        or (name == "header" or "header" in words) and parent.standing == _OUTSIDE
+        or "header" in (name, *words) and parent.standing == _OUTSIDE and words.isdisjoint(_ARTICLE_WORDS)
         or name == "article" and parent.standing == _IN_ARTICLE
     )
     return _Element(name, name if is_furniture else None, _IN_ARTICLE if name == "article" else parent.standing)
