@@ -9,6 +9,8 @@ from touchline.operators.slices import MIN_BYTES_TO_SLICE, ROWS_PER_SLICE
 from touchline.session import start_session
 from touchline.sources.tables import SHARDS, Warehouse
 
+pytest_plugins = ["tests.side_by_side"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -18,6 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -12,6 +12,8 @@ from touchline.cli import main
 from touchline.plans.reports import read_kpis
 from touchline.sources.schemas import COST_FEED, FEEDS, REPORT
 
+pytestmark = pytest.mark.alone
+
 
 @pytest.fixture(autouse=True)
 def active_session(spark, monkeypatch):

@@ -111,6 +111,7 @@ def test_responses(spark, awkward_dir, warehouse, arrivals, expected):
     assert not set_aside.where("reason = 'incomplete_score'").isEmpty()
 
 
+@pytest.mark.alone
 def test_many_increments_leave_no_scratch_behind(spark, tmp_path):
     scratch = Path(spark.conf.get(CHECKPOINT_SETTING))
     before = set(scratch.iterdir())
