@@ -20,7 +20,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

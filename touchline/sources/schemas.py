@@ -114,7 +114,6 @@ ATTRIBUTION = TableSpec(
     {"conv_id": "string", "session_id": "string", "ihc": "double"},
     key=("conv_id",),
     spread_by="session_id",
-    shard_by="conv_id",
 )
 REPORT = TableSpec(
     "channel_reporting",
