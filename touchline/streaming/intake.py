@@ -13,8 +13,8 @@ from touchline.streaming.runtime import (
     Trigger,
     await_all,
     for_each_increment,
-    keep_state_on_disk,
     replay,
+    state_on_disk,
     writer,
 )
 
@@ -26,16 +26,14 @@ def land_sessions(warehouse: Warehouse, feed: DataFrame, trigger: Trigger = UNTI
 
     A repeat may come at any time, so the query remembers every delivery id, on disk.
     """
-    keep_state_on_disk(feed.sparkSession)
     unique = valid_deliveries(feed, SESSION_FEED).dropDuplicates(["delivery_id"])
     # A day's rows are gathered into few files, but a busy day is split by ranges of about a million delivery ids.
     gathered = unique.repartition("event_date", F.shiftright("delivery_id", 20))
     log = writer(gathered, warehouse, SESSION_LOG, trigger).format("parquet").partitionBy("event_date")
     rejects = writer(feed, warehouse, f"{SESSION_LOG}_quarantine", trigger)
-    return [
-        log.start(f"{warehouse.path}/{SESSION_LOG}"),
-        for_each_increment(rejects, lambda increment: quarantine(warehouse, {SESSION_FEED: increment})),
-    ]
+    with state_on_disk(feed.sparkSession):
+        landing = log.start(f"{warehouse.path}/{SESSION_LOG}")
+    return [landing, for_each_increment(rejects, lambda increment: quarantine(warehouse, {SESSION_FEED: increment}))]
 
 
 def read_session_log(warehouse: Warehouse) -> DataFrame:

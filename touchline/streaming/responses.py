@@ -12,8 +12,8 @@ from touchline.streaming.runtime import (
     UNTIL_CAUGHT_UP,
     Trigger,
     await_all,
-    keep_state_on_disk,
     replay,
+    state_on_disk,
     upsert_updates,
     writer,
 )
@@ -45,12 +45,10 @@ def take_in_responses(
     warehouse: Warehouse, responses: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
     """Keep the newest score of each conversion and session, and set aside what cannot be used."""
-    keep_state_on_disk(responses.sparkSession)
     set_aside = writer(unusable_answers(responses), warehouse, SET_ASIDE, trigger).format("parquet")
-    return [
-        upsert_updates(latest_scores(accepted_scores(responses)), warehouse, RECEIVED_CREDIT, trigger),
-        set_aside.start(f"{warehouse.path}/{SET_ASIDE}"),
-    ]
+    with state_on_disk(responses.sparkSession):
+        credit = upsert_updates(latest_scores(accepted_scores(responses)), warehouse, RECEIVED_CREDIT, trigger)
+    return [credit, set_aside.start(f"{warehouse.path}/{SET_ASIDE}")]
 
 
 def stream_response_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Reading feeds as streams, and starting and awaiting streaming queries."""
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,7 @@ _ROCKSDB_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def read_stream(spark: SparkSession, path: str, spec: TableSpec, files_per_increment: int | None = None) -> DataFrame:
@@ -55,11 +58,24 @@ def writer(rows: DataFrame, warehouse: Warehouse, name: str, trigger: Trigger) -
     return rows.writeStream.option("checkpointLocation", f"{warehouse.path}/checkpoints/{name}").trigger(**trigger)
 
 
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Have the session's new streams use RocksDB, unless it has chosen a store, as their state outgrows any heap."""
-    for name, value in _ROCKSDB_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have the streams started inside the block keep their state in RocksDB, as it will outgrow any heap.
+
+    What the session has set itself holds. Each partition opens a database, so a single machine gets one per core.
+    """
+    settings, context = dict(_ROCKSDB_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = context.defaultParallelism
+    with _starting:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def for_each_increment(stream: DataStreamWriter, absorb: Callable[[DataFrame], object]) -> StreamingQuery:
