@@ -82,6 +82,12 @@ def test_cut_blocks_and_shuffled_joins_lose_no_link(frugal_spark):
     assert_same_rows(join.components(table(frugal_spark, DOCS, rows)), expected)
 
 
+def test_huge_texts_exactly_at_the_threshold_link(spark):
+    """So many shingles that some of one text collide when their hashes are shortened."""
+    rows = [(doc_id, " ".join(map(str, range(count + 4)))) for doc_id, count in ((1, 500_000), (2, 400_000))]
+    assert_same_rows(JaccardJoin().links(table(spark, DOCS, rows)), [(1, 2, 0.8)])
+
+
 def test_links_are_all_pairs_of_different_sets_and_one_per_copy(spark):
     rows = sorted(tangled_corpus())
     sets, originals = {doc_id: frozenset(shingle_set(text, 5)) for doc_id, text in rows}, {}

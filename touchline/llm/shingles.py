@@ -26,7 +26,7 @@ from touchline.llm.words import (
 
 SHINGLES_PER_BUCKET = 1_000_000
 
-# A posting is sorted as one integer that holds its bucket, 32 more bits of the shingle and the number of its class.
+# A posting is sorted as one integer that holds its bucket, 32 more bits of the shingle and its text or class.
 _CLASS_BITS = (SLICE_ROWS - 1).bit_length()
 _MAX_BUCKETS = 2 ** (32 - _CLASS_BITS)
 _BUCKETS_PER_TALLY = 4
@@ -80,14 +80,18 @@ def _in_longer_runs(values: np.ndarray) -> np.ndarray:
 def _post(batches: Iterable[pa.RecordBatch], size: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """One row per batch and bucket. A shingle that classes of the batch share is sent once, as ``common``."""
     for batch in text_batches(batches):
-        labels, classes = np.unique(batch["label"].to_numpy(), return_inverse=True)
+        batch = batch.sort_by("label")
+        labels, class_of_text = np.unique(batch["label"].to_numpy(), return_inverse=True)
         sets = shingle_sets(batch["text"], size)
         hashes = np.concatenate(sets)
         if not len(hashes):
             continue
         keys = ((hashes >> 32) % buckets << 32) | (hashes & 0xFFFFFFFF)
-        postings = sorted_distinct(keys << _CLASS_BITS | np.repeat(classes.astype(np.uint64), list(map(len, sets))))
-        keys, classes = postings >> _CLASS_BITS, postings & (2**_CLASS_BITS - 1)
+        postings = np.sort(keys << _CLASS_BITS | np.repeat(np.arange(len(sets), dtype=np.uint64), list(map(len, sets))))
+        keys, classes = postings >> _CLASS_BITS, class_of_text.astype(np.uint64)[postings & (2**_CLASS_BITS - 1)]
+        # A shingle that another of the same text hides, once both are shortened, has to count as shared.
+        hidden, distinct = classes[~run_starts(postings)], run_starts(keys) | run_starts(classes)
+        keys, classes = keys[distinct], classes[distinct]
         used = (keys >> 32)[run_starts(keys >> 32)]
         limits = np.append(used, np.uint64(buckets))
         shared = _in_longer_runs(keys)
@@ -95,7 +99,7 @@ def _post(batches: Iterable[pa.RecordBatch], size: int, buckets: int) -> Iterato
         # In order of class within each bucket, labels repeat and compress well.
         lone = np.sort((((keys >> 32) << _CLASS_BITS | classes) << 32 | keys & 0xFFFFFFFF)[~shared])
         lone_bounds = np.searchsorted(lone >> (32 + _CLASS_BITS), limits)
-        common_labels = labels[np.sort(classes[shared])]
+        common_labels = labels[np.sort(np.append(classes[shared], hidden))]
         columns = {
             "bucket": used.view(np.int64),
             "shingles": binary_cells(lone.astype(np.uint32), lone_bounds),
