@@ -1,6 +1,8 @@
 """Allowing and blocking URLs by rules on hosts and paths, through Bloom filter cascades instead of a join."""
 
 import string
+import uuid
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from touchline.llm.bloom_cascade import BYTES_PER_LISTED_KEY, BloomCascade, fingerprint
 from touchline.llm.frames import broadcast_limit, bucket, store_and_measure
 from touchline.llm.words import bounds_of
+from touchline.session import run_together
 from touchline.sources.folders import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -103,26 +106,28 @@ def judge_urls(
     universe = located.select(F.explode(keys).alias("key"))
     passes = min(count * BYTES_PER_LISTED_KEY // max(broadcast_limit(pages), 1), count) + 1
 
-    # So that no other name can clash, ``rule`` first holds the standing of each of the row's keys, then the winner.
-    judged = located.withColumn("rule", F.array_repeat(F.lit(_UNLISTED), F.size(keys)))
+    known, standings = (f"{name}_{uuid.uuid4().hex}" for name in ("keys", "standings"))
+    judged = located.withColumn(known, keys).withColumn(standings, F.array().cast("array<tinyint>"))
     for number in range(passes):
-        if number:
-            judged = materialize(judged)
-        judged = judged.withColumn("rule", _apply_share(rules, universe, keys, number, passes))
-    listed = F.filter(F.arrays_zip(keys.alias("key"), "rule"), lambda found: found["rule"] != _UNLISTED)
-    judged, winner = judged.withColumn("rule", F.get(listed, 0)), F.col("rule")
-    verdict = F.when(winner["rule"] == _BLOCKED, BLOCK).when(winner["rule"] == _ALLOWED, ALLOW).otherwise(default)
-    return judged.withColumns({"rule": F.when(~winner["key"].endswith(_LISTED), winner["key"]), "verdict": verdict})
+        found = _apply_share(rules, universe, F.col(known), number, passes)
+        merged = F.zip_with(found, standings, lambda new, old: F.coalesce(new, old))
+        judged = (materialize(judged) if number else judged).withColumn(standings, merged)
+    winner = F.get(F.filter(F.arrays_zip(known, standings), lambda entry: entry[standings] != _UNLISTED), 0)
+    rule = F.when(~winner[known].endswith(_LISTED), winner[known])
+    verdict = F.when(winner[standings] == _BLOCKED, BLOCK).when(winner[standings] == _ALLOWED, ALLOW).otherwise(default)
+    return judged.withColumns({"rule": rule, "verdict": verdict}).drop(known, standings)
 
 
 def _apply_share(rules: DataFrame, universe: DataFrame, keys: Column, number: int, passes: int) -> Column:
-    """The standings in ``rule``, with those of one pass's share of the keys filled in."""
+    """The standings of those of a row's keys that are one pass's share, and null for the others."""
 
     def share(rows: DataFrame) -> DataFrame:
         return rows.where(bucket(passes, "key") == number).select(fingerprint(F.col("key")).alias("key"))
 
-    listed = BloomCascade.build(share(rules), share(universe))
-    blocked = BloomCascade.build(share(rules.where(F.col("verdict") == BLOCK)), share(rules))
+    listed, blocked = run_together(
+        rules.sparkSession,
+        partial(BloomCascade.build, share(rules), share(universe)),
+        partial(BloomCascade.build, share(rules.where(F.col("verdict") == BLOCK)), share(rules)),
+    )
     standings = _standings(listed, blocked, keys)
-    found = F.zip_with(keys, standings, lambda key, standing: F.when(bucket(passes, key) == number, standing))
-    return F.zip_with(found, "rule", lambda new, old: F.coalesce(new, old))
+    return F.zip_with(keys, standings, lambda key, standing: F.when(bucket(passes, key) == number, standing))
