@@ -94,6 +94,14 @@ def test_packing_ignores_partitioning_and_copes_with_odd_rows(spark):
     assert pack_pieces(pieces.limit(0)).collect() == []
 
 
+def test_waves_fill_gaps_although_most_bins_have_closed(spark):
+    draw = random.Random(4)
+    rows = [(number, 0, min(1 + int(draw.expovariate(1 / 60)), 200)) for number in range(6000)]
+    packed = pack_pieces(table(spark, "doc_id long, piece int, length long", rows), 200, open_bins=300).collect()
+    assert_gapless(packed, 200)
+    assert len({row.sequence_id for row in packed}) < 1.003 * sum(length for _, _, length in rows) / 200
+
+
 def test_query_packs_all_documents_tightly(spark):
     tokenizer, expected = Tokenizer.from_file(vocabulary_path(TRAINING_TOKENIZER)), []
     for doc_id, text in example_rows("SELECT doc_id, text FROM documents"):

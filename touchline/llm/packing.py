@@ -94,15 +94,19 @@ def pack_pieces(
 ) -> DataFrame:
     """Add a ``sequence_id`` and a gapless ``offset`` to rows of ``doc_id``, ``piece`` and ``length``.
 
-    Pieces are dealt by hash into streams, and each stream is packed as it goes by, in order of id, holding nothing but
-    ``open_bins`` bins. The result therefore depends neither on partitioning nor on repeated tasks. Among equally full
-    bins the one filled last is taken. Repeated rows are each placed. A length that is null or not between 1 and
-    ``capacity`` gets nulls. Other columns are kept, except those named like the two new ones. No rows give no rows.
+    Pieces are dealt by hash into streams, and each stream is packed as it goes by, holding nothing but ``open_bins``
+    bins. It arrives in waves of about that many pieces, the longest first, so that short ones find the gaps while the
+    bins are still open. The result depends neither on partitioning nor on repeated tasks.
+
+    Among equally full bins the one filled last is taken. Repeated rows are each placed. A length that is null or not
+    between 1 and ``capacity`` gets nulls. Other columns are kept, except those named like the two new ones. No rows
+    give no rows.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("The capacity and the number of open bins must be positive.")
     pieces, count = store_and_measure(pieces.drop("sequence_id", "offset"))
     streams = max(math.ceil(count / pieces_per_stream), 1)
+    wave = bucket(max(math.ceil(count / streams / open_bins), 1), "stream", "row.doc_id", "row.piece")
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = bins = None
@@ -123,7 +127,7 @@ def pack_pieces(
     return (
         pieces.select(bucket(streams, "doc_id", "piece").cast("int").alias("stream"), F.struct("*").alias("row"))
         .repartitionById(streams, "stream")
-        .sortWithinPartitions("stream", "row.doc_id", "row.piece", "row.length", F.xxhash64("row"))
+        .sortWithinPartitions("stream", wave, F.desc("row.length"), "row.doc_id", "row.piece", F.xxhash64("row"))
         .mapInArrow(pack, schema)
     )
 
