@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.files import claim_folder, publish
-from touchline.llm.frames import as_text, lookup_table
+from touchline.llm.frames import as_text
+from touchline.llm.lookups import join_lookup
 from touchline.llm.warc import SAME_PAYLOAD_PROFILE, as_uri, render_head, render_index_line, render_record
 from touchline.sources.folders import materialize
 
@@ -103,7 +104,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
         .where(F.col("least_id") < F.col("original_id"))
     )
     is_revisit = F.col("page_id") < F.col("original_id")
-    records = rows.join(lookup_table(originals.drop("least_id")), "digest", "left").withColumns(
+    records = join_lookup(rows, originals.drop("least_id"), ["digest"], "left").withColumns(
         {
             "original_id": F.when(is_revisit, F.col("original_id")),
             "payload": F.when(is_revisit, None).otherwise(F.col("payload")),

@@ -48,19 +48,6 @@ def store_and_measure(rows: DataFrame, measure: Column | None = None) -> tuple[D
     return stored, total or 0
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store narrow rows for a join with texts, which then stay where they are if the rows are small enough to send.
-
-    The rows are measured, and broadcast only up to ``spark.touchline.maxBroadcastBytes``; larger joins shuffle.
-    """
-    width = F.lit(8 * len(rows.columns) + 16)
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            width += F.coalesce(F.octet_length(name), F.lit(0))
-    stored, size = store_and_measure(rows, width)
-    return F.broadcast(stored) if size <= broadcast_limit(rows) else stored
-
-
 def broadcast_limit(rows: DataFrame) -> int:
     """The most bytes that the session lets an operator send to every executor."""
     return int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
-from touchline.llm.frames import as_text, bucket, id_and_text, lookup_table, store_and_measure
+from touchline.llm.frames import as_text, bucket, id_and_text, store_and_measure
+from touchline.llm.lookups import join_lookup, lookup_table
 from touchline.llm.shingles import shared_shingle_bounds, shingle_profile, shingles
 from touchline.llm.signature_tree import merge_similar, similar_pairs
 from touchline.sources.folders import materialize
@@ -99,14 +100,14 @@ class JaccardJoin:
 
         Rows without an id all stay.
         """
-        copies = self.components(docs, id_column, text_column).where(F.col("doc_id") != F.col("component_id"))
-        repeated = id_and_text(docs, id_column, text_column).groupBy("doc_id").count().where(F.col("count") > 1)
-        copies, repeated = lookup_table(copies.select("doc_id")), lookup_table(repeated.select("doc_id"))
-        kept = docs.join(copies, docs[id_column] == copies["doc_id"], "left_anti")
-        is_repeated = docs[id_column] == repeated["doc_id"]
-        row = F.min_by(F.struct(docs["*"]), F.xxhash64(as_text(docs[text_column]))).alias("row")
-        once = kept.join(repeated, is_repeated, "left_semi").groupBy(docs[id_column].alias("id")).agg(row)
-        return kept.join(repeated, is_repeated, "left_anti").union(once.select("row.*"))
+        copies = self.components(docs, id_column, text_column).where("doc_id != component_id").select("doc_id")
+        version = F.xxhash64(as_text(text_column))
+        rows = docs.select(F.col(id_column).cast("long"), version, F.struct("*")).toDF("doc_id", "version", "row")
+        repeated = materialize(rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+        single = join_lookup(rows, copies.union(repeated), ["doc_id"], "left_anti")
+        versions = join_lookup(rows, repeated.join(copies, "doc_id", "left_anti"), ["doc_id"], "left_semi")
+        once = versions.groupBy("doc_id").agg(F.min_by("row", "version").alias("row"))
+        return single.select("row.*").union(once.select("row.*"))
 
     def _with_originals(self, texts: DataFrame) -> tuple[DataFrame, int]:
         """Each id's profile with the ``original``, the least id that has the same set; and the sum of set sizes."""
@@ -124,7 +125,7 @@ class JaccardJoin:
         return members.select("doc_id", "version", "n_shingles", "least", original), total
 
     def _with_sets(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
-        found = texts.join(lookup_table(wanted), ["doc_id", "version"])
+        found = join_lookup(texts, wanted, ["doc_id", "version"])
         return found.withColumn("shingles", shingles("text", self.shingle_words)).drop("text", "version")
 
     def _likely_classes(self, texts: DataFrame, originals: DataFrame) -> DataFrame:
@@ -140,7 +141,7 @@ class JaccardJoin:
         """The sets of the documents that share enough shingles with other classes to have a link there."""
         followers = members.where("doc_id != label").selectExpr("doc_id", "label", f"{_IS_ORIGINAL} AS own")
         labelled = (
-            texts.join(lookup_table(followers), "doc_id", "left")
+            join_lookup(texts, followers, ["doc_id"], "left")
             .where(F.col("doc_id").isNotNull() & F.coalesce("own", F.lit(True)))
             .withColumn("label", F.coalesce("label", "doc_id"))
         )
