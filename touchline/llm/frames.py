@@ -18,6 +18,12 @@ def as_text(column: Column | str) -> Column:
     return F.make_valid_utf8((F.col(column) if isinstance(column, str) else column).cast("string"))
 
 
+def release_freed_memory() -> None:
+    """Hand back what Arrow's and NumPy's allocators hoard, since a worker outlives its task beside several others."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -25,7 +31,9 @@ def text_function(
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[run]) for run in text_slices(texts, slice_bytes)])
+        results = pa.concat_arrays([compute(texts[run]) for run in text_slices(texts, slice_bytes)])
+        release_freed_memory()
+        return results
 
     return lambda text: over_texts(as_text(text))
 
@@ -35,6 +43,7 @@ def text_batches(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYT
     for batch in batches:
         for run in text_slices(batch["text"], slice_bytes):
             yield batch[run]
+        release_freed_memory()
 
 
 def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 
-from touchline.llm.frames import text_batches, text_function
+from touchline.llm.frames import release_freed_memory, text_batches, text_function
 from touchline.llm.words import (
     SLICE_ROWS,
     Words,
@@ -114,15 +114,20 @@ def _unpack(cells: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.concatenate([np.frombuffer(flat_bytes(chunk)[0], kind) for chunk in cells.chunks])
 
 
-def _count_shared(postings: pa.Table, tallies: int) -> pa.Table:
-    """How many shingles of one bucket each label shares, in one row for each tally that adds up some of the labels."""
+def _shared_by_label(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     classes = pa.array(_unpack(postings["labels"], np.int64)).dictionary_encode()
     labels, nobody = classes.dictionary.to_numpy(), 0xFFFFFFFF
     owned, common = (_unpack(postings[name], np.uint32).astype(np.uint64) << 32 for name in ("shingles", "common"))
     pairs = sorted_distinct(np.concatenate([owned | classes.indices.to_numpy().astype(np.uint64), common | nobody]))
     holders = pairs[_in_longer_runs(pairs >> 32)] & nobody
     holders = np.concatenate([labels[holders[holders != nobody]], _unpack(postings["common_labels"], np.int64)])
-    labels, counts = np.unique(holders, return_counts=True)
+    return np.unique(holders, return_counts=True)
+
+
+def _count_shared(postings: pa.Table, tallies: int) -> pa.Table:
+    """How many shingles of one bucket each label shares, in one row for each tally that adds up some of the labels."""
+    labels, counts = _shared_by_label(postings)
+    release_freed_memory()
     addresses = (scramble(labels.view(np.uint64)) % tallies).view(np.int64)
     order = np.argsort(addresses, kind="stable")
     used, sizes = np.unique(addresses, return_counts=True)
