@@ -23,9 +23,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents state, and drop texts without a letter or clearly in none of them.
+    """Learn the languages that the documents state, and drop texts without a letter or torn between several of them.
 
-    A document's own ``lang`` is neither needed nor changed. If no document states one, none can be identified.
+    A text in a language that no document states counts as the nearest one, and stays. A document's own ``lang`` is
+    neither needed nor changed. If no document states one, none can be identified.
     """
     model = fit_language_model(docs, read_pieces(vocabulary_path(LANGUAGE_VOCABULARY)))
     return docs.where(model.predict("text")["score"] >= MIN_LANGUAGE_CONFIDENCE)
