@@ -40,12 +40,12 @@ class Bm25Index:
         self._block_lasts = np.maximum.reduceat(self.items, blocks)
         sieve = np.zeros(2**_SIEVE_BITS, bool)
         sieve[self.terms >> (64 - _SIEVE_BITS)] = True
-        self._sieve = np.packbits(sieve)
+        self._sieve = np.packbits(sieve, bitorder="little")
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of those hashes that are terms of the index, and the numbers of these terms."""
-        sieve = np.unpackbits(self._sieve).view(bool)
-        places = np.flatnonzero(sieve[(hashes >> (64 - _SIEVE_BITS)).view(np.int64)])
+        bits = (hashes >> (64 - _SIEVE_BITS)).view(np.int64)
+        places = np.flatnonzero(self._sieve[bits >> 3] >> (bits & 7) & 1)
         numbers = np.searchsorted(self.terms, hashes[places])
         known = self.terms.take(numbers, mode="clip") == hashes[places]
         return places[known], numbers[known]

@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import as_text, text_batches, text_function
-from touchline.llm.piece_lattice import IMPOSSIBLE, letter_runs, piece_trie
+from touchline.llm.piece_lattice import IMPOSSIBLE, PieceTrie, letter_runs
+from touchline.llm.resident import resident
 from touchline.llm.words import Words
 from touchline.sources.folders import materialize
 
 UNDETERMINED = "und"
 
-_SCORING_SLICE_BYTES = 4 * 2**20
+_SCORING_SLICE_BYTES = 2**20
 _UNIFORM_SHARE = 1e-3
 
 
@@ -66,7 +67,7 @@ class LanguageModel:
         if self.languages and lettered.any():
             words = letter_runs(texts.filter(lettered))
             places, numbers = _distinct_words(words)
-            by_word = piece_trie(self.pieces).log_likelihoods(words, places, self.log_probabilities)
+            by_word = resident(PieceTrie, self.pieces).log_likelihoods(words, places, self.log_probabilities)
             sums = [np.add.reduceat(column.astype(float)[numbers], words.bounds[:-1]) for column in by_word.T]
             joint = np.column_stack(sums) + self.log_priors
             names[lettered] = np.array(self.languages, object)[joint.argmax(axis=1)]
@@ -94,7 +95,7 @@ class LanguageModel:
             for language, rows in _by_language(batch):
                 model = np.ascontiguousarray(self.log_probabilities[:, language])
                 words, weights = Words.scan(rows["word"]), rows["count"].to_numpy()
-                counts = piece_trie(self.pieces).expected_counts(words, weights, model)
+                counts = resident(PieceTrie, self.pieces).expected_counts(words, weights, model)
                 used = np.flatnonzero(counts)
                 yield pa.record_batch({"language": np.full(len(used), language), "piece": used, "count": counts[used]})
 

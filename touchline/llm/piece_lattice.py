@@ -1,7 +1,6 @@
 """All segmentations of words into the pieces of a fixed vocabulary, summed by the forward algorithm."""
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +100,3 @@ def _forward(lattice: np.ndarray, log_probabilities: np.ndarray) -> np.ndarray:
         paths -= best
         forward[end + 1] = best + np.log(np.exp(paths, out=paths).sum(axis=0))
     return forward
-
-
-piece_trie = lru_cache(maxsize=1)(PieceTrie)

@@ -30,6 +30,7 @@ SHINGLES_PER_BUCKET = 1_000_000
 _CLASS_BITS = (SLICE_ROWS - 1).bit_length()
 _MAX_BUCKETS = 2 ** (32 - _CLASS_BITS)
 _BUCKETS_PER_TALLY = 4
+_POSTING_SLICE_BYTES = 2 * 2**20
 _POSTINGS = "bucket long, shingles binary, labels binary, common binary, common_labels binary"
 
 
@@ -79,7 +80,7 @@ def _in_longer_runs(values: np.ndarray) -> np.ndarray:
 
 def _post(batches: Iterable[pa.RecordBatch], size: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """One row per batch and bucket. A shingle that classes of the batch share is sent once, as ``common``."""
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, _POSTING_SLICE_BYTES):
         batch = batch.sort_by("label")
         labels, class_of_text = np.unique(batch["label"].to_numpy(), return_inverse=True)
         sets = shingle_sets(batch["text"], size)

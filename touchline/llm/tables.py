@@ -25,9 +25,12 @@ def share_library_with_local_workers(spark: SparkSession) -> None:
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in batches of a few megabytes, unless the session has chosen a size."""
+    """Hand texts to Python in batches of a few megabytes, unless the session has chosen a size.
+
+    Arrow's buffers grow by doubling and a batch ends just past its size, so that size lies between powers of two.
+    """
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "8m")
+        spark.conf.set(_BATCH_SETTING, "3m")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,7 +4,6 @@ import json
 import os
 import string
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import batched, chain
 from pathlib import Path
 
@@ -13,12 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from touchline.llm.resident import resident
 from touchline.llm.words import NOT_SPACE, Words, binary_cells, bounds_of, byte_class, flat_bytes
 
 TOKEN = np.dtype("<u4")
-ENCODING_SLICE_BYTES = 4 * 2**20
+ENCODING_SLICE_BYTES = 2 * 2**20
 WORD_MEMORY_BYTES = 40 * 2**20
 
+_MEMORY_PAGES = 32
+_KNOWN_WORDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+
 # The steps of a tokenizer that lower-cases, drops white space and keeps letters apart from punctuation.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
@@ -60,7 +63,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id``, and the bounds of each text. Null is empty."""
-        ids, bounds = _loaded(self).encode(texts.fill_null(""))
+        ids, bounds = resident(_LoadedEncoder, self).encode(texts.fill_null(""))
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
@@ -81,7 +84,7 @@ class _LoadedEncoder:
             and (steps.get("pre_tokenizer") or {}).get("pretokenizers") == _WORDWISE_SPLITTERS
             and all(token["special"] and not token["normalized"] for token in added)
         )
-        self._words = self._ids = pa.array([], pa.binary())
+        self._pages: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         whole = pa.repeat(not self._wordwise, len(texts))
@@ -107,20 +110,28 @@ class _LoadedEncoder:
         return binary_cells(np.frombuffer(data, np.uint8), word_bounds[text_bounds])
 
     def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
-        matches = pc.index_in(self._words, distinct_words).fill_null(-1).to_numpy()
-        seen = np.flatnonzero(matches >= 0)
+        known = pa.Table.from_batches(self._pages, _KNOWN_WORDS)
+        matches = pc.index_in(known["word"], distinct_words)
+        seen = matches.drop_null().to_numpy()
         is_new = np.ones(len(distinct_words), bool)
-        is_new[matches[seen]] = False
+        is_new[seen] = False
         new_words = distinct_words.filter(is_new)
         spellings = (word.decode(errors="replace") for word in new_words.to_numpy(zero_copy_only=False))
         new_ids = [self._directly(list(run), plain_specials=True) for run in batched(spellings, 512)]
-        ids = pa.concat_arrays([self._ids.take(seen), *new_ids])
+        ids = pa.chunked_array([*known["ids"].filter(matches.is_valid()).chunks, *new_ids], pa.binary())
+        if new_ids:
+            self._remember(pa.record_batch([new_words, pa.concat_arrays(new_ids)], schema=_KNOWN_WORDS))
+        return ids.combine_chunks().take(np.argsort(np.concatenate([seen, np.flatnonzero(is_new)])))
+
+    def _remember(self, page: pa.RecordBatch) -> None:
+        """Add words to the memory, which is kept in pages so that growing never copies all of it."""
+        pages = self._pages
         # Frequent words tend to be met first, so a full memory keeps its older part.
-        is_full = self._words.nbytes + self._ids.nbytes > WORD_MEMORY_BYTES
-        kept = len(self._words) * 3 // 4 if is_full else len(self._words)
-        self._words = pa.concat_arrays([self._words[:kept], new_words])
-        self._ids = pa.concat_arrays([self._ids[:kept], *new_ids])
-        return ids.take(np.argsort(np.concatenate([matches[seen], np.flatnonzero(is_new)])))
+        if sum(each.nbytes for each in pages) > WORD_MEMORY_BYTES:
+            pages = pages[: len(pages) * 3 // 4]
+        if pages and pages[-1].nbytes < WORD_MEMORY_BYTES // _MEMORY_PAGES:
+            pages, page = pages[:-1], pa.concat_batches([pages[-1], page])
+        self._pages = [*pages, page]
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -133,6 +144,3 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     bounds = np.insert(bounds, inside + 1, bounds[inside] + cuts - words.starts[inside])
     joined = words.raw.translate(None, bytes(byte for byte in range(256) if not NOT_SPACE[byte]))
     return binary_cells(np.frombuffer(joined, np.uint8), bounds), words.bounds + np.searchsorted(inside, words.bounds)
-
-
-_loaded = lru_cache(maxsize=1)(_LoadedEncoder)

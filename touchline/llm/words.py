@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**19
 SLICE_ROWS = 4096
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
