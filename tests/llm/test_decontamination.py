@@ -57,20 +57,55 @@ def test_leaks_are_found_and_clean_documents_stay(request, session):
         (202, f"{prose('long', 400_000)} {whole}"),
         (203, "Quiz: which river flows through “Varnholt”? Answer: the Elsk."),
         (None, f"{' '.join(QUESTION.split()[:20])} changed {' '.join(QUESTION.split()[21:])} {ANSWER}"),
+        # These edits spare 13 running words: the question's last twelve and the answer's first.
+        (306, edited(whole, 20, 0)),
         leaking[0],
     ]
     clean = [(300, None), (301, ""), (302, prose("other", 500)), (303, " ".join(sorted(whole.split()))), (None, "x")]
-    clean += [(304, " ".join(QUESTION.split()[:12])), (305, SHORT[0]), (306, edited(whole, 20, 0))]
+    clean += [(304, " ".join(QUESTION.split()[:12])), (305, SHORT[0]), (307, edited(whole, 20, 1))]
     docs = table(spark, DOCS, leaking + clean).selectExpr("*", "1 AS item_id", "2 AS score")
     items = [(1, QUESTION, ANSWER), (1, QUESTION, ANSWER), (2, *SHORT), (None, *SHORT), (3, None, None), (4, "x", "")]
     items = table(spark, ITEMS, items)
 
     expected = [(doc_id, 1, 1.0, 1.0) for doc_id in (0, *range(110), 200, 202)]
     expected += [(201, 1, 1.0, 0.0), (203, 2, 1.0, 1.0), (203, None, 1.0, 1.0), (None, 1, 39 / 40, 1.0)]
+    expected += [(306, 1, 12 / 40, 0.0)]
     assert_same_rows(Decontaminator().leaks(docs, items).drop("score"), expected)
     assert_same_rows(Decontaminator().decontaminate(docs, items), [(*row, 1, 2) for row in clean])
 
 
+def leaking_quotes(spark, items: list[str], quotes: list[str]) -> set[tuple[int, int]]:
+    """The numbers of quote and item for each leak, with every quote set in a document of its own."""
+    texts = (f"{prose(number, number % 90)} {quote} {prose('after', 30)}" for number, quote in enumerate(quotes))
+    benchmark = split_items(table(spark, "item_id long, text string", enumerate(items)))
+    leaks = Decontaminator().leaks(table(spark, DOCS, enumerate(texts)), benchmark)
+    return {(row.doc_id, row.item_id) for row in leaks.collect()}
+
+
+@pytest.mark.parametrize(
+    ("length", "quoted", "is_leak"),
+    [(59, 34, True), (59, 22, True), (400, 149, True), (400, 13, True), (20, 10, True)]
+    + [(59, 12, False), (20, 9, False)],
+)
+def test_a_quote_counts_wherever_it_lies_in_the_item(spark, length, quoted, is_leak):
+    item = prose("item", length)
+    quotes = [" ".join(item.split()[start : start + quoted]) for start in range(length - quoted + 1)]
+    assert leaking_quotes(spark, [item], quotes) == {(number, 0) for number in range(len(quotes)) if is_leak}
+
+
+@pytest.mark.parametrize("length", [14, 15, 16, 20])
+def test_an_item_leaks_whichever_word_is_changed(spark, length):
+    words = prose("item", length).split()
+    copies = [" ".join([*words[:place], "changed", *words[place + 1 :]]) for place in range(length)]
+    assert leaking_quotes(spark, [" ".join(words)], copies) == {(number, 0) for number in range(length)}
+
+
+def test_runs_of_common_or_repeated_terms_are_retrieved(spark):
+    opening, refrain = prose("opening", 13), "la " * 13
+    items = [f"{opening} {prose(f'item {number}', 100)}" for number in range(40)] + [refrain + prose("song", 100)]
+    assert leaking_quotes(spark, items, [opening, refrain]) == {(0, number) for number in range(40)} | {(1, 40)}
+
+
 def test_items_without_answers_and_empty_tables(spark):
     docs, items = table(spark, DOCS, [(1, QUESTION)]), table(spark, ITEMS, [(5, QUESTION, None)])
     assert_same_rows(Decontaminator().leaks(docs, items), [(1, 5, 1.0, 1.0, None)])

@@ -5,9 +5,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from touchline.llm.words import expand, run_starts
+from touchline.llm.words import bounds_of, expand, run_starts
 
 _SIEVE_BITS = 22
+_ROUNDING_MARGIN = 1 + 1e-9
+
+
+def _least_sum(values: np.ndarray, size: int) -> float:
+    """The least sum of ``size`` consecutive values, or that of all if they are fewer."""
+    return np.convolve(values, np.ones(min(size, len(values))), "valid").min()
 
 
 class Bm25Index:
@@ -15,9 +21,20 @@ class Bm25Index:
 
     An impact is a term's BM25 weight in an item over the item's score against itself, so one threshold from 0 to 1
     suits long and short items. Every item needs at least one term.
+
+    A short quote is a small share of a long item. So an item's impacts are raised as far as it takes for any
+    ``run_terms`` consecutive terms of it to reach the threshold ``run_score``. Scores are reported without that boost.
     """
 
-    def __init__(self, items: Sequence[np.ndarray], k1: float = 1.2, b: float = 0.75, block_size: int = 16):
+    def __init__(
+        self,
+        items: Sequence[np.ndarray],
+        k1: float = 1.2,
+        b: float = 0.75,
+        block_size: int = 16,
+        run_terms: int = 1,
+        run_score: float = 0.0,
+    ):
         lengths = np.array([len(terms) for terms in items])
         terms = np.concatenate(items)
         order = np.argsort(terms, kind="stable")
@@ -32,6 +49,11 @@ class Bm25Index:
         damping = k1 * (1 - b + b * lengths / lengths.mean())
         weights = rarity * frequencies * (k1 + 1) / (frequencies + damping[self.items])
         self.impacts = weights / np.bincount(self.items, weights)[self.items]
+        shares = np.empty(len(terms))
+        shares[order] = np.repeat(self.impacts / frequencies, frequencies)
+        weakest = [_least_sum(item, run_terms) for item in np.split(shares, bounds_of(lengths)[1:-1])]
+        self._boosts = np.maximum(run_score * _ROUNDING_MARGIN / np.array(weakest), 1)
+        self.impacts *= self._boosts[self.items]
         self.ceilings = np.maximum.reduceat(self.impacts, firsts)
 
         blocks = np.flatnonzero(expand(holders)[1] % block_size == 0)
@@ -51,7 +73,7 @@ class Bm25Index:
         return places[known], numbers[known]
 
     def search(self, terms: Sequence[int], threshold: float) -> Iterator[tuple[int, float]]:
-        """Every item whose score for a query of distinct term numbers reaches a positive threshold, with that score."""
+        """Every item whose impacts for a query of distinct term numbers reach a positive threshold, with its score."""
         items, impacts, bounds, ceilings = map(memoryview, (self.items, self.impacts, self.bounds, self.ceilings))
         cursors = sorted((items[bounds[term]], bounds[term], term) for term in terms)
         while True:
@@ -74,7 +96,7 @@ class Bm25Index:
             else:
                 score, target = sum(impacts[place] for _, place, _ in leading), pivot + 1
                 if score >= threshold:
-                    yield pivot, score
+                    yield pivot, score / float(self._boosts[pivot])
             for _, place, term in leading:
                 place = bisect_left(items, target, place, bounds[term + 1])
                 if place < bounds[term + 1]:

@@ -9,6 +9,7 @@ from itertools import compress, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -58,10 +59,13 @@ class Decontaminator:
 
     Attributes:
         term_words: The words in a term of the index. Phrases are selective where single words are not.
-        min_score: A passage retrieves every item for which it reaches this share of the item's own BM25 score.
-        run_words: Overlap counts the words of a question or answer in shared runs this long, or the whole if shorter.
-        min_overlap: The share of its words from which a question or answer is present. An item leaks if both are.
-        telling_words: One of the two alone is a leak as well if at least this many of its words are present.
+        min_score: A passage retrieves every item for which it reaches this share of the item's own BM25 score. For an
+            item of which a shared run can score less, the threshold is that of its weakest run.
+        run_words: Overlap counts the words of an item, question or answer in shared runs this long, or all if fewer.
+        min_overlap: The share of its words from which an item, question or answer is present. An item leaks if it is
+            present as a whole, or if both its parts are.
+        telling_words: This many running words from anywhere in an item are a leak, whatever share of it they are. So
+            are this many words of a part that is present, or of a copy of the whole item with one word changed.
     """
 
     term_words: int = 3
@@ -71,7 +75,7 @@ class Decontaminator:
     telling_words: int = 13
 
     def __post_init__(self):
-        if min(self.term_words, self.run_words) < 1 or min(self.min_score, self.min_overlap) <= 0:
+        if min(self.term_words, self.run_words, self.telling_words) < 1 or min(self.min_score, self.min_overlap) <= 0:
             raise ValueError("Sizes and thresholds must be positive.")
 
     def leaks(
@@ -119,7 +123,9 @@ class _Matcher:
         self._items = [row for row in rows if len(row[1]) + len(row[2]) >= settings.term_words]
         wholes = [np.concatenate(parts) for _, *parts in self._items]
         self._stride = max(map(len, wholes), default=1)
-        self._index = Bm25Index([ngram_hashes(words, settings.term_words) for words in wholes]) if wholes else None
+        terms = [ngram_hashes(words, settings.term_words) for words in wholes]
+        run_terms = max(min(settings.run_words, settings.telling_words) - settings.term_words + 1, 1)
+        self._index = Bm25Index(terms, run_terms=run_terms, run_score=settings.min_score) if terms else None
 
     def find(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -170,8 +176,22 @@ class _Matcher:
         counts = [_words_present(part, passage, settings.run_words) for part in parts]
         overlaps = [count / len(part) if len(part) else None for count, part in zip(counts, parts, strict=True)]
         present = [overlap is None or overlap >= settings.min_overlap for overlap in overlaps]
-        is_telling = max(compress(counts, present), default=0) >= settings.telling_words
-        return (sum(counts), overlaps) if all(present) or is_telling else None
+        whole = np.concatenate(parts)
+        shared = _words_present(whole, passage, settings.run_words)
+        is_leak = (
+            all(present)
+            or shared / len(whole) >= settings.min_overlap
+            or max(compress(counts, present), default=0) >= settings.telling_words
+            or len(whole) >= settings.telling_words and _words_present(whole, passage, settings.telling_words) > 0
+            # In the middle of so short an item, one changed word leaves no run on either side.
+            or settings.telling_words < len(whole) < 2 * settings.run_words and _has_near_copy(whole, passage)
+        )
+        return (max(shared, sum(counts)), overlaps) if is_leak else None
+
+
+def _has_near_copy(item: np.ndarray, passage: np.ndarray) -> bool:
+    """Whether the passage holds the item with at most one word changed."""
+    return len(passage) >= len(item) and (sliding_window_view(passage, len(item)) != item).sum(axis=1).min() <= 1
 
 
 def _words_present(part: np.ndarray, passage: np.ndarray, run_words: int) -> int:
