@@ -74,6 +74,23 @@ def test_leaks_are_found_and_clean_documents_stay(request, session):
     assert_same_rows(Decontaminator().decontaminate(docs, items), [(*row, 1, 2) for row in clean])
 
 
+def test_scores_and_passages_do_not_depend_on_the_number_of_indexes(spark, frugal_spark):
+    opening = prose("opening", 6)
+    items = [(number, f"{opening} {prose(number, 5 + 9 * number)}", prose(-number - 1, 6)) for number in range(12)]
+    docs = [(number, " ".join(question.split()[:15])) for number, question, _ in items[1:]]
+    docs += [(0, f"{items[0][1]} {prose('between', 185)} {items[0][2]}")]
+
+    def terms(*texts: str) -> list[tuple[str, ...]]:
+        words = " ".join(texts).split()
+        return list(zip(words, words[1:], words[2:], strict=False))
+
+    indexed = [terms(*parts) for _, *parts in items]
+    expected = [(number, number, exhaustive_scores(indexed, set(terms(text)))[number]) for number, text in docs]
+    for session in (spark, frugal_spark):
+        leaks = Decontaminator().leaks(table(session, DOCS, docs), table(session, ITEMS, [*items, (20, "x", None)]))
+        assert_same_rows(leaks.select("doc_id", "item_id", "score"), expected)
+
+
 def leaking_quotes(spark, items: list[str], quotes: list[str]) -> set[tuple[int, int]]:
     """The numbers of quote and item for each leak, with every quote set in a document of its own."""
     texts = (f"{prose(number, number % 90)} {quote} {prose('after', 30)}" for number, quote in enumerate(quotes))

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,11 +17,20 @@ def _least_sum(values: np.ndarray, size: int) -> float:
     return np.convolve(values, np.ones(min(size, len(values))), "valid").min()
 
 
+class Statistics(NamedTuple):
+    """Figures of a whole collection. ``holders`` counts its items with each term of one index, in order of term."""
+
+    items: int
+    mean_length: float
+    holders: np.ndarray
+
+
 class Bm25Index:
     """Postings of hashed terms in order of item, in blocks that each know their last item and greatest impact.
 
     An impact is a term's BM25 weight in an item over the item's score against itself, so one threshold from 0 to 1
-    suits long and short items. Every item needs at least one term.
+    suits long and short items. Every item needs at least one term. An index of part of a collection gives the scores
+    of the whole if it is handed the whole's ``statistics``.
 
     A short quote is a small share of a long item. So an item's impacts are raised as far as it takes for any
     ``run_terms`` consecutive terms of it to reach the threshold ``run_score``. Scores are reported without that boost.
@@ -34,6 +44,7 @@ class Bm25Index:
         block_size: int = 16,
         run_terms: int = 1,
         run_score: float = 0.0,
+        statistics: Statistics | None = None,
     ):
         lengths = np.array([len(terms) for terms in items])
         terms = np.concatenate(items)
@@ -45,8 +56,9 @@ class Bm25Index:
         self.terms, firsts, holders = np.unique(terms[postings], return_index=True, return_counts=True)
         self.bounds = np.append(firsts, len(postings)).astype(np.int32)
 
-        rarity = np.repeat(np.log1p((len(items) - holders + 0.5) / (holders + 0.5)), holders)
-        damping = k1 * (1 - b + b * lengths / lengths.mean())
+        overall = statistics or Statistics(len(items), lengths.mean(), holders)
+        rarity = np.repeat(np.log1p((overall.items - overall.holders + 0.5) / (overall.holders + 0.5)), holders)
+        damping = k1 * (1 - b + b * lengths / overall.mean_length)
         weights = rarity * frequencies * (k1 + 1) / (frequencies + damping[self.items])
         self.impacts = weights / np.bincount(self.items, weights)[self.items]
         shares = np.empty(len(terms))

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from touchline.llm.bm25 import Bm25Index
+from touchline.llm.bm25 import Bm25Index, Statistics
 from touchline.llm.frames import broadcast_limit, bucket, id_and_text, store_and_measure, text_batches, text_function
 from touchline.llm.words import LETTERS_AND_DIGITS, Words, bounds_of, ngram_hashes, run_starts, sorted_distinct
-from touchline.sources.folders import materialize
+from touchline.sources.folders import materialize, materialize_with
 
 LEAKS = pa.schema(
     {
@@ -85,7 +85,8 @@ class Decontaminator:
 
         Every passage of every text is a query. Passages overlap so that any item lies whole in one, and the figures
         are those of the passage with the most overlap. Nothing is shuffled. Items too many for the session's broadcast
-        limit are divided by hash among several indexes, each of which sees all documents.
+        limit are divided by hash among several indexes, each of which sees all documents. Term weights and the length
+        of a passage are taken over all items, so the results do not depend on that division.
 
         Null and empty texts leak nothing. A missing question or answer has a null overlap and need not be present,
         and an item of fewer than ``term_words`` words is too short to find. Equal items under different ids are all
@@ -110,22 +111,45 @@ class Decontaminator:
         items = items.selectExpr("bigint(item_id)", "string(question)", "string(answer)").distinct()
         items, size = store_and_measure(items, F.octet_length(F.concat_ws(" ", "question", "answer")) + 1)
         shards = max(math.ceil(size * _INDEX_BYTES_PER_TEXT_BYTE / max(broadcast_limit(items), 2**12)), 1)
+        items = items.withColumn("shard", bucket(shards, *items.columns))
+        terms = text_function(self._terms, "array<long>")(F.concat_ws(" ", "question", "answer"))
+        length = F.array_size("terms")
+        terms, (count, total, longest) = materialize_with(
+            items.select("shard", terms.alias("terms")), F.count_if(length > 0), F.sum(length), F.max(length)
+        )
+        holders = materialize(
+            terms.select("shard", F.explode(F.array_distinct("terms")).alias("term"))
+            .groupBy("term")
+            .agg(F.count("*").alias("holders"), F.collect_set("shard").alias("shards"))
+        )
+        mean_length, stride = (total / count, longest + self.term_words - 1) if count else (0, 1)
         for number in range(shards):
-            yield _Matcher(self, items.where(bucket(shards, *items.columns) == number).toArrow()), number + 1 == shards
+            known = holders.where(F.array_contains("shards", number)).drop("shards").toArrow()
+            order = np.argsort(known["term"].to_numpy().view(np.uint64))
+            statistics = Statistics(count, mean_length, known["holders"].to_numpy()[order])
+            shard = items.where(F.col("shard") == number).toArrow()
+            yield _Matcher(self, shard, statistics, stride), number + 1 == shards
+
+    def _terms(self, texts: pa.Array) -> pa.Array:
+        """The hashed terms of each text, as signed numbers."""
+        words = _words(texts)
+        terms, owners = words.ngrams(words.hashes(), self.term_words)
+        bounds = bounds_of(np.bincount(owners, minlength=len(texts)))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), terms.view(np.int64))
 
 
 class _Matcher:
-    """The index of some items, which tasks hold their documents against."""
+    """The index of some items, which tasks hold their documents against in passages ``stride`` words apart."""
 
-    def __init__(self, settings: Decontaminator, items: pa.Table):
-        self._settings = settings
+    def __init__(self, settings: Decontaminator, items: pa.Table, statistics: Statistics, stride: int):
+        self._settings, self._stride = settings, stride
         rows = zip(items["item_id"].to_pylist(), *map(_word_hashes, (items["question"], items["answer"])), strict=True)
         self._items = [row for row in rows if len(row[1]) + len(row[2]) >= settings.term_words]
-        wholes = [np.concatenate(parts) for _, *parts in self._items]
-        self._stride = max(map(len, wholes), default=1)
-        terms = [ngram_hashes(words, settings.term_words) for words in wholes]
+        terms = [ngram_hashes(np.concatenate(parts), settings.term_words) for _, *parts in self._items]
         run_terms = max(min(settings.run_words, settings.telling_words) - settings.term_words + 1, 1)
-        self._index = Bm25Index(terms, run_terms=run_terms, run_score=settings.min_score) if terms else None
+        self._index = None
+        if terms:
+            self._index = Bm25Index(terms, run_terms=run_terms, run_score=settings.min_score, statistics=statistics)
 
     def find(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
