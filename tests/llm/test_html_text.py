@@ -31,6 +31,13 @@ LAYOUTS = {
     "a header and comments inside": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}<article>{ASIDE}",
     "unclosed paragraphs": f"<article>{BODY.replace('</p>', '')}<p class=promo>{ASIDE}{LINKS}</article>",
     "hidden text": f'<main>{BODY}<p hidden>{ASIDE}</p><p style="display: none">{ASIDE}</p></main>',
+    "a div beside a teaser": f"<article><p>{ASIDE}</p></article><div>{BODY}</div>",
+    "a div beside a short main": f"<div>{BODY}</div><main>{ASIDE}</main>",
+    "a comment after main": f"<main>{BODY}</main><article>{ASIDE}</article>",
+    "a teaser within main": "<main>" + BODY.replace("<p>Short", f"<article>{ASIDE}</article><p>Short"),
+    "an article beside a teaser": f"<article>{BODY}</article><article>{ASIDE}</article>",
+    "an article beside a rival": f"<article>{BODY}</article><p>{prose('rival', 150)}</p>",
+    "wrappers inside": f"<article>{''.join(f'<div><p>{block}</p></div>' for block in BLOCKS)}</article>",
 }
 
 
@@ -40,6 +47,20 @@ def test_article_is_found(layout):
     assert main_text(page).split("\n\n") == BLOCKS
 
 
+def test_a_story_outlasts_an_article_of_half_its_size():
+    assert main_text(f"<div>{BODY}</div><article>{prose('half', 70)}</article>").split("\n\n")[: len(BLOCKS)] == BLOCKS
+
+
+def test_a_story_in_many_wrappers_outweighs_many_comments():
+    story = [prose(number, 20) for number in range(8)]
+    page = "".join(f"<div><p>{block}</p></div>" for block in story) + f"<article>{ASIDE}</article>" * 12
+    assert main_text(page).split("\n\n") == story
+
+
+def test_links_in_an_article_do_not_cut_off_its_end():
+    assert main_text(f"<article>{BODY}{LINKS}<p>{ASIDE}</p></article>").endswith(ASIDE)
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [

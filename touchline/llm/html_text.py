@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -52,11 +52,26 @@ _OUTSIDE, _IN_MAIN, _IN_ARTICLE = range(3)
 
 
 class Line(NamedTuple):
-    """A block's text, the ``length`` of it that is no link, and how firmly the markup places it in the content."""
+    """A block's text, the ``length`` of it that is no link, and how firmly the markup places it in the content.
+
+    A new ``region`` begins at either edge of an ``<article>`` or ``<main>``.
+    """
 
     text: str = ""
     length: int = 0
     standing: int = _OUTSIDE
+    region: int = 0
+
+
+class _Stretch(NamedTuple):
+    """The lines from one with text up to a dive, the sum of their lengths, and the greatest sum of a block of them."""
+
+    start: int
+    stop: int
+    size: int
+    peak: int
+    standing: int
+    region: int
 
 
 class _Element(NamedTuple):
@@ -100,6 +115,7 @@ class _Stripper:
         self._pieces: list[str] = []
         self._linked = 0
         self._last_edge = None
+        self._region = 0
 
     def strip(self, html: str) -> list[Line]:
         place = 0
@@ -136,12 +152,14 @@ class _Stripper:
         elif name not in _VOID and not (name == "svg" and attributes.endswith("/")):
             self._stack.append(_open_element(name, attributes, self._stack[-1]))
             self._open[name] += 1
+            self._region += self._stack[-1].standing != self._stack[-2].standing
 
     def _close(self, name: str) -> None:
         while self._open[name]:
             innermost = self._stack[-1].name
             if innermost in _BLOCKS:
                 self._cross_edge(innermost, opening=False)
+            self._region += self._stack[-1].standing != self._stack[-2].standing
             self._open[self._stack.pop().name] -= 1
             if innermost == name:
                 return
@@ -152,13 +170,14 @@ class _Stripper:
         if self._stack[-1].standing != _IN_ARTICLE or name == "article":
             last_name, last_opening = self._last_edge or ("", None)
             wraps = last_opening == opening and (last_name if opening else name) in _CONTAINERS
-            self._lines += [Line()] * ((name in _CONTAINERS) + wraps)
+            self._lines += [Line(region=self._region)] * ((name in _CONTAINERS) + wraps)
         self._last_edge = name, opening
 
     def _end_line(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             is_link_list = self._linked > 0.7 * len(text)
-            self._lines.append(Line(text, 0 if is_link_list else len(text) - self._linked, self._stack[-1].standing))
+            length = 0 if is_link_list else len(text) - self._linked
+            self._lines.append(Line(text, length, self._stack[-1].standing, self._region))
             self._last_edge = None
         self._pieces, self._linked = [], 0
 
@@ -171,11 +190,14 @@ class LineBlockExtractor:
         window: The number of lines in a block. That many lines without text of their own are a dive.
         surge: The characters in a block from which it is prose. On a page that never gets there, its peak counts.
         share: The least size of a stretch of prose, against the largest, for it to belong to the article as well.
+        rival_share: The size, against the largest, from which a stretch in an ``<article>`` or ``<main>`` rules out
+            the text that the markup places less firmly in the content.
     """
 
     window: int = 3
     surge: int = 80
     share: float = 0.3
+    rival_share: float = 0.8
 
     def main_text(self, html: str | None) -> str:
         """The article's blocks in page order, two line feeds apart, with references decoded and white space folded.
@@ -184,26 +206,47 @@ class LineBlockExtractor:
         are tolerated. Equally large stretches of prose are all kept.
         """
         lines = _Stripper().strip(html or "")
-        standing = max((line.standing for line in lines if line.length), default=_OUTSIDE)
-        lines = [line if line.standing == standing else Line() for line in lines]
-        totals = [0, *accumulate(line.length for line in lines)]
-        stretches = list(self._surges_and_dives(totals))
-        if not stretches:
+        kept = self._choose(list(self._stretches(lines)))
+        if not kept:
             return ""
-        sizes = [totals[dive] - totals[surge] for surge, dive in stretches]
-        least = 0 if standing == _IN_ARTICLE else self.share * max(sizes)
-        kept = [stretch for stretch, size in zip(stretches, sizes, strict=True) if size >= least]
-        return "\n\n".join(line.text for line in lines[kept[0][0] : kept[-1][1]] if line.text)
-
-    def _surges_and_dives(self, totals: list[int]) -> Iterator[tuple[int, int]]:
-        """For each stretch whose block sums reach a surge, its first line with text and the line where they dive."""
-        count = len(totals) - 1
-        blocks = [totals[min(line + self.window, count)] - totals[line] for line in range(count)]
-        surge = min(self.surge, max(blocks, default=0))
-        for has_text, stretch in groupby(range(count), lambda line: blocks[line] > 0):
-            stretch = list(stretch)
-            if has_text and max(blocks[stretch[0] : stretch[-1] + 1]) >= surge:
-                yield next(line for line in stretch if totals[line + 1] > totals[line]), stretch[-1] + 1
+        standings = {stretch.standing for stretch in kept}
+        lines = lines[kept[0].start : kept[-1].stop]
+        return "\n\n".join(line.text for line in lines if line.text and line.standing in standings)
+
+    def _stretches(self, lines: list[Line]) -> Iterator[_Stretch]:
+        """All runs of text between dives of the block sums. The end of a region is a dive too."""
+        totals = [0, *accumulate(line.length for line in lines)]
+        for region, numbers in groupby(range(len(lines)), lambda line: lines[line].region):
+            numbers = list(numbers)
+            blocks = [(line, totals[min(line + self.window, numbers[-1] + 1)] - totals[line]) for line in numbers]
+            for has_text, run in groupby(blocks, lambda block: block[1] > 0):
+                if has_text:
+                    places, sums = zip(*run, strict=True)
+                    start, stop = next(line for line in places if lines[line].length), places[-1] + 1
+                    yield _Stretch(start, stop, totals[stop] - totals[start], max(sums), lines[start].standing, region)
+
+    def _prose(self, stretches: list[_Stretch]) -> list[_Stretch]:
+        """The stretches that surge and are large enough. Those of one ``<article>`` are weighed together."""
+        surge, surging = min(self.surge, max(each.peak for each in stretches)), []
+        for stretch in (each for each in stretches if each.peak >= surge):
+            if surging and stretch.standing == _IN_ARTICLE and stretch.region == surging[-1].region:
+                surging[-1] = surging[-1]._replace(stop=stretch.stop, size=surging[-1].size + stretch.size)
+            else:
+                surging.append(stretch)
+        least = self.share * max(each.size for each in surging)
+        return [each for each in surging if each.size >= least]
+
+    def _choose(self, stretches: list[_Stretch]) -> list[_Stretch]:
+        """The article's stretches. Markup decides only among prose of comparable size, or where nothing surges."""
+        prose, sizes = {}, {}
+        for standing in {each.standing for each in stretches}:
+            prose[standing] = self._prose([each for each in stretches if each.standing == standing])
+            # Each <article> is a text of its own, so many comments do not add up to outweigh a story.
+            sizes[standing] = (max if standing == _IN_ARTICLE else sum)(each.size for each in prose[standing])
+        found = sorted(chain(*prose.values()))
+        largest = max((sizes[each.standing] for each in found if each.peak >= self.surge), default=0)
+        leader = max((each for each in sizes if sizes[each] >= self.rival_share * largest), default=_OUTSIDE)
+        return [each for each in found if each.standing >= leader and sizes[each.standing] >= self.share * largest]
 
     def text_of(self, html: Column | str) -> Column:
         """The ``main_text`` of a column of pages."""
