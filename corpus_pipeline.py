@@ -14,6 +14,7 @@ from touchline.sources.folders import materialize
 
 MIN_QUALITY = 0.5
 MIN_LANGUAGE_CONFIDENCE = 0.5
+MIN_LANGUAGE_PURITY = 2 / 3
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,13 +24,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents state, and drop texts without a letter or torn between several of them.
+    """Learn the languages that the documents state, and keep the texts of which two thirds fit one of them.
 
-    A text in a language that no document states counts as the nearest one, and stays. A document's own ``lang`` is
-    neither needed nor changed. If no document states one, none can be identified.
+    Texts without a letter go, and so do mixed texts, gibberish and languages that no document states, unless they are
+    too short to tell. A document's own ``lang`` is neither needed nor changed. If no document states one, none can be
+    identified.
     """
     model = fit_language_model(docs, read_pieces(vocabulary_path(LANGUAGE_VOCABULARY)))
-    return docs.where(model.predict("text")["score"] >= MIN_LANGUAGE_CONFIDENCE)
+    return docs.where(model.is_known("text", MIN_LANGUAGE_CONFIDENCE, MIN_LANGUAGE_PURITY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.samples import SYLLABLES, edited, prose, table
+from tests.support import assert_same_rows
 from touchline.llm.tables import SCHEMAS, read_table
 from touchline.sources.folders import materialize
 
@@ -42,5 +43,16 @@ def test_every_stage_takes_effect(spark, corpus_dir):
     assert docs.where("piece = 0").count() == len(CLEAN)
 
 
+def test_language_stage_drops_mixed_and_unlearned_texts_but_no_clean_ones(spark):
+    # The mixed texts and the gibberish are made up.
+    clean = [(name, prose(seed, 150, name)) for name in ("ka", "ve") for seed in range(20)]
+    clean += [(None, prose(f"new {size}", size, name)) for name in ("ka", "ve") for size in (1, 2, 5, 40, 5000)]
+    clean += [(None, f"{prose('host', 150)} {prose('quote', 20, 've')}")]
+    foreign = [f"{prose('first', size)} {prose('second', size, 've')}" for size in (30, 2000)]
+    foreign += [prose("unlearned", 80, "zh"), "the weather was fine and we walked home " * 9, "xqzv wjkf bbqp " * 20]
+    docs = table(spark, "lang string, text string", clean + [(None, text) for text in foreign])
+    assert_same_rows(corpus_pipeline.keep_known_languages(spark, docs, ""), clean)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []

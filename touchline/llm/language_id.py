@@ -24,6 +24,10 @@ UNDETERMINED = "und"
 
 _SCORING_SLICE_BYTES = 2**20
 _UNIFORM_SHARE = 1e-3
+# A word is foreign to a language if something else makes it this many times likelier.
+_FOREIGN_ODDS = 3
+# Bytes counted in every text's favour, since a few words are too little to judge by.
+_GRANTED_BYTES = 40
 
 
 def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -90,6 +94,42 @@ class LanguageModel:
         prediction = self.predict(text_column)
         return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
 
+    def purities(self, texts: pa.Array) -> pa.Array:
+        """For each text, the posterior of its likeliest language and the share of its bytes in words that fit that."""
+        scores, shares = np.zeros((2, len(texts)))
+        lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+        if self.languages and lettered.any():
+            words = letter_runs(texts.filter(lettered))
+            places, numbers = _distinct_words(words)
+            models = np.hstack([self.log_probabilities, _smoothed_logs(np.ones((len(self.pieces) + 1, 1)))])
+            by_word = resident(PieceTrie, self.pieces).log_likelihoods(words, places, models)
+            sizes = (words.ends - words.starts + 1)[places, None]
+            is_foreign = by_word.max(axis=1, keepdims=True) - by_word[:, :-1] > np.log(_FOREIGN_ODDS)
+
+            def by_text(values: np.ndarray) -> np.ndarray:
+                sums = [np.add.reduceat(column.astype(float)[numbers], words.bounds[:-1]) for column in values.T]
+                return np.column_stack(sums)
+
+            joint = by_text(by_word[:, :-1]) + self.log_priors
+            foreign = by_text(is_foreign * sizes) / (by_text(sizes) + _GRANTED_BYTES)
+            scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            shares[lettered] = 1 - foreign[np.arange(len(joint)), joint.argmax(axis=1)]
+        return pa.StructArray.from_arrays([pa.array(scores), pa.array(shares)], ["score", "purity"])
+
+    def is_known(self, text: Column | str, min_score: float, min_purity: float) -> Column:
+        """Whether a text is written in one learned language; a null text or one without a letter is not.
+
+        The posterior nears 1 for any long text, so the text's purity must suffice as well. A word counts against that
+        if another language explains it better, as in a mixed text, or if equally likely pieces do, as in gibberish and
+        in languages that were not learned.
+        """
+
+        def judge(texts: pa.Array) -> pa.Array:
+            scores, shares = self.purities(texts).flatten()
+            return pc.and_(pc.greater_equal(scores, min_score), pc.greater_equal(shares, min_purity))
+
+        return text_function(judge, "boolean", _SCORING_SLICE_BYTES)(text)
+
     def _expect(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, rows in _by_language(batch):
