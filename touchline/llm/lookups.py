@@ -1,20 +1,13 @@
 """Joining wide rows, such as texts, with a narrow table while moving as few of them as possible."""
 
-import math
-import operator
-import uuid
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import broadcast_limit, bucket
-from touchline.sources.folders import materialize, materialize_with
-
-# A key sets one bit in each word of its block. At this load about one stranger in a thousand gets through.
-_WORDS_PER_BLOCK = 8
-_KEYS_PER_BLOCK = 32
+from touchline.llm.frames import broadcast_limit
+from touchline.operators.sieve import Sieve
+from touchline.sources.folders import materialize_with
 
 
 def _row_bytes(columns: int) -> int:
@@ -37,26 +30,14 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small else stored
 
 
-def _bit(key: str, word: int) -> Column:
-    return F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64(1, `{key}`), {6 * word}) & 63))")
-
-
 def sift(rows: DataFrame, keys: DataFrame, key: str, count: int) -> tuple[DataFrame, DataFrame]:
     """Divide rows, without a shuffle, into those whose ``key`` may be among ``count`` keys and those whose is not.
 
     The keys are sent as a split-block Bloom filter (Putze et al., 2007). It never outgrows the session's broadcast
     limit, or one block; with more keys than that suits, more strangers get through. A null key is among no keys.
     """
-    blocks = max(min(math.ceil(count / _KEYS_PER_BLOCK), broadcast_limit(rows) // _row_bytes(_WORDS_PER_BLOCK + 1)), 1)
-    block = f"block_{uuid.uuid4().hex}"
-    bits = {f"{block}_{word}": _bit(key, word) for word in range(_WORDS_PER_BLOCK)}
-    words = (F.bit_or(bit).alias(name) for name, bit in bits.items())
     keys = keys.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
-    sieve = materialize(keys.groupBy(bucket(blocks, key).alias(block)).agg(*words))
-    tested = rows.join(F.broadcast(sieve), bucket(blocks, key) == F.col(block), "left")
-    are_set = (F.col(name).bitwiseAND(bit).eqNullSafe(bit) for name, bit in bits.items())
-    passes = reduce(operator.and_, are_set, F.col(key).isNotNull())
-    return tested.where(passes).drop(*sieve.columns), tested.where(~passes).drop(*sieve.columns)
+    return Sieve.of(keys, key, count, broadcast_limit(rows)).divide(rows)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
