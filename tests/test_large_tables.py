@@ -1,5 +1,8 @@
 """What jobs shuffle, write and hold once their tables are too large to broadcast."""
 
+import json
+import sys
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +10,7 @@ from tests.shop import minute
 from tests.support import assert_same_rows, duckdb_over, frame, write_folder
 from touchline.definitions import sql_definitions
 from touchline.operators.slices import MIN_BYTES_TO_SLICE, ROWS_PER_SLICE
+from touchline.operators.transport import ScorerClient
 from touchline.plans.refresh import report_tables
 from touchline.plans.setup import scratch_copy
 from touchline.plans.upserts import merge_feeds
@@ -92,3 +96,18 @@ def test_sharding_waits_for_a_change_that_spares_some_shard(spark):
     table.upsert(costs.limit(1))
     assert table.shard_count > 1
     assert_same_rows(table.read(), costs)
+
+
+def test_a_sender_holds_only_a_few_answers_at_a_time(spark):
+    given = []
+
+    def transport(body, conversion_type):
+        # An answer that only this list keeps has three references while it is being counted.
+        held = sum(sys.getrefcount(answer) > 3 for answer in given)
+        given.append(json.dumps({"statusCode": 200, "body": body, "held": held}))
+        return given[-1]
+
+    sent = ScorerClient(transport, concurrency=1).send(spark.range(1_000).selectExpr("id", "string(id) AS body"))
+    answers = {row.id: json.loads(row.response) for row in sent.collect()}
+    assert {key: answer["body"] for key, answer in answers.items()} == {key: str(key) for key in range(1_000)}
+    assert max(answer["held"] for answer in answers.values()) <= 200
