@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.shop import minute
 from tests.support import assert_same_rows, duckdb_over, frame, write_folder
 from touchline.definitions import sql_definitions
+from touchline.operators.responses import rescale_scores
 from touchline.operators.slices import MIN_BYTES_TO_SLICE, ROWS_PER_SLICE
 from touchline.operators.transport import ScorerClient
 from touchline.plans.refresh import report_tables
@@ -17,7 +18,7 @@ from touchline.plans.upserts import merge_feeds
 from touchline.sources.derived import rebuild
 from touchline.sources.folders import CHECKPOINT_SETTING
 from touchline.sources.inputs import read_input
-from touchline.sources.schemas import CONVERSIONS, COSTS, REPORT, SESSION_FEED, SESSIONS
+from touchline.sources.schemas import CONVERSIONS, COSTS, PHASES, REPORT, SESSION_FEED, SESSIONS
 from touchline.sources.tables import Warehouse
 
 VISITS = 30_000
@@ -111,3 +112,11 @@ def test_a_sender_holds_only_a_few_answers_at_a_time(spark):
     answers = {row.id: json.loads(row.response) for row in sent.collect()}
     assert {key: answer["body"] for key, answer in answers.items()} == {key: str(key) for key in range(1_000)}
     assert max(answer["held"] for answer in answers.values()) <= 200
+
+
+def test_rescaling_does_not_shuffle_the_scores_of_whole_journeys(large):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    ids = "id div 1000 AS batch_id", "string(greatest(id div 10, 1)) AS conversion_id", "string(id) AS session_id"
+    rescaled = rescale_scores(large.range(VISITS).selectExpr(*ids, *(f"0.1D AS {name}" for name in (*PHASES, "ihc"))))
+    assert shuffled_rows(rescaled) == 0
+    assert_same_rows(rescaled.groupBy("ihc").count(), [(0.05, 20), (0.1, VISITS - 20)])
