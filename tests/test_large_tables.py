@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.shop import minute
 from tests.support import assert_same_rows, duckdb_over, frame, write_folder
 from touchline.definitions import sql_definitions
+from touchline.operators.journeys import Journeys
 from touchline.operators.responses import rescale_scores
 from touchline.operators.slices import MIN_BYTES_TO_SLICE, ROWS_PER_SLICE
 from touchline.operators.transport import ScorerClient
@@ -17,7 +18,7 @@ from touchline.plans.setup import scratch_copy
 from touchline.plans.upserts import merge_feeds
 from touchline.sources.derived import rebuild
 from touchline.sources.folders import CHECKPOINT_SETTING
-from touchline.sources.inputs import read_input
+from touchline.sources.inputs import read_input, read_inputs
 from touchline.sources.schemas import CONVERSIONS, COSTS, PHASES, REPORT, SESSION_FEED, SESSIONS
 from touchline.sources.tables import Warehouse
 
@@ -120,3 +121,9 @@ def test_rescaling_does_not_shuffle_the_scores_of_whole_journeys(large):
     rescaled = rescale_scores(large.range(VISITS).selectExpr(*ids, *(f"0.1D AS {name}" for name in (*PHASES, "ihc"))))
     assert shuffled_rows(rescaled) == 0
     assert_same_rows(rescaled.groupBy("ihc").count(), [(0.05, 20), (0.1, VISITS - 20)])
+
+
+def test_journeys_shuffle_only_the_sessions_of_buyers(large, busy_dir):
+    records = Journeys.build(*read_inputs(large, busy_dir, SESSIONS, CONVERSIONS)).records()
+    assert shuffled_rows(records) < 2 * GUEST_VISITS
+    assert_same_rows(records, stated(busy_dir, "customer_journeys"))

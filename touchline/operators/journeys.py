@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import format_instant, instant_of, with_instant, with_instant_or_never
+from touchline.operators.sieve import Sieve
 from touchline.operators.slices import Measure, Slices, count_of
 from touchline.sources.schemas import CONVERSIONS, FLAGS, SESSIONS
 
@@ -40,10 +41,14 @@ def heavy_buyers(conversions: DataFrame) -> Slices:
     return Slices.find("user_id", ["conv_id"], conversions)
 
 
+def _of_likely_buyers(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    return Sieve.for_join(sessions, conversions, "user_id").keep(sessions)
+
+
 def pair_by_user(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Every session with every conversion of its user, whichever came first."""
     slices = Slices.find("user_id", ["session_id"], sessions)
-    return slices.join_both_hot(sessions, conversions, heavy_buyers(conversions))
+    return slices.join_both_hot(_of_likely_buyers(sessions, conversions), conversions, heavy_buyers(conversions))
 
 
 def recent_sessions(sessions: DataFrame, days: int, as_of: datetime) -> DataFrame:
@@ -98,7 +103,7 @@ class Journeys:
     def build(cls, sessions: DataFrame, conversions: DataFrame) -> "Journeys":
         """The journeys of all conversions; one without an earlier session gives no row."""
         slices = Slices.find("user_id", JOURNEY_ORDER, sessions, prepare=timed_sessions)
-        visits = with_instant_or_never(sessions, *SESSIONS.clock)
+        visits = with_instant_or_never(_of_likely_buyers(sessions, conversions), *SESSIONS.clock)
         pairs = slices.join_both_hot(visits, timed_orders(conversions), heavy_buyers(conversions))
         return cls(slices.label(pairs.where("instant <= ordered_at")), slices)
 
