@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.shop import minute
-from tests.support import assert_same_rows, duckdb_over, frame, write_folder
+from tests.support import assert_same_rows, duckdb_over, frame, tuples, write_folder
 from touchline.definitions import sql_definitions
+from touchline.operators.feeds import merged_rows
 from touchline.operators.journeys import Journeys
 from touchline.operators.responses import rescale_scores
 from touchline.operators.slices import MIN_BYTES_TO_SLICE, ROWS_PER_SLICE
@@ -127,3 +128,14 @@ def test_journeys_shuffle_only_the_sessions_of_buyers(large, busy_dir):
     records = Journeys.build(*read_inputs(large, busy_dir, SESSIONS, CONVERSIONS)).records()
     assert shuffled_rows(records) < 2 * GUEST_VISITS
     assert_same_rows(records, stated(busy_dir, "customer_journeys"))
+
+
+def test_merged_rows_leave_undelivered_rows_where_they_are(spark, large, busy_dir):
+    def merged(session: SparkSession) -> DataFrame:
+        stored, feed = read_inputs(session, busy_dir, SESSIONS, SESSION_FEED)
+        odd = frame(session, SESSIONS, [visit(1), visit(2), (None, *visit(3)[1:])])
+        return merged_rows(stored.union(odd), feed, SESSION_FEED)
+
+    rows = merged(large)
+    assert shuffled_rows(rows) < VISITS / 100
+    assert tuples(rows) == tuples(merged(spark))
