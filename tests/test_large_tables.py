@@ -3,12 +3,13 @@
 import json
 import sys
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.shop import minute
 from tests.support import assert_same_rows, duckdb_over, frame, tuples, write_folder
-from touchline.definitions import sql_definitions
+from touchline.definitions import folder_queries, sql_definitions
 from touchline.operators.feeds import merged_rows
 from touchline.operators.journeys import Journeys
 from touchline.operators.responses import rescale_scores
@@ -139,3 +140,16 @@ def test_merged_rows_leave_undelivered_rows_where_they_are(spark, large, busy_di
     rows = merged(large)
     assert shuffled_rows(rows) < VISITS / 100
     assert tuples(rows) == tuples(merged(spark))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "assisted_conversions",
+    ],
+)
+def test_no_task_gets_all_sessions_of_a_shared_id(large, busy_dir, tmp_path, name):
+    rows = folder_queries()[name](large, busy_dir)
+    assert 0 < max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < GUEST_VISITS / 2
+    if name in sql_definitions():
+        assert_same_rows(rows, stated(busy_dir, name))

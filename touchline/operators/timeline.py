@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import with_instant_or_never
 from touchline.operators.journeys import timed_orders, timed_sessions
+from touchline.operators.sieve import join_sifted
 from touchline.operators.slices import Measure, Slices, count_of, max_of, may_have_hot_keys, min_of
 from touchline.sources.folders import materialize
 from touchline.sources.schemas import SESSIONS
@@ -91,16 +92,19 @@ class Timeline:
     ) -> "Timeline":
         """All valid orders, and the sessions that are in a journey, which carry their user's ``last_order`` time.
 
-        Large sources are read and joined once, and hot users are sought among the few rows that this leaves. The join
-        stands alone in its stage, where adaptive execution can split it. A caller that goes on to move events in time
-        passes that step as ``slice_as``, so that slices stay even.
+        Large sources are joined once, with the sessions of hot users dealt out, and slices are cut in the few rows that
+        this leaves. A caller that goes on to move events in time passes that step as ``slice_as``, so that slices stay
+        even.
         """
         large = may_have_hot_keys(sessions, conversions)
-        visits = _as_session_events(with_instant_or_never(sessions, *SESSIONS.clock))
         orders = _order_events(conversions)
         buyers = orders.groupBy("user_id").agg(F.expr("max(instant) AS last_order"))
-        in_journeys = visits.join(materialize(buyers) if large else buyers, "user_id").where("instant <= last_order")
-        events = in_journeys.unionByName(orders, allowMissingColumns=True)
+        if large:
+            of_buyers = join_sifted(sessions, materialize(buyers), ["user_id"], spread_by="session_id")
+        else:
+            of_buyers = sessions.join(buyers, "user_id")
+        visits = _as_session_events(with_instant_or_never(of_buyers, *SESSIONS.clock))
+        events = visits.where("instant <= last_order").unionByName(orders, allowMissingColumns=True)
         if not large:
             return cls(events, Slices("user_id", TIMELINE_ORDER))
         events = materialize(events)
