@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.shop import minute
 from tests.support import assert_same_rows, duckdb_over, frame, tuples, write_folder
 from touchline.definitions import folder_queries, sql_definitions
+from touchline.models.scorer_imitation import surrogate_scorer
 from touchline.operators.feeds import merged_rows
 from touchline.operators.journeys import Journeys
 from touchline.operators.responses import rescale_scores
@@ -155,3 +156,9 @@ def test_no_task_gets_all_sessions_of_a_shared_id(large, busy_dir, tmp_path, nam
     assert 0 < max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < GUEST_VISITS / 2
     if name in sql_definitions():
         assert_same_rows(rows, stated(busy_dir, name))
+
+
+def test_the_surrogate_scores_without_joining_the_sources_again(large, busy_dir):
+    scores = surrogate_scorer(large, busy_dir)
+    assert not any(busy_dir in path for path in scores.inputFiles())
+    assert_same_rows(scores.selectExpr("count(*)", "sum(ihc)"), [(GUEST_VISITS + 200, 201.0)])

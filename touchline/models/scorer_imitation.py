@@ -14,7 +14,7 @@ from touchline.operators.journeys import Journeys
 from touchline.operators.responses import ARCHIVE_COVERAGE, TOTAL_TOLERANCE, accepted_scores, with_archived_scores
 from touchline.operators.scoring import CLOSES, HOLDS, Scorer, as_attribution
 from touchline.operators.slices import count_of, sum_of
-from touchline.sources.folders import materialize
+from touchline.sources.folders import COMPACT, materialize
 from touchline.sources.inputs import read_input, read_inputs
 from touchline.sources.schemas import CONVERSIONS, PHASES, RESPONSES, SESSIONS, TableSpec
 from touchline.sources.tables import Warehouse
@@ -44,6 +44,7 @@ SURROGATE_RULES = {
     "last_without_closers": "int(from_end = 0 AND closers = 0)",
     "last_if_closer": f"int(from_end = 0 AND {CLOSES})",
 }
+_UNUSED_COLUMNS = (*SESSIONS.clock, "channel_name", "conv_time", "revenue")
 _RIDGE = 1e-6
 _WEIGHT_PLACES = 6
 
@@ -136,6 +137,7 @@ def surrogate_scorer(spark: SparkSession, data_dir: str, cutoff: date = date(202
     """Train and save a surrogate on the orders before a day, and score the journeys from that day on with it."""
     sessions, conversions, responses = read_inputs(spark, data_dir, SESSIONS, CONVERSIONS, RESPONSES)
     journeys = Journeys.build(sessions, conversions)
+    journeys = journeys.with_rows(materialize(journeys.rows.drop(*_UNUSED_COLUMNS), COMPACT))
     is_past = F.col("conv_date") < cutoff.isoformat()
     warehouse = Warehouse.scratch(spark)
     train_surrogate(warehouse, journeys.with_rows(journeys.rows.where(is_past)), accepted_scores(responses))
