@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.shop import minute
 from tests.support import assert_same_rows, duckdb_over, frame, tuples, write_folder
 from touchline.definitions import folder_queries, sql_definitions
+from touchline.models import phase_model
 from touchline.models.scorer_imitation import surrogate_scorer
 from touchline.operators.feeds import merged_rows
 from touchline.operators.journeys import Journeys
@@ -162,3 +163,17 @@ def test_the_surrogate_scores_without_joining_the_sources_again(large, busy_dir)
     scores = surrogate_scorer(large, busy_dir)
     assert not any(busy_dir in path for path in scores.inputFiles())
     assert_same_rows(scores.selectExpr("count(*)", "sum(ihc)"), [(GUEST_VISITS + 200, 201.0)])
+
+
+def test_a_training_pass_does_not_shuffle_the_journeys(spark, warehouse, busy_dir, monkeypatch):
+    passes = []
+
+    def one_pass(start, derivatives, tolerance):
+        passes.append(shuffled_rows(derivatives(start.select("name", "value"))))
+        return start
+
+    monkeypatch.setattr(phase_model, "minimise", one_pass)
+    journeys = Journeys.build(*read_inputs(spark, busy_dir, SESSIONS, CONVERSIONS))
+    labels = "1D AS archived", *(f"1D AS archived_{phase}" for phase in PHASES)
+    phase_model.train_phase_model(warehouse, journeys.with_rows(journeys.rows.selectExpr("*", *labels)))
+    assert passes == [0]

@@ -18,6 +18,7 @@ from touchline.operators.responses import ALL_FIELDS, accepted_scores
 from touchline.operators.scoring import CLOSES, HOLDS, Scorer, as_attribution, score_journeys
 from touchline.operators.slices import count_of, max_of, min_of, sum_of
 from touchline.plans.journey_files import TRAINING_SET, export_training_set
+from touchline.session import input_bytes
 from touchline.sources.folders import materialize, materialize_with
 from touchline.sources.inputs import read_inputs
 from touchline.sources.schemas import CONVERSIONS, PHASES, RESPONSES, SCORES, SESSIONS, TableSpec
@@ -46,6 +47,7 @@ FACTORS = {
 # This much of a journey's evidence pulls each strength towards 1, which steadies rare levels.
 _PENALTY = 0.25
 _TOLERANCE = 0.02
+_STORED_BYTES_PER_TASK = 4 * 2**20
 
 
 def _with_levels(journeys: Journeys) -> Journeys:
@@ -72,6 +74,9 @@ def _choices(labelled: Journeys) -> DataFrame:
 def train_phase_model(warehouse: Warehouse, labelled: Journeys) -> None:
     """Fit strengths and weights to ``labelled_journeys`` with their phases, and save them as ``PHASE_MODEL``."""
     choices, (evidence,) = materialize_with(_choices(labelled), "greatest(sum(share), 1)")
+    # Every pass sums over journeys, so the rows are dealt out by journey once and then stay where they are.
+    tasks = max(warehouse.spark.sparkContext.defaultParallelism, input_bytes(choices) // _STORED_BYTES_PER_TASK)
+    choices = choices.repartition(tasks, "conv_id").sortWithinPartitions("conv_id", "phase").persist()
     names = f"explode(array({', '.join(FACTORS)})) AS name"
 
     def derivatives(values: DataFrame) -> DataFrame:
@@ -81,9 +86,12 @@ def train_phase_model(warehouse: Warehouse, labelled: Journeys) -> None:
         loss = f"-share * log(chance) / {len(FACTORS)} AS loss"
         return rows.selectExpr(names, loss, "chance - share AS slope", "chance * (1 - chance) AS bend")
 
-    start = materialize(choices.selectExpr(names, "0D AS value", f"{_PENALTY}D AS penalty").distinct())
+    try:
+        start = materialize(choices.selectExpr(names, "0D AS value", f"{_PENALTY}D AS penalty").distinct())
+        fitted = minimise(start, derivatives, _TOLERANCE * evidence**0.5)
+    finally:
+        choices.unpersist()
     fields = (F.split("name", "/", 3)[place].alias(name) for place, name in enumerate(("phase", "factor", "level")))
-    fitted = minimise(start, derivatives, _TOLERANCE * evidence**0.5)
     strengths = fitted.select(*fields, F.exp("value").alias("strength"))
     archived = labelled.rows.selectExpr(*(f"archived_{phase} AS {phase}" for phase in PHASES), "archived AS ihc")
     weights = fit_phase_weights(archived).withColumnRenamed("weight", "phase_weight")
