@@ -152,6 +152,7 @@ def test_merged_rows_leave_undelivered_rows_where_they_are(spark, large, busy_di
         "journey_session_count",
         "channel_rate_attribution",
         "heavy_users",
+        "journey_funnel_counts",
     ],
 )
 def test_no_task_gets_all_sessions_of_a_shared_id(large, busy_dir, tmp_path, name):
