@@ -153,6 +153,7 @@ def test_merged_rows_leave_undelivered_rows_where_they_are(spark, large, busy_di
         "channel_rate_attribution",
         "heavy_users",
         "journey_funnel_counts",
+        "training_set_export",
     ],
 )
 def test_no_task_gets_all_sessions_of_a_shared_id(large, busy_dir, tmp_path, name):
