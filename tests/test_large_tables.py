@@ -2,6 +2,7 @@
 
 import json
 import sys
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,17 +14,18 @@ from touchline.definitions import folder_queries, sql_definitions
 from touchline.models import phase_model
 from touchline.models.scorer_imitation import surrogate_scorer
 from touchline.operators.feeds import merged_rows
-from touchline.operators.journeys import Journeys
+from touchline.operators.journeys import Journeys, pair_by_user
 from touchline.operators.responses import rescale_scores
 from touchline.operators.slices import MIN_BYTES_TO_SLICE, ROWS_PER_SLICE
 from touchline.operators.transport import ScorerClient
+from touchline.plans.journey_files import PAIRS, extract_pairs, transform_pairs
 from touchline.plans.refresh import report_tables
 from touchline.plans.setup import scratch_copy
 from touchline.plans.upserts import merge_feeds
 from touchline.sources.derived import rebuild
 from touchline.sources.folders import CHECKPOINT_SETTING
 from touchline.sources.inputs import read_input, read_inputs
-from touchline.sources.schemas import CONVERSIONS, COSTS, PHASES, REPORT, SESSION_FEED, SESSIONS
+from touchline.sources.schemas import CONVERSIONS, COSTS, JOURNEY_RECORDS, PHASES, REPORT, SESSION_FEED, SESSIONS
 from touchline.sources.tables import Warehouse
 
 VISITS = 30_000
@@ -181,3 +183,12 @@ def test_a_training_pass_does_not_shuffle_the_journeys(spark, warehouse, busy_di
     labels = "1D AS archived", *(f"1D AS archived_{phase}" for phase in PHASES)
     phase_model.train_phase_model(warehouse, journeys.with_rows(journeys.rows.selectExpr("*", *labels)))
     assert passes == [0]
+
+
+def test_stage_files_are_compressed_and_pair_only_buyers(large, busy_dir):
+    warehouse, tables = Warehouse.scratch(large), read_inputs(large, busy_dir, SESSIONS, CONVERSIONS)
+    extract_pairs(warehouse, *tables)
+    transform_pairs(warehouse)
+    for table in (warehouse[PAIRS], warehouse[JOURNEY_RECORDS]):
+        assert sum(file.stat().st_size for file in Path(table.path).iterdir()) < 50 * table.read().count()
+    assert shuffled_rows(pair_by_user(*tables)) < 2 * GUEST_VISITS

@@ -30,9 +30,10 @@ PAIRS = TableSpec(
         "conv_datetime": "bigint",
     },
     file_format="json",
+    gzipped=True,
 )
 QUARANTINED_PAIRS = replace(PAIRS, name="quarantined_pairs")
-TRAINING_SET = replace(JOURNEY_RECORDS, name="training_set")
+TRAINING_SET = replace(JOURNEY_RECORDS, name="training_set", gzipped=False)
 
 
 def extract_pairs(warehouse: Warehouse, sessions: DataFrame, conversions: DataFrame) -> None:
