@@ -159,6 +159,7 @@ def test_merged_rows_leave_undelivered_rows_where_they_are(spark, large, busy_di
         "shapley_channel_credit",
         "last_paid_touch",
         "training_set_readiness",
+        "journey_length_report",
     ],
 )
 def test_no_task_gets_all_sessions_of_a_shared_id(large, busy_dir, tmp_path, name):
