@@ -57,7 +57,7 @@ def large(spark, tmp_path) -> SparkSession:
     """A session that treats every table as large, with scratch space of its own."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set(MIN_BYTES_TO_SLICE, "0")
     session.conf.set(ROWS_PER_SLICE, "100")
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
