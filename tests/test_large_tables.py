@@ -196,3 +196,9 @@ def test_stage_files_are_compressed_and_pair_only_buyers(large, busy_dir):
     for table in (warehouse[PAIRS], warehouse[JOURNEY_RECORDS]):
         assert sum(file.stat().st_size for file in Path(table.path).iterdir()) < 50 * table.read().count()
     assert shuffled_rows(pair_by_user(*tables)) < 2 * GUEST_VISITS
+
+
+def test_outcomes_are_added_without_shuffling_the_merged_table(large, busy_dir):
+    merged = folder_queries()["session_upsert"](large, busy_dir)
+    assert shuffled_rows(merged) < VISITS / 100
+    assert_same_rows(merged, stated(busy_dir, "session_upsert"))
