@@ -18,7 +18,7 @@ from touchline.operators.journeys import Journeys, pair_by_user
 from touchline.operators.responses import rescale_scores
 from touchline.operators.slices import MIN_BYTES_TO_SLICE, ROWS_PER_SLICE
 from touchline.operators.transport import ScorerClient
-from touchline.plans.journey_files import PAIRS, extract_pairs, transform_pairs
+from touchline.plans.journey_files import PAIRS, TRAINING_SET, export_training_set, extract_pairs, transform_pairs
 from touchline.plans.refresh import report_tables
 from touchline.plans.setup import scratch_copy
 from touchline.plans.upserts import merge_feeds
@@ -169,6 +169,16 @@ def test_no_task_gets_all_sessions_of_a_shared_id(large, busy_dir, tmp_path, nam
         assert_same_rows(rows, stated(busy_dir, name))
 
 
+def test_an_id_that_is_hot_only_among_buyers_is_exported_by_several_tasks(large, busy_dir):
+    warehouse, tables = Warehouse.scratch(large), read_inputs(large, busy_dir, SESSIONS, CONVERSIONS)
+    export_training_set(warehouse, *tables)
+    extract_pairs(warehouse, *tables)
+    for table in (warehouse[TRAINING_SET], warehouse[PAIRS]):
+        per_file = dict(table.read().selectExpr("input_file_name() AS file").groupBy("file").count().collect())
+        assert sum(per_file.values()) == GUEST_VISITS + 200
+        assert max(per_file.values()) < GUEST_VISITS / 2
+
+
 def test_the_surrogate_scores_without_joining_the_sources_again(large, busy_dir):
     scores = surrogate_scorer(large, busy_dir)
     assert not any(busy_dir in path for path in scores.inputFiles())

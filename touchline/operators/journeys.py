@@ -41,14 +41,11 @@ def heavy_buyers(conversions: DataFrame) -> Slices:
     return Slices.find("user_id", ["conv_id"], conversions)
 
 
-def _of_likely_buyers(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    return Sieve.for_join(sessions, conversions, "user_id").keep(sessions)
-
-
 def pair_by_user(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Every session with every conversion of its user, whichever came first."""
-    slices = Slices.find("user_id", ["session_id"], sessions)
-    return slices.join_both_hot(_of_likely_buyers(sessions, conversions), conversions, heavy_buyers(conversions))
+    buyers = Sieve.for_join(sessions, conversions, "user_id")
+    slices = Slices.find("user_id", ["session_id"], sessions, prepare=buyers.keep)
+    return slices.join_both_hot(buyers.keep(sessions), conversions, heavy_buyers(conversions))
 
 
 def recent_sessions(sessions: DataFrame, days: int, as_of: datetime) -> DataFrame:
@@ -101,9 +98,13 @@ class Journeys:
 
     @classmethod
     def build(cls, sessions: DataFrame, conversions: DataFrame) -> "Journeys":
-        """The journeys of all conversions; one without an earlier session gives no row."""
-        slices = Slices.find("user_id", JOURNEY_ORDER, sessions, prepare=timed_sessions)
-        visits = with_instant_or_never(_of_likely_buyers(sessions, conversions), *SESSIONS.clock)
+        """The journeys of all conversions; one without an earlier session gives no row.
+
+        Only buyers' sessions are shuffled, so it is the share of those, not of all sessions, that makes a user hot.
+        """
+        buyers = Sieve.for_join(sessions, conversions, "user_id")
+        slices = Slices.find("user_id", JOURNEY_ORDER, sessions, prepare=lambda rows: timed_sessions(buyers.keep(rows)))
+        visits = with_instant_or_never(buyers.keep(sessions), *SESSIONS.clock)
         pairs = slices.join_both_hot(visits, timed_orders(conversions), heavy_buyers(conversions))
         return cls(slices.label(pairs.where("instant <= ordered_at")), slices)
 
