@@ -75,6 +75,19 @@ def test_running_measures(rows, slices, reverse, inclusive):
     assert_same_rows(actual.select(*rows.columns, *MEASURES), expected)
 
 
+def test_measures_per_instant_share_the_sort_of_those_per_key(rows, slices):
+    per_key = slices.running(slices.label(rows), {"so_far": count_of()})
+    both = slices.running(per_key, {"at_once": count_of()}, per=["key", "instant"])
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Window ["), plan.count("Sort [")) == (2, 1)
+    expected = [
+        (*row, i + 1, sum(seen.instant == row.instant for seen in group[: i + 1]))
+        for group in groups(rows)
+        for i, row in enumerate(group)
+    ]
+    assert_same_rows(both.select(*rows.columns, "so_far", "at_once"), expected)
+
+
 def test_totals(rows, slices):
     expected = [(*row, *by_hand([other.value for other in group])) for group in groups(rows) for row in group]
     assert_same_rows(slices.totals(slices.label(rows), MEASURES).select(*rows.columns, *MEASURES), expected)
