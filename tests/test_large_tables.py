@@ -22,6 +22,7 @@ from touchline.plans.journey_files import PAIRS, TRAINING_SET, export_training_s
 from touchline.plans.refresh import report_tables
 from touchline.plans.setup import scratch_copy
 from touchline.plans.upserts import merge_feeds
+from touchline.session import estimated_bytes
 from touchline.sources.derived import rebuild
 from touchline.sources.folders import CHECKPOINT_SETTING
 from touchline.sources.inputs import read_input, read_inputs
@@ -135,6 +136,14 @@ def test_journeys_shuffle_only_the_sessions_of_buyers(large, busy_dir):
     assert_same_rows(records, stated(busy_dir, "customer_journeys"))
 
 
+def test_a_shared_id_stays_sliced_when_the_sessions_of_buyers_are_set_aside(large, busy_dir):
+    sessions, conversions = read_inputs(large, busy_dir, SESSIONS, CONVERSIONS)
+    large.conf.set(MIN_BYTES_TO_SLICE, estimated_bytes(sessions) // 2)
+    journeys = Journeys.build(sessions, conversions, scan_once=True)
+    assert {user for user, *_ in journeys.slices.cuts} == {"guest"}
+    assert_same_rows(journeys.records(), stated(busy_dir, "customer_journeys"))
+
+
 def test_merged_rows_leave_undelivered_rows_where_they_are(spark, large, busy_dir):
     def merged(session: SparkSession) -> DataFrame:
         stored, feed = read_inputs(session, busy_dir, SESSIONS, SESSION_FEED)
