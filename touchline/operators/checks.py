@@ -4,8 +4,10 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions.clock import is_valid_date, is_valid_time
+from touchline.sources.folders import materialize
 from touchline.sources.schemas import TableSpec
 
 
@@ -13,6 +15,15 @@ class ConstraintError(ValueError):
     """A source table has repeated keys or lacks required values."""
 
 
+def _is_incomplete(spec: TableSpec) -> str:
+    return " OR ".join(f"{name} IS NULL" for name in spec.required)
+
+
+def _is_untimed(spec: TableSpec) -> str:
+    date, time = spec.clock
+    return f"({is_valid_date(date)} AND {is_valid_time(time)}) IS NOT true"
+
+
 def count_violations(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """One row per source table, rule and column, with its number of ``violations``, zero counts included.
 
@@ -29,7 +40,7 @@ def _violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
         return offenders.selectExpr(f"stack({len(counts)}, {cells}) AS (table_name, rule, column_name, violations)")
 
     (key,) = spec.key
-    incomplete = rows.where(" OR ".join(f"{name} IS NULL" for name in spec.required))
+    incomplete = rows.where(_is_incomplete(spec))
     repeated = rows.where(f"{key} IS NOT NULL").groupBy(key).count().where("count > 1")
     nulls = [("not_null", name, f"count_if({name} IS NULL)") for name in spec.required]
     repeats = [("duplicate_keys", key, "count(*)"), ("surplus_rows", key, "coalesce(sum(count - 1), 0)")]
@@ -46,7 +57,21 @@ def require_constraints(tables: Mapping[TableSpec, DataFrame]) -> None:
 def rows_without_valid_time(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The ``table_name``, ``row_key``, ``date`` and ``time`` of the rows that can join no journey."""
     date, time = spec.clock
-    invalid = rows.where(f"({is_valid_date(date)} AND {is_valid_time(time)}) IS NOT true")
+    invalid = rows.where(_is_untimed(spec))
     return invalid.selectExpr(
         f"'{spec.name}' AS table_name", f"{spec.key[0]} AS row_key", f"{date} AS date", f"{time} AS time"
     )
+
+
+def suspect_rows(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """At least the rows that break a constraint, and at least the key, date and time of those without a valid time.
+
+    One scan looks for both repeated keys and invalid times. Only a table in which a key repeats is returned whole.
+    """
+    (key,), (date, time) = spec.key, spec.clock
+    marked = rows.selectExpr(key, f"if({_is_untimed(spec)}, struct({date}, {time}), NULL) AS untimed")
+    per_key = marked.groupBy(key).agg(F.count("*").alias("copies"), F.first("untimed").alias("untimed"))
+    found = materialize(per_key.where("copies > 1 OR untimed IS NOT NULL"))
+    if not found.where("copies > 1").isEmpty():
+        return rows, rows
+    return rows.where(_is_incomplete(spec)), found.select(key, "untimed.*")

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.checks import require_constraints, rows_without_valid_time
+from touchline.operators.checks import require_constraints, rows_without_valid_time, suspect_rows
 from touchline.operators.journeys import Journeys
 from touchline.operators.scoring import Scorer, score_journeys
 from touchline.plans.refresh import report_tables
@@ -27,11 +27,12 @@ def list_untimed_rows(warehouse: Warehouse, sources: Sources) -> None:
 
 def prepare(warehouse: Warehouse, sources: Sources) -> None:
     """Create the missing tables, check the sources' keys and required fields, and list their untimed rows."""
+    to_check, to_list = (sources._replace(sessions=rows) for rows in suspect_rows(sources.sessions, SESSIONS))
     run_together(
         warehouse.spark,
         partial(create_missing_tables, warehouse),
-        partial(require_constraints, dict(zip(SOURCE_TABLES, sources, strict=True))),
-        partial(list_untimed_rows, warehouse, sources),
+        partial(require_constraints, dict(zip(SOURCE_TABLES, to_check, strict=True))),
+        partial(list_untimed_rows, warehouse, to_list),
     )
 
 
