@@ -17,6 +17,7 @@ from touchline.operators.feeds import merged_rows
 from touchline.operators.journeys import Journeys, pair_by_user
 from touchline.operators.responses import rescale_scores
 from touchline.operators.slices import MIN_BYTES_TO_SLICE, ROWS_PER_SLICE
+from touchline.operators.timeline import Timeline
 from touchline.operators.transport import ScorerClient
 from touchline.plans.journey_files import PAIRS, TRAINING_SET, export_training_set, extract_pairs, transform_pairs
 from touchline.plans.refresh import report_tables
@@ -24,7 +25,7 @@ from touchline.plans.setup import scratch_copy
 from touchline.plans.upserts import merge_feeds
 from touchline.session import estimated_bytes
 from touchline.sources.derived import rebuild
-from touchline.sources.folders import CHECKPOINT_SETTING
+from touchline.sources.folders import CHECKPOINT_SETTING, materialize
 from touchline.sources.inputs import read_input, read_inputs
 from touchline.sources.schemas import CONVERSIONS, COSTS, JOURNEY_RECORDS, PHASES, REPORT, SESSION_FEED, SESSIONS
 from touchline.sources.tables import Warehouse
@@ -144,6 +145,16 @@ def test_a_shared_id_stays_sliced_when_the_sessions_of_buyers_are_set_aside(larg
     assert_same_rows(journeys.records(), stated(busy_dir, "customer_journeys"))
 
 
+def test_a_shared_id_is_still_dealt_out_when_timelines_start_from_sifted_sessions(large, busy_dir):
+    sessions, conversions = read_inputs(large, busy_dir, SESSIONS, CONVERSIONS)
+    large.conf.set(MIN_BYTES_TO_SLICE, estimated_bytes(sessions) // 2)
+    sifted = materialize(sessions.join(conversions, "user_id", "left_semi"))
+    events = Timeline.of_journeys(sessions, conversions, sifted=sifted).sessions()
+    per_file = dict(events.selectExpr("input_file_name() AS file").groupBy("file").count().collect())
+    assert sum(per_file.values()) == GUEST_VISITS + 200
+    assert max(per_file.values()) < GUEST_VISITS / 2
+
+
 def test_merged_rows_leave_undelivered_rows_where_they_are(spark, large, busy_dir):
     def merged(session: SparkSession) -> DataFrame:
         stored, feed = read_inputs(session, busy_dir, SESSIONS, SESSION_FEED)

Read both sides of a merge together in report_restatement

Symptom: report_restatement built the reports before and after the merge apart, although most rows are the same in both.
Evidence: On 3.2 million sessions it read 44,798,780 rows in 64 scans and 81 stages, scanned the sessions nine times and joined them with the costs twice.
Fix: Flag each row with the sides of the merge that it belongs to, so both sides share one cost join and one search for the buyers' sessions. Hot users are still spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1430 -> 1070 s, shuffle 5.10 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 4.92 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5806 -> 4627 s, shuffle 30.91 -> 24.55 GB, spill 0.00 -> 0.00 GB, read 39.45 -> 26.16 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1694 -> 1226 s, shuffle 5.52 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 5.19 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -15,8 +15,10 @@ from touchline.functions.metrics import finite_or_null, rounded, rounded_sum
 from touchline.operators.credit import credit_ledger
 from touchline.operators.responses import accepted_scores
 from touchline.operators.scoring import as_attribution
+from touchline.operators.sieve import likely_partners
 from touchline.operators.slices import Slices
 from touchline.operators.timeline import Timeline
+from touchline.sources.folders import COMPACT, materialize
 from touchline.sources.inputs import Sources
 
 AMOUNTS = ("cost", "ihc", "ihc_revenue")
@@ -26,9 +28,9 @@ CHANNEL_DAY = ("channel_name", "event_date")
 PLACES = {"cost": 2, "ihc": 3, "ihc_revenue": 3, "cpo": 3, "roas": 3}
 
 
-def cost_entries(costs: DataFrame) -> DataFrame:
-    """The cost rows, with a null cost counted as 0."""
-    return costs.selectExpr("session_id", "coalesce(cost, 0) AS cost")
+def cost_entries(costs: DataFrame, *extra: str) -> DataFrame:
+    """The cost rows, with a null cost counted as 0, followed by any ``extra`` columns."""
+    return costs.selectExpr("session_id", "coalesce(cost, 0) AS cost", *extra)
 
 
 def credit_entries(
@@ -70,11 +72,28 @@ def archived_ledger(sources: Sources, responses: DataFrame, *, all_sessions: boo
     return _ledger(sources, credited, "left" if all_sessions else "inner")
 
 
-def rule_ledger(sources: Sources, columns: Sequence[str] = CHANNEL_DAY) -> DataFrame:
-    """The ledger of the built-in rule with the given session columns, computed without listing journeys."""
-    timeline = Timeline.of_journeys(sources.sessions, sources.conversions)
-    spend = sources.sessions.join(cost_entries(sources.costs), "session_id").select(*columns, "cost")
-    return spend.unionByName(credit_ledger(timeline, columns), allowMissingColumns=True)
+def rule_ledger(sources: Sources, columns: Sequence[str] = CHANNEL_DAY, states: Sequence[str] = ()) -> DataFrame:
+    """The ledger of the built-in rule with the given session columns, computed without listing journeys.
+
+    The sources may hold several ``states`` at once, each a flag that tells whether a row belongs to it. The entries
+    then carry these flags too, and the states share one join with the costs and one search for the buyers' sessions.
+    """
+    billed = sources.sessions.alias("visit").join(cost_entries(sources.costs, *states).alias("bill"), "session_id")
+    flags = (F.expr(f"visit.{state} AND bill.{state} AS {state}") for state in states)
+    spend = billed.select(*columns, "cost", *flags)
+    if not states:
+        timeline = Timeline.of_journeys(sources.sessions, sources.conversions)
+        return spend.unionByName(credit_ledger(timeline, columns), allowMissingColumns=True)
+
+    # A session and a cost that share no state make no entry.
+    ledger = spend.where(" OR ".join(states))
+    orders = materialize(sources.conversions, COMPACT)
+    visits = materialize(likely_partners(sources.sessions, orders, "user_id"), COMPACT)
+    for state in states:
+        timeline = Timeline.of_journeys(sources.sessions, orders.where(state), sifted=visits.where(state))
+        credited = credit_ledger(timeline, columns).withColumn(state, F.lit(True))
+        ledger = ledger.unionByName(credited, allowMissingColumns=True)
+    return ledger
 
 
 def daily_spend(sessions: DataFrame, costs: DataFrame) -> DataFrame:

@@ -88,18 +88,26 @@ class Timeline:
 
     @classmethod
     def of_journeys(
-        cls, sessions: DataFrame, conversions: DataFrame, slice_as: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        cls,
+        sessions: DataFrame,
+        conversions: DataFrame,
+        slice_as: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        sifted: DataFrame | None = None,
     ) -> "Timeline":
         """All valid orders, and the sessions that are in a journey, which carry their user's ``last_order`` time.
 
         Large sources are joined once, with the sessions of hot users dealt out, and slices are cut in the few rows that
         this leaves. A caller that goes on to move events in time passes that step as ``slice_as``, so that slices stay
-        even.
+        even. One that has already set the buyers' sessions aside passes them as ``sifted``; they are read in place of
+        ``sessions``, whose size still decides which users are hot.
         """
         large = may_have_hot_keys(sessions, conversions)
         orders = _order_events(conversions)
         buyers = orders.groupBy("user_id").agg(F.expr("max(instant) AS last_order"))
-        if large:
+        if sifted is not None:
+            hot_users = Slices.find("user_id", ["session_id"], sifted, sessions, prepare=lambda rows, _: rows)
+            of_buyers = hot_users.join(sifted, buyers)
+        elif large:
             of_buyers = join_sifted(sessions, materialize(buyers), ["user_id"], spread_by="session_id")
         else:
             of_buyers = sessions.join(buyers, "user_id")
